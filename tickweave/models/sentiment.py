@@ -42,9 +42,7 @@ def fit_classifier(labelled: DataFrame, path: str) -> None:
     vocabulary = CountVectorizer(
         inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2
     ).fit(examples)
-    learner = LogisticRegression(
-        labelCol="target", family="multinomial", regParam=0.002, elasticNetParam=0.8, standardization=False, tol=1e-4
-    )
+    learner = LogisticRegression(labelCol="target", regParam=0.005, standardization=False, tol=1e-3)
     learner.fit(vocabulary.transform(examples)).save(f"{path}/model")
     vocabulary.save(f"{path}/vocabulary")
 

@@ -1,11 +1,11 @@
-"""Themes in the news, found without labels by latent Dirichlet allocation."""
+"""Themes in the news, found without labels by online latent Dirichlet allocation (Hoffman et al., 2010)."""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.clustering import LDA, LocalLDAModel
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import article_text, words
@@ -13,6 +13,75 @@ from tickweave.functions.times import utc_day
 from tickweave.operators.news import published
 from tickweave.scratch import materialize
 
+VOCABULARY_SIZE = 20_000
 
-def news_topics(distinct: DataFrame, path: str, themes: int = 6) -> DataFrame:
-    return published(distinct).groupBy(utc_day("published_at").alias("day")).count()
+_LABEL_WORDS = 6
+# A word says something about themes if several articles use it, but not more than this share of them.
+_LEAST_ARTICLES, _GREATEST_SHARE = 3, 0.18
+# Twenty batches of a tenth each go over the corpus about twice; a small corpus is used whole every time.
+_BATCHES, _BATCH_SHARE, _LEAST_BATCH = 20, 0.1, 2000
+
+
+def with_terms(articles: DataFrame) -> DataFrame:
+    """Add ``terms``, the distinct words of title and description."""
+    return articles.withColumn("terms", F.array_distinct(words(article_text())))
+
+
+def _vocabulary(documents: DataFrame, article_count: int) -> list[str]:
+    term = F.col("term")
+    is_content = term.rlike(r"\p{L}{3}") & ~term.isin(StopWordsRemover.loadDefaultStopWords("english"))
+    frequent = (
+        documents.select(F.explode("terms").alias("term"))
+        .groupBy("term")
+        .count()
+        .where(F.col("count").between(_LEAST_ARTICLES, _GREATEST_SHARE * article_count) & is_content)
+        .orderBy(F.desc("count"), "term")
+        .limit(VOCABULARY_SIZE)
+    )
+    return [row.term for row in frequent.collect()]
+
+
+def fit_topics(documents: DataFrame, path: str, topics: int) -> bool:
+    """Fit and save a model of articles with ``terms``. False if they share too few words to have themes."""
+    article_count = documents.count()
+    vocabulary = _vocabulary(documents, article_count)
+    if not vocabulary:
+        return False
+    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
+    share = min(1.0, max(_BATCH_SHARE, _LEAST_BATCH / article_count))
+    learner = LDA(k=topics, seed=0, maxIter=_BATCHES, subsamplingRate=share, learningOffset=1.0)
+    learner.fit(counter.transform(documents)).save(f"{path}/model")
+    counter.save(f"{path}/vocabulary")
+    return True
+
+
+def assign_topics(documents: DataFrame, path: str) -> DataFrame:
+    """Add each article's main ``topic`` under a saved model, with ``top_terms``; null if it knows no word."""
+    counter, model = CountVectorizerModel.load(f"{path}/vocabulary"), LocalLDAModel.load(f"{path}/model")
+    vocabulary = counter.vocabulary
+    labels = [
+        " ".join(vocabulary[word] for word in (-weights).argsort()[:_LABEL_WORDS])
+        for weights in model.topicsMatrix().toArray().T
+    ]
+    strongest = F.array_max("mixture")
+    return (
+        model.transform(counter.transform(documents))
+        .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
+        .withColumn("topic", F.when(strongest > 0, F.array_position("mixture", strongest) - 1).cast("int"))
+        .select(*documents.columns, "topic", F.get(F.lit(labels), "topic").alias("top_terms"))
+    )
+
+
+def news_topics(distinct: DataFrame, path: str, topics: int = 8) -> DataFrame:
+    """Per day and theme: its articles, their share of that day's news, and their mean sentiment."""
+    dated = with_terms(published(distinct)).withColumn("day", utc_day("published_at"))
+    documents = materialize(dated.select("day", "sentiment_score", "terms"), "documents")
+    if fit_topics(documents, path, topics):
+        themed = assign_topics(documents, path)
+    else:
+        themed = documents.withColumns({"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")})
+    return (
+        themed.groupBy("day", "topic", "top_terms")
+        .agg(F.count("*").alias("article_count"), F.avg("sentiment_score").alias("avg_sentiment"))
+        .withColumn("day_share", F.col("article_count") / F.sum("article_count").over(Window.partitionBy("day")))
+    )

@@ -57,8 +57,8 @@ def inspect_trade_frames(frames: DataFrame) -> DataFrame:
     """
     text = {name: field("document", f"data.{key}", "string") for name, key in FRAME_FIELDS.items()}
 
-    def has_type(name: str, data_type: str) -> Column:
-        return F.schema_of_variant(field("document", f"data.{FRAME_FIELDS[name]}")) == data_type
+    def has_type(name: str, *data_types: str) -> Column:
+        return F.schema_of_variant(field("document", f"data.{FRAME_FIELDS[name]}")).isin(*data_types)
 
     millis = field("document", f"data.{FRAME_FIELDS['event_time']}", "bigint")
     is_time = has_type("event_time", "BIGINT") & millis.between(0, _LAST_MILLISECOND_OF_9999)
@@ -71,7 +71,7 @@ def inspect_trade_frames(frames: DataFrame) -> DataFrame:
         F.when(has_type("symbol", "STRING"), text["symbol"]).alias("symbol"),
         parse_decimal(text["price"]).alias("price"),
         parse_decimal(text["quantity"]).alias("quantity"),
-        parse_integer(text["trade_id"]).alias("trade_id"),
+        F.when(has_type("trade_id", "BIGINT", "STRING"), parse_integer(text["trade_id"])).alias("trade_id"),
         iso_text(F.timestamp_millis(F.when(is_time, millis))).alias("event_time"),
         shape_fault.alias("reason"),
     )

@@ -57,6 +57,12 @@ def configured_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return configured_series(read_table(spark, data_dir, "observations"), catalog(spark, data_dir))
 
 
+def feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The archived trades, articles and configured observations that enriched rows are made of."""
+    trades, articles = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "articles")
+    return trades, articles, configured_observations(spark, data_dir)
+
+
 def topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The recorded records of one topic."""
     return read_table(spark, data_dir, "topic_records").where(F.col("topic") == name)

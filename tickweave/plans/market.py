@@ -14,11 +14,6 @@ from tickweave.sources.schemas import ENRICHED
 from tickweave.sources.tables import read_table
 
 
-def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    trades, articles = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "articles")
-    return trades, articles, inputs.configured_observations(spark, data_dir)
-
-
 def trade_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price, volume and volatility per symbol and minute."""
     return inputs.bars(spark, data_dir)
@@ -48,7 +43,7 @@ def macro_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bar with the news and the macro snapshot of its time, computed without storing anything."""
-    return enrichment.enrich(*_feeds(spark, data_dir))
+    return enrichment.enrich(*inputs.feeds(spark, data_dir))
 
 
 def trusted_market_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +56,7 @@ def trusted_market_intelligence(spark: SparkSession, data_dir: str) -> DataFrame
 def market_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the enriched lake from the archive; returns the lake's rows."""
     lake = Lake(output or scratch_path(spark, "lake"), ENRICHED)
-    backfill(*_feeds(spark, data_dir), lake)
+    backfill(*inputs.feeds(spark, data_dir), lake)
     return lake.read(spark)
 
 

@@ -1,29 +1,34 @@
 """The queries restated in plain DuckDB SQL over the input tables, to check the Spark plans against.
 
-The statements favour being obviously right over being fast. A first line ``-- uses: a, b`` makes the
-statements of those names available as tables.
+The statements favour being obviously right over being fast, and expect a session in UTC. A header line
+``-- uses: a, b as c`` makes other statements available as tables, in order. Such a table hides an input
+table of the same name from those that follow, which applies one statement's rules to another's rows.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _FOLDER = Path(__file__).parent
-_USES = "-- uses:"
 
 
-def _dependencies(text: str) -> dict[str, str]:
-    found: dict[str, str] = {}
-    first_line = text.partition("\n")[0]
-    if first_line.startswith(_USES):
-        for name in first_line.removeprefix(_USES).replace(",", " ").split():
-            used = (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-            found |= {**_dependencies(used), name: used}
-    return found
+def _read(name: str, folder: Path = _FOLDER) -> str:
+    return (folder / f"{name}.sql").read_text(encoding="utf-8")
+
+
+def _add_used(text: str, tables: dict[str, str]) -> None:
+    for line in re.findall(r"^-- uses: (.*)$", text, re.MULTILINE):
+        for entry in line.split(", "):
+            name, _, alias = entry.partition(" as ")
+            _add_used(_read(name), tables)
+            tables.setdefault(alias or name, _read(name))
 
 
 def statement(name: str, folder: Path = _FOLDER) -> str:
-    """The self-contained statement in ``<name>.sql``."""
-    text = (folder / f"{name}.sql").read_text(encoding="utf-8")
-    tables = ",\n".join(f"{used} AS (\n{body})" for used, body in _dependencies(text).items())
-    return f"WITH {tables}\nSELECT * FROM (\n{text})" if tables else text
+    """The statement in ``<name>.sql`` with everything that it uses."""
+    text, tables = _read(name, folder), {}
+    _add_used(text, tables)
+    for table, body in reversed(tables.items()):
+        text = f"WITH {table} AS (\n{body})\nSELECT * FROM (\n{text})"
+    return text

@@ -19,7 +19,7 @@ from tickweave.sources.schemas import DELIVERED, ENRICHED
 from tickweave.sources.tables import stream_table
 from tickweave.sources.topics import FolderBroker
 from tickweave.streaming import distinct, signals
-from tickweave.streaming.chain import run_chain
+from tickweave.streaming.chain import Chain
 from tickweave.streaming.market import MarketJob
 from tickweave.streaming.runs import Run
 
@@ -83,7 +83,7 @@ def vendor_feeds_to_lake(spark: SparkSession, data_dir: str, output: str | None
     output = output or scratch_path(spark, "chain")
     outputs = FolderOutputs(output)
     run = inputs.backlog_run(spark, data_dir, "trade_frames", "received_at", output)
-    run_chain(spark, data_dir, MarketJob(outputs.broker, outputs.sinks), f"{output}/quarantine", run)
+    Chain(data_dir, f"{output}/quarantine", MarketJob(outputs.broker, outputs.sinks), run).execute(spark)
     return outputs.lake.read(spark).select(*ENRICHED.names, is_alert().alias("is_alert"))
 
 

@@ -2,44 +2,54 @@
 
 from __future__ import annotations
 
-from contextlib import ExitStack
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.operators.selection import configured_series
 from tickweave.settings import SettingsError, require
 from tickweave.sources.tables import read_table, stream_table
+from tickweave.sources.topics import KafkaBroker
 from tickweave.streaming.market import MarketJob
 from tickweave.streaming.publishers import Destination, publish_macro_stream, publish_news, publish_trades
-from tickweave.streaming.runs import Mode, Run
+from tickweave.streaming.runs import Mode, Run, await_all
 
 
-def run_chain(spark: SparkSession, data_dir: str, job: MarketJob, quarantine: str, run: Run) -> None:
-    """Publish what has landed in a data folder to the job's broker, and then run the job over it.
+@dataclass(frozen=True)
+class Chain:
+    """Publishes what has landed in a data folder to the job's broker, and then runs the job over it.
 
     Only the catalog's macro series are published. Rejected payloads go to one table per topic below
     ``quarantine``. A later run with the same checkpoint takes only the files that have landed since.
     """
-    require("the chain", data_dir=data_dir, quarantine=quarantine)
-    if run.mode is Mode.LIVE:
-        raise SettingsError("the chain works through a backlog; run the publishers and the job apart for live")
-
-    def to(topic: str) -> Destination:
-        return Destination(job.source, topic, f"{quarantine}/{topic}")
-
-    catalog = read_table(spark, data_dir, "series_catalog")
-    frames, polls, fetches = (
-        stream_table(spark, data_dir, name) for name in ("trade_frames", "news_polls", "macro_fetches")
-    )
-    fetches = configured_series(fetches, catalog)
-    with ExitStack() as running:
-        queries = [
-            publish_trades(frames, to(job.topics.trades), run.part("publish-trades")),
-            publish_news(polls, to(job.topics.news), run.part("publish-news")),
-            publish_macro_stream(fetches, catalog, to(job.topics.macro), run.part("publish-macro")),
-        ]
-        for query in queries:
-            running.callback(query.stop)
-        for query in queries:
-            query.awaitTermination()
-    job.start(spark, run.part("market"))
+
+    data_dir: str
+    quarantine: str
+    job: MarketJob
+    run: Run
+
+    def __post_init__(self) -> None:
+        require("the chain", data_dir=self.data_dir, quarantine=self.quarantine)
+        if self.run.mode is Mode.LIVE:
+            raise SettingsError("the chain works through a backlog; to go live, run its four jobs apart")
+        if isinstance(self.job.source, KafkaBroker) and self.job.source.starting_position == "latest":
+            raise SettingsError("starting at the latest offsets would skip what the chain has just published")
+
+    def _start_publishers(self, spark: SparkSession) -> Iterator[StreamingQuery]:
+        def to(topic: str) -> Destination:
+            return Destination(self.job.source, topic, f"{self.quarantine}/{topic}")
+
+        topics, catalog = self.job.topics, read_table(spark, self.data_dir, "series_catalog")
+        frames = stream_table(spark, self.data_dir, "trade_frames")
+        yield publish_trades(frames, to(topics.trades), self.run.part("publish-trades"))
+        polls = stream_table(spark, self.data_dir, "news_polls")
+        yield publish_news(polls, to(topics.news), self.run.part("publish-news"))
+        fetches = configured_series(stream_table(spark, self.data_dir, "macro_fetches"), catalog)
+        yield publish_macro_stream(fetches, catalog, to(topics.macro), self.run.part("publish-macro"))
+
+    def execute(self, spark: SparkSession) -> None:
+        """Run the publishers side by side, and the market job once they have finished."""
+        await_all(self._start_publishers(spark))
+        self.job.start(spark, self.run.part("market"))

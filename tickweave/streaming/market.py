@@ -27,7 +27,7 @@ from tickweave.sinks.batch import Sink
 from tickweave.sources.topics import TopicSource
 from tickweave.streaming.context import ContextTable
 from tickweave.streaming.delivery import FanOut
-from tickweave.streaming.runs import Mode, Run, start_windowed
+from tickweave.streaming.runs import Mode, Run, await_all, start_windowed
 
 
 @dataclass(frozen=True)
@@ -87,10 +87,8 @@ class MarketJob:
             bar_query = start_windowed(
                 trades, "event_ts", self.lateness.trades, self.widths.bar, writer_of, run.part("trades")
             )
-            on_failure.callback(bar_query.stop)
-            queries = [*context_queries, bar_query]
-            if run.mode is not Mode.LIVE:
-                for query in queries:
-                    query.awaitTermination()
             on_failure.pop_all()
+        queries = [*context_queries, bar_query]
+        if run.mode is not Mode.LIVE:
+            await_all(queries)
         return queries

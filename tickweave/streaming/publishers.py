@@ -26,11 +26,15 @@ Transform = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class Destination:
-    """Where a publisher's messages go, and the Parquet table that takes its rejects."""
+    """Where a publisher's messages go, and the Parquet table that takes its rejects.
+
+    ``keep`` narrows the valid rows to those that the deployment follows; see `operators.selection`.
+    """
 
     broker: Broker
     topic: str
     quarantine: str
+    keep: Transform | None = None
 
     def __post_init__(self) -> None:
         require("the publisher", broker=self.broker, topic=self.topic, quarantine=self.quarantine)
@@ -40,7 +44,8 @@ def _deliver(
     inspected: DataFrame, encode: Transform, evidence: Sequence[str], to: Destination, delivery: str
 ) -> None:
     with cached(inspected):
-        to.broker.publish(encode(payloads.accepted(inspected)), to.topic, delivery)
+        valid = payloads.accepted(inspected)
+        to.broker.publish(encode(to.keep(valid) if to.keep else valid), to.topic, delivery)
         rejects = payloads.rejected(inspected).select(*evidence)
         reasons = dict(rejects.groupBy("reason").count().collect())
         if reasons:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import enum
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -61,6 +62,17 @@ def start(writer: DataStreamWriter, run: Run) -> StreamingQuery:
     return writer.start(checkpointLocation=f"{run.checkpoint}/progress")
 
 
+def await_all(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all the queries have ended. As soon as one fails, stop the others and raise its error."""
+    with ExitStack() as running:
+        waiting = []
+        for query in queries:
+            running.callback(query.stop)
+            waiting.append(query)
+        while waiting:
+            waiting = [query for query in waiting if not query.awaitTermination(timeout=1)]
+
+
 def to_parquet(rows: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends to Parquet files exactly once."""
     return rows.writeStream.outputMode("append").format("parquet").option("path", path)
@@ -89,13 +101,13 @@ class _EventClock:
         ticks = self.spark.readStream.csv(self.path, schema="since string, ahead bigint")
         instant = F.timestamp_micros(F.unix_micros(F.col("since").cast("timestamp")) + F.col("ahead"))
         ticks = ticks.select(instant.alias(time), F.lit(True).alias("is_tick"))
+        event = F.array(F.struct(*(name for name in events.columns if name != time)))
         return (
             events.unionByName(ticks, allowMissingColumns=True)
             .where(F.isnotnull(time))
             .withWatermark(time, interval_text(lateness))
-            # A filter that names the time column is not moved below the watermark.
-            .where(F.isnull("is_tick") | F.isnull(time))
-            .drop("is_tick")
+            # A generator drops the ticks. Unlike a filter, it keeps later filters from removing them too early.
+            .select(time, F.inline(F.when(F.isnull("is_tick"), event)))
         )
 
     def tick(self, since: str | None, ahead: timedelta) -> None:
@@ -122,11 +134,12 @@ def start_windowed(
     until_closed = width + lateness + SECOND
     # Even a tick without a time makes a batch run, whose progress then tells what is still open.
     clock.tick(run.complete_through, until_closed)
-    query = start(writer, run)
-    query.awaitTermination()
-    progress = [report for report in query.recentProgress if report.stateOperators][-1]
-    if any(state.numRowsTotal for state in progress.stateOperators):
-        clock.tick(progress.eventTime["watermark"], lateness + until_closed)
+    for is_last_try in (False, True):
         query = start(writer, run)
         query.awaitTermination()
-    return query
+        progress = [report for report in query.recentProgress if report.stateOperators][-1]
+        if not any(state.numRowsTotal for state in progress.stateOperators):
+            return query
+        if not is_last_try:
+            clock.tick(progress.eventTime["watermark"], lateness + until_closed)
+    raise RuntimeError(f"windows stayed open after draining; are they longer than {width}?")

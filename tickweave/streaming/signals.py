@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
@@ -24,9 +24,10 @@ from tickweave.streaming.runs import Run, start_windowed, to_parquet
 
 @dataclass(frozen=True)
 class WindowedSignal:
-    """An aggregate over windows of at most ``width`` on the column ``time``, which waits for ``lateness``."""
+    """An aggregate of some ``columns`` over windows of ``width`` on ``time``, which waits for ``lateness``."""
 
     aggregate: Callable[[DataFrame], DataFrame]
+    columns: Sequence[str]
     time: str
     width: timedelta
     lateness: timedelta
@@ -37,6 +38,7 @@ class WindowedSignal:
         def writer_of(timely: DataFrame) -> DataStreamWriter:
             return to_parquet(self.aggregate(timely), path)
 
+        events = events.select(self.time, *self.columns)
         return start_windowed(events, self.time, self.lateness, self.width, writer_of, run)
 
 
@@ -46,17 +48,19 @@ def bar_signal(width: timedelta = Widths().bar, lateness: timedelta = Lateness()
     def aggregate(trades: DataFrame) -> DataFrame:
         return trade_bars(trades, width, "event_ts").select(*BAR.names)
 
-    return WindowedSignal(aggregate, "event_ts", width, lateness)
+    return WindowedSignal(aggregate, ["symbol", "price", "quantity"], "event_ts", width, lateness)
 
 
 def news_signal(width: timedelta = Widths().news, lateness: timedelta = Lateness().news) -> WindowedSignal:
     """Market-wide sentiment windows from decoded news."""
-    return WindowedSignal(partial(news_windows, width=width, time="event_ts"), "event_ts", width, lateness)
+    aggregate = partial(news_windows, width=width, time="event_ts")
+    return WindowedSignal(aggregate, ["title", "description"], "event_ts", width, lateness)
 
 
 def macro_signal(width: timedelta = Widths().macro, lateness: timedelta = Lateness().macro) -> WindowedSignal:
     """Daily snapshots from decoded macro messages, through two chained aggregations."""
-    return WindowedSignal(partial(macro_snapshots, width=width, time="event_ts"), "event_ts", width, lateness)
+    aggregate = partial(macro_snapshots, width=width, time="event_ts")
+    return WindowedSignal(aggregate, ["series_id", "date", "value"], "event_ts", width, lateness)
 
 
 def sliding_volatility_signal(
@@ -81,7 +85,7 @@ def sliding_volatility_signal(
             .select("symbol", *window_bounds(), "trade_count", "avg_price", "volatility")
         )
 
-    return WindowedSignal(aggregate, time, width, lateness)
+    return WindowedSignal(aggregate, ["symbol", "price"], time, width, lateness)
 
 
 def session_signal(
@@ -102,4 +106,4 @@ def session_signal(
             .drop("session_window")
         )
 
-    return WindowedSignal(aggregate, time, pause, lateness)
+    return WindowedSignal(aggregate, ["symbol", "quantity"], time, pause, lateness)
