@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions import matrices
 from tickweave.functions.aggregates import varies
+from tickweave.scratch import materialize
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 ANOMALY_SCORE = 16.27
@@ -23,7 +24,7 @@ def anomaly_scores(minutes: DataFrame, least_candles: int = 30, threshold: float
         "range": F.log(F.col("high_price") / F.col("low_price")),
         "size": F.log("turnover"),
     }
-    described = minutes.withColumns(traits).select("symbol", "window_start", *traits)
+    described = materialize(minutes.withColumns(traits).select("symbol", "window_start", *traits), "traits")
     normal = (
         described.groupBy("symbol")
         .agg(

@@ -1,8 +1,14 @@
-"""The common factor behind all symbols' minute returns: the first principal component."""
+"""The common factor behind all symbols' minute returns: their first principal component.
+
+The covariance matrix is never built. Both methods here only multiply it with trial vectors, which takes one
+pass over the returns each time.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -11,93 +17,113 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.operators.correlations import STRIP_MINUTES, TILE_SYMBOLS, return_strips, strip_matrix
 from tickweave.scratch import materialize
 
-# Trial vectors have one row per symbol and are broadcast; at these bounds they take 100 MB.
-MOST_SYMBOLS = 200_000
+# Trial vectors have one row per symbol. Up to this many symbols they take under 30 MB and are broadcast.
+BROADCAST_SYMBOLS = 50_000
 TRIAL_VECTORS = 64
 
-_TOLERANCE = 1e-6
-_MOST_PASSES = 200
-_LOADINGS = "symbol string, return_count bigint, loading double, explained_share double"
+_TOLERANCE = 1e-5
+_DENSE_CELLS = 4_000_000
 
 
-def _gram_product(trial: Broadcast, strips: pa.Table) -> pa.Table:
-    """One strip's share of X X' V, for returns X of symbols by minutes and trial vectors V."""
+def _gram_product(trial: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One task's share of X'X V, for returns X of minutes by symbols and trial vectors V."""
     symbols, vectors = trial.value
-    rows = pc.index_in(strips["symbol"], symbols).to_numpy()
-    tiles = [slice(start, start + TILE_SYMBOLS) for start in range(0, len(strips), TILE_SYMBOLS)]
-    scores = np.zeros((STRIP_MINUTES, vectors.shape[1]))
-    for tile in tiles:
-        scores += strip_matrix(strips[tile])[0].T @ vectors[rows[tile]]
-    products = np.vstack([strip_matrix(strips[tile])[0] @ scores for tile in tiles])
-    return pa.table({"row": rows, "products": list(products)})
-
-
-def _leading_eigenpair(times: Callable[[np.ndarray], np.ndarray], size: int, width: int) -> tuple:
+    product, step = np.zeros_like(vectors), _DENSE_CELLS // len(symbols)
+    for batch in batches:
+        for start in range(0, len(batch), step):
+            minutes = batch["cells"].slice(start, step)
+            cells = minutes.flatten()
+            rows = np.repeat(np.arange(len(minutes)), minutes.value_lengths().to_numpy())
+            returns = np.zeros((len(minutes), len(symbols)))
+            returns[rows, pc.index_in(cells.field("symbol"), symbols).to_numpy()] = cells.field("log_return")
+            product += returns.T @ (returns @ vectors)
+    yield pa.record_batch({"cell": np.arange(product.size), "product": product.ravel()})
+
+
+def _leading_eigenpair(times: Callable[[np.ndarray], np.ndarray], size: int, width: int) -> tuple[float, np.ndarray]:
     """The greatest eigenvalue and its unit vector of a symmetric matrix known only by its products.
 
     A block Krylov method: each pass widens the search space by the residuals of the best vectors so far.
     """
     basis = images = np.empty((size, 0))
     directions = np.random.default_rng(0).standard_normal((size, min(width, size)))
-    for _ in range(_MOST_PASSES):
+    reached = -math.inf
+    while True:
         fresh = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
         basis, images = np.hstack([basis, fresh]), np.hstack([images, times(fresh)])
         values, rotation = np.linalg.eigh(basis.T @ images)
         best = np.argsort(-values)[: 3 * width]
-        spans_everything = len(values) == size
         values, basis, images = values[best], basis @ rotation[:, best], images @ rotation[:, best]
         directions = (images - basis * values)[:, :width]
-        if spans_everything or np.linalg.norm(directions[:, 0]) <= _TOLERANCE * values[0]:
+        # The value rises with every pass until only rounding errors are left.
+        if np.linalg.norm(directions[:, 0]) <= _TOLERANCE * values[0] or values[0] <= reached:
             return values[0], basis[:, 0]
-    raise ArithmeticError(f"the market factor did not settle within {_MOST_PASSES} passes")
+        reached = values[0]
 
 
-def market_factor(returns: DataFrame, trial_vectors: int = TRIAL_VECTORS) -> DataFrame:
-    """Each symbol's loading on the factor, and the share of all variance that the factor explains.
-
-    Missing returns count as 0. The covariance matrix is never built: each pass over the returns multiplies
-    it with a block of trial vectors, and a market with a real common factor needs only a few passes.
-    """
+def _by_broadcast(returns: DataFrame, totals: DataFrame, minutes: int, width: int) -> tuple[float, DataFrame]:
+    """Few passes, each of which sends a block of trial vectors to tasks that hold whole minutes."""
     spark = returns.sparkSession
-    strips = materialize(return_strips(returns), "return-strips")
-    cells = strips.select("strip", "symbol", F.inline(F.arrays_zip("slots", "returns")).alias("slot", "value"))
-    minutes = cells.select("strip", "slot").distinct().count()
-    totals = cells.groupBy("symbol").agg(
-        F.count("*").alias("return_count"), F.avg("value").alias("mean"), F.var_pop("value").alias("variance")
-    )
-    totals = totals.orderBy("symbol").limit(MOST_SYMBOLS + 1).toArrow().combine_chunks()
-    if len(totals) > MOST_SYMBOLS:
-        raise ValueError(f"the market factor supports at most {MOST_SYMBOLS} symbols")
-
-    counts, own_means, own_variances = (totals[name].to_numpy() for name in totals.column_names[1:])
-    scatter = np.sum(counts * (own_variances + own_means**2 * (1 - counts / max(minutes, 1))))
-    if minutes < 2 or scatter == 0:
-        return spark.createDataFrame([], _LOADINGS)
-    sums = counts * own_means
+    listed = totals.select("symbol", "total").orderBy("symbol").toArrow()
+    symbols, sums = listed["symbol"].combine_chunks(), listed["total"].to_numpy()
+    cells = F.collect_list(F.struct("symbol", "log_return")).alias("cells")
+    by_minute = materialize(returns.groupBy("window_start").agg(cells).select("cells"), "minutes")
 
     def scatter_times(vectors: np.ndarray) -> np.ndarray:
-        trial = spark.sparkContext.broadcast((totals["symbol"].chunk(0), vectors))
-        entries = (
-            strips.groupBy("strip")
-            .applyInArrow(lambda strip: _gram_product(trial, strip), "row int, products array<double>")
-            .select("row", F.posexplode("products").alias("column", "product"))
-            .groupBy("row", "column")
-            .agg(F.sum("product").alias("product"))
-            .toArrow()
-        )
+        trial = spark.sparkContext.broadcast((symbols, vectors))
+        shares = by_minute.mapInArrow(partial(_gram_product, trial), "cell bigint, product double")
+        summed = shares.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
         trial.destroy()
-        product = np.zeros_like(vectors)
-        product[entries["row"].to_numpy(), entries["column"].to_numpy()] = entries["product"].to_numpy()
-        return product - np.outer(sums, sums @ vectors) / minutes
-
-    value, loadings = _leading_eigenpair(scatter_times, len(totals), trial_vectors)
-    factor = {
-        "symbol": totals["symbol"],
-        "return_count": counts,
-        "loading": loadings if loadings.sum() >= 0 else -loadings,
-        "explained_share": np.full(len(totals), value / scatter),
-    }
-    return spark.createDataFrame(pa.table(factor), _LOADINGS)
+        return summed["product"].to_numpy().reshape(vectors.shape) - np.outer(sums, sums @ vectors) / minutes
+
+    value, vector = _leading_eigenpair(scatter_times, len(symbols), width)
+    loadings = pa.table({"symbol": symbols, "loading": vector if vector.sum() >= 0 else -vector})
+    return float(value), spark.createDataFrame(loadings)
+
+
+def _by_joins(returns: DataFrame, totals: DataFrame, minutes: int) -> tuple[float, DataFrame]:
+    """Power iteration with the vector as a table: more passes, but for any number of symbols."""
+    loading, image, log_return = F.col("loading"), F.col("image"), F.col("log_return")
+    vector = totals.select("symbol", "total", (1 + F.hash("symbol") / 2**31).alias("loading"))
+    reached = -math.inf
+    while True:
+        mean_score = vector.agg(F.sum(F.col("total") * loading)).first()[0] / minutes
+        score = (F.sum(log_return * loading) - mean_score).alias("score")
+        scores = returns.join(vector, "symbol").groupBy("window_start").agg(score)
+        product = F.sum(log_return * F.col("score")).alias("image")
+        images = returns.join(scores, "window_start").groupBy("symbol").agg(product)
+        step = materialize(vector.join(images, "symbol"), "factor")
+        sums = step.agg(F.sum(loading), F.sum(loading**2), F.sum(loading * image), F.sum(image**2)).first()
+        total, squares, overlap, image_squares = sums
+        value = overlap / squares
+        if image_squares / squares - value**2 <= (_TOLERANCE * value) ** 2 or value <= reached:
+            return value, step.select("symbol", (loading / math.copysign(math.sqrt(squares), total)).alias("loading"))
+        vector, reached = step.select("symbol", "total", (image / math.sqrt(image_squares)).alias("loading")), value
+
+
+def market_factor(
+    returns: DataFrame, trial_vectors: int = TRIAL_VECTORS, broadcast_symbols: int = BROADCAST_SYMBOLS
+) -> DataFrame:
+    """Each symbol's loading on the factor, and the share of all variance that the factor explains.
+
+    Missing returns count as 0, and the loadings' sum is not negative. Without any variance there are no rows.
+    """
+    returns = materialize(returns, "returns")
+    minutes = returns.select("window_start").distinct().count()
+    count, mean = F.count("*"), F.avg("log_return")
+    own_scatter = count * (F.var_pop("log_return") + mean**2 * (1 - count / max(minutes, 1)))
+    totals = returns.groupBy("symbol").agg(
+        count.alias("return_count"), F.sum("log_return").alias("total"), own_scatter.alias("scatter")
+    )
+    totals = materialize(totals, "return-totals")
+    symbols, scatter = totals.agg(F.count("*"), F.sum("scatter")).first()
+    counts = totals.select("symbol", "return_count")
+    if not scatter:
+        return counts.withColumns({"loading": F.lit(0.0), "explained_share": F.lit(0.0)}).limit(0)
+    if symbols <= broadcast_symbols:
+        value, loadings = _by_broadcast(returns, totals, minutes, trial_vectors)
+    else:
+        value, loadings = _by_joins(returns, totals, minutes)
+    return counts.join(loadings, "symbol").withColumn("explained_share", F.lit(value / scatter))

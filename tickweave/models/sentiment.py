@@ -1,56 +1,52 @@
-"""A sentiment model learned from labelled articles, to set against the keyword lexicon."""
+"""A sentiment model learned from labelled articles, to set against the keyword lexicon.
+
+It is naive Bayes over hashed words and word pairs: there is no vocabulary to gather, and fitting takes one
+pass. Its probabilities rank articles well but lean towards 0 and 1.
+"""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.text import words
+from tickweave.functions.text import article_text, words
 from tickweave.models.training import report
 from tickweave.scratch import materialize
 
 LABELS = ["negative", "neutral", "positive"]
-VOCABULARY_SIZE = 2**16
-
-_ANY_TEXT = "*"
-
+HASH_BUCKETS = 2**16
 
-def _with_terms(articles: DataFrame) -> DataFrame:
-    """Add ``terms``: the words and word pairs of title and description, plus one that all articles share."""
+# Most buckets stay empty, so each gets only a small count in advance.
+_SMOOTHING = 0.25
 
-    def pairs(name: str) -> Column:
-        following = F.slice(name, 2, F.size(name))
-        return F.array_compact(F.zip_with(name, following, lambda a, b: F.concat(a, F.lit(" "), b)))
 
-    parts = {f"{name}_words": words(F.lower(F.coalesce(name, F.lit("")))) for name in ("title", "description")}
-    terms = F.array_distinct(F.concat(F.lit([_ANY_TEXT]), *parts, *map(pairs, parts)))
-    return articles.withColumns(parts).withColumn("terms", terms).drop(*parts)
+def _with_features(articles: DataFrame) -> DataFrame:
+    """Add ``features``: which words and pairs of neighbouring words the title and description hold."""
+    worded = articles.withColumn("words", words(article_text()))
+    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(worded)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True)
+    hashed = hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+    return hashed.select(*articles.columns, "features")
 
 
 def fit_classifier(labelled: DataFrame, path: str) -> None:
-    """Fit and save a multinomial logistic model of ``label`` on the terms of title and description."""
+    """Fit a model of ``label`` on title and description, and save it in a new folder."""
     # A textless example of each label keeps the fit defined when the articles lack some or all of them.
     blanks = labelled.sparkSession.range(0, 1, numPartitions=1).select(F.explode(F.lit(LABELS)).alias("label"))
     texts = labelled.select("label", "title", "description").unionByName(blanks, allowMissingColumns=True)
     target = (F.array_position(F.lit(LABELS), F.col("label")) - 1).cast("double")
-    examples = materialize(_with_terms(texts).select(target.alias("target"), "terms"), "examples")
-    vocabulary = CountVectorizer(
-        inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=2
-    ).fit(examples)
-    learner = LogisticRegression(labelCol="target", regParam=0.005, standardization=False, tol=1e-3)
-    learner.fit(vocabulary.transform(examples)).save(f"{path}/model")
-    vocabulary.save(f"{path}/vocabulary")
+    examples = _with_features(texts).withColumn("target", target)
+    NaiveBayes(labelCol="target", smoothing=_SMOOTHING).fit(examples).save(f"{path}/model")
 
 
 def classify(articles: DataFrame, path: str) -> DataFrame:
     """Add a saved model's ``predicted_label`` and its probability, ``confidence``."""
-    features = CountVectorizerModel.load(f"{path}/vocabulary").transform(_with_terms(articles))
-    scored = LogisticRegressionModel.load(f"{path}/model").transform(features)
+    scored = NaiveBayesModel.load(f"{path}/model").transform(_with_features(articles))
     return scored.select(
         *articles.columns,
         F.get(F.lit(LABELS), F.col("prediction").cast("int")).alias("predicted_label"),
