@@ -6,10 +6,13 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from tickweave.cli.commands import COMMANDS
+from tickweave.cli import publishing, queries, streams, tables
 from tickweave.cli.options import add_session, session_from
 from tickweave.settings import SettingsError
 
+# A command is a function that checks the options and returns the job, and the groups of options that it takes.
+COMMANDS = {**publishing.COMMANDS, **streams.COMMANDS, **tables.COMMANDS, **queries.COMMANDS}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""

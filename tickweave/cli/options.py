@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from argparse import ArgumentParser, Namespace
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import date, timedelta
 from typing import Any
@@ -17,10 +18,13 @@ from tickweave.sinks.alerts import AlertTopic
 from tickweave.sinks.batch import Sink
 from tickweave.sinks.cache import CacheKeys, FolderCache, RedisCache, RedisServer
 from tickweave.sinks.database import DEFAULT_TABLE, optional_database
-from tickweave.sinks.lake import Lake
-from tickweave.sources.topics import Broker, FolderBroker, KafkaBroker
+from tickweave.sinks.lake import PERIODS, Lake
+from tickweave.sources.topics import Broker, FolderBroker, KafkaBroker, Recording, TopicSource
 from tickweave.streaming.runs import Mode, Run
 
+# What a command returns once its options have been checked.
+Job = Callable[[SparkSession], object]
+
 
 def from_environment(name: str) -> str | None:
     """A setting's environment variable. Passwords come only from there, to keep them out of process lists."""
@@ -29,7 +33,8 @@ def from_environment(name: str) -> str | None:
 
 def add_option(parser: ArgumentParser, name: str, about: str, default: Any = None, **details: Any) -> None:
     """Add an option that falls back on its environment variable, and then on its default."""
-    about += "" if default is None else f" (default: {default})"
+    shown = f"{default.total_seconds():g}" if isinstance(default, timedelta) else default
+    about += "" if default is None else f" (default: {shown})"
     parser.add_argument(f"--{name}", help=about, default=from_environment(name) or default, **details)
 
 
@@ -56,11 +61,16 @@ def add_data_dir(parser: ArgumentParser) -> None:
 
 
 def add_quarantine(parser: ArgumentParser) -> None:
-    add_option(parser, "quarantine", "folder for payloads that cannot be published")
+    add_option(parser, "quarantine", "folder for the input that is refused, with the reasons")
 
 
 def add_lake(parser: ArgumentParser) -> None:
     add_option(parser, "lake", "folder of the enriched Parquet lake")
+    add_option(parser, "lake-period", f"how new rows are filed below their symbol: {' or '.join(PERIODS)}", Lake.period)
+
+
+def lake_from(options: Namespace) -> Lake:
+    return Lake(options.lake, options.lake_period)
 
 
 def add_days(parser: ArgumentParser) -> None:
@@ -100,6 +110,15 @@ def broker_from(options: Namespace) -> Broker:
     )
 
 
+def add_source(parser: ArgumentParser) -> None:
+    add_broker(parser)
+    add_option(parser, "recording", "replay this table of records, such as the raw archive, as the input")
+
+
+def source_from(options: Namespace) -> TopicSource:
+    return Recording(options.recording) if options.recording else broker_from(options)
+
+
 def add_run(parser: ArgumentParser, mode: Mode = Mode.LIVE) -> None:
     add_option(parser, "checkpoint", "folder where the stream saves its progress")
     add_option(parser, "mode", ", ".join(choice.value for choice in Mode), mode.value, type=Mode)
@@ -178,4 +197,4 @@ def sinks_from(options: Namespace) -> list[Sink]:
         options.database_url, options.database_user, from_environment("database-password"), options.database_table
     )
     alerts = AlertTopic(broker_from(options), topics_from(options).alerts, rule_from(options))
-    return [Lake(options.lake), *filter(None, [database]), alerts, cache_from(options)]
+    return [lake_from(options), *filter(None, [database]), alerts, cache_from(options)]

@@ -1,192 +1,46 @@
-"""The commands. Each checks its options and returns the job, a function of the Spark session."""
+"""Commands that answer a question and show the first rows of the answer."""
 
 from __future__ import annotations
 
 import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable
-from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickweave.cli import options as opt
-from tickweave.functions.times import parse_date
-from tickweave.jobs import compaction
-from tickweave.jobs.backfill import backfill
-from tickweave.operators import selection, serving
+from tickweave.operators import serving
 from tickweave.operators.alerts import alerts
-from tickweave.plans import feeds, inputs, learning, market, marts, newsroom, prices, risk, streams, upkeep
-from tickweave.settings import SettingsError, require, split_list
-from tickweave.sinks.lake import Lake
-from tickweave.sources.tables import read_table, stream_table
-from tickweave.sources.topics import Recording, TopicSource
-from tickweave.streaming import publishers
-from tickweave.streaming.archive import archive_records
-from tickweave.streaming.chain import Chain
-from tickweave.streaming.market import MarketJob
-from tickweave.streaming.runs import Mode, await_all
+from tickweave.plans import feeds, learning, market, marts, newsroom, prices, risk, streams, upkeep
+from tickweave.settings import SettingsError, check_days, require
 
-Job = Callable[[SparkSession], object]
-
-
-def _show(result: DataFrame, rows: int = 100) -> None:
-    result.show(rows, truncate=60)
-
-
-def _destination(options: Namespace, topic: str, keep: publishers.Transform | None) -> publishers.Destination:
-    require("the publisher", data_dir=options.data_dir)
-    return publishers.Destination(opt.broker_from(options), topic, options.quarantine, keep)
-
-
-def _add_trade_choice(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "symbols", "comma-separated symbols to publish; all if unset")
-
-
-def publish_trades(options: Namespace) -> Job:
-    """Stream landed exchange frames onto the trades topic."""
-    keep = partial(selection.select_symbols, symbols=options.symbols) if options.symbols else None
-    to, run = _destination(options, opt.topics_from(options).trades, keep), opt.run_from(options)
-
-    def job(spark: SparkSession) -> None:
-        publishers.publish_trades(stream_table(spark, options.data_dir, "trade_frames"), to, run).awaitTermination()
-
-    return job
-
-
-def _add_news_choice(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "terms", "word groups that must all match, like bitcoin,ethereum;price,market")
-    opt.add_option(parser, "outlets", "comma-separated outlets to publish; all if unset", type=split_list)
-
-
-def publish_news(options: Namespace) -> Job:
-    """Stream landed news responses onto the news topic."""
-    groups = [split_list(group) for group in options.terms.split(";")] if options.terms else []
-    keep = partial(selection.search_news, term_groups=groups, outlets=options.outlets)
-    to, run = _destination(options, opt.topics_from(options).news, keep), opt.run_from(options)
-
-    def job(spark: SparkSession) -> None:
-        publishers.publish_news(stream_table(spark, options.data_dir, "news_polls"), to, run).awaitTermination()
-
-    return job
-
-
-def _add_macro_choice(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "day", "publish the fetches of this UTC date; all if unset", type=date.fromisoformat)
-    opt.add_option(parser, "series", "comma-separated series to publish; all if unset", type=split_list)
-    opt.add_option(parser, "periods-from", "leave out earlier periods, YYYY-MM-DD", type=date.fromisoformat)
-
-
-def publish_macro(options: Namespace) -> Job:
-    """Publish landed macro histories on the macro topic; for a daily scheduler."""
-
-    def keep(observations: DataFrame) -> DataFrame:
-        if options.series:
-            observations = observations.where(F.col("series_id").isin(options.series))
-        if options.periods_from:
-            observations = observations.where(parse_date(F.col("date")) >= options.periods_from)
-        return observations
-
-    to = _destination(options, opt.topics_from(options).macro, keep)
-
-    def job(spark: SparkSession) -> None:
-        fetches = read_table(spark, options.data_dir, "macro_fetches")
-        publishers.publish_macro(fetches, inputs.catalog(spark, options.data_dir), to, options.day)
-
-    return job
-
-
-def _market_job(options: Namespace, source: TopicSource) -> MarketJob:
-    sinks, topics, lateness = opt.sinks_from(options), opt.topics_from(options), opt.lateness_from(options)
-    return MarketJob(source, sinks, topics, lateness=lateness, **opt.signals_from(options))
-
-
-def _add_recording(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "recording", "replay this table of records, such as the raw archive, as the input")
-
-
-def stream(options: Namespace) -> Job:
-    """The main job: enrich the three topics and deliver to lake, database, alerts and cache."""
-    source = Recording(options.recording) if options.recording else opt.broker_from(options)
-    job, run = _market_job(options, source), opt.run_from(options)
-    return lambda spark: await_all(job.start(spark, run))
-
-
-def chain(options: Namespace) -> Job:
-    """Run the three publishers and then the main job over what has landed."""
-    job = _market_job(options, opt.broker_from(options))
-    return Chain(options.data_dir, options.quarantine, job, opt.run_from(options)).execute
-
-
-def _add_raw_zone(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "raw-zone", "folder of the raw archive")
-
-
-def archive_raw(options: Namespace) -> Job:
-    """Keep every record of the three feed topics untouched in the raw zone."""
-    require("the raw archive", raw_zone=options.raw_zone)
-    broker, topics, run = opt.broker_from(options), opt.topics_from(options), opt.run_from(options)
-
-    def job(spark: SparkSession) -> None:
-        records = broker.subscribe(spark, topics.trades, topics.news, topics.macro)
-        archive_records(records, options.raw_zone, run).awaitTermination()
-
-    return job
-
-
-def backfill_lake(options: Namespace) -> Job:
-    """Rebuild a range of days of the lake from the archived feeds."""
-    require("the backfill", data_dir=options.data_dir)
-    lake, signals = Lake(options.lake), opt.signals_from(options)
-
-    def job(spark: SparkSession) -> None:
-        backfill(*inputs.feeds(spark, options.data_dir), lake, options.first_day, options.last_day, **signals)
-
-    return job
-
-
-def _add_compaction(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "target", "new folder for the compacted lake")
-    parser.add_argument("--merge-days", action="store_true", help="drop the day folders, for settled history")
-
-
-def compact(options: Namespace) -> Job:
-    """Copy the lake into a new one without repeated rows and small files."""
-    require("the compaction", lake=options.lake, target=options.target)
-    source, target = Lake(options.lake), Lake(options.target, by_day=not options.merge_days)
-
-    def job(spark: SparkSession) -> None:
-        compaction.compact(spark, source, target)
-        _show(compaction.compaction_report(spark, source, target))
-
-    return job
-
-
-def refill_cache(options: Namespace) -> Job:
-    """Set the cache from the newest rows of the lake."""
-    lake, cache = Lake(options.lake), opt.cache_from(options)
-    return lambda spark: cache.deliver(lake.read(spark))
+_SHOWN_ROWS, _SHOWN_CHARACTERS = 100, 60
 
 
 def _add_view(parser: ArgumentParser) -> None:
     parser.add_argument("view", choices=["latest", "history", "alerts", "snapshot"])
     opt.add_option(parser, "symbol", "look at this symbol only; needed for history")
-    opt.add_option(parser, "count", "rows to show", 100, type=int)
+    opt.add_option(parser, "count", "rows to show", _SHOWN_ROWS, type=int)
 
 
-def look_up(options: Namespace) -> Job:
+def look_up(options: Namespace) -> opt.Job:
     """Show from the lake the latest rows, a symbol's history, recent alerts or the macro snapshot."""
     if options.view == "history" and options.symbol is None:
         raise SettingsError("history needs --symbol")
-    lake, rule = Lake(options.lake), opt.rule_from(options)
+    check_days(options.first_day, options.last_day)
+    lake, rule = opt.lake_from(options), opt.rule_from(options)
     view = {
         "latest": serving.latest_per_symbol,
         "history": lambda rows: serving.symbol_history(rows, options.symbol, options.count),
         "alerts": lambda rows: serving.recent_alerts(alerts(rows, rule), options.count),
         "snapshot": lambda rows: serving.latest_snapshot(rows.select("window_start", "macro_snapshot").dropna()),
     }[options.view]
-    return lambda spark: _show(view(lake.read(spark, options.symbol)), options.count)
+
+    def job(spark: SparkSession) -> None:
+        rows = lake.read(spark, options.symbol, options.first_day, options.last_day)
+        view(rows).show(options.count, truncate=False)
+
+    return job
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
@@ -205,7 +59,7 @@ def _add_query(parser: ArgumentParser) -> None:
     opt.add_option(parser, "output", "folder for what the query stores, or else for its result as Parquet")
 
 
-def query(options: Namespace) -> Job:
+def query(options: Namespace) -> opt.Job:
     """Run a report, mart, export or model by name, and show its first rows."""
     require("the query", data_dir=options.data_dir)
     function = named_queries()[options.name]
@@ -216,24 +70,12 @@ def query(options: Namespace) -> Job:
         if options.output and not stores_itself:
             result.write.parquet(options.output)
             result = spark.read.parquet(options.output)
-        _show(result)
+        result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
 
     return job
 
 
-_PUBLISHING = (opt.add_data_dir, opt.add_quarantine, opt.add_broker)
-_ENRICHING = (opt.add_sinks, opt.add_signals, opt.add_lateness)
-
 COMMANDS = {
-    "publish-trades": (publish_trades, [*_PUBLISHING, opt.add_run, _add_trade_choice]),
-    "publish-news": (publish_news, [*_PUBLISHING, opt.add_run, _add_news_choice]),
-    "publish-macro": (publish_macro, [*_PUBLISHING, _add_macro_choice]),
-    "stream": (stream, [opt.add_broker, _add_recording, opt.add_run, *_ENRICHING]),
-    "chain": (chain, [*_PUBLISHING, partial(opt.add_run, mode=Mode.DRAIN), *_ENRICHING]),
-    "archive-raw": (archive_raw, [opt.add_broker, opt.add_run, _add_raw_zone]),
-    "backfill": (backfill_lake, [opt.add_data_dir, opt.add_lake, opt.add_days, opt.add_signals]),
-    "compact": (compact, [opt.add_lake, _add_compaction]),
-    "refill-cache": (refill_cache, [opt.add_lake, opt.add_cache]),
-    "look-up": (look_up, [_add_view, opt.add_lake, opt.add_rule]),
+    "look-up": (look_up, [_add_view, opt.add_lake, opt.add_days, opt.add_rule]),
     "query": (query, [_add_query, opt.add_data_dir]),
 }

@@ -15,6 +15,11 @@ def as_list(text: Column | str) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value as a generator of one row. In a plain projection, every later filter would compute it again."""
+    return F.explode(F.array(value))
+
+
 def only_element(values: Column) -> Column:
     """The element of a list of one; null for any other list."""
     return F.when(F.size(values) == 1, F.get(values, 0))

@@ -38,7 +38,9 @@ def outlet_name(source: Column | str) -> Column:
 
 def canonical_symbol(symbol: Column | str) -> Column:
     """A symbol without surrounding spaces and with a-z in upper case. Other letters stay as they are."""
-    return F.translate(F.trim(symbol), string.ascii_lowercase, string.ascii_uppercase)
+    trimmed, is_ascii = F.trim(symbol), F.length(symbol) == F.octet_length(symbol)
+    letter_by_letter = F.translate(trimmed, string.ascii_lowercase, string.ascii_uppercase)
+    return F.when(is_ascii, F.upper(trimmed)).otherwise(letter_by_letter)
 
 
 def is_blank(text: Column | str) -> Column:

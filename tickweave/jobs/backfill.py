@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tickweave.functions.times import DAY, in_days
 from tickweave.operators.enrichment import enrich
-from tickweave.settings import Lexicon, SettingsError, Widths
+from tickweave.settings import Lexicon, Widths, check_days
 from tickweave.sinks.lake import Lake
 
 
@@ -25,11 +25,10 @@ def backfill(
 ) -> None:
     """Write the enriched rows of an inclusive range of days, by default all, in place of what the lake has.
 
-    Only those days are read from the feeds, and no other day of the lake is touched. Unlike the stream, a
+    Only those days are read from the feeds, and the lake keeps all its other days. Unlike the stream, a
     backfill counts rows however late they arrived.
     """
-    if first_day and last_day and first_day > last_day:
-        raise SettingsError("the first day must not be after the last")
+    check_days(first_day, last_day)
 
     def chosen(rows: DataFrame, time: str, width: timedelta) -> DataFrame:
         # A window that does not divide the day can reach across midnight.
@@ -43,4 +42,4 @@ def backfill(
         lexicon,
         macro_pick,
     )
-    lake.replace_days(enriched.where(in_days("window_start", first_day, last_day)))
+    lake.replace_days(enriched, first_day, last_day)

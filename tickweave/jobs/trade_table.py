@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave.functions.times import utc_day
-from tickweave.operators.cleaning import clean_trades, invalid_trades
+from tickweave.functions.times import HOUR, utc_day, window_index
+from tickweave.operators.cleaning import counted_clean_trades, invalid_trades
 from tickweave.sinks.tables import replace_partitions
 from tickweave.sources.schemas import CLEAN_TRADE, DATE, TEXT, schema
 from tickweave.sources.tables import read_existing
@@ -19,13 +19,13 @@ _KEY = ["trade_id", "symbol"]
 _STORED = schema(CLEAN_TRADE, load=TEXT, day=DATE)
 
 
-def _as_stored(clean: DataFrame, load: str) -> DataFrame:
-    return clean.withColumns({"load": F.lit(load), "day": utc_day("event_time")})
-
-
 @dataclass(frozen=True)
 class TradeTable:
-    """One row per symbol and trade id, partitioned by day; ``load`` names the load that brought it."""
+    """One row per symbol and trade id, partitioned by day; ``load`` names the load that brought it.
+
+    Deduplicating shuffles every trade. Queries that start from this table do not: its files hold an hour's
+    trades together, so candles are mostly complete before they leave the task that reads them.
+    """
 
     path: str
 
@@ -33,19 +33,23 @@ class TradeTable:
         """The table's present rows."""
         return read_existing(spark, _STORED, self.path)
 
+    def _write(self, clean: DataFrame, load: str, mode: str) -> None:
+        by_hour = clean.withColumn("hour", window_index("event_time", HOUR)).hint("rebalance", "hour").drop("hour")
+        stored = by_hour.withColumns({"load": F.lit(load), "day": utc_day("event_time")})
+        stored.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy="day")
+
     def load(self, trades: DataFrame, quarantine: str | None = None) -> None:
         """Build the table from delivered trades. Invalid rows go to the quarantine, filed by reason."""
-        replace_partitions(_as_stored(clean_trades(trades), ARCHIVE_LOAD), self.path, "day")
+        self._write(counted_clean_trades(trades), ARCHIVE_LOAD, "overwrite")
         if quarantine:
             replace_partitions(invalid_trades(trades), quarantine, "reason")
 
     def merge(self, increment: DataFrame, load: str) -> None:
-        """Add the clean trades whose key is not stored yet. Stored rows and their files never change.
+        """Add the counted clean trades whose key is not stored yet. Stored rows and their files never change.
 
         A replayed trade may carry another time, so the keys of all days are checked.
         """
-        new = increment.join(self.read(increment.sparkSession), _KEY, "left_anti")
-        _as_stored(new, load).hint("rebalance", "day").write.parquet(self.path, "append", partitionBy="day")
+        self._write(increment.join(self.read(increment.sparkSession), _KEY, "left_anti"), load, "append")
 
     def merge_report(self, increment: DataFrame, load: str) -> DataFrame:
         """Per symbol and day: all rows, those that a load inserted, and those that it only replayed."""

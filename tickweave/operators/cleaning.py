@@ -7,12 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickweave.functions.aggregates import first_row
 from tickweave.functions.numbers import is_positive
 from tickweave.functions.text import canonical_symbol
 
-# Ids are compared in blocks of 2**22, then blocks of 2**21 such blocks, then all of a symbol's.
-_ID_BLOCK_BITS = (22, 43, None)
+# The id leads the key because both ways of deduplicating sort by it, and ids differ within their first bytes.
+_KEY = ("trade_id", "symbol")
+_CONTENT = ("price", "quantity", "event_time", "ingestion_time")
+_TIE_BREAKERS = ("event_time", "price", "quantity")
+
+# Ids are compared in blocks of 2**22, then in blocks of 2**21 such blocks, then across all of a symbol's.
+_NARROW_BITS, _WIDE_BITS = 22, 43
 
 
 def trade_requirements() -> dict[str, Column]:
@@ -32,46 +36,69 @@ def invalid_trades(trades: DataFrame) -> DataFrame:
     return trades.withColumn("reason", F.coalesce(*faults)).where(F.isnotnull("reason"))
 
 
-def clean_trades(trades: DataFrame) -> DataFrame:
-    """One row per canonical symbol and trade id: its first valid delivery, and how many there were."""
+def _valid_deliveries(trades: DataFrame) -> DataFrame:
     valid = reduce(DataFrame.where, trade_requirements().values(), trades)
-    first = first_row("ingestion_time", "event_time", "price", "quantity")
-    content = ("price", "quantity", "event_time", "ingestion_time")
-    # The id leads the key: this aggregate sorts, and ids differ within their first bytes.
+    return valid.select(canonical_symbol("symbol").alias("symbol"), "trade_id", *_CONTENT)
+
+
+def clean_trades(trades: DataFrame) -> DataFrame:
+    """One row per canonical symbol and trade id: its first valid delivery, by time of ingestion."""
+    # Spark applies a rank limit before the shuffle too, so each task sends one row per trade.
+    deliveries = Window.partitionBy(*_KEY).orderBy(F.asc_nulls_last("ingestion_time"), *_TIE_BREAKERS)
+    numbered = _valid_deliveries(trades).withColumn("delivery", F.row_number().over(deliveries))
+    return numbered.where(F.col("delivery") == 1).drop("delivery")
+
+
+def counted_clean_trades(trades: DataFrame) -> DataFrame:
+    """The rows of `clean_trades` with their number of valid ``deliveries``, which takes a slower aggregation."""
+    first = F.min(F.struct(F.isnull("ingestion_time").alias("untimed"), "ingestion_time", *_TIE_BREAKERS))
     return (
-        valid.groupBy("trade_id", canonical_symbol("symbol").alias("symbol"))
+        _valid_deliveries(trades)
+        .groupBy(*_KEY)
         .agg(first.alias("first"), F.count("*").alias("deliveries"))
-        .select("symbol", "trade_id", *(f"first.{name}" for name in content), "deliveries")
+        .select("symbol", "trade_id", *(f"first.{name}" for name in _CONTENT), "deliveries")
     )
 
 
+def _has_gap() -> Column:
+    return F.col("before.trade_id") + 1 < F.col("trade_id")
+
+
+def _link_loose_ends(ends: DataFrame, block: Column) -> DataFrame:
+    """Give the ``loose`` rows of each block of ids the trade ``before`` them, unless they have it already.
+
+    A block's first and last rows stay loose. Of the others, only those that follow a gap are kept; they pass
+    through later calls in their own narrow blocks.
+    """
+    place = F.when(F.col("loose"), block).otherwise(F.shiftright("trade_id", _NARROW_BITS))
+    in_order = Window.partitionBy("place", "loose", "symbol").orderBy("trade_id")
+    previous, following = F.lag(F.struct("trade_id", "event_time")).over(in_order), F.lead("trade_id").over(in_order)
+    links = {
+        "before": F.coalesce("before", previous),
+        "loose": F.col("loose") & (previous.isNull() | following.isNull()),
+    }
+    return ends.withColumn("place", place).withColumns(links).where(F.col("loose") | _has_gap())
+
+
 def id_gaps(clean: DataFrame) -> DataFrame:
     """The ranges of ids missing between a symbol's clean trades, with the times of their neighbours.
 
-    Gaps are found inside blocks of ids; each block then shrinks to its two ends for the next level. No task
+    Gaps are found inside blocks of ids, and only each block's two ends meet in the next, wider block. No task
     sorts more than about four million rows of one symbol, whether its ids are dense or sparse.
     """
-    trade = F.struct("trade_id", "event_time")
-    spans = clean.select("symbol", trade.alias("low"), trade.alias("high"))
-    neighbours = []
-    for bits in _ID_BLOCK_BITS:
-        keys = ["block", "symbol"] if bits else ["symbol"]
-        if bits:
-            spans = spans.withColumn("block", F.shiftright("low.trade_id", bits))
-        before = F.lag("high").over(Window.partitionBy(*keys).orderBy("low.trade_id"))
-        neighbours.append(spans.select("symbol", before.alias("before"), F.col("low").alias("after")))
-        spans = spans.groupBy(*keys).agg(F.min("low").alias("low"), F.max("high").alias("high"))
-
-    first_missing, next_present = F.col("before.trade_id") + 1, F.col("after.trade_id")
+    unknown = F.lit(None).cast("struct<trade_id:bigint,event_time:timestamp>")
+    ends = clean.select("symbol", "trade_id", "event_time", unknown.alias("before"), F.lit(True).alias("loose"))
+    blocks = [F.shiftright("trade_id", _NARROW_BITS), F.shiftright("trade_id", _WIDE_BITS), F.lit(0)]
+    first_missing = F.col("before.trade_id") + 1
     return (
-        reduce(DataFrame.unionByName, neighbours)
-        .where(first_missing < next_present)
+        reduce(_link_loose_ends, blocks, ends)
+        .where(_has_gap())
         .select(
             "symbol",
             first_missing.alias("first_missing"),
-            (next_present - 1).alias("last_missing"),
-            F.try_subtract(next_present, first_missing).alias("missing_count"),
+            (F.col("trade_id") - 1).alias("last_missing"),
+            F.try_subtract("trade_id", first_missing).alias("missing_count"),
             F.col("before.event_time").alias("time_before"),
-            F.col("after.event_time").alias("time_after"),
+            F.col("event_time").alias("time_after"),
         )
     )

@@ -31,7 +31,7 @@ _PAIR_SUMS = "symbol_a string, symbol_b string, minute_count bigint, " + ", ".jo
 )
 
 
-def return_strips(returns: DataFrame) -> DataFrame:
+def _return_strips(returns: DataFrame) -> DataFrame:
     """Minute returns packed into one row per symbol and ``strip`` of time, with their ``slots`` in it."""
     cell = F.struct(F.pmod(minute_number(), STRIP_MINUTES).cast("int").alias("slot"), "log_return")
     return (
@@ -41,7 +41,7 @@ def return_strips(returns: DataFrame) -> DataFrame:
     )
 
 
-def strip_matrix(strips: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _strip_matrix(strips: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Rows of one strip as a symbols-by-minutes matrix of returns, 0 where missing, and its 0/1 mask."""
     rows = np.repeat(np.arange(len(strips)), pc.list_value_length(strips["slots"]).to_numpy())
     slots = pc.list_flatten(strips["slots"]).to_numpy()
@@ -85,7 +85,7 @@ def _pair_sums(strips: pa.Table) -> pa.Table:
     strips = strips.sort_by("symbol")
     tile = strips["tile"].to_numpy()
     low, high = (np.flatnonzero(tile == strips[name][0].as_py()) for name in ("low_tile", "high_tile"))
-    (x, has_x), (y, has_y) = strip_matrix(strips.take(low)), strip_matrix(strips.take(high))
+    (x, has_x), (y, has_y) = _strip_matrix(strips.take(low)), _strip_matrix(strips.take(high))
     shared = has_x @ has_y.T
     left = _side(low, x, has_x, has_y, shared)
     right = _Side(*(part.T for part in _side(high, y, has_y, has_x, shared.T)))
@@ -119,7 +119,7 @@ def return_correlations(
     into tiles and time into strips; a task multiplies two tiles of one strip and emits only sums. Both
     figures are null if either symbol's returns are constant over the shared minutes.
     """
-    strips = materialize(return_strips(returns), "return-strips")
+    strips = materialize(_return_strips(returns), "return-strips")
     tiles = max(1, math.ceil(strips.select("symbol").distinct().count() / tile_symbols))
 
     def is_constant(level: str) -> Column:

@@ -24,7 +24,8 @@ _LARGEST_SCALE = 1e100
 
 
 def _closes(minutes: DataFrame) -> DataFrame:
-    return minutes.select("symbol", "window_start", "close_price")
+    """The closes, stored once, because blocks and their summaries each read them."""
+    return materialize(minutes.select("symbol", "window_start", "close_price"), "closes")
 
 
 def price_bands(minutes: DataFrame, length: int = 20, deviations: float = 2.0) -> DataFrame:
@@ -126,8 +127,7 @@ def momentum(minutes: DataFrame, fast: int = 12, slow: int = 26, strength: int =
 
 def max_drawdowns(minutes: DataFrame) -> DataFrame:
     """Each symbol's deepest fall from an earlier peak, and the first close back at that peak."""
-    closes = _closes(minutes)
-    close = F.col("close_price")
+    closes, close = _closes(minutes), F.col("close_price")
     # Negated times make the earliest of equal closes, and of equal falls, the greatest.
     earliness = (-F.unix_micros("window_start")).alias("earliness")
     marked = closes.withColumn("mark", F.struct(close, earliness))

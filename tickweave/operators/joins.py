@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,20 @@ BROADCAST_ROWS = 1_000_000
 _MOST_SALTS = 64
 
 
+def join_null_safe(rows: DataFrame, others: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on keys among which null is a value like any other. The keys that stay are those of ``rows``."""
+    renamed = {key: f"_other_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    return rows.join(others.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def join_same_bar(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-    """Join on ``symbol`` and ``window_start``, where null is a symbol like any other."""
-    others = others.withColumnsRenamed({"symbol": "_symbol", "window_start": "_start"})
-    same = (F.col("window_start") == F.col("_start")) & F.col("symbol").eqNullSafe(F.col("_symbol"))
-    return rows.join(others, same, how).drop("_symbol", "_start")
+    """Join on ``window_start`` and ``symbol``, where null is a symbol of its own."""
+    return join_null_safe(rows, others, ["window_start", "symbol"], how)
 
 
 def balanced_join(
-    rows: DataFrame, lookup: DataFrame, key: str, spread_by: list[str], broadcast_rows: int = BROADCAST_ROWS
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:
     """Inner-join rows to a narrow lookup table, with the work spread by other columns than the key.
 

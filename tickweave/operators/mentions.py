@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import article_text, words
 from tickweave.functions.times import MINUTE, shift, utc_day, window_start
+from tickweave.operators.blocks import with_nearby_minutes
 from tickweave.operators.news import published
 from tickweave.scratch import materialize
 
@@ -32,48 +33,60 @@ def asset_sentiment(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _activity_around(instants: DataFrame, clean: DataFrame, horizon: int) -> DataFrame:
-    """Trade counts and last prices in the ``horizon`` minutes before and from each symbol's instant.
+def _probe_minutes(probes: DataFrame, clean: DataFrame) -> DataFrame:
+    """For each probe, and at the end of each minute: how many of that minute's trades were ``seen``, and the last.
 
-    Trades are never paired with instants. A span is cut at minute boundaries, and each piece is read off the
-    minute's running count by a probe sorted in among the trades: one adds the trades up to the piece's end,
-    and one more takes away those before the span's start.
+    Trades are never paired with probes. Both are sorted together, one symbol and minute at a time.
     """
-    span_start = shift("published_at", MINUTE, F.when(F.col("is_after"), 0).otherwise(-horizon))
-    is_lead_in = F.col("piece") < 0
-    minute = shift(window_start(span_start, MINUTE), MINUTE, F.greatest("piece", F.lit(0)))
-    piece_end = F.least(shift(minute, MINUTE), shift(span_start, horizon * MINUTE))
-    probes = (
-        instants.withColumn("is_after", F.explode(F.lit([False, True])))
-        .withColumn("piece", F.explode(F.sequence(F.lit(-1), F.lit(horizon))))
-        .select(
-            "symbol",
-            minute.alias("minute"),
-            F.when(is_lead_in, span_start).otherwise(piece_end).alias("event_time"),
-            F.struct("published_at", "is_after", is_lead_in.alias("is_lead_in")).alias("probe"),
-        )
-    )
-    trades = clean.select(
-        "symbol", window_start("event_time", MINUTE).alias("minute"), "event_time", "trade_id", "price"
-    )
+    trades = clean.select("symbol", "event_time", "trade_id", "price")
     # A probe has no trade id and so sorts before the trades of its own instant.
-    in_order = Window.partitionBy("minute", "symbol").orderBy("event_time", "trade_id")
+    in_order = Window.partitionBy("window_start", "symbol").orderBy("event_time", "trade_id")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    answered = (
+    running = {
+        "seen": F.count("price").over(so_far),
+        "last_price": F.last("price", ignorenulls=True).over(so_far),
+        "ends_minute": F.lead("event_time").over(in_order).isNull(),
+    }
+    return (
         trades.unionByName(probes, allowMissingColumns=True)
-        .withColumns({"seen": F.count("price").over(so_far), "last": F.last("price", True).over(so_far)})
-        .where(F.isnotnull("probe"))
+        .withColumn("window_start", window_start("event_time", MINUTE))
+        .withColumns(running)
+        .where(F.isnull("trade_id") | F.col("ends_minute"))
+        .drop("event_time", "trade_id", "price")
     )
 
-    def side(name: str, on_side: Column) -> list[Column]:
-        signed = F.when(F.col("probe.is_lead_in"), -F.col("seen")).otherwise(F.col("seen"))
-        count = F.sum(F.when(on_side, signed))
-        price = F.max_by("last", F.when(on_side & F.isnotnull("last"), F.col("event_time")))
+
+def _activity_around(instants: DataFrame, clean: DataFrame, horizon: int) -> DataFrame:
+    """Trade counts and last prices in the ``horizon`` minutes before and from each symbol's instant.
+
+    An instant is probed at three ``edge`` times, a horizon apart. The trades between two edges are those of the
+    whole minutes before the later one, plus those that it has seen, less those that the earlier one has.
+    """
+    edges = instants.withColumn("edge", F.explode(F.lit([-1, 0, 1])))
+    probes = edges.withColumn("event_time", shift("published_at", horizon * MINUTE, F.col("edge")))
+    probed = materialize(_probe_minutes(probes, clean), "probes")
+
+    def whole_minutes(window: WindowSpec) -> dict[str, Column]:
+        earlier = window.rangeBetween(-horizon, -1)
+        return {
+            "earlier_count": F.coalesce(F.sum("seen").over(earlier), F.lit(0)),
+            "earlier_price": F.last("last_price", ignorenulls=True).over(earlier),
+        }
+
+    def at_edge(edge: int, value: Column) -> Column:
+        return F.max(F.when(F.col("edge") == edge, value))
+
+    def side(name: str, edge: int) -> list[Column]:
+        count = at_edge(edge, F.col("earlier_count") + F.col("seen")) - at_edge(edge - 1, F.col("seen"))
+        price = at_edge(edge, F.coalesce("last_price", "earlier_price"))
         return [count.alias(f"trades_{name}"), F.when(count > 0, price).alias(f"price_{name}")]
 
-    is_after = F.col("probe.is_after")
-    return answered.groupBy("symbol", "probe.published_at").agg(
-        *side("before", ~is_after), *side("after", is_after)
+    minutes = with_nearby_minutes(probed.where("ends_minute"), whole_minutes, back=horizon)
+    return (
+        probed.where(F.isnotnull("edge"))
+        .join(minutes.select("symbol", "window_start", "earlier_count", "earlier_price"), ["symbol", "window_start"])
+        .groupBy("symbol", "published_at")
+        .agg(*side("before", 0), *side("after", 1))
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickweave.functions.documents import as_list, only_element
+from tickweave.functions.documents import as_list, computed_once, only_element
 from tickweave.functions.text import outlet_name
-from tickweave.functions.times import parse_instant
-from tickweave.sources.schemas import MACRO_MESSAGE, NEWS_MESSAGE, TABLES, TRADE_MESSAGE
+from tickweave.functions.times import parse_date, parse_instant
+from tickweave.sources.schemas import DATE, INSTANT, MACRO_MESSAGE, NEWS_MESSAGE, TABLES, TRADE_MESSAGE
 
 _STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
@@ -40,9 +40,8 @@ def with_fields(records: DataFrame, message: StructType, value: str = "msg_value
     A field that is missing or has another type is null. A broken message gives null in all of them.
     """
     parsed = F.from_json(as_list(value), ArrayType(message), _STRICT_JSON)
-    # Behind a generator the parse runs once; in a projection, every later filter would repeat it.
     return (
-        records.withColumn("parsed", F.explode(F.array(parsed)))
+        records.withColumn("parsed", computed_once(parsed))
         .withColumn("parsed", only_element(F.col("parsed")))
         .select(*records.columns, "parsed.*")
     )
@@ -69,7 +68,12 @@ def decode_macro(records: DataFrame) -> DataFrame:
     return _decode(records, MACRO_MESSAGE, "ingestion_time")
 
 
-def archived_trades(decoded: DataFrame) -> DataFrame:
-    """Decoded trades in the shape of the trade archive, with both times as instants."""
-    times = {"event_time": F.col("event_ts"), "ingestion_time": parse_instant(F.col("ingestion_time"))}
-    return decoded.withColumns(times).select(*TABLES["trades"].names)
+def as_archived(decoded: DataFrame, table: str) -> DataFrame:
+    """Decoded messages in the shape of their archive table, with dates and times typed; null if unreadable."""
+    parsers = {INSTANT: parse_instant, DATE: parse_date}
+    typed = {
+        column.name: parsers[column.dataType](F.col(column.name))
+        for column in TABLES[table]
+        if column.dataType in parsers
+    }
+    return decoded.withColumns(typed).select(*TABLES[table].names)

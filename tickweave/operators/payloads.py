@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.documents import as_list, field, is_object
+from tickweave.functions.documents import as_list, computed_once, field, is_object
 from tickweave.functions.numbers import parse_decimal, parse_integer
 from tickweave.functions.times import iso_text, parse_date
 from tickweave.sources.schemas import MACRO_MESSAGE, MACRO_TABLE, NEWS_MESSAGE, TRADE_MESSAGE
@@ -20,8 +20,9 @@ TRADE_SOURCE = "Binance"
 MACRO_SOURCE = "FRED"
 MISSING_VALUE = "."
 
-# The names that an exchange frame uses inside its data object.
-FRAME_FIELDS = {"symbol": "s", "price": "p", "quantity": "q", "trade_id": "t", "event_time": "T"}
+# The data object of an exchange frame under its own names, and field by field under a trade message's.
+_FRAME_DATA = "struct<s:variant,p:string,q:string,t:variant,T:variant>"
+_FRAME_TRADE = "struct<symbol:variant,price:string,quantity:string,trade_id:variant,event_time:variant>"
 
 # The columns that a quarantine keeps of each feed's rejects.
 REJECTED_FRAME = ("frame_id", "received_at", "payload", "reason")
@@ -33,8 +34,7 @@ _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 def with_document(landed: DataFrame, text: str = "payload") -> DataFrame:
     """Add ``document``: a text column as a variant if it is exactly one JSON object, else null."""
-    # Behind a generator the parse runs once; in a projection, every later filter would repeat it.
-    parsed = landed.withColumn("document", F.explode(F.array(F.try_parse_json(as_list(text)))))
+    parsed = landed.withColumn("document", computed_once(F.try_parse_json(as_list(text))))
     first, second = (F.try_variant_get("document", path, "variant") for path in ("$[0]", "$[1]"))
     return parsed.withColumn("document", F.when(second.isNull() & is_object(first), first))
 
@@ -55,38 +55,44 @@ def inspect_trade_frames(frames: DataFrame) -> DataFrame:
     The reason is the first of ``bad_json``, ``no_data``, ``missing_field`` and ``bad_value`` that applies.
     Prices, quantities and ids may be quoted or bare; zero and negative numbers pass.
     """
-    text = {name: field("document", f"data.{key}", "string") for name, key in FRAME_FIELDS.items()}
+    data = F.col("data")
+
+    def text(name: str) -> Column:
+        return data[name].cast("string")
 
     def has_type(name: str, *data_types: str) -> Column:
-        return F.schema_of_variant(field("document", f"data.{FRAME_FIELDS[name]}")).isin(*data_types)
+        return F.schema_of_variant(data[name]).isin(*data_types)
 
-    millis = field("document", f"data.{FRAME_FIELDS['event_time']}", "bigint")
+    millis = data["event_time"].try_cast("bigint")
     is_time = has_type("event_time", "BIGINT") & millis.between(0, _LAST_MILLISECOND_OF_9999)
-    shape_fault = (
+    values = {
+        "symbol": F.when(has_type("symbol", "STRING"), text("symbol")),
+        "price": parse_decimal(text("price")),
+        "quantity": parse_decimal(text("quantity")),
+        "trade_id": F.when(has_type("trade_id", "BIGINT", "STRING"), parse_integer(text("trade_id"))),
+        "event_time": F.timestamp_millis(F.when(is_time, millis)),
+    }
+    is_faulty = F.greatest(*map(F.isnull, values))
+    fault = (
         F.when(F.isnull("document"), "bad_json")
-        .when(~is_object(field("document", "data")), "no_data")
-        .when(F.greatest(*map(F.isnull, text.values())), "missing_field")
-    )
-    trade = F.struct(
-        F.when(has_type("symbol", "STRING"), text["symbol"]).alias("symbol"),
-        parse_decimal(text["price"]).alias("price"),
-        parse_decimal(text["quantity"]).alias("quantity"),
-        F.when(has_type("trade_id", "BIGINT", "STRING"), parse_integer(text["trade_id"])).alias("trade_id"),
-        iso_text(F.timestamp_millis(F.when(is_time, millis))).alias("event_time"),
-        shape_fault.alias("reason"),
+        .when(data.isNull(), "no_data")
+        .when(F.greatest(*(text(name).isNull() for name in values)), "missing_field")
+        .otherwise("bad_value")
     )
-    value_fault = F.when(F.greatest(*map(F.isnull, FRAME_FIELDS)), "bad_value")
     return (
         with_document(frames)
-        .select(*frames.columns, F.inline(F.array(trade)))
+        .withColumn("data", computed_once(field("document", "data", _FRAME_DATA).cast(_FRAME_TRADE)))
+        .select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
         .withColumns(
             {
-                "reason": F.coalesce("reason", value_fault),
+                "event_time": iso_text(F.col("event_time")),
                 "ingestion_time": iso_text(F.col("received_at")),
                 "source": F.lit(TRADE_SOURCE),
+                "payload": F.when(is_faulty, F.col("payload")),
+                "reason": F.when(is_faulty, fault),
             }
         )
-        .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+        .drop("document", "data")
     )
 
 

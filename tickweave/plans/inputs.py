@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave import files
+from tickweave.jobs.trade_table import TradeTable
 from tickweave.operators.alerts import alerts
 from tickweave.operators.bars import trade_bars
 from tickweave.operators.candles import candles
@@ -32,8 +34,16 @@ def alerted(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts(signals(spark, data_dir))
 
 
+def trade_table(data_dir: str) -> TradeTable:
+    """Where a data folder may keep its trades already cleaned."""
+    return TradeTable(table_path(data_dir, "clean_trades"))
+
+
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid trade."""
+    """One row per valid trade: the data folder's stored `TradeTable` if it has one, else the archive cleaned."""
+    stored = trade_table(data_dir)
+    if files.exists(spark, stored.path):
+        return stored.read(spark).drop("deliveries", "load", "day")
     return clean_trades(read_table(spark, data_dir, "trades"))
 
 

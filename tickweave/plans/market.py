@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.functions.times import utc_day
@@ -53,11 +55,17 @@ def trusted_market_intelligence(spark: SparkSession, data_dir: str) -> DataFrame
     return enrichment.enrich(clean, distinct, observations, macro_pick="latest")
 
 
-def market_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the enriched lake from the archive; returns the lake's rows."""
-    lake = Lake(output or scratch_path(spark, "lake"), ENRICHED)
-    backfill(*inputs.feeds(spark, data_dir), lake)
-    return lake.read(spark)
+def market_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Rebuild some days of the enriched lake from the archive, by default all; returns the lake's rows."""
+    lake = Lake(output or scratch_path(spark, "lake"), period="month")
+    backfill(*inputs.feeds(spark, data_dir), lake, first_day, last_day)
+    return lake.read(spark).select(*ENRICHED.names)
 
 
 def market_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- uses: clean_trades as stored, increment_rows as trades, clean_trades as increment
+-- uses: clean_trades as stored, typed_trades as trades, clean_trades as increment
 WITH merged AS (
     SELECT s.*, false AS inserted, i.trade_id IS NOT NULL AS replayed
     FROM stored s

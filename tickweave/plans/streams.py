@@ -30,7 +30,7 @@ class FolderOutputs:
     """The main job's lake, topics and cache below one folder, with the sinks that write them."""
 
     def __init__(self, folder: str, database: Database | None = None):
-        self.lake = Lake(f"{folder}/lake")
+        self.lake = Lake(f"{folder}/lake", period="month")
         self.broker = FolderBroker(f"{folder}/topics")
         self.cache = FolderCache(f"{folder}/cache")
         self.sinks: list[Sink] = [self.lake, *filter(None, [database]), AlertTopic(self.broker), self.cache]

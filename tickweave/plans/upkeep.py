@@ -14,6 +14,8 @@ from tickweave.scratch import materialize, scratch_path
 from tickweave.settings import Topics
 from tickweave.sources.schemas import CLEAN_TRADE
 from tickweave.sources.tables import read_table
+from tickweave.streaming.archive import archive_feeds
+from tickweave.streaming.runs import Run, await_all
 
 
 def clean_trades(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def trade_archive_merge(spark: SparkSession, data_dir: str, output: str | None =
     if not files.exists(spark, table.path):
         table.load(read_table(spark, data_dir, "trades"))
     decoded = messages.decode_trades(inputs.topic(spark, data_dir, Topics().trades))
-    increment = materialize(cleaning.clean_trades(messages.archived_trades(decoded)), "increment")
+    increment = materialize(cleaning.counted_clean_trades(messages.as_archived(decoded, "trades")), "increment")
     table.merge(increment, load=Topics().trades)
     return table.merge_report(increment, load=Topics().trades)
 
@@ -62,6 +64,13 @@ def feed_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(*feeds)
 
 
+def topic_feed_archive(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream the topics into typed feed tables for the batch jobs; returns the quality report of those tables."""
+    output = output or scratch_path(spark, "feed-archive")
+    await_all(archive_feeds(spark, inputs.recording(data_dir), output, Run(f"{output}/checkpoint")))
+    return feed_quality_report(spark, output)
+
+
 def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types seen on each topic, against the documented ones."""
     return quality.schema_drift(read_table(spark, data_dir, "topic_records"))

@@ -21,6 +21,8 @@ PREFERRED = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Sessions are merged before the shuffle, which keeps a busy symbol from flooding one task.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A hot join key is split even where that costs the next step a shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
 
@@ -30,14 +32,24 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def _local_preferences(cores: int) -> dict[str, str]:
+    """Replacements for the defaults that suit only a cluster."""
+    return {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # On a local disk, the default manager starts several processes for each file of progress that it saves.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        ),
+    }
+
+
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session, and the preferred ones that it leaves unset."""
     for key, value in REQUIRED.items():
         spark.conf.set(key, value)
-    preferred = dict(PREFERRED)
-    if is_local(spark):
-        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    for key, value in preferred.items():
+    local = _local_preferences(spark.sparkContext.defaultParallelism) if is_local(spark) else {}
+    for key, value in (PREFERRED | local).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
@@ -45,7 +57,8 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 def build_session(name: str = "tickweave", config: dict[str, str] | None = None) -> SparkSession:
     """Get or create a prepared session. The master and resources are left to ``spark-submit``."""
-    settings = {"spark.ui.enabled": "false", **(config or {})}
+    # Noting the Python line behind every column expression would slow down the planning of each micro-batch.
+    settings = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false", **(config or {})}
     return prepare(SparkSession.builder.appName(name).config(map=settings).getOrCreate())
 
 

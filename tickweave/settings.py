@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, astuple, dataclass
-from datetime import timedelta
+from datetime import date, timedelta
 
 
 class SettingsError(ValueError):
@@ -17,6 +17,12 @@ def require(owner: str, **values: object) -> None:
         raise SettingsError(f"missing settings for {owner}: {', '.join(missing)}")
 
 
+def check_days(first_day: date | None, last_day: date | None) -> None:
+    """Fail unless two dates, either of which may be open, are an inclusive range."""
+    if first_day and last_day and first_day > last_day:
+        raise SettingsError("the first day must not be after the last")
+
+
 def split_list(text: str) -> list[str]:
     """The distinct entries of a comma-separated setting, trimmed and without blanks."""
     return list(dict.fromkeys(filter(None, map(str.strip, text.split(",")))))

@@ -21,9 +21,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return prepare(spark).read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One of the input tables as a stream of the files that it has and gets."""
-    return stream_parquet(spark, table_path(data_dir, name), TABLES[name])
+    return stream_parquet(spark, table_path(data_dir, name), TABLES[name], files_per_batch)
 
 
 def stream_parquet(
@@ -49,4 +49,4 @@ def read_existing(spark: SparkSession, schema: StructType, *paths: str, **option
     present = [path for path in paths if files.exists(spark, path)]
     if not present:
         return no_rows(spark, schema)
-    return spark.read.schema(schema).options(**options).parquet(*present).select(*schema.names)
+    return prepare(spark).read.schema(schema).options(**options).parquet(*present).select(*schema.names)

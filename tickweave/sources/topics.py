@@ -67,7 +67,11 @@ def from_kafka(records: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """A Kafka cluster; needs Spark's Kafka connector. Publishing is at least once."""
+    """A Kafka cluster; needs Spark's Kafka connector. Publishing is at least once.
+
+    Topics are keyed by symbol, so one partition can hold much of a batch. It is read by as many tasks as it
+    takes to give each at most ``records_per_task``.
+    """
 
     servers: str
     user: str | None = None
@@ -76,6 +80,7 @@ class KafkaBroker:
     mechanism: str = "PLAIN"
     starting_position: str = "latest"
     records_per_batch: int | None = None
+    records_per_task: int = 1_000_000
 
     def __post_init__(self) -> None:
         login = {"user": self.user, "password": self.password} if self._logs_in else {}
@@ -100,12 +105,20 @@ class KafkaBroker:
             options["kafka.sasl.jaas.config"] = f"{_LOGIN_MODULES[self.mechanism]} required {login};"
         return options
 
-    def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
-        """A stream from the starting position, or from where the query's saved progress ends."""
-        options = {"subscribe": ",".join(topics), "startingOffsets": self.starting_position}
+    def source_options(self, *topics: str) -> dict[str, str]:
+        """All options of a subscription to some topics."""
+        options = {
+            "subscribe": ",".join(topics),
+            "startingOffsets": self.starting_position,
+            "maxRecordsPerPartition": str(self.records_per_task),
+        }
         if self.records_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
-        return from_kafka(prepare(spark).readStream.load(format="kafka", **self.client_options(), **options))
+        return {**self.client_options(), **options}
+
+    def subscribe(self, spark: SparkSession, *topics: str) -> DataFrame:
+        """A stream from the starting position, or from where the query's saved progress ends."""
+        return from_kafka(prepare(spark).readStream.load(format="kafka", **self.source_options(*topics)))
 
     def publish(self, messages: DataFrame, topic: str, delivery: str) -> None:
         """Send the messages from the executors. A retried delivery is sent again."""

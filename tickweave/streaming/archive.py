@@ -1,19 +1,24 @@
-"""The lake's raw zone: every topic record untouched, for replay (see `topics.Recording`) and backfills."""
+"""Keeping the topics for good: untouched in the raw zone, and decoded into the tables that batch jobs read."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.functions.times import utc_day
+from tickweave.operators import messages
+from tickweave.settings import Topics
 from tickweave.sources.schemas import DATE, RECORD, schema
-from tickweave.sources.tables import read_existing
+from tickweave.sources.tables import read_existing, table_path
+from tickweave.sources.topics import TopicSource
 from tickweave.streaming.runs import Run, start, to_parquet
 
 
 def archive_records(records: DataFrame, path: str, run: Run) -> StreamingQuery:
-    """Store each record of a stream exactly once, partitioned by topic and the day it was appended."""
+    """Store each record of a stream exactly once, by topic and day of appending. A `Recording` replays them."""
     dated = records.withColumn("day", utc_day("appended_at"))
     return start(to_parquet(dated, path).partitionBy("topic", "day"), run)
 
@@ -32,3 +37,20 @@ def archive_summary(archive: DataFrame) -> DataFrame:
         F.count_if(F.isnull("msg_value")).alias("null_values"),
         F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
     )
+
+
+def archive_feeds(
+    spark: SparkSession, source: TopicSource, data_dir: str, run: Run, topics: Topics = Topics()
+) -> Iterator[StreamingQuery]:
+    """Start, one by one, the queries that append the topics to a data folder's three feed tables.
+
+    Every record becomes exactly one typed row. Nothing is checked or deduplicated, and nothing is late.
+    """
+    feeds = {
+        "trades": (topics.trades, messages.decode_trades),
+        "articles": (topics.news, messages.decode_news),
+        "observations": (topics.macro, messages.decode_macro),
+    }
+    for table, (topic, decode) in feeds.items():
+        rows = messages.as_archived(decode(source.subscribe(spark, topic)), table)
+        yield start(to_parquet(rows, table_path(data_dir, table)), run.part(table))

@@ -14,6 +14,8 @@ from tickweave.operators.news import with_sentiment
 from tickweave.sinks.tables import append_once
 from tickweave.streaming.runs import Run, delivery_name, start
 
+REMEMBER = 2 * DAY
+
 
 def first_sightings(events: DataFrame, identity: Sequence[str], remember: timedelta) -> DataFrame:
     """Each distinct ``event_ts`` and identity once, in the batch that first sees it. Needs update mode.
@@ -33,7 +35,7 @@ def first_sightings(events: DataFrame, identity: Sequence[str], remember: timede
     )
 
 
-def distinct_news(decoded: DataFrame, remember: timedelta = 2 * DAY) -> DataFrame:
+def distinct_news(decoded: DataFrame, remember: timedelta = REMEMBER) -> DataFrame:
     """Every version of an article once, scored. An edited title or description is a new version."""
     versions = first_sightings(decoded.where(F.isnotnull("url")), ["url", "title", "description"], remember)
     return with_sentiment(versions.select("url", "event_ts", "title", "description"))

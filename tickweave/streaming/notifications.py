@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tickweave.functions.times import MINUTE, micros
@@ -16,6 +17,9 @@ from tickweave.operators.alerts import alerts
 from tickweave.operators.messages import with_fields
 from tickweave.settings import AlertRule
 from tickweave.sources.schemas import DELIVERED
+from tickweave.streaming.runs import Run, start, to_parquet
+
+COOLDOWN = 15 * MINUTE
 
 _STATE = "last_alert bigint, quiet_until bigint, notified bigint, suppressed bigint"
 _OUTPUT = "symbol string, instant bigint, cause string, sequence bigint, suppressed_before bigint"
@@ -27,7 +31,7 @@ def decode_alerts(records: DataFrame, rule: AlertRule = AlertRule()) -> DataFram
     return alerts(with_fields(records, DELIVERED).select(*DELIVERED.names), rule)
 
 
-def notifications(alerted: DataFrame, cooldown: timedelta = 15 * MINUTE) -> DataFrame:
+def notifications(alerted: DataFrame, cooldown: timedelta = COOLDOWN) -> DataFrame:
     """At most one of a symbol's alerts per ``cooldown``, numbered, with the count suppressed before it.
 
     Suppressed alerts don't extend the wait. The state is four numbers per symbol. Batches must hold ever
@@ -59,3 +63,8 @@ def notifications(alerted: DataFrame, cooldown: timedelta = 15 * MINUTE) -> Data
         .withColumn("instant", F.timestamp_micros("instant"))
         .withColumnRenamed("instant", "window_start")
     )
+
+
+def notify(alerted: DataFrame, path: str, run: Run, cooldown: timedelta = COOLDOWN) -> StreamingQuery:
+    """Append the notifications of a stream of alerts to a Parquet table, each exactly once."""
+    return start(to_parquet(notifications(alerted, cooldown), path), run)
