@@ -6,26 +6,24 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
-from tests import awkward
+from tests import awkward, examples
 from tests.helpers import write_tables
-from tickweave.session import prepare
+from tickweave.session import build_session
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.driver.memory", "4g")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("OFF")
-    yield prepare(session)
+    config = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.log.level": "OFF",
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("tests", config)
+    yield session
     session.stop()
 
 
@@ -49,6 +47,17 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def example_dir(tmp_path_factory) -> str:
+    feeds = {"trades": examples.TRADES, "articles": examples.ARTICLES, "observations": examples.OBSERVATIONS}
+    return write_tables(tmp_path_factory.mktemp("example"), **feeds, series_catalog=examples.CATALOG)
+
+
+@pytest.fixture
+def tape(tmp_path) -> examples.Tape:
+    return examples.Tape(tmp_path / "tape")
+
+
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

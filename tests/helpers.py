@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import uuid
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -101,3 +103,15 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str, unstate
     assert sorted([*columns, *unstated]) == sorted(result.columns)
     assert all(row[name] is not None for row in actual for name in unstated)
     assert_rows(*([tuple(row[name] for name in columns) for row in rows] for rows in (actual, expected.to_pylist())))
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(folder: Path) -> list[Path]:
+    """The Parquet files below a folder."""
+    return sorted(folder.rglob("part-*.parquet"))
