@@ -6,6 +6,8 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.examples import trade
 from tests.helpers import assert_matches_sql, at, frame, plan_of, values
@@ -15,6 +17,7 @@ from tickweave.operators.clipping import clipped_bars
 from tickweave.operators.correlations import return_correlations
 from tickweave.operators.graph import connected_components
 from tickweave.operators.joins import balanced_join
+from tickweave.operators.slices import with_earlier
 from tickweave.plans import inputs, sql
 
 
@@ -50,10 +53,34 @@ def test_components_follow_long_chains_and_large_stars(spark):
     assert values(connected_components(spark.createDataFrame(links, "a int, b int"))) == expected
 
 
-def test_id_gaps_are_found_across_all_block_edges(spark):
-    edges, dice = [-(2**44), -(2**22), 0, 2**22, 2**23, 2**43, 2**43 + 2**22, 2**62], random.Random(5)
+def test_id_gaps_are_found_among_ids_of_any_magnitude(spark):
+    edges, dice = [3 - 2**63, -(2**62), -(2**22), 0, 2**22, 2**43, 2**53, 2**62, 2**63 - 3], random.Random(5)
     ids = {name: sorted(dice.sample([edge + n for edge in edges for n in range(-3, 3)], 25)) for name in "ABC"}
     clean = frame(spark, "trades", [trade(name, at("12:00"), trade_id=n) for name in ids for n in ids[name]])
     neighbours = [(name, *pair) for name in ids for pair in itertools.pairwise(ids[name])]
     expected = [(name, low + 1, high - 1, high - low - 1) for name, low, high in neighbours if high - low > 1]
     assert values(id_gaps(clean), "symbol", "first_missing", "last_missing", "missing_count") == expected
+
+
+@pytest.fixture
+def crowded(spark):
+    """Most rows have one key. A third of them share one position, and another third lie close together."""
+    position = "CASE id % 3 WHEN 0 THEN 500 WHEN 1 THEN 400 + id % 200 ELSE hash(id) END AS position"
+    return spark.range(6000).selectExpr("id", "if(id % 10 = 0, NULL, 'hot') AS key", position, "id AS amount")
+
+
+@pytest.mark.parametrize("guided_by", ["true", "position > 600", "false"], ids=["all rows", "some rows", "no rows"])
+def test_looking_back_equals_the_plain_window_whatever_the_sample(crowded, guided_by):
+    earlier = Window.partitionBy("key").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
+    sliced = with_earlier(crowded, "key", F.col("position"), {"amount": F.sum}, ["id"], crowded.where(guided_by))
+    assert values(sliced) == values(crowded.withColumn("amount", F.sum("amount").over(earlier)))
+
+
+def test_a_crowded_position_is_spread_over_the_tasks(spark, crowded):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        sliced = with_earlier(crowded, "key", F.col("position"), {"amount": F.sum}, ["id"])
+        rows = sliced.withColumn("task", F.spark_partition_id()).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert rows.task.value_counts().max() < len(rows) / 4

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import floor_div
 
+MICROSECOND = timedelta(microseconds=1)
 SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
@@ -20,7 +21,7 @@ _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
 
 def micros(span: timedelta) -> int:
     """A duration as whole microseconds."""
-    return span // timedelta(microseconds=1)
+    return span // MICROSECOND
 
 
 def interval_text(span: timedelta) -> str:

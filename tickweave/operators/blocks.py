@@ -2,7 +2,8 @@
 
 A window partitioned by symbol alone sorts all rows of the busiest symbol in one place. Here history is cut
 into blocks, and each block is handed the little that it needs from the others: copies of nearby rows, or a
-summary of all that came before. Results equal those of the plain window.
+summary of all that came before. Results equal those of the plain window. For rows whose number per block
+has no bound, see `slices`.
 """
 
 from __future__ import annotations
@@ -98,12 +99,11 @@ def with_running(
     aggregate: Callable[[str], Column],
     value: str,
     name: str,
-    inclusive: bool = True,
 ) -> DataFrame:
     """Add the running `F.max`, `F.min` or `F.sum` of a value over all of a key's rows so far.
 
     ``block`` must never decrease as ``order`` grows. Each block starts from one extra row that sums up the
-    earlier blocks. An inclusive total covers rows that tie on the order; an exclusive one needs no ties.
+    earlier blocks. A total covers its own row and those that tie with it on the order.
     """
     own = rows.withColumn("_block", block)
     earlier_blocks = Window.partitionBy(*keys).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -113,8 +113,6 @@ def with_running(
         .withColumns({value: aggregate(value).over(earlier_blocks), "_carried": F.lit(True)})
     )
     so_far = Window.partitionBy("_block", *keys).orderBy(F.asc_nulls_last("_carried"), order)
-    if not inclusive:
-        so_far = so_far.rowsBetween(Window.unboundedPreceding, -1)
     return (
         own.unionByName(carried, allowMissingColumns=True)
         .withColumn(name, aggregate(value).over(so_far))

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import is_positive
 from tickweave.functions.text import canonical_symbol
+from tickweave.operators.slices import with_earlier
 
 # The id leads the key because both ways of deduplicating sort by it, and ids differ within their first bytes.
 _KEY = ("trade_id", "symbol")
 _CONTENT = ("price", "quantity", "event_time", "ingestion_time")
 _TIE_BREAKERS = ("event_time", "price", "quantity")
 
-# Ids are compared in blocks of 2**22, then in blocks of 2**21 such blocks, then across all of a symbol's.
-_NARROW_BITS, _WIDE_BITS = 22, 43
-
 
 def trade_requirements() -> dict[str, Column]:
     """What a valid trade must meet, under the name of the fault of not meeting it. Null is not met."""
@@ -60,39 +58,18 @@ def counted_clean_trades(trades: DataFrame) -> DataFrame:
     )
 
 
-def _has_gap() -> Column:
-    return F.col("before.trade_id") + 1 < F.col("trade_id")
-
-
-def _link_loose_ends(ends: DataFrame, block: Column) -> DataFrame:
-    """Give the ``loose`` rows of each block of ids the trade ``before`` them, unless they have it already.
-
-    A block's first and last rows stay loose. Of the others, only those that follow a gap are kept; they pass
-    through later calls in their own narrow blocks.
-    """
-    place = F.when(F.col("loose"), block).otherwise(F.shiftright("trade_id", _NARROW_BITS))
-    in_order = Window.partitionBy("place", "loose", "symbol").orderBy("trade_id")
-    previous, following = F.lag(F.struct("trade_id", "event_time")).over(in_order), F.lead("trade_id").over(in_order)
-    links = {
-        "before": F.coalesce("before", previous),
-        "loose": F.col("loose") & (previous.isNull() | following.isNull()),
-    }
-    return ends.withColumn("place", place).withColumns(links).where(F.col("loose") | _has_gap())
-
-
-def id_gaps(clean: DataFrame) -> DataFrame:
+def id_gaps(clean: DataFrame, archive: DataFrame | None = None) -> DataFrame:
     """The ranges of ids missing between a symbol's clean trades, with the times of their neighbours.
 
-    Gaps are found inside blocks of ids, and only each block's two ends meet in the next, wider block. No task
-    sorts more than about four million rows of one symbol, whether its ids are dense or sparse.
+    Passing the ``archive`` that the trades are cleaned from saves cleaning them just to sample their ids.
     """
-    unknown = F.lit(None).cast("struct<trade_id:bigint,event_time:timestamp>")
-    ends = clean.select("symbol", "trade_id", "event_time", unknown.alias("before"), F.lit(True).alias("loose"))
-    blocks = [F.shiftright("trade_id", _NARROW_BITS), F.shiftright("trade_id", _WIDE_BITS), F.lit(0)]
+    trades = clean.select("symbol", "trade_id", "event_time", F.struct("trade_id", "event_time").alias("before"))
+    # Looking back from the least 64-bit integer would overflow, and no gap can end next to it.
+    position = F.greatest("trade_id", F.lit(1 - 2**63))
     first_missing = F.col("before.trade_id") + 1
     return (
-        reduce(_link_loose_ends, blocks, ends)
-        .where(_has_gap())
+        with_earlier(trades, "symbol", position, {"before": F.max}, ["symbol"], archive)
+        .where(first_missing < F.col("trade_id"))
         .select(
             "symbol",
             first_missing.alias("first_missing"),

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import article_text, words
-from tickweave.functions.times import MINUTE, shift, utc_day, window_start
-from tickweave.operators.blocks import with_nearby_minutes
+from tickweave.functions.times import MINUTE, shift, utc_day
 from tickweave.operators.news import published
+from tickweave.operators.slices import with_earlier
 from tickweave.scratch import materialize
 
 
@@ -33,67 +35,38 @@ def asset_sentiment(mentions: DataFrame) -> DataFrame:
     )
 
 
-def _probe_minutes(probes: DataFrame, clean: DataFrame) -> DataFrame:
-    """For each probe, and at the end of each minute: how many of that minute's trades were ``seen``, and the last.
-
-    Trades are never paired with probes. Both are sorted together, one symbol and minute at a time.
-    """
-    trades = clean.select("symbol", "event_time", "trade_id", "price")
-    # A probe has no trade id and so sorts before the trades of its own instant.
-    in_order = Window.partitionBy("window_start", "symbol").orderBy("event_time", "trade_id")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
-    running = {
-        "seen": F.count("price").over(so_far),
-        "last_price": F.last("price", ignorenulls=True).over(so_far),
-        "ends_minute": F.lead("event_time").over(in_order).isNull(),
-    }
-    return (
-        trades.unionByName(probes, allowMissingColumns=True)
-        .withColumn("window_start", window_start("event_time", MINUTE))
-        .withColumns(running)
-        .where(F.isnull("trade_id") | F.col("ends_minute"))
-        .drop("event_time", "trade_id", "price")
-    )
+def price_impact(
+    mentions: DataFrame, clean: DataFrame, horizon: timedelta = 5 * MINUTE, archive: DataFrame | None = None
+) -> DataFrame:
+    """An event study: each named asset's last price and trade count just before and after the article.
 
+    Trades are never paired with articles. Each instant of publication is probed at three ``edge`` times, a
+    horizon apart; a probe learns the count and the last of the symbol's trades before it, and a side's trades
+    are the difference between its two edges.
 
-def _activity_around(instants: DataFrame, clean: DataFrame, horizon: int) -> DataFrame:
-    """Trade counts and last prices in the ``horizon`` minutes before and from each symbol's instant.
-
-    An instant is probed at three ``edge`` times, a horizon apart. The trades between two edges are those of the
-    whole minutes before the later one, plus those that it has seen, less those that the earlier one has.
+    Passing the ``archive`` that the trades are cleaned from saves cleaning them just to sample their times.
     """
-    edges = instants.withColumn("edge", F.explode(F.lit([-1, 0, 1])))
-    probes = edges.withColumn("event_time", shift("published_at", horizon * MINUTE, F.col("edge")))
-    probed = materialize(_probe_minutes(probes, clean), "probes")
-
-    def whole_minutes(window: WindowSpec) -> dict[str, Column]:
-        earlier = window.rangeBetween(-horizon, -1)
-        return {
-            "earlier_count": F.coalesce(F.sum("seen").over(earlier), F.lit(0)),
-            "earlier_price": F.last("last_price", ignorenulls=True).over(earlier),
-        }
-
-    def at_edge(edge: int, value: Column) -> Column:
-        return F.max(F.when(F.col("edge") == edge, value))
-
-    def side(name: str, edge: int) -> list[Column]:
-        count = at_edge(edge, F.col("earlier_count") + F.col("seen")) - at_edge(edge - 1, F.col("seen"))
-        price = at_edge(edge, F.coalesce("last_price", "earlier_price"))
-        return [count.alias(f"trades_{name}"), F.when(count > 0, price).alias(f"price_{name}")]
-
-    minutes = with_nearby_minutes(probed.where("ends_minute"), whole_minutes, back=horizon)
-    return (
-        probed.where(F.isnotnull("edge"))
-        .join(minutes.select("symbol", "window_start", "earlier_count", "earlier_price"), ["symbol", "window_start"])
+    mentions = materialize(mentions.drop("source"), "mentions")
+    edges = mentions.select("symbol", "published_at").distinct().withColumn("edge", F.explode(F.lit([-1, 0, 1])))
+    probes = edges.withColumn("event_time", shift("published_at", horizon, F.col("edge")))
+    trade = F.struct("event_time", "trade_id", "price")
+    trades = clean.select("symbol", "event_time", F.lit(1).alias("trades"), trade.alias("last"))
+    timeline = trades.unionByName(probes, allowMissingColumns=True)
+    times = (archive or clean).select("event_time").unionByName(probes.select("event_time"))
+
+    def at_edge(edge: int, name: str) -> Column:
+        return F.max(F.when(F.col("edge") == edge, F.col(name)))
+
+    def side(name: str, end: int) -> list[Column]:
+        count = F.coalesce(at_edge(end, "trades"), F.lit(0)) - F.coalesce(at_edge(end - 1, "trades"), F.lit(0))
+        return [count.alias(f"trades_{name}"), F.when(count > 0, at_edge(end, "last.price")).alias(f"price_{name}")]
+
+    activity = (
+        with_earlier(timeline, "symbol", F.unix_micros("event_time"), {"trades": F.sum, "last": F.max}, ["last"], times)
+        .where(F.isnotnull("edge"))
         .groupBy("symbol", "published_at")
         .agg(*side("before", 0), *side("after", 1))
     )
-
-
-def price_impact(mentions: DataFrame, clean: DataFrame, horizon: int = 5) -> DataFrame:
-    """An event study: each named asset's last price and trade count just before and after the article."""
-    mentions = materialize(mentions.drop("source"), "mentions")
-    activity = _activity_around(mentions.select("symbol", "published_at").distinct(), clean, horizon)
     return mentions.join(activity, ["symbol", "published_at"]).select(
         "url",
         "symbol",

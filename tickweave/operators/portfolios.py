@@ -7,13 +7,12 @@ more than the symbols and days that it spans.
 from __future__ import annotations
 
 import math
-from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import is_finite
-from tickweave.functions.times import DAY, HOUR, MINUTE, shift, utc_day, window_start
+from tickweave.functions.times import DAY, HOUR, MICROSECOND, MINUTE, shift, utc_day, window_start
 from tickweave.operators.candles import candles, daily_closes, price_change
 from tickweave.operators.joins import balanced_join
 from tickweave.scratch import materialize
@@ -104,7 +103,7 @@ def value_at_risk(holdings: DataFrame, clean: DataFrame, percent: int = 95) -> D
 
 
 def _next_whole_minute(time: str) -> Column:
-    return window_start(shift(time, MINUTE - timedelta(microseconds=1)), MINUTE)
+    return window_start(shift(time, MINUTE - MICROSECOND), MINUTE)
 
 
 def _summary(alerts: Column) -> Column:

@@ -11,19 +11,11 @@ from pyspark.sql import functions as F
 from tickweave.functions.documents import json_type
 from tickweave.functions.numbers import is_finite
 from tickweave.functions.text import is_blank
-from tickweave.functions.times import (
-    HOUR,
-    MINUTE,
-    seconds_between,
-    shift,
-    utc_day,
-    window_index,
-    window_start,
-)
-from tickweave.operators.blocks import with_running
+from tickweave.functions.times import HOUR, seconds_between, shift, utc_day, window_start
 from tickweave.operators.cleaning import trade_requirements
 from tickweave.operators.payloads import with_document
 from tickweave.operators.sketches import quantiles
+from tickweave.operators.slices import with_earlier
 from tickweave.settings import Lateness, Topics, Widths
 from tickweave.sources.schemas import MACRO_MESSAGE, NEWS_MESSAGE, TEXT, TRADE_MESSAGE
 
@@ -109,29 +101,28 @@ def late_arrivals(
 ) -> DataFrame:
     """Per feed and day: the rows that came out of order, and those that the lateness limits would drop.
 
-    A row's front is the newest event among the rows ingested strictly before it. Fronts are worked out per
-    distinct instant of ingestion, so a bulk load stamped with one time does not land in one task.
+    A row's front is the newest event among the rows ingested strictly before it.
     """
 
     def is_dropped(width: timedelta, allowance: timedelta) -> Column:
         return shift(window_start("event_ts", width), width + allowance) <= F.col("front")
 
+    def rows_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("copies")).otherwise(0))
+
     arrivals = _arrivals(trades, articles)
-    instants = arrivals.groupBy("ingestion_time", "feed").agg(F.max("event_ts").alias("newest"))
-    block = window_index("ingestion_time", MINUTE)
-    fronts = with_running(
-        instants, ["feed"], "ingestion_time", block, F.max, "newest", "front", inclusive=False
-    )
+    distinct = arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("copies"))
+    events, ingested = distinct.withColumn("front", F.col("event_ts")), F.unix_micros("ingestion_time")
     dropped = F.when(F.col("feed") == "trades", is_dropped(widths.bar, lateness.trades)).otherwise(
         is_dropped(widths.news, lateness.news)
     )
     return (
-        arrivals.join(fronts, ["ingestion_time", "feed"])
+        with_earlier(events, "feed", ingested, {"front": F.max}, ["event_ts"], arrivals)
         .groupBy("feed", utc_day("ingestion_time").alias("day"))
         .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(F.col("event_ts") < F.col("front")).alias("out_of_order_count"),
-            F.count_if(dropped).alias("dropped_count"),
+            F.sum("copies").alias("row_count"),
+            rows_where(F.col("event_ts") < F.col("front")).alias("out_of_order_count"),
+            rows_where(dropped).alias("dropped_count"),
             F.greatest(F.max(seconds_between("event_ts", "front")), F.lit(0.0)).alias("max_lateness_seconds"),
         )
     )

@@ -1,91 +1,84 @@
-"""The order book beside the trades: as-of joins that stay inside one symbol and minute.
-
-Every minute is given the quote that stood when it began. After that it needs nothing from any other, so a
-busy symbol spreads over as many tasks as it has minutes, and no trade is ever paired with several quotes.
-"""
+"""The order book beside the trades. Quotes and trades are sorted together, never paired with each other."""
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import is_positive
-from tickweave.functions.times import MINUTE, SECOND, micros, shift, window_start
-from tickweave.operators.blocks import held_forward
+from tickweave.functions.times import MICROSECOND, MINUTE, SECOND, micros, shift, window_index
+from tickweave.operators.slices import with_earlier
 
-STALE_AFTER_MINUTES = 10
+STALE_AFTER = 10 * MINUTE
 
 
-def _quotes_by_minute(quotes: DataFrame, stale_after: int) -> DataFrame:
-    """Per symbol and minute, the usable quotes made in it and the one carried into it, as ``quote``."""
+def _standing_quotes(quotes: DataFrame) -> DataFrame:
+    """The usable quotes, and of those that a symbol has at one instant only the last."""
     usable = is_positive("bid_price") & is_positive("ask_price") & (F.col("bid_price") <= F.col("ask_price"))
-    fields = ["quote_time", "update_id", "bid_price", "ask_price"]
-    minute = window_start("quote_time", MINUTE).alias("window_start")
-    distinct = quotes.where(usable).select("symbol", *fields).distinct()
-    made = distinct.select("symbol", minute, F.struct(*fields).alias("quote"))
-    next_minute = shift("window_start", MINUTE).alias("window_start")
-    closing = made.groupBy(next_minute, "symbol").agg(F.max("quote").alias("quote"))
-    return made.unionByName(held_forward(closing, stale_after).drop("age_minutes"))
+    newest_first = Window.partitionBy("quote_time", "symbol").orderBy(F.desc("update_id"))
+    return (
+        quotes.where(usable)
+        .withColumn("place", F.row_number().over(newest_first))
+        .where(F.col("place") == 1)
+        .select("symbol", "quote_time", "bid_price", "ask_price")
+    )
 
 
 def trades_with_quotes(
-    clean: DataFrame, quotes: DataFrame, stale_after: int = STALE_AFTER_MINUTES
+    clean: DataFrame, quotes: DataFrame, stale_after: timedelta = STALE_AFTER, archive: DataFrame | None = None
 ) -> DataFrame:
-    """Each trade with the quote then in force, and ``side``: buy at the ask, sell at the bid, or inside."""
-    trades = clean.select(
-        "symbol", window_start("event_time", MINUTE).alias("window_start"), "trade_id", "event_time", "price"
-    )
-    book = _quotes_by_minute(quotes, stale_after).withColumn("event_time", F.col("quote.quote_time"))
-    # The default frame takes in all rows of equal time, so a quote counts for a trade of the same instant.
-    so_far = Window.partitionBy("window_start", "symbol").orderBy("event_time")
-    is_fresh = F.col("quote.quote_time") >= shift("event_time", -stale_after * MINUTE)
-    price = F.col("price")
+    """Each trade with the quote then in force, and ``side``: buy at the ask, sell at the bid, or inside.
+
+    Passing the ``archive`` that the trades are cleaned from saves cleaning them just to sample their times.
+    """
+    trade = ["symbol", "trade_id", "event_time", "price"]
+    # A quote counts for a trade of the same instant, so it is placed just before.
+    in_force = shift("quote_time", -MICROSECOND).alias("event_time")
+    quote = F.struct("quote_time", "bid_price", "ask_price").alias("quote")
+    book = _standing_quotes(quotes).select("symbol", in_force, quote)
+    timeline = clean.select(*trade).unionByName(book, allowMissingColumns=True)
+    times = (archive or clean).select("event_time").unionByName(quotes.select(in_force))
+
+    price, is_fresh = F.col("price"), F.col("quote.quote_time") >= shift("event_time", -stale_after)
     side = (
         F.when(price >= F.col("quote.ask_price"), "buy")
         .when(price <= F.col("quote.bid_price"), "sell")
         .when(F.isnotnull("quote"), "inside")
     )
     return (
-        trades.unionByName(book, allowMissingColumns=True)
-        .withColumn("quote", F.max("quote").over(so_far))
+        with_earlier(timeline, "symbol", F.unix_micros("event_time"), {"quote": F.max}, ["trade_id"], times)
         .where(F.isnotnull("trade_id"))
         .withColumn("quote", F.when(is_fresh, F.col("quote")))
-        .select(
-            "symbol",
-            "trade_id",
-            "event_time",
-            "price",
-            "quote.quote_time",
-            "quote.bid_price",
-            "quote.ask_price",
-            side.alias("side"),
-        )
+        .select(*trade, "quote.*", side.alias("side"))
     )
 
 
-def minute_spreads(quotes: DataFrame, stale_after: int = STALE_AFTER_MINUTES) -> DataFrame:
+def minute_spreads(quotes: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """Per symbol and minute: how long a quote stood, and the time-weighted spread in basis points."""
-    made, bid, ask = (F.col(f"quote.{name}") for name in ("quote_time", "bid_price", "ask_price"))
-    in_order = Window.partitionBy("window_start", "symbol").orderBy(made, "quote.update_id")
-    since = F.greatest(made, "window_start")
-    until = F.least(
-        F.lead(made).over(in_order), shift("window_start", MINUTE), shift(made, stale_after * MINUTE)
-    )
+    book = _standing_quotes(quotes).withColumn("replaced_at", F.col("quote_time"))
+    backwards = -F.unix_micros("quote_time")
+    until = F.least("replaced_at", shift("quote_time", stale_after))
+    minutes = F.sequence(window_index("quote_time", MINUTE), window_index(shift(until, -MICROSECOND), MINUTE))
+    since_in_minute = F.greatest("quote_time", "window_start")
+    until_in_minute = F.least(until, shift("window_start", MINUTE))
+    stood = F.unix_micros(until_in_minute) - F.unix_micros(since_in_minute)
+    bid, ask = F.col("bid_price"), F.col("ask_price")
     spread = 10_000 * (ask - bid) / ((ask + bid) / 2)
     return (
-        _quotes_by_minute(quotes, stale_after)
-        .withColumn("stood", F.unix_micros(until) - F.unix_micros(since))
+        with_earlier(book, "symbol", backwards, {"replaced_at": F.min}, ["symbol"], quotes)
+        .withColumn("minute", F.explode(minutes))
+        .withColumn("window_start", F.timestamp_micros(F.col("minute") * micros(MINUTE)))
         .groupBy("window_start", "symbol")
         .agg(
-            (F.sum("stood") / micros(SECOND)).alias("quoted_seconds"),
-            F.try_divide(F.sum(spread * F.col("stood")), F.sum("stood")).alias("spread_bps"),
+            (F.sum(stood) / micros(SECOND)).alias("quoted_seconds"),
+            (F.sum(spread * stood) / F.sum(stood)).alias("spread_bps"),
         )
     )
 
 
-def bars_with_spreads(
-    bars: DataFrame, quotes: DataFrame, stale_after: int = STALE_AFTER_MINUTES
-) -> DataFrame:
+def bars_with_spreads(bars: DataFrame, quotes: DataFrame, stale_after: timedelta = STALE_AFTER) -> DataFrame:
     """Each one-minute bar's volatility beside the liquidity of its minute."""
     return (
         bars.select("symbol", "window_start", "volatility")

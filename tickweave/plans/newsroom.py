@@ -22,7 +22,7 @@ def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def news_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the price and trading of each named asset moved around each article."""
     named = mentions.asset_mentions(inputs.distinct(spark, data_dir), read_table(spark, data_dir, "instruments"))
-    return mentions.price_impact(named, inputs.clean(spark, data_dir))
+    return mentions.price_impact(named, inputs.clean(spark, data_dir), archive=read_table(spark, data_dir, "trades"))
 
 
 def repeated_news_bias(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def clipped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the quote then in force, as a buy or a sell."""
-    return quotes.trades_with_quotes(inputs.clean(spark, data_dir), read_table(spark, data_dir, "book_quotes"))
+    trades, book = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "book_quotes")
+    return quotes.trades_with_quotes(inputs.clean(spark, data_dir), book, archive=trades)
 
 
 def bars_with_spreads(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,7 @@ def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ranges of trade ids that are missing and can be fetched again."""
-    return cleaning.id_gaps(inputs.clean(spark, data_dir))
+    return cleaning.id_gaps(inputs.clean(spark, data_dir), archive=read_table(spark, data_dir, "trades"))
 
 
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
