@@ -226,7 +226,8 @@ def tables(seed: int) -> dict[str, list[dict]]:
     """Rows for every input table."""
     dice = _Dice(seed)
     trades, articles, observations = _trades(dice), _articles(dice), _observations(dice)
-    feeds = {"trades_topic": dice.sample(_trades(dice) + trades, 900), "news_topic": articles, "fred_topic": observations}
+    streamed = dice.sample(_trades(dice) + trades, 900)
+    feeds = {"trades_topic": streamed, "news_topic": articles, "fred_topic": observations}
     catalog = [("RATE", ' Rate, "short" ', 2), ("BASKET", "Basket – all", 1), ("ÉCU", "", 2), ('Q"UOTE', "a\\b", 3)]
     instruments = [
         ("BTCUSDT", "BTC", "Bitcoin", "payments"),

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -100,7 +102,8 @@ def test_from_payloads_to_notifications_and_a_replay(spark, tickweave, tmp_path,
     assert '{"JOBS":"1.5"}' in capsys.readouterr().out
 
     tickweave("archive-raw --topic-dir @topics --checkpoint @c --mode drain --output @raw")
-    tickweave("stream --recording @raw --checkpoint @d --mode drain --topic-dir @other --lake @again --cache-dir @cache")
+    other_sinks = "--topic-dir @other --lake @again --cache-dir @cache"
+    tickweave(f"stream --recording @raw --checkpoint @d --mode drain {other_sinks}")
     first, replayed = (Lake(str(tmp_path / name)).read(spark) for name in ("lake", "again"))
     assert_rows(values(replayed, *ENRICHED.names), values(first, *ENRICHED.names))
 
@@ -152,3 +155,8 @@ def test_a_named_query_writes_its_result_or_its_own_table(spark, tickweave, exam
     assert values(spark.read.parquet(str(tmp_path / "alerts")), "cause") == [("sentiment",), ("volatility",)]
     tickweave(f"query bar_rollups --data-dir {example_dir} --output @rollups")
     assert sorted(folder.name for folder in tmp_path.glob("rollups/width=*")) == ["width=1d", "width=1h", "width=5m"]
+
+
+def test_every_named_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(cli.queries.named_queries())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from datetime import date, timedelta
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
@@ -90,3 +91,9 @@ def test_intermediate_results_are_files_in_the_shared_folder(spark):
     assert stored.inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(urlparse(shared).path in name for name in stored.inputFiles())
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    cluster = Mock(conf={"spark.master": "yarn"}, **{"sparkContext.getCheckpointDir.return_value": None})
+    with pytest.raises(SettingsError, match="every executor"):
+        scratch.scratch_path(cluster, "numbers")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import json
+import time
 from datetime import date
 from pathlib import Path
 
@@ -88,6 +89,13 @@ def test_an_older_row_never_replaces_a_newer_entry(spark, tmp_path, store):
     ]
 
 
+def test_an_entry_of_the_folder_cache_expires(spark, tmp_path):
+    cache = FolderCache(str(tmp_path), CacheKeys(ttl_seconds=1))
+    cache.deliver(bars(spark, bar("A", at("12:00"))))
+    time.sleep(1)
+    assert (cache.read(spark).count(), cache.read(spark, include_expired=True).count()) == (0, 1)
+
+
 def test_folder_broker_takes_each_delivery_once(spark, tmp_path):
     broker = FolderBroker(str(tmp_path))
     message = spark.createDataFrame([("key", "{}")], "msg_key string, msg_value string")

@@ -127,9 +127,10 @@ def test_notifications_do_not_depend_on_batches_or_redelivery(spark, tmp_path, r
 
 
 def test_raw_archive_resumes_and_replays_every_record_once(spark, tape, tmp_path, run, output):
+    records = tape.source.subscribe(spark, TOPICS.trades, TOPICS.news)
     for feeds in ({"trades": [trade("A", at("12:00"))]}, {"news": [article("story", None)]}, {}):
         tape.add(**feeds)
-        archive.archive_records(tape.source.subscribe(spark, TOPICS.trades, TOPICS.news), output, run).awaitTermination()
+        archive.archive_records(records, output, run).awaitTermination()
     assert (tmp_path / "output/topic=news_topic/day=2026-05-19").is_dir()
     replay, copy = Recording(output).subscribe(spark, TOPICS.trades, TOPICS.news), str(tmp_path / "copy")
     start(to_parquet(replay, copy), run.part("replay")).awaitTermination()

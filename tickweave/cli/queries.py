@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,8 +54,10 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
 
 
 def _add_query(parser: ArgumentParser) -> None:
-    names = list(named_queries())
-    parser.add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
+    summaries = {name: inspect.getdoc(function).splitlines()[0] for name, function in named_queries().items()}
+    parser.formatter_class = RawDescriptionHelpFormatter
+    parser.epilog = "queries:\n" + "\n".join(f"  {name:30}{summary}" for name, summary in summaries.items())
+    parser.add_argument("name", choices=list(summaries), metavar="NAME", help="one of the queries below")
     opt.add_option(parser, "output", "folder for what the query stores, or else for its result as Parquet")
 
 

@@ -6,9 +6,9 @@ import json
 import logging
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,15 +34,14 @@ def fit_forecast(training: DataFrame, width: int, path: str) -> None:
     numeric = examples.withColumns(
         {"label": F.col("label").cast("double"), "features": array_to_vector(F.col("features"))}
     )
-    LogisticRegression(regParam=1e-3, tol=1e-5).fit(numeric).save(f"{path}/model")
+    # With so few features, reweighted least squares needs far fewer passes than a gradient method.
+    GeneralizedLinearRegression(family="binomial", regParam=1e-3, tol=1e-3).fit(numeric).save(f"{path}/model")
 
 
 def score_forecast(examples: DataFrame, path: str) -> DataFrame:
     """Replace ``features`` by the ``probability`` that a saved forecast gives them."""
-    model = LogisticRegressionModel.load(f"{path}/model")
-    scored = model.transform(examples.withColumn("features", array_to_vector(F.col("features"))))
-    probability = vector_to_array(F.col("probability"))[1].alias("probability")
-    return scored.select(*(name for name in examples.columns if name != "features"), probability)
+    model = GeneralizedLinearRegressionModel.load(f"{path}/model").setPredictionCol("probability")
+    return model.transform(examples.withColumn("features", array_to_vector(F.col("features")))).drop("features")
 
 
 def backtest(examples: DataFrame, width: int, cutoff: datetime, path: str) -> DataFrame:

@@ -120,13 +120,17 @@ def return_correlations(
     figures are null if either symbol's returns are constant over the shared minutes.
     """
     strips = materialize(_return_strips(returns), "return-strips")
-    tiles = max(1, math.ceil(strips.select("symbol").distinct().count() / tile_symbols))
+    # A symbol with too few returns of its own cannot share enough with any other.
+    totals = strips.groupBy("symbol").agg(F.sum(F.size("slots")).alias("minutes"))
+    eligible = totals.where(F.col("minutes") >= least_minutes)
+    tiles = max(1, math.ceil(eligible.count() / tile_symbols))
 
     def is_constant(level: str) -> Column:
         return ~(F.isnan(F.max(level)) | varies(level))
 
     sums = (
-        strips.withColumn("tile", F.pmod(F.hash("symbol"), tiles))
+        strips.join(eligible, "symbol", "left_semi")
+        .withColumn("tile", F.pmod(F.hash("symbol"), tiles))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
         .groupBy("strip", "low_tile", "high_tile")

@@ -112,12 +112,13 @@ def late_arrivals(
 
     arrivals = _arrivals(trades, articles)
     distinct = arrivals.groupBy(*arrivals.columns).agg(F.count("*").alias("copies"))
-    events, ingested = distinct.withColumn("front", F.col("event_ts")), F.unix_micros("ingestion_time")
+    # Naming the count here makes both passes over these rows need the same columns, so they share one shuffle.
+    events = distinct.withColumn("front", F.when(F.col("copies") > 0, F.col("event_ts")))
     dropped = F.when(F.col("feed") == "trades", is_dropped(widths.bar, lateness.trades)).otherwise(
         is_dropped(widths.news, lateness.news)
     )
     return (
-        with_earlier(events, "feed", ingested, {"front": F.max}, ["event_ts"], arrivals)
+        with_earlier(events, "feed", F.unix_micros("ingestion_time"), {"front": F.max}, ["event_ts"], arrivals)
         .groupBy("feed", utc_day("ingestion_time").alias("day"))
         .agg(
             F.sum("copies").alias("row_count"),
