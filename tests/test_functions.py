@@ -57,6 +57,10 @@ def test_floor_division_is_exact_and_rounds_down(check):
     check(lambda given: numbers.floor_div(given, 60), {n: n // 60 for n in (-61, -60, -1, 0, 59, 2**62 + 1)}, "bigint")
 
 
+def test_logarithms_stay_finite_after_overflow_and_underflow(check):
+    check(lambda given: F.round(numbers.finite_log(given)), {1.0: 0, math.inf: 710, 0.0: -744, None: None}, "double")
+
+
 def test_numbers_are_spelled_with_the_fewest_digits(check):
     plain = {187.25: "187.25", 61840.0: "61840.0", 0.001: "0.001", 0.0: "0.0", None: None}
     scientific = {1e7: "1.0E7", -1.25e7: "-1.25E7", 0.0005: "5.0E-4", 2e23: "2.0E23", 1e100: "1.0E100"}

@@ -11,8 +11,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.examples import article
-from tests.helpers import assert_rows, at, frame, run_sql, values
+from tests.examples import article, trade
+from tests.helpers import assert_rows, at, frame, run_sql, values, write_tables
 from tickweave.models import forecasts, regimes, sentiment, topics
 from tickweave.models.factor import market_factor
 from tickweave.operators.news import distinct_articles
@@ -129,6 +129,15 @@ def test_few_distinct_hours_make_as_few_regimes(spark, ranges, expected):
     assert [regime for (regime,) in values(regimes.fit_regimes(hours).assign(hours), "regime")] == expected
 
 
+@pytest.mark.parametrize("query", [learning.market_regimes, learning.market_factor, learning.bar_anomaly_scores])
+def test_absurd_ticks_do_not_spoil_a_model(spark, tmp_path, query):
+    sizes = random.Random(6).choices([1e300, 1e-300, 1.0, 2.0], k=80)
+    rows = [trade("A", at(f"12:{n // 2:02}"), size, quantity=size, trade_id=n) for n, size in enumerate(sizes)]
+    result = query(spark, write_tables(tmp_path, trades=[*rows, trade("B", at("12:00"), trade_id=1)])).toPandas()
+    assert len(result)
+    assert np.isfinite(result.select_dtypes("number")).all(axis=None)
+
+
 def test_classifier_beats_the_keywords_on_later_articles(spark, sample_dir, tmp_path):
     articles = learning.sentiment_classifier(spark, sample_dir, str(tmp_path)).toPandas()
     test = articles[articles["split"] == "test"]

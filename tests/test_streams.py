@@ -115,6 +115,13 @@ def test_a_version_of_an_article_is_emitted_at_once_never_again_and_then_forgott
     assert titles_after(story) == (["edit", "news", "story"], 1)
 
 
+def test_a_backlog_keeps_articles_dated_to_the_epoch_or_before(spark, tape, run, output):
+    tape.add(news=[article("undated", at("00:00", day), url="u") for day in ("1970-01-01", "1900-01-01")] * 2)
+    versions = distinct.distinct_news(decode_news(tape.source.subscribe(spark, TOPICS.news)))
+    distinct.store_sightings(versions, output, run).awaitTermination()
+    assert read_deliveries(spark, output, versions.schema).count() == 2
+
+
 @pytest.mark.parametrize("cuts", [[[0, 5, 14, 15, 29, 31]], [[5, 0], [5, 14], [15, 29, 31]]], ids=["whole", "cut"])
 def test_notifications_do_not_depend_on_batches_or_redelivery(spark, tmp_path, run, output, cuts):
     shape = schema(symbol=TEXT, window_start=INSTANT, cause=TEXT)

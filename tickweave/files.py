@@ -15,9 +15,9 @@ def _resolve(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there."""
+    """Whether a file or folder is there. As with Spark's readers, the path may be a glob pattern."""
     system, location = _resolve(spark, path)
-    return system.exists(location)
+    return system.exists(location) or bool(system.globStatus(location))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import sys
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -28,6 +29,12 @@ def is_positive(name: str) -> Column:
     return (number > 0) & (number < math.inf)
 
 
+def finite_log(number: Column | str) -> Column:
+    """The natural logarithm of a product or ratio of positive numbers; finite even if that overflowed or vanished."""
+    bounded = F.least(F.greatest(number, F.lit(math.ulp(0.0))), F.lit(sys.float_info.max))
+    return F.when(F.isnotnull(number), F.log(bounded))
+
+
 def floor_div(number: Column, divisor: int) -> Column:
     """Exact integer division towards minus infinity."""
     return F.call_function("div", number - F.pmod(number, divisor), F.lit(divisor))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions import matrices
 from tickweave.functions.aggregates import varies
+from tickweave.functions.numbers import finite_log
 from tickweave.scratch import materialize
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
@@ -20,9 +21,9 @@ def anomaly_scores(minutes: DataFrame, least_candles: int = 30, threshold: float
     Symbols with too few candles get no rows. The score is null where the three do not vary independently.
     """
     traits = {
-        "move": F.log(F.col("close_price") / F.col("open_price")),
-        "range": F.log(F.col("high_price") / F.col("low_price")),
-        "size": F.log("turnover"),
+        "move": finite_log(F.col("close_price") / F.col("open_price")),
+        "range": finite_log(F.col("high_price") / F.col("low_price")),
+        "size": finite_log("turnover"),
     }
     described = materialize(minutes.withColumns(traits).select("symbol", "window_start", *traits), "traits")
     normal = (

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickweave import files
 from tickweave.functions.aggregates import varies
+from tickweave.functions.numbers import finite_log
 from tickweave.functions.times import HOUR
 from tickweave.operators.candles import candles
 from tickweave.scratch import materialize
@@ -28,9 +29,9 @@ def hourly_features(clean: DataFrame) -> DataFrame:
     return candles(clean, HOUR).select(
         "symbol",
         F.col("window_start").alias("hour_start"),
-        F.log(F.col("close_price") / F.col("open_price")).alias("log_change"),
-        F.log(F.col("high_price") / F.col("low_price")).alias("log_range"),
-        F.log("turnover").alias("log_turnover"),
+        finite_log(F.col("close_price") / F.col("open_price")).alias("log_change"),
+        finite_log(F.col("high_price") / F.col("low_price")).alias("log_range"),
+        finite_log("turnover").alias("log_turnover"),
     )
 
 

@@ -11,6 +11,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickweave.functions.numbers import finite_log
 from tickweave.functions.times import DAY, MINUTE, shift, utc_day, window_start
 from tickweave.operators.blocks import at_offset, with_nearby_minutes
 from tickweave.settings import AlertRule
@@ -130,7 +131,7 @@ def outcomes(candles: DataFrame, alerted: DataFrame, horizons: Sequence[int] = (
     returns = [
         F.struct(
             F.lit(minutes).alias("horizon_minutes"),
-            F.log(F.col(f"close_{minutes}") / F.col("close_price")).alias("forward"),
+            finite_log(F.col(f"close_{minutes}") / F.col("close_price")).alias("forward"),
         )
         for minutes in horizons
     ]

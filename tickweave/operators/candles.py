@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickweave.functions.aggregates import closing_price, opening_price
+from tickweave.functions.numbers import finite_log
 from tickweave.functions.times import DAY, HOUR, MINUTE, shift, utc_day
 from tickweave.operators.blocks import held_forward, with_nearby_minutes
 from tickweave.operators.windows import per_window
@@ -59,7 +60,7 @@ def with_log_return(minutes: DataFrame) -> DataFrame:
     def log_return(window: WindowSpec) -> dict[str, Column]:
         adjacent = F.lag("window_start").over(window) == shift("window_start", -MINUTE)
         ratio = F.col("close_price") / F.lag("close_price").over(window)
-        return {"log_return": F.when(adjacent, F.log(ratio))}
+        return {"log_return": F.when(adjacent, finite_log(ratio))}
 
     return with_nearby_minutes(minutes, log_return, back=1)
 

@@ -38,7 +38,7 @@ def _clip_gathered(sigmas: float, batches: Iterator[pa.RecordBatch]) -> Iterator
             mean = np.bincount(bar, offsets, bars) / kept
             distance = np.abs(offsets - mean[bar])
             deviation = np.sqrt(np.bincount(bar, distance**2, bars) / (kept - 1))
-            stray = distance > sigmas * deviation[bar]
+            stray = (distance > sigmas * deviation[bar]) & (deviation[bar] > 0)
             if not stray.any():
                 break
             passes[np.unique(bar[stray])] += 1
@@ -73,7 +73,7 @@ def clipped_bars(
     def is_stray(price: str) -> Column:
         return F.abs(F.col(price) - F.col("mean")) > sigmas * F.col("deviation")
 
-    has_strays = (F.col("low") < F.col("high")) & (is_stray("low") | is_stray("high"))
+    has_strays = (F.col("low") < F.col("high")) & (F.col("deviation") > 0) & (is_stray("low") | is_stray("high"))
     is_large = F.col("kept") > gather_limit
 
     start = window_start("event_time", width).alias("window_start")

@@ -24,14 +24,16 @@ def first_sightings(events: DataFrame, identity: Sequence[str], remember: timede
     the shuffle; its state is the time of the batch that first saw a key, which a retry repeats exactly. A key
     is forgotten once it is ``remember`` behind the newest event, and copies that come later still are dropped.
     """
+    # A watermark starts at the epoch, so it would drop an event dated to the epoch even from the first batch.
+    clock = F.greatest("event_ts", F.timestamp_seconds(F.lit(1)))
     return (
         events.where(F.isnotnull("event_ts"))
-        .withWatermark("event_ts", interval_text(remember))
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("event_ts", *identity)
+        .withColumns({"clock": clock, "batch_time": F.current_timestamp()})
+        .withWatermark("clock", interval_text(remember))
+        .groupBy("clock", "event_ts", *identity)
         .agg(F.min("batch_time").alias("first_seen"))
         .where(F.col("first_seen") == F.current_timestamp())
-        .drop("first_seen")
+        .drop("clock", "first_seen")
     )
 
 
