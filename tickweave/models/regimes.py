@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from dataclasses import asdict, dataclass, replace
+from itertools import compress
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -79,16 +80,18 @@ def fit_regimes(hours: DataFrame, regimes: int = 4) -> RegimeModel:
     if not total_scatter:
         return model
 
-    points = hours.select(array_to_vector(F.array(*model.standardized())).alias("features"))
+    coordinates = hours.select(F.array(*model.standardized()).alias("features"))
+    points = coordinates.withColumn("features", array_to_vector(F.col("features")))
+    # Spark's k-means fails unless its seeding finds k distinct points, and a step of it may find only one.
+    k = coordinates.distinct().limit(regimes).count()
     attempts = []
     for seed in range(_MOST_ATTEMPTS):
-        attempts.append(KMeans(k=regimes, seed=seed, maxIter=200, tol=1e-3).fit(points))
+        attempts.append(KMeans(k=k, initSteps=k, seed=seed, maxIter=200, tol=1e-3).fit(points))
         summary = attempts[-1].summary
-        is_complete = sum(map(bool, summary.clusterSizes)) == regimes
-        if is_complete and summary.trainingCost <= _ACCEPTABLE_SCATTER * total_scatter:
+        if all(summary.clusterSizes) and summary.trainingCost <= _ACCEPTABLE_SCATTER * total_scatter:
             break
     best = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
-    used = (center for center, size in zip(best.clusterCenters(), best.summary.clusterSizes) if size)
+    used = compress(best.clusterCenters(), best.summary.clusterSizes)
     centers = sorted((center.tolist() for center in used), key=lambda c: c[FEATURES.index("log_range")])
     return replace(model, centers=centers)
 
