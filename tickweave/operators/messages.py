@@ -48,7 +48,7 @@ def with_fields(records: DataFrame, message: StructType, value: str = "msg_value
 
 
 def _decode(records: DataFrame, message: StructType, time: str) -> DataFrame:
-    decoded = with_fields(records, message).withColumn("event_ts", parse_instant(F.col(time)))
+    decoded = with_fields(records, message).withColumn("event_ts", computed_once(parse_instant(F.col(time))))
     position = [name for name in ("partition_id", "record_offset") if name in records.columns]
     return decoded.select(*position, *message.names, "event_ts")
 

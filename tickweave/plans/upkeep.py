@@ -8,7 +8,7 @@ from tickweave import files
 from tickweave.jobs.bar_repair import BarTable
 from tickweave.jobs.macro_history import MacroHistory
 from tickweave.jobs.trade_table import TradeTable
-from tickweave.operators import cleaning, messages, payloads, quality
+from tickweave.operators import cleaning, messages, payloads, polling, quality
 from tickweave.plans import inputs
 from tickweave.scratch import materialize, scratch_path
 from tickweave.settings import Topics
@@ -81,6 +81,16 @@ def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.id_gaps(inputs.clean(spark, data_dir), archive=read_table(spark, data_dir, "trades"))
 
 
+def news_poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per hour, the news polls that brought nothing new and those that may have missed articles."""
+    return polling.poll_yield(read_table(spark, data_dir, "news_polls"))
+
+
+def macro_fetch_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of days on which a configured series delivered no value."""
+    return polling.fetch_gaps(read_table(spark, data_dir, "observations"), inputs.catalog(spark, data_dir))
+
+
 def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many trades and articles came out of order, and how many the lateness limits would drop."""
     return quality.late_arrivals(read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "articles"))
