@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import time
+from contextlib import contextmanager
 from datetime import timedelta
 
 import pytest
@@ -14,6 +16,7 @@ from tests.helpers import assert_rows, at, data_files, frame, values
 from tickweave.plans.streams import FolderOutputs
 from tickweave.sinks.database import embedded_database
 from tickweave.sources.schemas import BAR, ENRICHED
+from tickweave.streaming.context import ContextTable
 from tickweave.streaming.delivery import FanOut
 from tickweave.streaming.market import MarketJob
 from tickweave.streaming.runs import Mode, Run
@@ -37,6 +40,16 @@ class Witness:
         self.stamps += values(rows, "batch_id", "processed_at")
 
 
+@contextmanager
+def running_live(spark, job, folder):
+    queries = job.start(spark, Run(str(folder / "saved"), Mode.LIVE, timedelta(milliseconds=50)))
+    try:
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def test_sinks_share_one_stamp_and_never_see_an_empty_batch(spark):
     one, other = Witness(), Witness()
     deliver = FanOut(lambda bars, days: bars, [one, other])
@@ -77,8 +90,6 @@ def test_a_failed_batch_is_repeated_without_losing_or_doubling_rows_in_any_sink(
 
 def test_a_live_bar_is_emitted_once_with_the_context_known_when_it_closes(spark, tape, tmp_path):
     lake = FolderOutputs(str(tmp_path)).lake
-    run = Run(str(tmp_path / "saved"), Mode.LIVE, timedelta(milliseconds=50))
-    queries = MarketJob(tape.source, [lake]).start(spark, run)
 
     def emitted_after(**feeds):
         tape.add(**feeds)
@@ -86,7 +97,7 @@ def test_a_live_bar_is_emitted_once_with_the_context_known_when_it_closes(spark,
             query.processAllAvailable()
         return values(lake.read(spark), "window_start", "trade_count", "news_count")
 
-    try:
+    with running_live(spark, MarketJob(tape.source, [lake]), tmp_path) as queries:
         assert emitted_after(trades=[trade("A", at("12:00:10"))], news=[article("first", at("12:00"))]) == []
         in_time = [trade("A", at("12:03")), trade("A", at("12:00:20"))]
         assert emitted_after(trades=in_time) == [(at("12:00"), 2, 1)]
@@ -94,6 +105,28 @@ def test_a_live_bar_is_emitted_once_with_the_context_known_when_it_closes(spark,
         assert emitted_after(**too_late) == [(at("12:00"), 2, 1)]
         assert emitted_after(trades=[trade("A", at("12:06"))]) == [(at("12:00"), 2, 1), (at("12:03"), 1, 2)]
         assert all(query.isActive for query in queries)
-    finally:
-        for query in queries:
-            query.stop()
+
+
+def test_a_live_job_that_starts_behind_takes_in_the_waiting_context_first(spark, tape, tmp_path, monkeypatch):
+    append = ContextTable._append
+
+    def append_slowly(table, changed, batch_id):
+        time.sleep(4 if batch_id == 0 else 0)
+        append(table, changed, batch_id)
+
+    monkeypatch.setattr(ContextTable, "_append", append_slowly)
+    tape.add(examples.TRADES, examples.ARTICLES, examples.OBSERVATIONS)
+    lake = FolderOutputs(str(tmp_path)).lake
+    with running_live(spark, MarketJob(tape.source, [lake]), tmp_path) as (_, _, trade_query):
+        trade_query.processAllAvailable()
+    assert_rows(values(lake.read(spark), *ENRICHED.names), examples.ENRICHED_ROWS[:-1])
+
+
+def test_no_bar_is_delivered_once_the_context_has_failed(spark, tape, tmp_path, monkeypatch):
+    monkeypatch.setattr(ContextTable, "_append", Outage.deliver)
+    tape.add(examples.TRADES, examples.ARTICLES)
+    witness = Witness()
+    with pytest.raises(StreamingQueryException, match="sink is down"):
+        MarketJob(tape.source, [witness]).start(spark, Run(str(tmp_path / "saved")))
+    assert not witness.batches
+    assert not spark.streams.active

@@ -1 +1 @@
-"""Models fitted on Spark. Forecasts learn from the time before a cutoff and are judged on the time after."""
+"""Models fitted on Spark. Forecasts learn from the time before a cutoff and are tested on the time after."""

@@ -12,7 +12,7 @@ from tickweave.plans import inputs
 from tickweave.scratch import scratch_path
 from tickweave.sources.tables import read_table
 
-# Models learn from the time before this instant and are judged on the time after it.
+# Models learn from the time before this instant and are tested on the time after it.
 CUTOFF = datetime(2026, 4, 2, tzinfo=UTC)
 
 

@@ -30,6 +30,18 @@ from tickweave.streaming.delivery import FanOut
 from tickweave.streaming.runs import Mode, Run, await_all, start_windowed
 
 
+def _await_context(queries: Sequence[StreamingQuery], mode: Mode) -> None:
+    """Wait for the context queries to finish or, in a live run, to take in the backlog that they start with.
+
+    A failed one raises its error here, so that no bar is delivered with context that has gone stale.
+    """
+    for query in queries:
+        while query.isActive and not (mode is Mode.LIVE and query.lastProgress):
+            query.awaitTermination(timeout=1)
+        if error := query.exception():
+            raise error
+
+
 @dataclass(frozen=True)
 class MarketJob:
     """The main job's settings. The usual sinks are the lake, the database, the alerts topic and the cache."""
@@ -68,10 +80,7 @@ class MarketJob:
         context_queries: list[StreamingQuery] = []
 
         def enrich(bars: DataFrame, days: Sequence[date]) -> DataFrame:
-            for query in context_queries:
-                if run.mode is not Mode.LIVE or query.exception():
-                    # Raises if the query failed, so no bar is delivered with context that has gone stale.
-                    query.awaitTermination()
+            _await_context(context_queries, run.mode)
             daily = macro.read(bars.sparkSession, days)
             snapshots = daily.groupBy("window_start").agg(*snapshot_aggregates(value_column(self.macro_pick)))
             return enrich_bars(bars, news.read(bars.sparkSession, days), snapshots, self.widths)
