@@ -10,7 +10,7 @@ from tickweave.jobs.bar_repair import BarTable
 from tickweave.jobs.macro_history import MacroHistory
 from tickweave.jobs.trade_table import TradeTable
 from tickweave.operators.bars import trade_bars
-from tickweave.operators.cleaning import clean_trades, counted_clean_trades
+from tickweave.operators.cleaning import clean_trades
 from tickweave.plans import inputs
 from tickweave.sources.schemas import BAR
 from tickweave.sources.tables import read_table
@@ -33,7 +33,7 @@ def test_loading_keeps_first_deliveries_and_quarantines_invalid_rows(spark, tmp_
 
 def test_both_ways_of_cleaning_choose_the_same_rows(spark, awkward_dir):
     trades = read_table(spark, awkward_dir, "trades")
-    assert values(clean_trades(trades.repartition(3))) == values(counted_clean_trades(trades).drop("deliveries"))
+    assert values(clean_trades(trades.repartition(3), by_run=True)) == values(clean_trades(trades, by_run=False))
 
 
 def test_merging_adds_only_unknown_trades(spark, tmp_path):
@@ -41,7 +41,7 @@ def test_merging_adds_only_unknown_trades(spark, tmp_path):
     table.load(frame(spark, "trades", [trade("A", at("12:00"), 1.0, trade_id=1)]))
     loaded = data_files(tmp_path)
     offered = [trade("a", at("12:00", NEXT_DAY), 9.0, trade_id=1), trade("A", at("12:01"), 2.0, trade_id=2)]
-    increment = counted_clean_trades(frame(spark, "trades", offered))
+    increment = clean_trades(frame(spark, "trades", offered))
     for _ in range(2):
         table.merge(increment, "topic")
         assert values(table.read(spark), "trade_id", "price", "load") == [(1, 1.0, "archive"), (2, 2.0, "topic")]

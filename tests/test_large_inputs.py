@@ -70,7 +70,7 @@ def crowded(spark):
 
 
 @pytest.mark.parametrize("guided_by", ["true", "position > 600", "false"], ids=["all rows", "some rows", "no rows"])
-def test_looking_back_equals_the_plain_window_whatever_the_sample(crowded, guided_by):
+def test_looking_back_equals_the_plain_window_whatever_the_cuts(crowded, guided_by):
     earlier = Window.partitionBy("key").orderBy("position").rangeBetween(Window.unboundedPreceding, -1)
     sliced = with_earlier(crowded, "key", F.col("position"), {"amount": F.sum}, ["id"], crowded.where(guided_by))
     assert values(sliced) == values(crowded.withColumn("amount", F.sum("amount").over(earlier)))

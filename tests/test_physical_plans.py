@@ -11,7 +11,8 @@ from tests.helpers import at, frame, plan_of
 from tickweave.functions.times import in_days
 from tickweave.operators import payloads
 from tickweave.operators.bars import trade_bars
-from tickweave.plans import feeds, inputs, market, newsroom, prices, risk, upkeep
+from tickweave.operators.cleaning import clean_trades
+from tickweave.plans import feeds, market, newsroom, prices, risk, upkeep
 from tickweave.sinks.lake import Lake
 from tickweave.sources.schemas import DELIVERED
 from tickweave.sources.tables import read_table
@@ -50,9 +51,13 @@ def test_bars_read_four_columns_and_shuffle_only_partial_aggregates(spark, sampl
     assert order[order.index("Exchange") - 1] == "HashAggregate"
 
 
-def test_copies_of_a_trade_are_dropped_before_the_shuffle(spark, sample_dir):
-    order = steps(inputs.clean(spark, sample_dir))
-    assert order[order.index("Exchange") - 1] == "WindowGroupLimit"
+@pytest.mark.parametrize(("trade_id", "is_flooded"), [("id", False), ("if(id % 3 = 0, 7, id)", True)])
+def test_a_mass_of_copies_is_reduced_before_the_shuffle(spark, trade_id, is_flooded):
+    times = ["timestamp_seconds(id) AS event_time", "timestamp_seconds(id) AS ingestion_time"]
+    numbers = [f"{trade_id} AS trade_id", "1d AS price", "1d AS quantity"]
+    order = steps(clean_trades(spark.range(300_000).selectExpr("'A' AS symbol", *numbers, *times)))
+    assert order.count("Exchange") == 1
+    assert (order[order.index("Exchange") - 1] == "SortAggregate") == is_flooded
 
 
 def test_json_is_parsed_once_however_its_fields_are_filtered(spark, sample_dir):

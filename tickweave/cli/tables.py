@@ -12,7 +12,7 @@ from tickweave.jobs import compaction
 from tickweave.jobs.backfill import backfill
 from tickweave.jobs.bar_repair import BarTable
 from tickweave.jobs.macro_history import MacroHistory
-from tickweave.operators.cleaning import counted_clean_trades
+from tickweave.operators.cleaning import clean_trades
 from tickweave.operators.payloads import fetched_observations
 from tickweave.plans import inputs
 from tickweave.settings import check_days, require
@@ -76,7 +76,7 @@ def merge_trades(options: Namespace) -> opt.Job:
     table, load = inputs.trade_table(options.data_dir), f"{options.first_day or ''}..{options.last_day or ''}"
 
     def job(spark: SparkSession) -> None:
-        table.merge(counted_clean_trades(_chosen_days(spark, options, "trades", "ingestion_time")), load)
+        table.merge(clean_trades(_chosen_days(spark, options, "trades", "ingestion_time")), load)
 
     return job
 

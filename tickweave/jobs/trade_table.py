@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.functions.times import HOUR, utc_day, window_index
-from tickweave.operators.cleaning import counted_clean_trades, invalid_trades
+from tickweave.operators.cleaning import clean_trades, invalid_trades
 from tickweave.sinks.tables import replace_partitions
 from tickweave.sources.schemas import CLEAN_TRADE, DATE, TEXT, schema
 from tickweave.sources.tables import read_existing
@@ -40,12 +40,12 @@ class TradeTable:
 
     def load(self, trades: DataFrame, quarantine: str | None = None) -> None:
         """Build the table from delivered trades. Invalid rows go to the quarantine, filed by reason."""
-        self._write(counted_clean_trades(trades), ARCHIVE_LOAD, "overwrite")
+        self._write(clean_trades(trades), ARCHIVE_LOAD, "overwrite")
         if quarantine:
             replace_partitions(invalid_trades(trades), quarantine, "reason")
 
     def merge(self, increment: DataFrame, load: str) -> None:
-        """Add the counted clean trades whose key is not stored yet. Stored rows and their files never change.
+        """Add the clean trades whose key is not stored yet. Stored rows and their files never change.
 
         A replayed trade may carry another time, so the keys of all days are checked.
         """

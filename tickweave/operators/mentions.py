@@ -44,7 +44,7 @@ def price_impact(
     horizon apart; a probe learns the count and the last of the symbol's trades before it, and a side's trades
     are the difference between its two edges.
 
-    Passing the ``archive`` that the trades are cleaned from saves cleaning them just to sample their times.
+    Passing the ``archive`` that the trades are cleaned from saves cleaning them just to see how their times are spread.
     """
     mentions = materialize(mentions.drop("source"), "mentions")
     edges = mentions.select("symbol", "published_at").distinct().withColumn("edge", F.explode(F.lit([-1, 0, 1])))

@@ -31,7 +31,7 @@ def trades_with_quotes(
 ) -> DataFrame:
     """Each trade with the quote then in force, and ``side``: buy at the ask, sell at the bid, or inside.
 
-    Passing the ``archive`` that the trades are cleaned from saves cleaning them just to sample their times.
+    Passing the ``archive`` that the trades are cleaned from saves cleaning them just to see how their times are spread.
     """
     trade = ["symbol", "trade_id", "event_time", "price"]
     # A quote counts for a trade of the same instant, so it is placed just before.

@@ -1,8 +1,8 @@
 """Looking back along rows that no fixed block can bound, such as single trades and quotes.
 
 A symbol has at most 1,440 candles a day, so `blocks` can cut their history by the calendar. Its trades may
-crowd into one minute or even one instant. Here the cuts are therefore quantiles of a sample, and a position
-that is too common for one slice is dealt among several tasks. The sample decides only how the work is
+crowd into one minute or even one instant. Here the cuts are therefore approximate quantiles of the rows, and a
+position that is too common for one slice is dealt among several tasks. The cuts decide only how the work is
 spread, never the result.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tickweave.session import shuffle_width
 
-_SLICES_PER_TASK, _MOST_SLICES, _SAMPLE_PER_SLICE = 8, 50_000, 100
+_SLICES_PER_TASK, _MOST_SLICES = 8, 20_000
 # Cuts are doubles. Only below this magnitude does one of them stand for a single position.
 _EXACT_BELOW = 2**53
 
@@ -27,9 +27,8 @@ _EXACT_BELOW = 2**53
 def _cuts(guide: DataFrame, position: Column) -> Counter[float]:
     """Positions that cut rows into even slices. One that occurs several times fills that many slices alone."""
     slices = min(_SLICES_PER_TASK * shuffle_width(guide.sparkSession), _MOST_SLICES)
-    share = min(1.0, slices * _SAMPLE_PER_SLICE / max(guide.count(), 1))
-    sample = guide.select(position.alias("position")).sample(share, seed=0)
-    return Counter(sample.approxQuantile("position", [n / slices for n in range(1, slices)], 0.25 / slices))
+    positions = guide.select(position.alias("position"))
+    return Counter(positions.approxQuantile("position", [n / slices for n in range(1, slices)], 0.5 / slices))
 
 
 def _with_slices(rows: DataFrame, cuts: Counter[float]) -> DataFrame:
@@ -53,7 +52,7 @@ def with_earlier(
     """Replace some columns by their `F.max`, `F.min` or `F.sum` over all of the key's rows at lesser positions.
 
     ``position`` is a whole number and never null. ``spread_by`` tells apart the rows of one key and position.
-    The sample is drawn from ``guide``: the rows themselves, or a cheaper table with much the same positions.
+    The cuts are taken from ``guide``: the rows themselves, or a cheaper table with much the same positions.
     """
     own = _with_slices(rows.withColumn("_position", position), _cuts(guide or rows, position))
     earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)

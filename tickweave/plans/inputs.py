@@ -43,7 +43,7 @@ def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per valid trade: the data folder's stored `TradeTable` if it has one, else the archive cleaned."""
     stored = trade_table(data_dir)
     if files.exists(spark, stored.path):
-        return stored.read(spark).drop("deliveries", "load", "day")
+        return stored.read(spark).drop("load", "day")
     return clean_trades(read_table(spark, data_dir, "trades"))
 
 

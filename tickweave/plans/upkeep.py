@@ -37,7 +37,7 @@ def trade_archive_merge(spark: SparkSession, data_dir: str, output: str | None =
     if not files.exists(spark, table.path):
         table.load(read_table(spark, data_dir, "trades"))
     decoded = messages.decode_trades(inputs.topic(spark, data_dir, Topics().trades))
-    increment = materialize(cleaning.counted_clean_trades(messages.as_archived(decoded, "trades")), "increment")
+    increment = materialize(cleaning.clean_trades(messages.as_archived(decoded, "trades")), "increment")
     table.merge(increment, load=Topics().trades)
     return table.merge_report(increment, load=Topics().trades)
 
