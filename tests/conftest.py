@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,17 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def configure(spark, request):
+    """Change a setting of the session until the end of the test."""
+
+    def change(key: str, value: str) -> None:
+        request.addfinalizer(partial(spark.conf.set, key, spark.conf.get(key)))
+        spark.conf.set(key, value)
+
+    return change
+
+
 @pytest.fixture(scope="session")
 def sample_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

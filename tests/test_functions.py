@@ -93,12 +93,9 @@ def test_message_times_have_six_fraction_digits_or_none(check):
     check(times.iso_text, cases, "timestamp")
 
 
-def test_windows_and_days_follow_utc_in_any_session_zone(spark, check):
+def test_windows_and_days_follow_utc_in_any_session_zone(configure, check):
+    configure("spark.sql.session.timeZone", "Asia/Kathmandu")
     before_epoch = datetime(1969, 12, 31, 23, 59, 30, tzinfo=UTC)
-    spark.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
-    try:
-        check(times.utc_day, {at("23:59:59.999999"): date(2026, 5, 19), before_epoch: date(1969, 12, 31)}, "timestamp")
-        hours = {at("12:59"): at("12:00"), before_epoch: at("23:00", "1969-12-31")}
-        check(lambda given: times.window_start(given, times.HOUR), hours, "timestamp")
-    finally:
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    check(times.utc_day, {at("23:59:59.999999"): date(2026, 5, 19), before_epoch: date(1969, 12, 31)}, "timestamp")
+    hours = {at("12:59"): at("12:00"), before_epoch: at("23:00", "1969-12-31")}
+    check(lambda given: times.window_start(given, times.HOUR), hours, "timestamp")

@@ -76,11 +76,8 @@ def test_looking_back_equals_the_plain_window_whatever_the_cuts(crowded, guided_
     assert values(sliced) == values(crowded.withColumn("amount", F.sum("amount").over(earlier)))
 
 
-def test_a_crowded_position_is_spread_over_the_tasks(spark, crowded):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        sliced = with_earlier(crowded, "key", F.col("position"), {"amount": F.sum}, ["id"])
-        rows = sliced.withColumn("task", F.spark_partition_id()).toPandas()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_a_crowded_position_is_spread_over_the_tasks(configure, crowded):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    sliced = with_earlier(crowded, "key", F.col("position"), {"amount": F.sum}, ["id"])
+    rows = sliced.withColumn("task", F.spark_partition_id()).toPandas()
     assert rows.task.value_counts().max() < len(rows) / 4

@@ -76,13 +76,12 @@ def test_passwords_stay_out_of_logs():
     assert PASSWORD not in repr(holders)
 
 
-def test_preparing_a_session_forces_utc_but_keeps_its_tuning(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "Europe/Lisbon")
-    session.conf.set("spark.sql.shuffle.partitions", "3")
-    prepare(session)
-    assert session.conf.get("spark.sql.session.timeZone") == "UTC"
-    assert session.conf.get("spark.sql.shuffle.partitions") == "3"
+def test_preparing_a_session_forces_utc_but_keeps_its_tuning(spark, configure):
+    configure("spark.sql.session.timeZone", "Europe/Lisbon")
+    configure("spark.sql.shuffle.partitions", "3")
+    prepare(spark)
+    assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
 
 
 def test_intermediate_results_are_files_in_the_shared_folder(spark):

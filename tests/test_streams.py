@@ -11,6 +11,7 @@ import pytest
 from tests.examples import CATALOG, NEXT_DAY, article, frame_of, observation, trade
 from tests.helpers import at, frame, land, values
 from tickweave.operators.messages import decode_macro, decode_news, decode_trades
+from tickweave.operators.selection import configured_series
 from tickweave.settings import SettingsError, Topics
 from tickweave.sinks.tables import read_deliveries
 from tickweave.sources.schemas import INSTANT, RECORD, TEXT, schema
@@ -20,6 +21,11 @@ from tickweave.streaming import archive, distinct, notifications, publishers, si
 from tickweave.streaming.runs import Mode, Run, start, to_parquet
 
 TOPICS = Topics()
+HISTORY = json.dumps({"observations": [{"date": "2026-01-01", "value": "1.5"}]})
+FETCHES = [
+    {"fetch_id": 1, "series_id": "JOBS", "received_at": at("23:59"), "payload": HISTORY},
+    {"fetch_id": 2, "series_id": "PRICES", "received_at": at("00:00", NEXT_DAY), "payload": HISTORY},
+]
 
 
 @pytest.fixture
@@ -164,12 +170,16 @@ def test_publisher_sets_bad_frames_aside_and_resumes(spark, tmp_path, run, caplo
 
 def test_daily_macro_batch_publishes_its_day_once(spark, tmp_path):
     to = publishers.Destination(FolderBroker(str(tmp_path / "topics")), TOPICS.macro, str(tmp_path / "rejects"))
-    payload = json.dumps({"observations": [{"date": "2026-01-01", "value": "1.5"}]})
-    rows = [
-        {"fetch_id": 1, "series_id": "JOBS", "received_at": at("23:59"), "payload": payload},
-        {"fetch_id": 2, "series_id": "PRICES", "received_at": at("00:00", NEXT_DAY), "payload": payload},
-    ]
-    fetches, catalog = frame(spark, "macro_fetches", rows), frame(spark, "series_catalog", CATALOG)
+    fetches, catalog = frame(spark, "macro_fetches", FETCHES), frame(spark, "series_catalog", CATALOG)
     for _ in range(2):
         publishers.publish_macro(fetches, catalog, to, date(2026, 5, 19))
     assert values(to.broker.read(spark, to.topic), "msg_key") == [("JOBS",)]
+
+
+def test_macro_stream_publishes_when_its_catalog_is_not_broadcast(spark, configure, tmp_path, run):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    land(tmp_path / "macro_fetches.parquet", "macro_fetches", FETCHES)
+    fetches, catalog = stream_table(spark, str(tmp_path), "macro_fetches"), frame(spark, "series_catalog", CATALOG)
+    to = publishers.Destination(FolderBroker(str(tmp_path / "topics")), TOPICS.macro, str(tmp_path / "rejects"))
+    publishers.publish_macro_stream(configured_series(fetches, catalog), catalog, to, run).awaitTermination()
+    assert values(to.broker.read(spark, to.topic), "msg_key") == [("JOBS",), ("PRICES",)]

@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,44 +41,49 @@ class Destination:
         require("the publisher", broker=self.broker, topic=self.topic, quarantine=self.quarantine)
 
 
-def _deliver(
-    inspected: DataFrame, encode: Transform, evidence: Sequence[str], to: Destination, delivery: str
-) -> None:
-    with cached(inspected):
-        valid = payloads.accepted(inspected)
-        to.broker.publish(encode(to.keep(valid) if to.keep else valid), to.topic, delivery)
-        rejects = payloads.rejected(inspected).select(*evidence)
-        reasons = dict(rejects.groupBy("reason").count().collect())
-        if reasons:
-            append_once(rejects, to.quarantine, delivery)
-            log.warning("kept off %s and set aside in %s: %s", to.topic, to.quarantine, reasons)
+@dataclass(frozen=True)
+class _Feed:
+    """How one kind of payload is inspected, how its valid rows are encoded, and which columns its rejects keep."""
+
+    inspect: Transform
+    encode: Transform
+    evidence: Sequence[str]
+
+    def deliver(self, landed: DataFrame, to: Destination, delivery: str) -> None:
+        with cached(self.inspect(landed)) as inspected:
+            valid = payloads.accepted(inspected)
+            to.broker.publish(self.encode(to.keep(valid) if to.keep else valid), to.topic, delivery)
+            rejects = payloads.rejected(inspected).select(*self.evidence)
+            reasons = dict(rejects.groupBy("reason").count().collect())
+            if reasons:
+                append_once(rejects, to.quarantine, delivery)
+                log.warning("kept off %s and set aside in %s: %s", to.topic, to.quarantine, reasons)
+
+    def stream(self, landed: DataFrame, to: Destination, run: Run) -> StreamingQuery:
+        def deliver_batch(batch: DataFrame, batch_id: int) -> None:
+            self.deliver(batch, to, delivery_name(batch.sparkSession, batch_id))
 
+        return start(landed.writeStream.foreachBatch(deliver_batch), run)
 
-def _publish_stream(
-    inspected: DataFrame, encode: Transform, evidence: Sequence[str], to: Destination, run: Run
-) -> StreamingQuery:
-    def deliver(batch: DataFrame, batch_id: int) -> None:
-        _deliver(batch, encode, evidence, to, delivery_name(batch.sparkSession, batch_id))
 
-    return start(inspected.writeStream.foreachBatch(deliver), run)
+def _macro_feed(catalog: DataFrame) -> _Feed:
+    inspect = partial(payloads.inspect_macro_fetches, catalog=catalog)
+    return _Feed(inspect, messages.encode_macro, payloads.REJECTED_READING)
 
 
 def publish_trades(frames: DataFrame, to: Destination, run: Run) -> StreamingQuery:
     """Stream exchange frames onto the trades topic, one message per valid frame, keyed by symbol."""
-    inspected = payloads.inspect_trade_frames(frames)
-    return _publish_stream(inspected, messages.encode_trades, payloads.REJECTED_FRAME, to, run)
+    return _Feed(payloads.inspect_trade_frames, messages.encode_trades, payloads.REJECTED_FRAME).stream(frames, to, run)
 
 
 def publish_news(polls: DataFrame, to: Destination, run: Run) -> StreamingQuery:
     """Stream polled responses onto the news topic, one message per article, keyed by outlet."""
-    inspected = payloads.inspect_news_polls(polls)
-    return _publish_stream(inspected, messages.encode_news, payloads.REJECTED_POLL, to, run)
+    return _Feed(payloads.inspect_news_polls, messages.encode_news, payloads.REJECTED_POLL).stream(polls, to, run)
 
 
 def publish_macro_stream(fetches: DataFrame, catalog: DataFrame, to: Destination, run: Run) -> StreamingQuery:
     """Stream fetched histories onto the macro topic, one message per numeric observation, keyed by series."""
-    inspected = payloads.inspect_macro_fetches(fetches, catalog)
-    return _publish_stream(inspected, messages.encode_macro, payloads.REJECTED_READING, to, run)
+    return _macro_feed(catalog).stream(fetches, to, run)
 
 
 def publish_macro(fetches: DataFrame, catalog: DataFrame, to: Destination, day: date | None = None) -> None:
@@ -88,5 +94,4 @@ def publish_macro(fetches: DataFrame, catalog: DataFrame, to: Destination, day:
     fetches = fetches.where(in_days("received_at", day, day))
     count, digest = fetches.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64("fetch_id", "received_at")))).first()
     if count:
-        inspected = payloads.inspect_macro_fetches(fetches, catalog)
-        _deliver(inspected, messages.encode_macro, payloads.REJECTED_READING, to, f"fetches-{count}-{digest}")
+        _macro_feed(catalog).deliver(fetches, to, f"fetches-{count}-{digest}")
