@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from datetime import date
 
+import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
+
 from tests.examples import NEXT_DAY, observation, trade
 from tests.helpers import assert_rows, at, data_files, frame, values, write_tables
 from tickweave.jobs.bar_repair import BarTable
@@ -12,6 +16,7 @@ from tickweave.jobs.trade_table import TradeTable
 from tickweave.operators.bars import trade_bars
 from tickweave.operators.cleaning import clean_trades
 from tickweave.plans import inputs
+from tickweave.settings import SettingsError
 from tickweave.sources.schemas import BAR
 from tickweave.sources.tables import read_table
 
@@ -31,13 +36,22 @@ def test_loading_keeps_first_deliveries_and_quarantines_invalid_rows(spark, tmp_
     assert values(spark.read.parquet(quarantine), "symbol", "reason") == [("  ", "no_symbol"), ("BTCUSDT", "bad_price")]
 
 
+def test_an_interrupted_load_leaves_no_table_to_read_or_merge_into(spark, tmp_path):
+    table, trades = TradeTable(str(tmp_path / "clean")), frame(spark, "trades", [trade("A", at("12:00"), trade_id=1)])
+    with pytest.raises(PySparkException):
+        table.load(trades.repartition(2).withColumn("price", F.raise_error("interrupted").cast("double")))
+    assert not table.exists(spark)
+    with pytest.raises(SettingsError, match="load it first"):
+        table.merge(clean_trades(trades), "topic")
+
+
 def test_both_ways_of_cleaning_choose_the_same_rows(spark, awkward_dir):
     trades = read_table(spark, awkward_dir, "trades")
     assert values(clean_trades(trades.repartition(3), by_run=True)) == values(clean_trades(trades, by_run=False))
 
 
 def test_merging_adds_only_unknown_trades(spark, tmp_path):
-    table = TradeTable(str(tmp_path))
+    table = TradeTable(str(tmp_path / "clean"))
     table.load(frame(spark, "trades", [trade("A", at("12:00"), 1.0, trade_id=1)]))
     loaded = data_files(tmp_path)
     offered = [trade("a", at("12:00", NEXT_DAY), 9.0, trade_id=1), trade("A", at("12:01"), 2.0, trade_id=2)]

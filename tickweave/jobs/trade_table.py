@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickweave import files
 from tickweave.functions.times import HOUR, utc_day, window_index
 from tickweave.operators.cleaning import clean_trades, invalid_trades
+from tickweave.settings import SettingsError
 from tickweave.sinks.tables import replace_partitions
 from tickweave.sources.schemas import CLEAN_TRADE, DATE, TEXT, schema
 from tickweave.sources.tables import read_existing
@@ -19,6 +22,12 @@ _KEY = ["trade_id", "symbol"]
 _STORED = schema(CLEAN_TRADE, load=TEXT, day=DATE)
 
 
+def _write(clean: DataFrame, load: str, path: str, mode: str) -> None:
+    by_hour = clean.withColumn("hour", window_index("event_time", HOUR)).hint("rebalance", "hour").drop("hour")
+    stored = by_hour.withColumns({"load": F.lit(load), "day": utc_day("event_time")})
+    stored.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode, partitionBy="day")
+
+
 @dataclass(frozen=True)
 class TradeTable:
     """One row per symbol and trade id, partitioned by day; ``load`` names the load that brought it.
@@ -29,18 +38,22 @@ class TradeTable:
 
     path: str
 
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the table has been loaded."""
+        return files.exists(spark, self.path)
+
     def read(self, spark: SparkSession) -> DataFrame:
         """The table's present rows."""
         return read_existing(spark, _STORED, self.path)
 
-    def _write(self, clean: DataFrame, load: str, mode: str) -> None:
-        by_hour = clean.withColumn("hour", window_index("event_time", HOUR)).hint("rebalance", "hour").drop("hour")
-        stored = by_hour.withColumns({"load": F.lit(load), "day": utc_day("event_time")})
-        stored.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode, partitionBy="day")
-
     def load(self, trades: DataFrame, quarantine: str | None = None) -> None:
-        """Build the table from delivered trades. Invalid rows go to the quarantine, filed by reason."""
-        self._write(clean_trades(trades), ARCHIVE_LOAD, "overwrite")
+        """Build the table from delivered trades. Invalid rows go to the quarantine, filed by reason.
+
+        A new table appears only when it is complete. In an existing one, the days of these trades are replaced.
+        """
+        spark = trades.sparkSession
+        with nullcontext(self.path) if self.exists(spark) else files.drafted(spark, self.path) as target:
+            _write(clean_trades(trades), ARCHIVE_LOAD, target, "overwrite")
         if quarantine:
             replace_partitions(invalid_trades(trades), quarantine, "reason")
 
@@ -49,7 +62,10 @@ class TradeTable:
 
         A replayed trade may carry another time, so the keys of all days are checked.
         """
-        self._write(increment.join(self.read(increment.sparkSession), _KEY, "left_anti"), load, "append")
+        spark = increment.sparkSession
+        if not self.exists(spark):
+            raise SettingsError(f"there is no trade table at {self.path} to merge into; load it first")
+        _write(increment.join(self.read(spark), _KEY, "left_anti"), load, self.path, "append")
 
     def merge_report(self, increment: DataFrame, load: str) -> DataFrame:
         """Per symbol and day: all rows, those that a load inserted, and those that it only replayed."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickweave import files
 from tickweave.jobs.trade_table import TradeTable
 from tickweave.operators.alerts import alerts
 from tickweave.operators.bars import trade_bars
@@ -42,7 +41,7 @@ def trade_table(data_dir: str) -> TradeTable:
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per valid trade: the data folder's stored `TradeTable` if it has one, else the archive cleaned."""
     stored = trade_table(data_dir)
-    if files.exists(spark, stored.path):
+    if stored.exists(spark):
         return stored.read(spark).drop("load", "day")
     return clean_trades(read_table(spark, data_dir, "trades"))
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickweave import files
 from tickweave.jobs.bar_repair import BarTable
 from tickweave.jobs.macro_history import MacroHistory
 from tickweave.jobs.trade_table import TradeTable
@@ -34,7 +33,7 @@ def distinct_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def trade_archive_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the clean trade table and merge the trades topic into it; returns counts per symbol and day."""
     table = TradeTable(output or scratch_path(spark, "clean-trades"))
-    if not files.exists(spark, table.path):
+    if not table.exists(spark):
         table.load(read_table(spark, data_dir, "trades"))
     decoded = messages.decode_trades(inputs.topic(spark, data_dir, Topics().trades))
     increment = materialize(cleaning.clean_trades(messages.as_archived(decoded, "trades")), "increment")
