@@ -15,7 +15,7 @@ from tests.helpers import at, frame, values
 from tickweave.sinks.batch import Batch
 from tickweave.sinks.cache import CacheKeys, FolderCache, RedisCache, cache_entries
 from tickweave.sinks.csv_export import read_macro_csv, write_macro_csv
-from tickweave.sinks.database import embedded_database
+from tickweave.sinks.database import Database, embedded_database
 from tickweave.sources.schemas import DELIVERED, MACRO_TABLE, RECORD
 from tickweave.sources.topics import FolderBroker, KafkaBroker, from_kafka
 
@@ -39,6 +39,14 @@ def test_database_returns_rows_exactly_and_a_retry_doubles_none(spark):
     assert values(database.read(spark)) == values(bars(spark, first, *second))
 
 
+def test_the_jdbc_class_is_named_when_it_is_known():
+    # The addresses and the login are made up for this test.
+    login = "writer", "made-up"
+    assert "org.postgresql.Driver" in Database("jdbc:postgresql://db.example/market", *login).options().values()
+    assert "example.Jdbc" in Database("jdbc:example:market", *login, jdbc_class="example.Jdbc").options().values()
+    assert set(Database("jdbc:example:market", *login).options()) == {"url", "dbtable", "user", "password"}
+
+
 def test_cache_value_writes_nulls_out_and_spells_times_plainly(spark):
     entries = cache_entries(bars(spark, bar("A", at("12:00")), bar("A", at("11:00"))), CacheKeys("desk", 60))
     ((key, text, ttl),) = values(entries, "cache_key", "cache_value", "ttl_seconds")

@@ -187,14 +187,14 @@ def add_sinks(parser: ArgumentParser) -> None:
     add_option(parser, "database-url", "JDBC address; without one, no database is written")
     add_option(parser, "database-user", "its user; the password is read from TICKWEAVE_DATABASE_PASSWORD")
     add_option(parser, "database-table", "its table", DEFAULT_TABLE)
+    add_option(parser, "database-class", "its JDBC class, unless it is PostgreSQL")
     add_rule(parser)
     add_cache(parser)
 
 
 def sinks_from(options: Namespace) -> list[Sink]:
     """The lake, the database if there is one, the alerts topic and the cache, in the order they are written."""
-    database = optional_database(
-        options.database_url, options.database_user, from_environment("database-password"), options.database_table
-    )
+    login = options.database_user, from_environment("database-password")
+    database = optional_database(options.database_url, *login, options.database_table, options.database_class)
     alerts = AlertTopic(broker_from(options), topics_from(options).alerts, rule_from(options))
     return [lake_from(options), *filter(None, [database]), alerts, cache_from(options)]
