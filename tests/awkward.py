@@ -155,7 +155,7 @@ def _thinned(dice: _Dice, content: dict) -> dict:
 def _topic_records(dice: _Dice, feeds: dict[str, list[dict]]) -> list[dict]:
     rows = []
     for topic, feed in feeds.items():
-        for offset, row in enumerate(feed):
+        for offset, row in enumerate(feed, start=len(rows)):
             message = _thinned(dice, {name: _spell(dice, value) for name, value in row.items()})
             rows.append(
                 {
