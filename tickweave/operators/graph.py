@@ -6,10 +6,11 @@ edges never grows, and a chain of links needs about the logarithm of its length
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.scratch import materialize
+from tickweave.session import shuffle_width
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
@@ -18,7 +19,11 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def _with_smallest_nearby(edges: DataFrame) -> DataFrame:
-    return edges.withColumn("smallest", F.least("node", F.min("other").over(Window.partitionBy("node"))))
+    """Add the smallest among each edge's node and its neighbours. The edges of a hub stay spread over salts."""
+    dealt = edges.withColumn("salt", F.pmod(F.hash("other"), shuffle_width(edges.sparkSession)))
+    smallest = F.least("node", F.min("other")).alias("smallest")
+    nearby = dealt.groupBy("node").agg(smallest, F.collect_set("salt").alias("salt"))
+    return dealt.join(nearby.withColumn("salt", F.explode("salt")), ["node", "salt"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -26,6 +26,20 @@ def join_same_bar(rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
     return join_null_safe(rows, others, ["window_start", "symbol"], how)
 
 
+def salted_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows among which one key may be very common to a large table that has few rows per key.
+
+    Each key's rows are dealt among salts, and a row of the lookup is repeated only under the salts that its key
+    really has. Rare keys therefore cost nothing extra. ``rows`` is read twice; ``how`` is "inner" or "left".
+    """
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shuffle_width(rows.sparkSession)))
+    used = dealt.groupBy(*keys).agg(F.collect_set("_salt").alias("_salt"))
+    repeated = lookup.join(used, list(keys)).withColumn("_salt", F.explode("_salt"))
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: Sequence[str], broadcast_rows: int = BROADCAST_ROWS
 ) -> DataFrame:

@@ -7,7 +7,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickweave.session import is_local
+from tickweave.session import is_local, preferring
 from tickweave.settings import SettingsError
 
 
@@ -30,9 +30,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute rows once and read them back from shared storage.
 
-    The result outlives any executor, has no lineage, and has a known size for the choice of joins.
+    The result outlives any executor, has no lineage, and has a known size for the choice of joins. Nothing
+    needs the shuffle files behind it any more, so Spark is asked to free them at once.
     """
     spark = rows.sparkSession
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
+    with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

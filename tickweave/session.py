@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 REQUIRED = {
@@ -55,6 +58,19 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for a while, unless the session has its own value for it."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def build_session(name: str = "tickweave", config: dict[str, str] | None = None) -> SparkSession:
     """Get or create a prepared session. The master and resources are left to ``spark-submit``."""
     # Noting the Python line behind every column expression would slow down the planning of each micro-batch.
