@@ -26,6 +26,8 @@ PREFERRED = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # A hot join key is split even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Long texts reach Python in batches that take little memory on either side.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
