@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.examples import CATALOG, article, observation, trade
 from tests.helpers import assert_rows, at, frame, records, values
-from tickweave.operators import messages, payloads, selection
+from tickweave.operators import messages, payloads, quality, selection
 from tickweave.settings import SettingsError
 from tickweave.sources.schemas import MACRO_MESSAGE, MACRO_TABLE, NEWS_MESSAGE, TRADE_MESSAGE
 from tickweave.sources.tables import read_table
@@ -186,3 +186,21 @@ def test_series_are_chosen_from_the_start_date_under_catalog_names(spark, catalo
     periods = [("JOBS", "2025-12-31"), ("JOBS", "2026-01-01"), ("JOBS", None), ("jobs", "2026-02-01")]
     observations = frame(spark, "observations", [observation(*period, None, None) for period in periods])
     assert values(selection.select_series(observations, catalog), "series_name", "date") == [("Jobs", date(2026, 1, 1))]
+
+
+@pytest.mark.parametrize("ending", ["]", "] junk {", "],[{}", ",{}", ',{"_seal":"guess"}]'])
+def test_text_after_the_object_is_refused_wherever_json_is_read(spark, catalog, ending):
+    frames = landed(spark, "trade_frames", json.dumps({"data": DATA}) + ending)
+    polls = landed(spark, "news_polls", json.dumps({"status": "ok", "articles": [{}]}) + ending)
+    fetches = landed(spark, "macro_fetches", json.dumps(history(("2026-01-01", "1"))) + ending, series_id="JOBS")
+    assert values(payloads.inspect_trade_frames(frames), "reason") == [("bad_json",)]
+    assert values(payloads.inspect_news_polls(polls), "reason") == [("bad_json",)]
+    assert values(payloads.inspect_macro_fetches(fetches, catalog), "reason") == [("bad_json",)]
+
+    def sent(text):
+        return frame(spark, "topic_records", [{"topic": "trades_topic", "appended_at": at("12:00"), "msg_value": text}])
+
+    broken = sent('{"source": "feed"}' + ending)
+    for decode in (messages.decode_trades, messages.decode_news, messages.decode_macro):
+        assert values(decode(broken), "source") == [(None,)]
+    assert values(quality.schema_drift(broken)) == values(quality.schema_drift(sent("not json")))

@@ -2,17 +2,28 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SEAL_FIELD = "_seal"
+
+_SEAL = secrets.token_hex(8)
 
-def as_list(text: Column | str) -> Column:
-    """JSON text inside list brackets.
 
-    Spark's parsers stop after the first value and ignore what follows it. Inside a list, anything that
-    follows is a syntax error or a second element, and so can be noticed.
+def sealed(text: Column | str) -> Column:
+    """JSON text as the start of a list that ends in an object with a random value, which no text can forge.
+
+    Spark's parsers stop after the first value and ignore what follows it. The text is exactly one value if this
+    list parses and its second element is the seal.
     """
-    return F.concat(F.lit("["), text, F.lit("]"))
+    return F.concat(F.lit("["), text, F.lit(f',{{"{SEAL_FIELD}":"{_SEAL}"}}]'))
+
+
+def is_seal(value: Column) -> Column:
+    """Whether the `SEAL_FIELD` of a list's element is the one that `sealed` put there."""
+    return value == _SEAL
 
 
 def computed_once(value: Column) -> Column:
@@ -20,11 +31,6 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def only_element(values: Column) -> Column:
-    """The element of a list of one; null for any other list."""
-    return F.when(F.size(values) == 1, F.get(values, 0))
-
-
 def field(document: Column | str, path: str, data_type: str = "variant") -> Column:
     """The value at a dotted path; null if it is absent or cannot take the type."""
     return F.try_variant_get(document, f"$.{path}", data_type)

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from tickweave.functions.documents import as_list, computed_once, only_element
+from tickweave.functions.documents import SEAL_FIELD, computed_once, is_seal, sealed
 from tickweave.functions.text import outlet_name
 from tickweave.functions.times import parse_date, parse_instant
-from tickweave.sources.schemas import DATE, INSTANT, MACRO_MESSAGE, NEWS_MESSAGE, TABLES, TRADE_MESSAGE
+from tickweave.sources.schemas import DATE, INSTANT, MACRO_MESSAGE, NEWS_MESSAGE, TABLES, TEXT, TRADE_MESSAGE, schema
 
 _STRICT_JSON = {"allowNonNumericNumbers": "false", "allowSingleQuotes": "false"}
 
@@ -39,16 +39,21 @@ def with_fields(records: DataFrame, message: StructType, value: str = "msg_value
 
     A field that is missing or has another type is null. A broken message gives null in all of them.
     """
-    parsed = F.from_json(as_list(value), ArrayType(message), _STRICT_JSON)
+    parsed = F.from_json(sealed(value), ArrayType(schema(message, **{SEAL_FIELD: TEXT})), _STRICT_JSON)
     return (
         records.withColumn("parsed", computed_once(parsed))
-        .withColumn("parsed", only_element(F.col("parsed")))
-        .select(*records.columns, "parsed.*")
+        .withColumn("parsed", F.when(is_seal(F.get("parsed", 1)[SEAL_FIELD]), F.get("parsed", 0)))
+        .select(*records.columns, *(f"parsed.{name}" for name in message.names))
     )
 
 
+def with_event_time(records: DataFrame, message: StructType, time: str) -> DataFrame:
+    """Add the fields of each record's JSON object and ``event_ts``, the instant that one of them spells."""
+    return with_fields(records, message).withColumn("event_ts", computed_once(parse_instant(F.col(time))))
+
+
 def _decode(records: DataFrame, message: StructType, time: str) -> DataFrame:
-    decoded = with_fields(records, message).withColumn("event_ts", computed_once(parse_instant(F.col(time))))
+    decoded = with_event_time(records, message, time)
     position = [name for name in ("partition_id", "record_offset") if name in records.columns]
     return decoded.select(*position, *message.names, "event_ts")
 

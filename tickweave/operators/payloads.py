@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickweave.functions.documents import as_list, computed_once, field, is_object
+from tickweave.functions.documents import SEAL_FIELD, computed_once, field, is_object, is_seal, sealed
 from tickweave.functions.numbers import parse_decimal, parse_integer
 from tickweave.functions.times import iso_text, parse_date
 from tickweave.sources.schemas import MACRO_MESSAGE, MACRO_TABLE, NEWS_MESSAGE, TRADE_MESSAGE
@@ -29,14 +29,18 @@ REJECTED_FRAME = ("frame_id", "received_at", "payload", "reason")
 REJECTED_POLL = ("poll_id", "received_at", "payload", "reason")
 REJECTED_READING = ("fetch_id", "series_id", "received_at", "payload", "date", "value_text", "reason")
 
+# The reasons for which a whole macro fetch is refused, not one of its entries.
+FETCH_FAULTS = ("bad_json", "no_observations")
+
 _LAST_MILLISECOND_OF_9999 = 253_402_300_799_999
 
 
 def with_document(landed: DataFrame, text: str = "payload") -> DataFrame:
     """Add ``document``: a text column as a variant if it is exactly one JSON object, else null."""
-    parsed = landed.withColumn("document", computed_once(F.try_parse_json(as_list(text))))
-    first, second = (F.try_variant_get("document", path, "variant") for path in ("$[0]", "$[1]"))
-    return parsed.withColumn("document", F.when(second.isNull() & is_object(first), first))
+    parsed = landed.withColumn("document", computed_once(F.try_parse_json(sealed(text))))
+    first = F.try_variant_get("document", "$[0]", "variant")
+    is_whole = is_seal(F.try_variant_get("document", f"$[1].{SEAL_FIELD}", "string"))
+    return parsed.withColumn("document", F.when(is_whole & is_object(first), first))
 
 
 def accepted(inspected: DataFrame) -> DataFrame:
