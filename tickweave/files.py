@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,16 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches only the given path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def partition_name(spark: SparkSession, column: str, value: str) -> str:
+    """The name that Spark gives the folder of one value of a partition column."""
+    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there. As with Spark's readers, the path may be a glob pattern."""
     system, location = _resolve(spark, path)
@@ -57,6 +68,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def discard(spark: SparkSession, path: str) -> None:
+    """Remove a file or folder. Only for paths that the caller itself has created while running."""
+    system, location = _resolve(spark, path)
+    system.delete(location, True)
+
+
 @contextmanager
 def drafted(spark: SparkSession, path: str) -> Iterator[str]:
     """A path to write to that Spark's readers skip; on success it is renamed to ``path``, which must be new."""

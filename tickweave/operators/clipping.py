@@ -3,48 +3,18 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from contextlib import ExitStack
 from datetime import timedelta
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.times import MINUTE, window_start
-from tickweave.scratch import materialize
+from tickweave.scratch import materialize, temporary
 from tickweave.settings import SettingsError
 
-# The most prices of one bar that are gathered into a single row, about 800 KB.
-GATHER_LIMIT = 100_000
-
 _BAR = ["window_start", "symbol"]
-_CLIPPED = "window_start timestamp, symbol string, kept bigint, mean double, deviation double, passes int"
-
-
-def _clip_gathered(sigmas: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Clip each row's ``prices`` until none is removed, working on all rows of a batch at once."""
-    for batch in batches:
-        bars = len(batch)
-        prices = batch["prices"].flatten().to_numpy()
-        bar = np.repeat(np.arange(bars), batch["prices"].value_lengths().to_numpy())
-        passes = np.zeros(bars, dtype=np.int32)
-        while True:
-            kept = np.bincount(bar, minlength=bars)
-            # Measured from a price of their own bar, equal prices have a deviation of exactly zero.
-            origin = prices[np.cumsum(kept) - kept]
-            offsets = prices - origin[bar]
-            mean = np.bincount(bar, offsets, bars) / kept
-            distance = np.abs(offsets - mean[bar])
-            deviation = np.sqrt(np.bincount(bar, distance**2, bars) / (kept - 1))
-            stray = (distance > sigmas * deviation[bar]) & (deviation[bar] > 0)
-            if not stray.any():
-                break
-            passes[np.unique(bar[stray])] += 1
-            prices, bar = prices[~stray], bar[~stray]
-        outcome = {"kept": kept, "mean": origin + mean, "deviation": deviation, "passes": passes}
-        yield pa.record_batch({**{name: batch[name] for name in _BAR}, **outcome})
 
 
 def _statistics(ticks: DataFrame) -> DataFrame:
@@ -58,14 +28,11 @@ def _statistics(ticks: DataFrame) -> DataFrame:
     return materialize(statistics, "bar-statistics")
 
 
-def clipped_bars(
-    clean: DataFrame, width: timedelta = 5 * MINUTE, sigmas: float = 3.0, gather_limit: int = GATHER_LIMIT
-) -> DataFrame:
+def clipped_bars(clean: DataFrame, width: timedelta = 5 * MINUTE, sigmas: float = 3.0) -> DataFrame:
     """Remove the prices more than ``sigmas`` deviations from their bar's mean, until none is left to remove.
 
-    One aggregation settles the bars without a stray price. Of the others, those with at most
-    ``gather_limit`` prices are finished inside a task. Larger ones stay spread over the cluster and go
-    through aggregation and filter again, as often as it takes.
+    Each pass is one aggregation, which settles the bars without a stray price, and one filter of the other bars'
+    prices. No bar is ever gathered into a task, and every pass reads fewer prices than the one before.
     """
     if sigmas < 2:
         raise SettingsError("clipping at under two deviations can empty a bar")
@@ -74,27 +41,17 @@ def clipped_bars(
         return F.abs(F.col(price) - F.col("mean")) > sigmas * F.col("deviation")
 
     has_strays = (F.col("low") < F.col("high")) & (F.col("deviation") > 0) & (is_stray("low") | is_stray("high"))
-    is_large = F.col("kept") > gather_limit
-
-    start = window_start("event_time", width).alias("window_start")
-    ticks = materialize(clean.select(start, "symbol", "price"), "ticks")
-    statistics = _statistics(ticks)
-    sizes = statistics.select(*_BAR, F.col("kept").alias("trade_count"))
-    finished = []
-    for passes in itertools.count():
-        settled = statistics.where(~has_strays).drop("low", "high").withColumn("passes", F.lit(0))
-        gathered = (
-            ticks.join(statistics.where(has_strays & ~is_large), _BAR, "left_semi")
-            .groupBy(*_BAR)
-            .agg(F.collect_list("price").alias("prices"))
-            .mapInArrow(partial(_clip_gathered, sigmas), _CLIPPED)
-        )
-        finished.append(settled.unionByName(gathered).withColumn("passes", F.col("passes") + passes))
-        large = statistics.where(has_strays & is_large)
-        if large.isEmpty():
-            break
-        ticks = materialize(ticks.join(large, _BAR).where(~is_stray("price")).select(*_BAR, "price"), "ticks")
-        statistics = _statistics(ticks)
+    ticks, finished = clean.select(window_start("event_time", width).alias("window_start"), "symbol", "price"), []
+    with ExitStack() as stored:
+        for passes in itertools.count():
+            ticks = stored.enter_context(temporary(ticks, "ticks"))
+            statistics = _statistics(ticks)
+            if not passes:
+                sizes = statistics.select(*_BAR, F.col("kept").alias("trade_count"))
+            finished.append(statistics.where(~has_strays).withColumn("passes", F.lit(passes)))
+            if statistics.where(has_strays).isEmpty():
+                break
+            ticks = ticks.join(statistics.where(has_strays), _BAR).where(~is_stray("price")).select(*_BAR, "price")
 
     return sizes.join(reduce(DataFrame.unionByName, finished), _BAR).select(
         "symbol",

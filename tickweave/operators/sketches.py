@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.text import outlet_name
 from tickweave.functions.times import utc_day
-from tickweave.scratch import materialize
+from tickweave.scratch import materialize, temporary
 
 # A percentile's rank is off by at most the group's size divided by this.
 QUANTILE_ACCURACY = 2000
@@ -26,21 +26,18 @@ def quantiles(value: Column | str, *percents: int) -> list[Column]:
 
 def large_trade_thresholds(clean: DataFrame) -> DataFrame:
     """Percentiles of each symbol's trade sizes, and the exact count and share of those from ``p99`` up."""
-    sizes = materialize(clean.select("symbol", (F.col("price") * F.col("quantity")).alias("size")), "sizes")
-    # Once stored, the thresholds have a known size, so the trades need not be shuffled to meet them.
-    thresholds = materialize(sizes.groupBy("symbol").agg(*quantiles("size", 50, 90, 99)), "thresholds")
     large = F.when(F.col("size") >= F.col("p99"), F.col("size"))
-    return (
-        sizes.join(thresholds, "symbol")
-        .groupBy("symbol")
-        .agg(
-            F.count("*").alias("trade_count"),
-            F.sum("size").alias("turnover"),
-            *(F.max(name).alias(name) for name in ("p50", "p90", "p99")),
-            F.count(large).alias("large_count"),
-            F.try_divide(F.sum(large), F.sum("size")).alias("large_share"),
-        )
-    )
+    figures = [
+        F.count("*").alias("trade_count"),
+        F.sum("size").alias("turnover"),
+        *(F.max(name).alias(name) for name in ("p50", "p90", "p99")),
+        F.count(large).alias("large_count"),
+        F.try_divide(F.sum(large), F.sum("size")).alias("large_share"),
+    ]
+    with temporary(clean.select("symbol", (F.col("price") * F.col("quantity")).alias("size")), "sizes") as sizes:
+        # Once stored, the thresholds have a known size, so the trades need not be shuffled to meet them.
+        thresholds = materialize(sizes.groupBy("symbol").agg(*quantiles("size", 50, 90, 99)), "thresholds")
+        return materialize(sizes.join(thresholds, "symbol").groupBy("symbol").agg(*figures), "large-trades")
 
 
 def daily_url_sketches(articles: DataFrame) -> DataFrame:

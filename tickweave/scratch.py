@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickweave import files
 from tickweave.session import is_local, preferring
 from tickweave.settings import SettingsError
 
@@ -27,14 +30,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_shared_folder(spark)}/tickweave-{application}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once and read them back from shared storage.
-
-    The result outlives any executor, has no lineage, and has a known size for the choice of joins. Nothing
-    needs the shuffle files behind it any more, so Spark is asked to free them at once.
-    """
+def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
+    # Once the rows are written, nothing needs the shuffle files behind them.
     with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame, label: str) -> DataFrame:
+    """Compute rows once and read them back from shared storage.
+
+    The result outlives any executor, has no lineage, and has a known size for the choice of joins.
+    """
+    return _stored_at(rows, scratch_path(rows.sparkSession, label))
+
+
+@contextmanager
+def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """Like `materialize`, for a large table that is of no use after the block. Its new folder is then removed."""
+    path = scratch_path(rows.sparkSession, label)
+    try:
+        yield _stored_at(rows, path)
+    finally:
+        files.discard(rows.sparkSession, path)
