@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.examples import article, trade
+from tests.examples import NEXT_DAY, article, trade
 from tests.helpers import assert_rows, at, frame, run_sql, values, write_tables
 from tickweave.models import forecasts, regimes, sentiment, topics
 from tickweave.models.factor import market_factor
@@ -92,13 +92,15 @@ def test_market_factor_is_the_first_principal_component(spark, data_dir):
     assert_first_component(learning.market_factor(spark, data_dir), returns)
 
 
-@pytest.mark.parametrize("bound", [{"trial_vectors": 2}, {"broadcast_symbols": 0}], ids=["many passes", "joins"])
-def test_market_factor_for_more_symbols_than_one_pass_covers(spark, bound):
+@pytest.mark.parametrize("strength", [1, 0], ids=["clear factor", "only noise"])
+def test_market_factor_meets_its_bound_or_says_so(spark, strength):
     dice, minutes = np.random.default_rng(2), pd.date_range(at("12:00"), periods=80, freq="min", name="window_start")
-    moves = np.outer(dice.normal(1, 5, 80), dice.normal(size=20)) + dice.normal(size=(80, 20))
+    moves = strength * np.outer(dice.normal(1, 5, 80), dice.normal(size=20)) + dice.normal(size=(80, 20))
     table = pd.DataFrame(moves, minutes, pd.Index([f"S{n:02}" for n in range(20)], name="symbol"))
     returns = table.stack().rename("log_return").reset_index().sample(frac=0.95, random_state=1)
-    assert_first_component(market_factor(spark.createDataFrame(returns), **bound), returns)
+    assert_first_component(market_factor(spark.createDataFrame(returns)), returns)
+    with pytest.raises(ArithmeticError, match="residual"):
+        market_factor(spark.createDataFrame(returns), most_passes=1)
 
 
 @pytest.mark.parametrize("moves", [{"12:00": 0.5}, {"12:00": 0.1, "12:01": 0.1}], ids=["one minute", "constant"])
@@ -120,7 +122,9 @@ def test_regimes_are_tight_ordered_and_saved(spark, sample_root, tmp_path, size)
     distances = ((points.to_numpy()[:, None] - centers.to_numpy()) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == hours.regime).mean() >= 0.99
     assert distances[hours.index, hours.regime].sum() <= 0.55 * (points**2).to_numpy().sum()
-    assert values(regimes.RegimeModel.load(spark, str(tmp_path)).assign(assigned.drop("regime"))) == values(assigned)
+    saved = regimes.RegimeModel.load(spark, str(tmp_path))
+    assert values(saved.assign(assigned.drop("regime"))) == values(assigned)
+    assert saved.scatter_share == pytest.approx(distances.min(axis=1).sum() / points.size, abs=0.01)
 
 
 @pytest.mark.parametrize(("ranges", "expected"), [([1.0, 1.0], [0, 0]), ([1.0, 1.0, 3.0], [0, 0, 1])])
@@ -166,7 +170,7 @@ def test_forecast_ranks_later_minutes_better_than_chance(spark, sample_root, tmp
     scored = query(spark, str(sample_root / "sf0.1"), str(tmp_path)).toPandas()
     assert scored.probability.between(0, 1).all()
     assert area_under_roc(scored) >= least
-    assert metrics(tmp_path)["area_under_roc"] == pytest.approx(area_under_roc(scored), abs=0.005)
+    assert metrics(tmp_path)["area_under_roc"] == pytest.approx(area_under_roc(scored))
 
 
 @pytest.mark.parametrize("model", ["alerts", "direction"])
@@ -205,6 +209,16 @@ def test_topics_separate_articles_with_different_vocabularies(spark, tmp_path):
     assert daily.groupby("topic").article_count.max().sum() >= 0.9 * len(rows)
 
 
+def test_a_theme_is_found_in_words_beyond_the_twenty_thousand_commonest(spark, tmp_path):
+    common = [article(" ".join(f"often{group}x{n}" for n in range(7000)), at("12:00")) for group in range(3)] * 12
+    titles = [" ".join(f"seldom{(first + n) % 200}" for n in range(10)) for first in range(200)]
+    rare = [article(title, at("12:00", NEXT_DAY)) for title in titles]
+    articles = frame(spark, "articles", [{**row, "url": str(n)} for n, row in enumerate(common + rare)])
+    daily = topics.news_topics(distinct_articles(articles), str(tmp_path)).toPandas()
+    assert daily.topic.notna().all()
+    assert daily[daily.top_terms.str.startswith("seldom")].article_count.sum() >= 0.8 * len(rare)
+
+
 def test_topics_account_for_every_published_article(spark, data_dir):
     published = stated("distinct_articles", data_dir).published_at.count()
     assert sum(count for (count,) in values(learning.news_topics(spark, data_dir), "article_count")) == published

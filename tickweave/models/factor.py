@@ -1,114 +1,76 @@
 """The common factor behind all symbols' minute returns: their first principal component.
 
-The covariance matrix is never built. Both methods here only multiply it with trial vectors, which takes one
-pass over the returns each time.
+The covariance matrix is never built. Lanczos's method only multiplies it with one vector at a time, which takes two
+joins with the returns that exist. The vectors are a table with a row per symbol, so there may be any number of
+symbols. Only a matrix with a row for each pass is ever collected.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
-from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.scratch import materialize
 
-# Trial vectors have one row per symbol. Up to this many symbols they take under 30 MB and are broadcast.
-BROADCAST_SYMBOLS = 50_000
-TRIAL_VECTORS = 64
-
-_TOLERANCE = 1e-5
-_DENSE_CELLS = 4_000_000
-
-
-def _gram_product(trial: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of X'X V, for returns X of minutes by symbols and trial vectors V."""
-    symbols, vectors = trial.value
-    product, step = np.zeros_like(vectors), _DENSE_CELLS // len(symbols)
-    for batch in batches:
-        for start in range(0, len(batch), step):
-            minutes = batch["cells"].slice(start, step)
-            cells = minutes.flatten()
-            rows = np.repeat(np.arange(len(minutes)), minutes.value_lengths().to_numpy())
-            returns = np.zeros((len(minutes), len(symbols)))
-            returns[rows, pc.index_in(cells.field("symbol"), symbols).to_numpy()] = cells.field("log_return")
-            product += returns.T @ (returns @ vectors)
-    yield pa.record_batch({"cell": np.arange(product.size), "product": product.ravel()})
-
-
-def _leading_eigenpair(times: Callable[[np.ndarray], np.ndarray], size: int, width: int) -> tuple[float, np.ndarray]:
-    """The greatest eigenvalue and its unit vector of a symmetric matrix known only by its products.
-
-    A block Krylov method: each pass widens the search space by the residuals of the best vectors so far.
-    """
-    basis = images = np.empty((size, 0))
-    directions = np.random.default_rng(0).standard_normal((size, min(width, size)))
-    reached = -math.inf
-    while True:
-        fresh = np.linalg.qr(np.hstack([basis, directions]))[0][:, basis.shape[1] :]
-        basis, images = np.hstack([basis, fresh]), np.hstack([images, times(fresh)])
-        values, rotation = np.linalg.eigh(basis.T @ images)
-        best = np.argsort(-values)[: 3 * width]
-        values, basis, images = values[best], basis @ rotation[:, best], images @ rotation[:, best]
-        directions = (images - basis * values)[:, :width]
-        # The value rises with every pass until only rounding errors are left.
-        if np.linalg.norm(directions[:, 0]) <= _TOLERANCE * values[0] or values[0] <= reached:
-            return values[0], basis[:, 0]
-        reached = values[0]
-
-
-def _by_broadcast(returns: DataFrame, totals: DataFrame, minutes: int, width: int) -> tuple[float, DataFrame]:
-    """Few passes, each of which sends a block of trial vectors to tasks that hold whole minutes."""
-    spark = returns.sparkSession
-    listed = totals.select("symbol", "total").orderBy("symbol").toArrow()
-    symbols, sums = listed["symbol"].combine_chunks(), listed["total"].to_numpy()
-    cells = F.collect_list(F.struct("symbol", "log_return")).alias("cells")
-    by_minute = materialize(returns.groupBy("window_start").agg(cells).select("cells"), "minutes")
-
-    def scatter_times(vectors: np.ndarray) -> np.ndarray:
-        trial = spark.sparkContext.broadcast((symbols, vectors))
-        shares = by_minute.mapInArrow(partial(_gram_product, trial), "cell bigint, product double")
-        summed = shares.groupBy("cell").agg(F.sum("product").alias("product")).toArrow().sort_by("cell")
-        trial.destroy()
-        return summed["product"].to_numpy().reshape(vectors.shape) - np.outer(sums, sums @ vectors) / minutes
-
-    value, vector = _leading_eigenpair(scatter_times, len(symbols), width)
-    loadings = pa.table({"symbol": symbols, "loading": vector if vector.sum() >= 0 else -vector})
-    return float(value), spark.createDataFrame(loadings)
-
-
-def _by_joins(returns: DataFrame, totals: DataFrame, minutes: int) -> tuple[float, DataFrame]:
-    """Power iteration with the vector as a table: more passes, but for any number of symbols."""
-    loading, image, log_return = F.col("loading"), F.col("image"), F.col("log_return")
-    vector = totals.select("symbol", "total", (1 + F.hash("symbol") / 2**31).alias("loading"))
-    reached = -math.inf
-    while True:
-        mean_score = vector.agg(F.sum(F.col("total") * loading)).first()[0] / minutes
-        score = (F.sum(log_return * loading) - mean_score).alias("score")
-        scores = returns.join(vector, "symbol").groupBy("window_start").agg(score)
-        product = F.sum(log_return * F.col("score")).alias("image")
-        images = returns.join(scores, "window_start").groupBy("symbol").agg(product)
-        step = materialize(vector.join(images, "symbol"), "factor")
-        sums = step.agg(F.sum(loading), F.sum(loading**2), F.sum(loading * image), F.sum(image**2)).first()
-        total, squares, overlap, image_squares = sums
-        value = overlap / squares
-        if image_squares / squares - value**2 <= (_TOLERANCE * value) ** 2 or value <= reached:
-            return value, step.select("symbol", (loading / math.copysign(math.sqrt(squares), total)).alias("loading"))
-        vector, reached = step.select("symbol", "total", (image / math.sqrt(image_squares)).alias("loading")), value
-
-
-def market_factor(
-    returns: DataFrame, trial_vectors: int = TRIAL_VECTORS, broadcast_symbols: int = BROADCAST_SYMBOLS
-) -> DataFrame:
+# The covariance matrix times the loadings may miss the eigenvalue times them by this share of the eigenvalue.
+TOLERANCE = 1e-5
+MOST_PASSES = 300
+
+
+def _combination(weights: np.ndarray) -> Column:
+    """A symbol's entry in a weighted sum of the vectors of ``basis``."""
+    terms = F.zip_with("basis", F.lit(weights), lambda entry, weight: entry * weight)
+    return F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+
+
+def _inner_products(vectors: DataFrame, vector: str, *others: str) -> np.ndarray:
+    """The inner products of one column with each vector of ``basis``, and then with some other columns."""
+    entries = vectors.select(vector, F.posexplode(F.concat("basis", F.array(*others).cast("array<double>"))))
+    sums = entries.groupBy("pos").agg(F.sum(F.col("col") * F.col(vector)))
+    return np.array([total for _, total in sorted(sums.collect())])
+
+
+def _with_image(vectors: DataFrame, returns: DataFrame, mean_score: float) -> DataFrame:
+    """Add ``image``, the scatter matrix times the newest vector of ``basis``."""
+    newest = vectors.select("symbol", F.element_at("basis", -1).alias("entry"))
+    score = F.sum(F.col("log_return") * F.col("entry")) - mean_score
+    scores = returns.join(newest, "symbol").groupBy("window_start").agg(score.alias("score"))
+    image = F.sum(F.col("log_return") * F.col("score")).alias("image")
+    images = returns.join(scores, "window_start").groupBy("symbol").agg(image)
+    return materialize(vectors.join(images, "symbol"), "factor")
+
+
+def _leading_eigenpair(returns: DataFrame, means: DataFrame, most_passes: int) -> tuple[float, DataFrame]:
+    """The scatter matrix's greatest eigenvalue, and each symbol's ``loading`` in its unit vector."""
+    start = 1 + F.hash("symbol") / 2**31
+    length, mean_score = means.agg(F.sqrt(F.sum(start**2)), F.sum(start * F.col("mean"))).first()
+    vectors, mean_scores = means.withColumn("basis", F.array(start / length)), [mean_score / length]
+    projected = np.zeros((most_passes, most_passes))
+    for size in range(1, most_passes + 1):
+        vectors = _with_image(vectors, returns, mean_scores[-1])
+        projected[size - 1, :size] = overlaps = _inner_products(vectors, "image")
+        vectors = vectors.withColumn("rest", F.col("image") - _combination(overlaps))
+        # A second projection takes out what rounding left of the basis in the rest.
+        products = _inner_products(vectors, "rest", "rest", "mean")
+        remains, (squares, mean_score) = products[:size], products[size:]
+        length = math.sqrt(max(squares - remains @ remains, 0.0))
+        values, rotation = np.linalg.eigh(projected[:size, :size])
+        if length * abs(rotation[-1, -1]) <= TOLERANCE * values[-1]:
+            return float(values[-1]), vectors.select("symbol", _combination(rotation[:, -1]).alias("loading"))
+        mean_scores.append(float(mean_score - remains @ mean_scores) / length)
+        basis = F.array_append("basis", (F.col("rest") - _combination(remains)) / length)
+        vectors = vectors.select("symbol", "mean", basis.alias("basis"))
+    raise ArithmeticError(f"the factor's residual is still above {TOLERANCE} after {most_passes} passes")
+
+
+def market_factor(returns: DataFrame, most_passes: int = MOST_PASSES) -> DataFrame:
     """Each symbol's loading on the factor, and the share of all variance that the factor explains.
 
     Missing returns count as 0, and the loadings' sum is not negative. Without any variance there are no rows.
+    Raises `ArithmeticError` instead of returning loadings that miss `TOLERANCE`.
     """
     returns = materialize(returns, "returns")
     minutes = returns.select("window_start").distinct().count()
@@ -118,12 +80,11 @@ def market_factor(
         count.alias("return_count"), F.sum("log_return").alias("total"), own_scatter.alias("scatter")
     )
     totals = materialize(totals, "return-totals")
-    symbols, scatter = totals.agg(F.count("*"), F.sum("scatter")).first()
-    counts = totals.select("symbol", "return_count")
+    scatter, counts = totals.agg(F.sum("scatter")).first()[0], totals.select("symbol", "return_count")
     if not scatter:
         return counts.withColumns({"loading": F.lit(0.0), "explained_share": F.lit(0.0)}).limit(0)
-    if symbols <= broadcast_symbols:
-        value, loadings = _by_broadcast(returns, totals, minutes, trial_vectors)
-    else:
-        value, loadings = _by_joins(returns, totals, minutes)
-    return counts.join(loadings, "symbol").withColumn("explained_share", F.lit(value / scatter))
+    means = totals.select("symbol", (F.col("total") / minutes).alias("mean"))
+    value, loadings = _leading_eigenpair(returns, means, most_passes)
+    sign = math.copysign(1, loadings.agg(F.sum("loading")).first()[0])
+    figures = {"loading": sign * F.col("loading"), "explained_share": F.lit(value / scatter)}
+    return counts.join(loadings, "symbol").withColumns(figures)

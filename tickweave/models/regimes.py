@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from dataclasses import asdict, dataclass, replace
 from itertools import compress
 
@@ -18,6 +19,8 @@ from tickweave.functions.times import HOUR
 from tickweave.operators.candles import candles
 from tickweave.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 FEATURES = ("log_change", "log_range", "log_turnover")
 
 # A clustering that leaves more than this share of the variance is taken for a poor local optimum.
@@ -38,11 +41,12 @@ def hourly_features(clean: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class RegimeModel:
-    """How features are standardized, and each regime's mean in standardized units."""
+    """How features are standardized, each regime's mean in those units, and the share of the variance they leave."""
 
     offsets: list[float]
     scales: list[float]
     centers: list[list[float]]
+    scatter_share: float = 0.0
 
     def standardized(self) -> list[Column]:
         """The features at mean 0 and variance 1; a constant one is 0."""
@@ -68,7 +72,7 @@ class RegimeModel:
 
 
 def fit_regimes(hours: DataFrame, regimes: int = 4) -> RegimeModel:
-    """Run k-means on standardized `hourly_features`, from further seeds if the first ends badly."""
+    """Run k-means on standardized `hourly_features`, from further seeds if the first ends badly. Warns if all do."""
     deviations = [F.when(varies(name), F.stddev_pop(name)) for name in FEATURES]
     count, means, spreads = hours.agg(F.count("*"), F.array(*map(F.avg, FEATURES)), F.array(*deviations)).first()
     model = RegimeModel(
@@ -93,7 +97,10 @@ def fit_regimes(hours: DataFrame, regimes: int = 4) -> RegimeModel:
     best = min(attempts, key=lambda attempt: attempt.summary.trainingCost)
     used = compress(best.clusterCenters(), best.summary.clusterSizes)
     centers = sorted((center.tolist() for center in used), key=lambda c: c[FEATURES.index("log_range")])
-    return replace(model, centers=centers)
+    share = best.summary.trainingCost / total_scatter
+    if share > _ACCEPTABLE_SCATTER:
+        log.warning("the hours form no clear regimes: the best clustering leaves %.0f%% of the variance", 100 * share)
+    return replace(model, centers=centers, scatter_share=share)
 
 
 def market_regimes(clean: DataFrame, path: str, regimes: int = 4) -> DataFrame:

@@ -1,9 +1,13 @@
-"""Themes in the news, found without labels by online latent Dirichlet allocation (Hoffman et al., 2010)."""
+"""Themes in the news, found without labels by latent Dirichlet allocation (Hoffman et al., 2010).
+
+Words are hashed, so the model has a fixed size however many there are, and every pass reads every article.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import LDA, LocalLDAModel
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -13,62 +17,63 @@ from tickweave.functions.times import utc_day
 from tickweave.operators.news import published
 from tickweave.scratch import materialize
 
-VOCABULARY_SIZE = 20_000
+HASH_BUCKETS = 2**16
 
-_LABEL_WORDS = 6
-# A word says something about themes if several articles use it, but not more than this share of them.
-_LEAST_ARTICLES, _GREATEST_SHARE = 3, 0.18
-# Twenty batches of a tenth each go over the corpus about twice; a small corpus is used whole every time.
-_BATCHES, _BATCH_SHARE, _LEAST_BATCH = 20, 0.1, 2000
+_LABEL_WORDS, _PASSES = 6, 12
+# A word says nothing about themes if more than this many articles, and more than this share of them, use it.
+_FEW_ARTICLES, _GREATEST_SHARE = 3, 0.18
+# Many buckets stay empty. Any weight that the prior or the random start left in them would favour large topics and
+# merge themes, so the prior is small and the first pass replaces the start entirely.
+_LEARNING = {"topicConcentration": 0.001, "learningOffset": 1e-6}
 
 
 def with_terms(articles: DataFrame) -> DataFrame:
-    """Add ``terms``, the distinct words of title and description."""
-    return articles.withColumn("terms", F.array_distinct(words(article_text())))
+    """Add ``terms``, the distinct words of title and description that have three letters in a row."""
+    distinct = F.array_distinct(words(article_text()))
+    return articles.withColumn("terms", F.filter(distinct, lambda word: word.rlike(r"\p{L}{3}")))
 
 
-def _vocabulary(documents: DataFrame, article_count: int) -> list[str]:
-    term = F.col("term")
-    is_content = term.rlike(r"\p{L}{3}") & ~term.isin(StopWordsRemover.loadDefaultStopWords("english"))
-    frequent = (
-        documents.select(F.explode("terms").alias("term"))
-        .groupBy("term")
-        .count()
-        .where(F.col("count").between(_LEAST_ARTICLES, _GREATEST_SHARE * article_count) & is_content)
-        .orderBy(F.desc("count"), "term")
-        .limit(VOCABULARY_SIZE)
-    )
-    return [row.term for row in frequent.collect()]
+def _stop_words(documents: DataFrame) -> list[str]:
+    """English stop words and the corpus's own, which number at most six times the words of an average article."""
+    counts = documents.select(F.explode("terms").alias("term")).groupBy("term").count()
+    everywhere = counts.where(F.col("count") > max(_FEW_ARTICLES, _GREATEST_SHARE * documents.count()))
+    return [*StopWordsRemover.loadDefaultStopWords("english"), *(row.term for row in everywhere.collect())]
 
 
-def fit_topics(documents: DataFrame, path: str, topics: int) -> bool:
-    """Fit and save a model of articles with ``terms``. False if they share too few words to have themes."""
-    article_count = documents.count()
-    vocabulary = _vocabulary(documents, article_count)
-    if not vocabulary:
-        return False
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="features")
-    share = min(1.0, max(_BATCH_SHARE, _LEAST_BATCH / article_count))
-    learner = LDA(k=topics, seed=0, maxIter=_BATCHES, subsamplingRate=share, learningOffset=1.0)
-    learner.fit(counter.transform(documents)).save(f"{path}/model")
-    counter.save(f"{path}/vocabulary")
-    return True
+def fit_topics(documents: DataFrame, path: str, topics: int) -> None:
+    """Fit and save a model of one or more articles with ``terms``."""
+    features = [
+        StopWordsRemover(inputCol="terms", outputCol="content", stopWords=_stop_words(documents), caseSensitive=True),
+        HashingTF(inputCol="content", outputCol="features", numFeatures=HASH_BUCKETS),
+    ]
+    learner = LDA(k=topics, seed=0, maxIter=_PASSES, subsamplingRate=1.0, **_LEARNING)
+    model = learner.fit(PipelineModel(features).transform(documents))
+    PipelineModel([*features, model]).save(f"{path}/model")
 
 
 def assign_topics(documents: DataFrame, path: str) -> DataFrame:
-    """Add each article's main ``topic`` under a saved model, with ``top_terms``; null if it knows no word."""
-    counter, model = CountVectorizerModel.load(f"{path}/vocabulary"), LocalLDAModel.load(f"{path}/model")
-    vocabulary = counter.vocabulary
-    labels = [
-        " ".join(vocabulary[word] for word in (-weights).argsort()[:_LABEL_WORDS])
-        for weights in model.topicsMatrix().toArray().T
-    ]
+    """Add each article's ``content`` words and its main ``topic`` under a saved model; null without such words."""
     strongest = F.array_max("mixture")
     return (
-        model.transform(counter.transform(documents))
+        PipelineModel.load(f"{path}/model")
+        .transform(documents)
         .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
         .withColumn("topic", F.when(strongest > 0, F.array_position("mixture", strongest) - 1).cast("int"))
-        .select(*documents.columns, "topic", F.get(F.lit(labels), "topic").alias("top_terms"))
+        .select(*documents.columns, "content", "topic")
+    )
+
+
+def topic_labels(themed: DataFrame) -> DataFrame:
+    """Each topic's ``top_terms``: the words that most of its articles use."""
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("count"), "term"))
+    return (
+        themed.select("topic", F.explode("content").alias("term"))
+        .groupBy("topic", "term")
+        .count()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= _LABEL_WORDS)
+        .groupBy("topic")
+        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("rank", "term")))["term"], " ").alias("top_terms"))
     )
 
 
@@ -76,12 +81,15 @@ def news_topics(distinct: DataFrame, path: str, topics: int = 8) -> DataFrame:
     """Per day and theme: its articles, their share of that day's news, and their mean sentiment."""
     dated = with_terms(published(distinct)).withColumn("day", utc_day("published_at"))
     documents = materialize(dated.select("day", "sentiment_score", "terms"), "documents")
-    if fit_topics(documents, path, topics):
-        themed = assign_topics(documents, path)
+    if documents.isEmpty():
+        themed = documents.withColumns({"content": F.col("terms"), "topic": F.lit(None).cast("int")})
     else:
-        themed = documents.withColumns({"topic": F.lit(None).cast("int"), "top_terms": F.lit(None).cast("string")})
+        fit_topics(documents, path, topics)
+        themed = materialize(assign_topics(documents, path).drop("terms"), "themes")
     return (
-        themed.groupBy("day", "topic", "top_terms")
+        themed.groupBy("day", "topic")
         .agg(F.count("*").alias("article_count"), F.avg("sentiment_score").alias("avg_sentiment"))
+        .join(topic_labels(themed), "topic", "left")
+        .select("day", "topic", "top_terms", "article_count", "avg_sentiment")
         .withColumn("day_share", F.col("article_count") / F.sum("article_count").over(Window.partitionBy("day")))
     )

@@ -52,7 +52,7 @@ def backtest(examples: DataFrame, width: int, cutoff: datetime, path: str) -> Da
     examples = materialize(examples, "examples")
     fit_forecast(examples.where(F.col("settled_at") <= cutoff), width, path)
     scored = score_forecast(examples.where(F.col("window_start") >= cutoff).drop("settled_at"), path)
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability")
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="probability", numBins=0)
     area = evaluator.evaluate(scored.withColumn("label", F.col("label").cast("double")))
     report(examples.sparkSession, path, area_under_roc=area)
     return scored
