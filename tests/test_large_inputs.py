@@ -4,33 +4,50 @@ from __future__ import annotations
 
 import itertools
 import random
+from datetime import timedelta
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.examples import trade
-from tests.helpers import assert_matches_sql, at, frame, plan_of, values
+from tests.helpers import assert_matches_sql, assert_rows, at, frame, plan_of, values
 from tickweave.operators.candles import minute_returns
 from tickweave.operators.cleaning import id_gaps
 from tickweave.operators.clipping import clipped_bars
 from tickweave.operators.correlations import return_correlations
 from tickweave.operators.graph import connected_components
-from tickweave.operators.joins import balanced_join
+from tickweave.operators.indicators import momentum
+from tickweave.operators.joins import balanced_join, salted_lookup
 from tickweave.operators.slices import with_earlier
 from tickweave.plans import inputs, sql
 
 
-def test_bars_too_large_to_gather_are_clipped_alike(spark, awkward_dir):
-    clipped = clipped_bars(inputs.clean(spark, awkward_dir), gather_limit=15)
-    assert_matches_sql(clipped, sql.statement("clipped_bars"), awkward_dir)
-
-
-@pytest.mark.parametrize("gather_limit", [1, 32, 1000])
-def test_clipping_goes_on_until_nothing_is_removed(spark, gather_limit):
+def test_clipping_goes_on_until_nothing_is_removed(spark):
     prices = [100.0] * 30 + [200.0, 1e4, 1e6, 1e8]
     clean = frame(spark, "trades", [trade("A", at("12:00"), price) for price in prices])
-    assert values(clipped_bars(clean, gather_limit=gather_limit)) == [("A", at("12:00"), 34, 4, 4, 100.0, 0.0)]
+    assert values(clipped_bars(clean)) == [("A", at("12:00"), 34, 4, 4, 100.0, 0.0)]
+
+
+def test_correlations_of_nearly_constant_returns_keep_their_digits_across_strips(spark):
+    noise = np.random.default_rng(1).normal(size=(2, 60))
+    one, other = 0.001 + 1e-11 * noise[0], 0.001 + 1e-11 * noise.sum(axis=0)
+    minutes = [at("12:00") + timedelta(minutes=300 * step) for step in range(60)]
+    rows = [(name, *cell) for name, own in {"A": one, "B": other}.items() for cell in zip(minutes, own.tolist())]
+    columns = "symbol string, window_start timestamp, log_return double"
+    found = values(return_correlations(spark.createDataFrame([*rows, ("A", at("12:01"), -0.5)], columns)))
+    beta = np.cov(one, other)[0, 1] / np.var(one, ddof=1)
+    assert_rows(found, [("A", "B", 60, np.corrcoef(one, other)[0, 1], beta)], tolerance=1e-6)
+
+
+def test_smoothing_carries_through_years_of_blocks(spark):
+    closes = pd.Series(np.random.default_rng(2).uniform(1, 2, 3000))
+    rows = [("A", at("12:00") + timedelta(days=day), close) for day, close in closes.items()]
+    minutes = spark.createDataFrame(rows, "symbol string, window_start timestamp, close_price double")
+    smoothed = [value for _, value in values(momentum(minutes), "window_start", "ema_slow")]
+    assert smoothed == pytest.approx(closes.ewm(span=26, adjust=False).mean().tolist())
 
 
 def test_correlations_are_the_same_across_many_tiles(spark, sample_dir):
@@ -46,6 +63,13 @@ def test_a_lookup_too_large_to_broadcast_is_joined_under_salts(spark):
     assert values(salted, "id", "key", "entry") == values(rows.join(lookup, "key"), "id", "key", "entry")
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_the_plain_join(spark, how):
+    rows = spark.range(300).selectExpr("id", "if(id < 200, 0, nullif(id % 6, 5)) AS key")
+    lookup = spark.range(8).selectExpr("id % 4 AS key", "id AS entry")
+    assert values(salted_lookup(rows, lookup, ["key"], ["id"], how)) == values(rows.join(lookup, "key", how))
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     chain = random.Random(3).sample(range(40), 40)
     links = [*itertools.pairwise(chain), *((200, leaf) for leaf in range(100, 130)), (300, 300)]

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +24,10 @@ from tickweave.settings import Widths
 STRIP_MINUTES = 4096
 TILE_SYMBOLS = 256
 
-_SUMS = ("sum_a", "sum_b", "sum_aa", "sum_bb", "sum_ab")
-_PAIR_SUMS = "symbol_a string, symbol_b string, minute_count bigint, " + ", ".join(
-    f"{name} double" for name in (*_SUMS, "level_a", "level_b")
-)
+# A scatter that is a smaller share than this of the raw squares has lost too many digits to be derived from them.
+_LEAST_SCATTER_SHARE = 1e-3
+_MOMENTS = ("mean_a", "mean_b", "scatter_aa", "scatter_bb", "scatter_ab")
+_PAIR_MOMENTS = "symbol_a string, symbol_b string, minute_count bigint, " + " double, ".join(_MOMENTS) + " double"
 
 
 def _return_strips(returns: DataFrame) -> DataFrame:
@@ -51,61 +50,47 @@ def _strip_matrix(strips: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return returns, present
 
 
-class _Side(NamedTuple):
-    """One symbol's part in each pair, over the minutes that the two share."""
-
-    symbol: np.ndarray
-    total: np.ndarray
-    squares: np.ndarray
-    level: np.ndarray
-
-
-def _side(
-    symbols: np.ndarray, returns: np.ndarray, present: np.ndarray, partners: np.ndarray, shared: np.ndarray
-) -> _Side:
-    """Sums of each symbol against each partner; ``level`` is its one value there, or NaN if it varies."""
-    # Naming each value by the slot where it first occurs makes the test for constancy exact in integers.
-    names = np.zeros_like(returns)
-    for row, values in enumerate(returns):
-        _, first_slots, kinds = np.unique(values, return_index=True, return_inverse=True)
-        names[row] = first_slots[kinds] * present[row]
-    name_total = names @ partners.T
-    is_constant = shared * (names**2 @ partners.T) == name_total**2
-    value = np.take_along_axis(returns, (name_total // np.maximum(shared, 1)).astype(int), axis=1)
-    return _Side(
-        np.broadcast_to(symbols[:, None], shared.shape),
-        returns @ partners.T,
-        returns**2 @ partners.T,
-        np.where(is_constant, value, np.nan),
-    )
+def _centered(returns: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row's mean over its shared minutes and the deviations from it, exactly zero if the row is constant."""
+    origin = np.take_along_axis(returns, shared.argmax(axis=1, keepdims=True), axis=1)
+    offsets = (returns - origin) * shared
+    mean = offsets.sum(axis=1, keepdims=True) / shared.sum(axis=1, keepdims=True)
+    return (origin + mean)[:, 0], (offsets - mean) * shared
+
 
+def _moments(x: np.ndarray, has_x: np.ndarray, y: np.ndarray, has_y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every row of x with every row of y: their shared minutes, and the five `_MOMENTS` over those.
 
-def _pair_sums(strips: pa.Table) -> pa.Table:
-    """The sums behind every correlation between two tiles of symbols in one strip, by matrix products."""
+    Matrix products give them for all pairs. The few whose returns hardly vary are then centered and summed again.
+    """
+    shared = has_x @ has_y.T
+    mean_x, mean_y = x @ has_y.T / np.maximum(shared, 1), has_x @ y.T / np.maximum(shared, 1)
+    raw = np.stack([x**2 @ has_y.T, has_x @ (y**2).T, x @ y.T])
+    scatters = (raw - shared * np.stack([mean_x**2, mean_y**2, mean_x * mean_y])) * (shared > 1)
+    moments = np.stack([mean_x, mean_y, *scatters])
+    doubtful = (scatters[:2] < _LEAST_SCATTER_SHARE * raw[:2]).any(axis=0) & (shared > 1)
+    for row in np.flatnonzero(doubtful.any(axis=1)):
+        partners, own = doubtful[row], has_x[row] > 0
+        both = has_y[partners][:, own]
+        (mean_a, a), (mean_b, b) = _centered(x[row, own][None], both), _centered(y[partners][:, own], both)
+        moments[:, row, partners] = mean_a, mean_b, (a * a).sum(axis=1), (b * b).sum(axis=1), (a * b).sum(axis=1)
+    return shared, moments
+
+
+def _pair_moments(strips: pa.Table) -> pa.Table:
+    """The means and centered sums behind every correlation between two tiles of symbols in one strip."""
     strips = strips.sort_by("symbol")
     tile = strips["tile"].to_numpy()
     low, high = (np.flatnonzero(tile == strips[name][0].as_py()) for name in ("low_tile", "high_tile"))
-    (x, has_x), (y, has_y) = _strip_matrix(strips.take(low)), _strip_matrix(strips.take(high))
-    shared = has_x @ has_y.T
-    left = _side(low, x, has_x, has_y, shared)
-    right = _Side(*(part.T for part in _side(high, y, has_y, has_x, shared.T)))
-
-    in_order = left.symbol < right.symbol
+    shared, moments = _moments(*_strip_matrix(strips.take(low)), *_strip_matrix(strips.take(high)))
+    in_order = low[:, None] < high
     wanted = (shared > 0) & (in_order | (strips["low_tile"][0] != strips["high_tile"][0]))
-    a = _Side(*(np.where(in_order, one, other)[wanted] for one, other in zip(left, right, strict=True)))
-    b = _Side(*(np.where(in_order, other, one)[wanted] for one, other in zip(left, right, strict=True)))
     return pa.table(
         {
-            "symbol_a": strips["symbol"].take(a.symbol),
-            "symbol_b": strips["symbol"].take(b.symbol),
+            "symbol_a": strips["symbol"].take(np.minimum(low[:, None], high)[wanted]),
+            "symbol_b": strips["symbol"].take(np.maximum(low[:, None], high)[wanted]),
             "minute_count": shared[wanted].astype(np.int64),
-            "sum_a": a.total,
-            "sum_b": b.total,
-            "sum_aa": a.squares,
-            "sum_bb": b.squares,
-            "sum_ab": (x @ y.T)[wanted],
-            "level_a": a.level,
-            "level_b": b.level,
+            **dict(zip(_MOMENTS, np.where(in_order, moments, moments[[1, 0, 3, 2, 4]])[:, wanted], strict=True)),
         }
     )
 
@@ -116,7 +101,7 @@ def return_correlations(
     """Correlation and beta of every two symbols, over the minutes in which both have a return.
 
     A self-join on the minute would emit symbols squared rows for every minute. Instead the symbols are cut
-    into tiles and time into strips; a task multiplies two tiles of one strip and emits only sums. Both
+    into tiles and time into strips; a task multiplies two tiles of one strip and emits only moments. Both
     figures are null if either symbol's returns are constant over the shared minutes.
     """
     strips = materialize(_return_strips(returns), "return-strips")
@@ -125,8 +110,13 @@ def return_correlations(
     eligible = totals.where(F.col("minutes") >= least_minutes)
     tiles = max(1, math.ceil(eligible.count() / tile_symbols))
 
-    def is_constant(level: str) -> Column:
-        return ~(F.isnan(F.max(level)) | varies(level))
+    count, pair = F.col("minute_count"), Window.partitionBy("symbol_a", "symbol_b")
+
+    def merged_scatter(one: str, other: str) -> Column:
+        """The scatter within the strips plus that of their means."""
+        first, second = F.col(f"mean_{one}"), F.col(f"mean_{other}")
+        between = F.sum(count * first * second) - F.sum(count * first) * F.sum(count * second) / F.sum(count)
+        return (F.sum(f"scatter_{one}{other}") + between).alias(f"scatter_{one}{other}")
 
     sums = (
         strips.join(eligible, "symbol", "left_semi")
@@ -134,25 +124,19 @@ def return_correlations(
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(tiles - 1))))
         .withColumns({"low_tile": F.least("tile", "partner"), "high_tile": F.greatest("tile", "partner")})
         .groupBy("strip", "low_tile", "high_tile")
-        .applyInArrow(_pair_sums, _PAIR_SUMS)
+        .applyInArrow(_pair_moments, _PAIR_MOMENTS)
+        # Measured from the least of them, the means of a pair's strips keep their digits.
+        .withColumns({name: F.col(name) - F.min(name).over(pair) for name in ("mean_a", "mean_b")})
         .groupBy("symbol_a", "symbol_b")
-        .agg(
-            *(F.sum(name).alias(name) for name in ("minute_count", *_SUMS)),
-            (is_constant("level_a") | is_constant("level_b")).alias("undefined"),
-        )
+        .agg(F.sum(count).alias("minute_count"), *(merged_scatter(*sides) for sides in ("aa", "bb", "ab")))
     )
-
-    def scatter(one: str, other: str) -> Column:
-        centering = F.col(f"sum_{one}") * F.col(f"sum_{other}") / F.col("minute_count")
-        return F.when(~F.col("undefined"), F.col(f"sum_{one}{other}") - centering)
-
-    pearson = F.try_divide(scatter("a", "b"), F.sqrt(F.abs(scatter("a", "a") * scatter("b", "b"))))
+    pearson = F.try_divide("scatter_ab", F.sqrt("scatter_aa") * F.sqrt("scatter_bb"))
     return sums.where(F.col("minute_count") >= least_minutes).select(
         "symbol_a",
         "symbol_b",
         "minute_count",
         F.when(F.abs(pearson) > 1, F.signum(pearson)).otherwise(pearson).alias("correlation"),
-        F.try_divide(scatter("a", "b"), scatter("a", "a")).alias("beta"),
+        F.when(F.col("scatter_bb") > 0, F.try_divide("scatter_ab", "scatter_aa")).alias("beta"),
     )
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -61,7 +63,7 @@ def price_bands(minutes: DataFrame, length: int = 20, deviations: float = 2.0) -
 def _decayed_sums(rows: DataFrame, decays: Mapping[str, float]) -> DataFrame:
     """Replace each named column ``x`` by ``y = x + decay * previous y`` along every symbol's minutes.
 
-    The recurrence is linear. Each block solves it from zero in closed form; a fold over the blocks' end
+    The recurrence is linear. Each block solves it from zero in closed form; one scan of the blocks' end
     values then gives what each block inherits, which fades by ``decay`` with every row.
     """
     length = max(1, min(BLOCK_MINUTES, int(math.log(_LARGEST_SCALE) / -math.log(min(decays.values())))))
@@ -77,15 +79,22 @@ def _decayed_sums(rows: DataFrame, decays: Mapping[str, float]) -> DataFrame:
         .withColumns({x: faded(x, F.sum(faded(x, F.col(x), -step)).over(in_block), step) for x in decays})
     )
 
-    def inherited(name: str) -> Column:
-        return F.aggregate("ends", F.lit(0.0), lambda held, end: faded(name, held, end["step"]) + end[name])
+    def scan(ends: pa.Table) -> pa.Table:
+        ends = ends.sort_by("block")
+        inherited = []
+        for name, decay in decays.items():
+            blocks = zip(decay ** ends["step"].to_numpy(), ends[name].to_numpy(), strict=True)
+            held = accumulate(blocks, lambda before, block: before * block[0] + block[1], initial=0.0)
+            inherited.append(pa.array(list(held)[:-1], pa.float64()))
+        return ends.select(["block", "symbol"]).append_column("inherited", pa.StructArray.from_arrays(inherited, names))
 
-    earlier_blocks = Window.partitionBy("symbol").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    names = list(decays)
     inheritances = (
         local.groupBy("block", "symbol")
-        .agg(F.max(F.struct("step", *decays)).alias("end"))
-        .withColumn("ends", F.collect_list("end").over(earlier_blocks))
-        .select("block", "symbol", F.struct(*(inherited(x).alias(x) for x in decays)).alias("inherited"))
+        .agg(F.max(F.struct("step", *names)).alias("end"))
+        .select("block", "symbol", "end.*")
+        .groupBy("symbol")
+        .applyInArrow(scan, f"block bigint, symbol string, inherited struct<{' double, '.join(names)} double>")
     )
     return (
         local.join(inheritances, ["block", "symbol"])

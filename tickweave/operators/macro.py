@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickweave.functions.aggregates import first_row, last_row
 from tickweave.functions.numbers import is_finite, shortest_text
-from tickweave.functions.times import DAY, interval_text, shift, window_index, window_start
+from tickweave.functions.times import DAY, HOUR, interval_text, shift, window_index, window_start
 from tickweave.operators.blocks import with_running
 from tickweave.operators.windows import per_window, window_bounds
 from tickweave.settings import SettingsError
@@ -105,27 +105,58 @@ def period_changes(observations: DataFrame) -> DataFrame:
     )
 
 
-def revisions(observations: DataFrame) -> DataFrame:
-    """One row per version of a period's value: an unbroken run of fetches that agree on it."""
-    fetches = Window.partitionBy("series_id", "date").orderBy("valid_from")
+def _changes_within_hours(observations: DataFrame) -> DataFrame:
+    """The first fetch of a period in each ``hour``, at ``step`` 0, and those that change its value within the hour."""
+    fetches = Window.partitionBy("series_id", "date", "hour").orderBy("valid_from")
+    whole_hour = fetches.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return (
         readings(observations)
         .groupBy("series_id", "date", F.col("ingestion_time").alias("valid_from"))
         .agg(F.max("value").alias("value"))
+        .withColumn("hour", window_index("valid_from", HOUR))
         .withColumn("previous", F.lag("value").over(fetches))
         .where(~F.col("value").eqNullSafe(F.col("previous")))
-        .select(
-            "series_id",
-            "date",
-            F.row_number().over(fetches).alias("version"),
-            "value",
-            "valid_from",
-            F.lead("valid_from").over(fetches).alias("valid_to"),
-            (F.col("value") - F.col("previous")).alias("change"),
+        .withColumns(
+            {
+                "step": F.row_number().over(fetches) - 1,
+                "next_change": F.lead("valid_from").over(fetches),
+                "changes": F.count("*").over(whole_hour) - 1,
+                "last_value": F.last("value").over(whole_hour),
+            }
         )
     )
 
 
+def revisions(observations: DataFrame) -> DataFrame:
+    """One row per version of a period's value: an unbroken run of fetches that agree on it.
+
+    Changes are found hour by hour, and only one row per hour meets the rest of its period's history.
+    """
+    changes, hour = _changes_within_hours(observations), ["series_id", "date", "hour"]
+    hours = Window.partitionBy("series_id", "date").orderBy("hour")
+    later_hours = hours.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
+    is_new = ~F.col("value").eqNullSafe(F.col("previous"))
+    first_change = F.when(is_new, F.col("valid_from")).otherwise(F.col("next_change"))
+    stitched = (
+        changes.where(F.col("step") == 0)
+        .withColumn("previous", F.lag("last_value").over(hours))
+        .withColumn("first_version", F.sum(is_new.cast("int") + F.col("changes")).over(hours) - F.col("changes"))
+        .withColumn("later_change", F.min(first_change).over(later_hours))
+    )
+    inside = changes.where(F.col("step") > 0).join(
+        stitched.where(F.col("changes") > 0).select(*hour, "first_version", "later_change"), hour
+    )
+    return stitched.where(is_new).unionByName(inside).select(
+        "series_id",
+        "date",
+        (F.col("first_version") + F.col("step")).cast("int").alias("version"),
+        "value",
+        "valid_from",
+        F.coalesce("next_change", "later_change").alias("valid_to"),
+        (F.col("value") - F.col("previous")).alias("change"),
+    )
+
+
 def known_values(
     cutoffs: DataFrame, observations: DataFrame, catalog: DataFrame, step: timedelta
 ) -> DataFrame:

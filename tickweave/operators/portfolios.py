@@ -8,28 +8,29 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickweave.functions.lookups import numbers_between
 from tickweave.functions.numbers import is_finite
-from tickweave.functions.times import DAY, HOUR, MICROSECOND, MINUTE, shift, utc_day, window_start
+from tickweave.functions.times import DAY, HOUR, MICROSECOND, MINUTE, shift, utc_day, window_index, window_start
 from tickweave.operators.candles import candles, daily_closes, price_change
 from tickweave.operators.joins import balanced_join
 from tickweave.scratch import materialize
 
+_WEEK = 7 * DAY
 
-def _for_each_trading_day(rows: DataFrame, closes: DataFrame) -> DataFrame:
-    """Repeat rows for every ``day`` with any close, from ``since`` to before ``until``, if that is set."""
-    calendar = closes.agg(F.collect_set("day")).scalar()
 
-    def is_covered(day: Column) -> Column:
-        return (day >= F.col("since")) & (F.isnull("until") | (day < F.col("until")))
+def _distinct_ascending(rows: DataFrame, number: Column) -> np.ndarray:
+    """The days or weeks, by number, that occur in some rows. The calendar bounds how many there are."""
+    return np.array(sorted(rows.agg(F.collect_set(number)).first()[0]), np.int32)
 
-    return (
-        rows.withColumn("calendar", calendar)
-        .withColumn("day", F.explode(F.filter("calendar", is_covered)))
-        .drop("calendar", "since", "until")
-    )
+
+def _for_each_trading_day(rows: DataFrame, calendar: np.ndarray) -> DataFrame:
+    """Repeat rows for every ``day`` of a calendar from ``since`` to before ``until``, if that is set."""
+    days = F.explode(numbers_between(calendar, F.unix_date("since"), F.unix_date("until")))
+    return rows.withColumn("day", days).withColumn("day", F.date_from_unix_date("day")).drop("since", "until")
 
 
 def valuation(holdings: DataFrame, clean: DataFrame) -> DataFrame:
@@ -43,10 +44,10 @@ def valuation(holdings: DataFrame, clean: DataFrame) -> DataFrame:
         .groupBy("portfolio_id", "symbol", "since", "until")
         .agg(F.count("*").alias("lots"), F.sum("quantity").alias("net"), F.sum(F.abs("quantity")).alias("gross"))
     )
-    price = F.coalesce("close_price", F.lit(0.0))
+    price, calendar = F.coalesce("close_price", F.lit(0.0)), _distinct_ascending(closes, F.unix_date("day"))
     return (
-        _for_each_trading_day(positions, closes)
-        .join(_for_each_trading_day(prices, closes), ["symbol", "day"], "left")
+        _for_each_trading_day(positions, calendar)
+        .join(_for_each_trading_day(prices, calendar), ["symbol", "day"], "left")
         .groupBy("portfolio_id", "day")
         .agg(
             F.sum("lots").alias("lot_count"),
@@ -114,6 +115,16 @@ def _summary(alerts: Column) -> Column:
     )
 
 
+def _meet_alert_days(spans: DataFrame, alert_days: DataFrame) -> DataFrame:
+    """Pair each span of holding with the ``midnight`` of its symbol's alert days in the weeks that it touches."""
+    week = window_index("midnight", _WEEK).cast("int")
+    calendar = _distinct_ascending(alert_days, week)
+    weeks = numbers_between(calendar, window_index("since", _WEEK), window_index("until", _WEEK) + 1)
+    weekly = spans.withColumn("week", F.explode(weeks))
+    days = alert_days.select(F.struct("symbol", week.alias("week")).alias("key"), "midnight")
+    return balanced_join(weekly.withColumn("key", F.struct("symbol", "week")), days, "key", ["portfolio_id", "since"])
+
+
 def alert_exposure(holdings: DataFrame, alerted: DataFrame) -> DataFrame:
     """Per portfolio and day: the alerts raised on symbols while it held them, each counted once.
 
@@ -136,7 +147,7 @@ def alert_exposure(holdings: DataFrame, alerted: DataFrame) -> DataFrame:
     midnight, next_midnight = F.col("midnight"), shift("midnight", DAY)
     since, until = F.greatest("since", midnight), F.least("until", next_midnight)
     held = (
-        balanced_join(spans, alert_days.select("symbol", "midnight"), "symbol", ["portfolio_id", "since"])
+        _meet_alert_days(spans, alert_days)
         .where(since < until)
         .groupBy("portfolio_id", "symbol", "midnight")
         .agg(
