@@ -15,7 +15,7 @@ from tickweave.jobs.macro_history import MacroHistory
 from tickweave.jobs.trade_table import TradeTable
 from tickweave.operators.bars import trade_bars
 from tickweave.operators.cleaning import clean_trades
-from tickweave.plans import inputs
+from tickweave.plans import marts, prices
 from tickweave.settings import SettingsError
 from tickweave.sources.schemas import BAR
 from tickweave.sources.tables import read_table
@@ -45,9 +45,22 @@ def test_an_interrupted_load_leaves_no_table_to_read_or_merge_into(spark, tmp_pa
         table.merge(clean_trades(trades), "topic")
 
 
-def test_both_ways_of_cleaning_choose_the_same_rows(spark, awkward_dir):
-    trades = read_table(spark, awkward_dir, "trades")
-    assert values(clean_trades(trades.repartition(3), by_run=True)) == values(clean_trades(trades, by_run=False))
+def test_a_second_load_keeps_earlier_rejects_and_stores_no_trade_twice(spark, tmp_path):
+    table, quarantine, last_day = TradeTable(str(tmp_path / "clean")), str(tmp_path / "quarantine"), "2026-05-21"
+    first = [trade("A", at("12:00"), trade_id=1), *(trade("A", at("12:00", NEXT_DAY), trade_id=n) for n in (2, 3))]
+    table.load(frame(spark, "trades", [*first, trade("A", at("12:00"), 0.0, trade_id=8)]), quarantine)
+    moved = [trade("A", at("12:00", last_day), price, trade_id=n) for n, price in {1: 1.0, 2: 1.0, 9: 0.0}.items()]
+    table.load(frame(spark, "trades", moved), quarantine)
+    stored = values(spark.read.parquet(table.path), "trade_id", "day")
+    assert [(trade_id, str(day)) for trade_id, day in stored] == [(1, last_day), (2, last_day), (3, NEXT_DAY)]
+    assert values(spark.read.parquet(quarantine), "trade_id") == [(8,), (9,)]
+
+
+def test_a_mart_that_is_built_again_keeps_no_emptied_day(spark, tmp_path):
+    for day in ("2026-05-19", NEXT_DAY):
+        data_dir = write_tables(tmp_path / day, trades=[trade("A", at("12:00", day))])
+        marts.market_risk_signals(spark, data_dir, str(tmp_path / "mart"))
+    assert values(spark.read.parquet(str(tmp_path / "mart")), "day") == [(date(2026, 5, 20),)]
 
 
 def test_merging_adds_only_unknown_trades(spark, tmp_path):
@@ -63,13 +76,13 @@ def test_merging_adds_only_unknown_trades(spark, tmp_path):
     assert set(loaded) <= set(data_files(tmp_path))
 
 
-def test_queries_start_from_a_stored_trade_table(spark, tmp_path):
-    data_dir = write_tables(tmp_path, trades=[trade("a", at("12:00"), trade_id=1)] * 2)
-    from_archive = values(inputs.clean(spark, data_dir))
-    inputs.trade_table(data_dir).load(read_table(spark, data_dir, "trades"))
-    from_table = inputs.clean(spark, data_dir)
-    assert values(from_table) == from_archive
-    assert all("clean_trades.parquet" in name for name in from_table.inputFiles())
+def test_queries_read_a_stored_trade_table_only_when_given_it(spark, tmp_path):
+    trades = [trade("a", at("12:00"), trade_id=1), trade("a", at("12:01"), trade_id=2)]
+    data_dir, stale = write_tables(tmp_path, trades=trades), str(tmp_path / "clean_trades.parquet")
+    TradeTable(stale).load(frame(spark, "trades", trades[:1]))
+    from_archive = values(prices.minute_candles(spark, data_dir))
+    assert len(from_archive) == 2
+    assert values(prices.minute_candles(spark, data_dir, clean_table=stale)) == from_archive[:1]
 
 
 def test_order_and_repetition_of_upserts_do_not_matter(spark, tmp_path):

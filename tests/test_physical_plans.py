@@ -9,6 +9,7 @@ import pytest
 from tests.examples import bar
 from tests.helpers import at, frame, plan_of
 from tickweave.functions.times import in_days
+from tickweave.jobs.trade_table import near_keys
 from tickweave.operators import payloads
 from tickweave.operators.bars import trade_bars
 from tickweave.operators.cleaning import clean_trades
@@ -51,13 +52,31 @@ def test_bars_read_four_columns_and_shuffle_only_partial_aggregates(spark, sampl
     assert order[order.index("Exchange") - 1] == "HashAggregate"
 
 
-@pytest.mark.parametrize(("trade_id", "is_flooded"), [("id", False), ("if(id % 3 = 0, 7, id)", True)])
-def test_a_mass_of_copies_is_reduced_before_the_shuffle(spark, trade_id, is_flooded):
-    times = ["timestamp_seconds(id) AS event_time", "timestamp_seconds(id) AS ingestion_time"]
-    numbers = [f"{trade_id} AS trade_id", "1d AS price", "1d AS quantity"]
-    order = steps(clean_trades(spark.range(300_000).selectExpr("'A' AS symbol", *numbers, *times)))
+def test_copies_of_a_trade_are_reduced_before_the_one_shuffle(spark, sample_dir):
+    order = steps(clean_trades(read_table(spark, sample_dir, "trades")))
     assert order.count("Exchange") == 1
-    assert (order[order.index("Exchange") - 1] == "SortAggregate") == is_flooded
+    assert order[order.index("Exchange") - 1] == "SortAggregate"
+
+
+def test_building_the_candles_starts_no_job(spark, sample_dir):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "building")
+    prices.minute_candles(spark, sample_dir)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert not context.statusTracker().getJobIdsForGroup("building")
+
+
+def test_stored_keys_are_narrowed_to_an_increment_before_any_shuffle(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    stored = spark.range(1_000_000).selectExpr("'A' AS symbol", "id AS trade_id")
+    near = near_keys(stored, stored.where("trade_id IN (5, 900000)"))
+    assert "Exchange" not in steps(near)
+    assert near.count() < 10_000
+
+
+def test_the_newest_bars_are_picked_before_they_are_enriched(spark, sample_dir):
+    order = steps(market.latest_per_symbol(spark, sample_dir))
+    assert order.index("Window") < min(place for place, step in enumerate(order) if step.endswith("Join"))
 
 
 def test_json_is_parsed_once_however_its_fields_are_filtered(spark, sample_dir):
@@ -75,7 +94,7 @@ def test_filters_on_symbol_and_day_reach_the_scan(spark, sample_dir):
 
 def test_a_look_up_in_the_lake_prunes_folders(spark, tmp_path):
     lake, day = Lake(str(tmp_path)), at("12:00").date()
-    lake.append(frame(spark, DELIVERED, [bar("BTCUSDT", at("12:00"))]))
-    (filters,) = re.findall("PartitionFilters: .*", plan_of(lake.read(spark, "BTCUSDT", day, day)))
-    assert "BTCUSDT" in filters
-    assert "2026-05-19" in filters
+    rows = [bar(symbol, at("12:00", on)) for symbol in ("BTCUSDT", "ETHUSDT") for on in ("2026-05-19", "2026-05-20")]
+    lake.append(frame(spark, DELIVERED, rows))
+    (listed,) = lake.read(spark, "BTCUSDT", day, day).inputFiles()
+    assert "symbol=BTCUSDT/period=2026-05-19" in listed

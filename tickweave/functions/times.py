@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import UTC, date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import date, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import floor_div
@@ -14,6 +15,7 @@ SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = date(1970, 1, 1)
 
 _ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d"
 _ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)\z"
@@ -51,6 +53,22 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(window_index(time, DAY).cast("int"))
 
 
+def calendar_day(time: Column | str) -> Column:
+    """The UTC date of an instant, or the nearest one in the years 1 to 9999, which are all that Python has."""
+    number, first, last = window_index(time, DAY), (date.min - EPOCH).days, (date.max - EPOCH).days
+    return F.date_from_unix_date(F.when(number < first, first).when(number > last, last).otherwise(number).cast("int"))
+
+
+def days_of(rows: DataFrame, time: str) -> list[date]:
+    """The distinct `calendar_day` values of some rows, ascending."""
+    return sorted(rows.agg(F.collect_set(calendar_day(time))).first()[0])
+
+
+def on_days(time: str, days: Sequence[date]) -> Column:
+    """Whether an instant's `calendar_day` is one of some dates."""
+    return F.unix_date(calendar_day(time)).isin([(day - EPOCH).days for day in days])
+
+
 def day_end(day: Column | str) -> Column:
     """The UTC midnight that follows a date."""
     return F.timestamp_micros((F.unix_date(day) + 1) * micros(DAY))
@@ -59,13 +77,14 @@ def day_end(day: Column | str) -> Column:
 def in_days(time: str, first: date | None, last: date | None, margin: timedelta = timedelta(0)) -> Column:
     """Whether an instant lies within ``margin`` of an inclusive range of UTC dates; either end may be open.
 
-    The column is compared with constants, so a Parquet scan can apply the test.
+    The column is compared with constants, so a Parquet scan can apply the test. As in `calendar_day`, the calendar's
+    first and last date stand for all time beyond them.
     """
     inside = F.lit(True)
-    if first is not None:
-        inside &= F.col(time) >= datetime.combine(first, datetime.min.time(), UTC) - margin
-    if last is not None:
-        inside &= F.col(time) < datetime.combine(last, datetime.min.time(), UTC) + DAY + margin
+    if first not in (None, date.min):
+        inside &= F.col(time) >= F.timestamp_micros(F.lit(micros(first - EPOCH - margin)))
+    if last not in (None, date.max):
+        inside &= F.col(time) < F.timestamp_micros(F.lit(micros(last - EPOCH + DAY + margin)))
     return inside
 
 

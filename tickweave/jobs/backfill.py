@@ -23,7 +23,7 @@ def backfill(
     lexicon: Lexicon = Lexicon(),
     macro_pick: str = "earliest",
 ) -> None:
-    """Write the enriched rows of an inclusive range of days, by default all, in place of what the lake has.
+    """Write the enriched rows of an inclusive range of days, by default all with a trade, in place of the lake's.
 
     Only those days are read from the feeds, and the lake keeps all its other days. Unlike the stream, a
     backfill counts rows however late they arrived.

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave import files
 from tickweave.functions.times import HOUR, utc_day, window_index
 from tickweave.operators.cleaning import clean_trades, invalid_trades
+from tickweave.operators.joins import BROADCAST_ROWS
+from tickweave.scratch import materialize, temporary
 from tickweave.settings import SettingsError
-from tickweave.sinks.tables import replace_partitions
+from tickweave.sinks.tables import overwrite_partitions
 from tickweave.sources.schemas import CLEAN_TRADE, DATE, TEXT, schema
 from tickweave.sources.tables import read_existing
 
@@ -20,12 +21,35 @@ ARCHIVE_LOAD = "archive"
 
 _KEY = ["trade_id", "symbol"]
 _STORED = schema(CLEAN_TRADE, load=TEXT, day=DATE)
+# A run is 2**12 consecutive ids of one symbol.
+_RUN_BITS = 12
 
 
-def _write(clean: DataFrame, load: str, path: str, mode: str) -> None:
-    by_hour = clean.withColumn("hour", window_index("event_time", HOUR)).hint("rebalance", "hour").drop("hour")
-    stored = by_hour.withColumns({"load": F.lit(load), "day": utc_day("event_time")})
-    stored.write.option("partitionOverwriteMode", "dynamic").parquet(path, mode, partitionBy="day")
+def _as_stored(clean: DataFrame, load: str) -> DataFrame:
+    return clean.withColumns({"load": F.lit(load), "day": utc_day("event_time")})
+
+
+def _by_hour(stored: DataFrame) -> DataFrame:
+    return stored.withColumn("hour", window_index("event_time", HOUR)).hint("rebalance", "hour").drop("hour")
+
+
+def near_keys(stored: DataFrame, increment: DataFrame) -> DataFrame:
+    """The stored trades in the runs of ids that an increment touches, which include all that share a key with it.
+
+    The others are dropped as they are scanned, before any shuffle. An increment with too many runs to broadcast is
+    itself of the order of a history, and then all stored trades are returned.
+    """
+    run = F.shiftright("trade_id", _RUN_BITS).alias("run")
+    runs = materialize(increment.select("symbol", run).distinct(), "id-runs")
+    if runs.count() > BROADCAST_ROWS:
+        return stored
+    return stored.select("*", run).join(F.broadcast(runs), ["symbol", "run"], "left_semi").select(*stored.columns)
+
+
+def _quarantine(rejects: DataFrame, path: str) -> None:
+    """Add the rejects that the quarantine does not have yet. Those of earlier loads stay."""
+    new = rejects.exceptAll(read_existing(rejects.sparkSession, rejects.schema, path))
+    new.hint("rebalance", "reason").write.parquet(path, "append", "reason")
 
 
 @dataclass(frozen=True)
@@ -49,23 +73,38 @@ class TradeTable:
     def load(self, trades: DataFrame, quarantine: str | None = None) -> None:
         """Build the table from delivered trades. Invalid rows go to the quarantine, filed by reason.
 
-        A new table appears only when it is complete. In an existing one, the days of these trades are replaced.
+        A new table appears only when it is complete. In an existing one the days of these trades are replaced, and a
+        trade that was stored under another day is taken out there.
         """
-        spark = trades.sparkSession
-        with nullcontext(self.path) if self.exists(spark) else files.drafted(spark, self.path) as target:
-            _write(clean_trades(trades), ARCHIVE_LOAD, target, "overwrite")
+        spark, clean = trades.sparkSession, _as_stored(clean_trades(trades), ARCHIVE_LOAD)
+        if self.exists(spark):
+            with temporary(clean, "clean-trades") as fresh:
+                self._reload(fresh)
+        else:
+            with files.drafted(spark, self.path) as draft:
+                _by_hour(clean).write.parquet(draft, partitionBy="day")
         if quarantine:
-            replace_partitions(invalid_trades(trades), quarantine, "reason")
+            _quarantine(invalid_trades(trades), quarantine)
+
+    def _reload(self, fresh: DataFrame) -> None:
+        def on_days_of(rows: DataFrame) -> Column:
+            return F.unix_date("day").isin(rows.agg(F.collect_set(F.unix_date("day"))).first()[0])
+
+        stored, replaced = self.read(fresh.sparkSession), on_days_of(fresh)
+        thinned = on_days_of(near_keys(stored.where(~replaced), fresh).join(fresh, _KEY, "left_semi"))
+        content = fresh.unionByName(stored.where(thinned).join(fresh, _KEY, "left_anti"))
+        overwrite_partitions(content, self.path, ["day"], stored.where(thinned), _by_hour)
 
     def merge(self, increment: DataFrame, load: str) -> None:
         """Add the clean trades whose key is not stored yet. Stored rows and their files never change.
 
-        A replayed trade may carry another time, so the keys of all days are checked.
+        A replayed trade may carry another time, so the nearby keys of all days are checked.
         """
         spark = increment.sparkSession
         if not self.exists(spark):
             raise SettingsError(f"there is no trade table at {self.path} to merge into; load it first")
-        _write(increment.join(self.read(spark), _KEY, "left_anti"), load, self.path, "append")
+        unknown = increment.join(near_keys(self.read(spark), increment), _KEY, "left_anti")
+        _by_hour(_as_stored(unknown, load)).write.parquet(self.path, "append", "day")
 
     def merge_report(self, increment: DataFrame, load: str) -> DataFrame:
         """Per symbol and day: all rows, those that a load inserted, and those that it only replayed."""

@@ -4,20 +4,16 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.functions.numbers import is_positive
 from tickweave.functions.text import canonical_symbol
 from tickweave.operators.slices import with_earlier
-from tickweave.session import shuffle_width
 
 _CONTENT = ("price", "quantity", "event_time", "ingestion_time")
 _TIE_BREAKERS = ("event_time", "price", "quantity")
 
-# A run is 2**10 consecutive ids of one symbol.
-_RUN_BITS = 10
-
 
 def trade_requirements() -> dict[str, Column]:
     """What a valid trade must meet, under the name of the fault of not meeting it. Null is not met."""
@@ -36,45 +32,18 @@ def invalid_trades(trades: DataFrame) -> DataFrame:
     return trades.withColumn("reason", F.coalesce(*faults)).where(F.isnotnull("reason"))
 
 
-def _keyed(trades: DataFrame) -> DataFrame:
-    return trades.withColumns({"symbol": canonical_symbol("symbol"), "run": F.shiftright("trade_id", _RUN_BITS)})
-
-
-def _runs_spread_evenly(trades: DataFrame) -> bool:
-    """Whether a shuffle by run gives no task over twice its share. This reads two columns and shuffles counts."""
-    width = shuffle_width(trades.sparkSession)
-    loads = _keyed(trades.where(F.isnotnull("trade_id"))).groupBy(F.pmod(F.hash("run", "symbol"), width)).count()
-    return bool(loads.agg(F.max("count") <= 2 * F.sum("count") / width).first()[0])
-
-
-def _first_by_run(deliveries: DataFrame) -> DataFrame:
-    by_id = Window.partitionBy("run", "symbol").orderBy("trade_id")
-    by_arrival = by_id.orderBy("trade_id", F.asc_nulls_last("ingestion_time"), *_TIE_BREAKERS)
-    return (
-        deliveries.withColumn("previous_id", F.lag("trade_id").over(by_arrival))
-        .withColumn("deliveries", F.count("*").over(by_id.rangeBetween(Window.currentRow, Window.currentRow)))
-        .where(~F.col("trade_id").eqNullSafe(F.col("previous_id")))
-    )
-
-
-def _first_by_trade(deliveries: DataFrame) -> DataFrame:
-    first = F.min(F.struct(F.isnull("ingestion_time").alias("untimed"), "ingestion_time", *_TIE_BREAKERS))
-    trades = deliveries.groupBy("trade_id", "symbol").agg(first.alias("first"), F.count("*").alias("deliveries"))
-    return trades.select("symbol", "trade_id", "first.*", "deliveries")
-
-
-def clean_trades(trades: DataFrame, by_run: bool | None = None) -> DataFrame:
+def clean_trades(trades: DataFrame) -> DataFrame:
     """One row per canonical symbol and trade id: its first valid delivery, and how many there were.
 
-    Shuffled ``by_run`` of consecutive ids, trades that are close in time stay together, so candles made of
-    them are all but complete before the next shuffle. A mass of copies would then flood one task, though;
-    the other way reduces copies before it shuffles, but scatters the trades. By default a count decides.
+    Copies are reduced before the one shuffle, so no mass of them can flood a task.
     """
-    deliveries = _keyed(reduce(DataFrame.where, trade_requirements().values(), trades))
-    if by_run is None:
-        by_run = _runs_spread_evenly(trades)
-    first = _first_by_run(deliveries) if by_run else _first_by_trade(deliveries)
-    return first.select("symbol", "trade_id", *_CONTENT, "deliveries")
+    first = F.min(F.struct(F.isnull("ingestion_time").alias("untimed"), "ingestion_time", *_TIE_BREAKERS))
+    return (
+        reduce(DataFrame.where, trade_requirements().values(), trades)
+        .groupBy("trade_id", canonical_symbol("symbol").alias("symbol"))
+        .agg(first.alias("first"), F.count("*").alias("deliveries"))
+        .select("symbol", "trade_id", *(f"first.{name}" for name in _CONTENT), "deliveries")
+    )
 
 
 def id_gaps(clean: DataFrame, archive: DataFrame | None = None) -> DataFrame:

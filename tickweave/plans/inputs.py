@@ -13,6 +13,7 @@ from tickweave.operators.cleaning import clean_trades
 from tickweave.operators.enrichment import join_news
 from tickweave.operators.news import distinct_articles, news_windows
 from tickweave.operators.selection import configured_series
+from tickweave.settings import SettingsError
 from tickweave.sources.tables import read_table, table_path
 from tickweave.sources.topics import Recording
 from tickweave.streaming.runs import Mode, Run
@@ -33,22 +34,18 @@ def alerted(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts(signals(spark, data_dir))
 
 
-def trade_table(data_dir: str) -> TradeTable:
-    """Where a data folder may keep its trades already cleaned."""
-    return TradeTable(table_path(data_dir, "clean_trades"))
+def clean(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
+    """One row per valid trade: the archive cleaned, unless the path of a stored `TradeTable` is given."""
+    if clean_table is None:
+        return clean_trades(read_table(spark, data_dir, "trades"))
+    if not TradeTable(clean_table).exists(spark):
+        raise SettingsError(f"there is no trade table at {clean_table}; load it first")
+    return TradeTable(clean_table).read(spark).drop("load", "day")
 
 
-def clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per valid trade: the data folder's stored `TradeTable` if it has one, else the archive cleaned."""
-    stored = trade_table(data_dir)
-    if stored.exists(spark):
-        return stored.read(spark).drop("load", "day")
-    return clean_trades(read_table(spark, data_dir, "trades"))
-
-
-def minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+def minutes(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """One-minute candles of the clean trades."""
-    return candles(clean(spark, data_dir))
+    return candles(clean(spark, data_dir, clean_table))
 
 
 def distinct(spark: SparkSession, data_dir: str) -> DataFrame:

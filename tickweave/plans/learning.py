@@ -32,25 +32,29 @@ def alert_forecast(spark: SparkSession, data_dir: str, output: str | None = None
     return forecasts.alert_forecast(inputs.bars(spark, data_dir), CUTOFF, output or scratch_path(spark, "model"))
 
 
-def price_direction_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def price_direction_model(
+    spark: SparkSession, data_dir: str, output: str | None = None, clean_table: str | None = None
+) -> DataFrame:
     """The probability that a symbol closes higher in five minutes."""
-    minutes, distinct = inputs.minutes(spark, data_dir), inputs.distinct(spark, data_dir)
+    minutes, distinct = inputs.minutes(spark, data_dir, clean_table), inputs.distinct(spark, data_dir)
     return forecasts.price_direction(minutes, distinct, CUTOFF, output or scratch_path(spark, "model"))
 
 
-def market_regimes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def market_regimes(
+    spark: SparkSession, data_dir: str, output: str | None = None, clean_table: str | None = None
+) -> DataFrame:
     """Every symbol-hour in one of four regimes, from calm to turbulent."""
-    return regimes.market_regimes(inputs.clean(spark, data_dir), output or scratch_path(spark, "model"))
+    return regimes.market_regimes(inputs.clean(spark, data_dir, clean_table), output or scratch_path(spark, "model"))
 
 
-def market_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_factor(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Each symbol's loading on the common factor of all minute returns."""
-    return factor.market_factor(minute_returns(inputs.minutes(spark, data_dir)))
+    return factor.market_factor(minute_returns(inputs.minutes(spark, data_dir, clean_table)))
 
 
-def bar_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bar_anomaly_scores(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """How far each minute lies from its own symbol's normal behaviour."""
-    return anomalies.anomaly_scores(inputs.minutes(spark, data_dir))
+    return anomalies.anomaly_scores(inputs.minutes(spark, data_dir, clean_table))
 
 
 def news_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -48,9 +48,9 @@ def market_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrichment.enrich(*inputs.feeds(spark, data_dir))
 
 
-def trusted_market_intelligence(spark: SparkSession, data_dir: str) -> DataFrame:
+def trusted_market_intelligence(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """The enriched rows from clean trades, each article once, and each series' most recent period."""
-    clean, distinct = inputs.clean(spark, data_dir), inputs.distinct(spark, data_dir)
+    clean, distinct = inputs.clean(spark, data_dir, clean_table), inputs.distinct(spark, data_dir)
     observations = inputs.configured_observations(spark, data_dir)
     return enrichment.enrich(clean, distinct, observations, macro_pick="latest")
 
@@ -76,7 +76,8 @@ def market_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_per_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest enriched row of every symbol."""
-    return serving.latest_per_symbol(market_intelligence(spark, data_dir))
+    newest = serving.latest_per_symbol(trade_bars(spark, data_dir))
+    return enrichment.enrich_bars(newest, news_windows(spark, data_dir), macro_snapshots(spark, data_dir))
 
 
 def symbol_history(spark: SparkSession, data_dir: str, symbol: str = "BTCUSDT") -> DataFrame:

@@ -8,12 +8,12 @@ from tickweave.functions.times import utc_day
 from tickweave.operators import alerts, features, macro, mentions
 from tickweave.plans import inputs
 from tickweave.scratch import scratch_path
-from tickweave.sinks.tables import SnapshotTable, replace_partitions
+from tickweave.sinks.tables import SnapshotTable, replace_table
 from tickweave.sources.tables import read_table
 
 
 def _store_by_day(mart: DataFrame, output: str | None) -> DataFrame:
-    return replace_partitions(mart, output or scratch_path(mart.sparkSession, "mart"), "day")
+    return replace_table(mart, output or scratch_path(mart.sparkSession, "mart"), "day")
 
 
 def market_risk_signals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -27,10 +27,12 @@ def asset_sentiment(spark: SparkSession, data_dir: str, output: str | None = Non
     return _store_by_day(mentions.asset_sentiment(named), output)
 
 
-def macro_enriched_prices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def macro_enriched_prices(
+    spark: SparkSession, data_dir: str, output: str | None = None, clean_table: str | None = None
+) -> DataFrame:
     """The macro mart: daily closes beside the macro values known by each day's end."""
     observations, catalog = read_table(spark, data_dir, "observations"), inputs.catalog(spark, data_dir)
-    mart = features.macro_enriched_prices(inputs.clean(spark, data_dir), observations, catalog)
+    mart = features.macro_enriched_prices(inputs.clean(spark, data_dir, clean_table), observations, catalog)
     return _store_by_day(mart, output)
 
 

@@ -13,16 +13,17 @@ from tickweave.sinks.tables import replace_partitions
 from tickweave.sources.tables import read_table
 
 
-def sentiment_lead_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_lead_lag(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Whether market-wide sentiment leads or follows each symbol's returns."""
-    returns = minute_returns(inputs.minutes(spark, data_dir))
+    returns = minute_returns(inputs.minutes(spark, data_dir, clean_table))
     return correlations.sentiment_lead_lag(returns, news_windows(read_table(spark, data_dir, "articles")))
 
 
-def news_price_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def news_price_impact(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """How the price and trading of each named asset moved around each article."""
     named = mentions.asset_mentions(inputs.distinct(spark, data_dir), read_table(spark, data_dir, "instruments"))
-    return mentions.price_impact(named, inputs.clean(spark, data_dir), archive=read_table(spark, data_dir, "trades"))
+    clean = inputs.clean(spark, data_dir, clean_table)
+    return mentions.price_impact(named, clean, archive=read_table(spark, data_dir, "trades"))
 
 
 def repeated_news_bias(spark: SparkSession, data_dir: str) -> DataFrame:

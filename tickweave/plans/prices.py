@@ -7,70 +7,71 @@ from pyspark.sql import DataFrame, SparkSession
 from tickweave.operators import bars, candles, clipping, correlations, indicators, quotes, sketches
 from tickweave.plans import inputs
 from tickweave.scratch import scratch_path
-from tickweave.sinks.tables import replace_partitions
+from tickweave.sinks.tables import replace_table
 from tickweave.sources.tables import read_table
 
 
-def minute_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+def minute_candles(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Open, high, low, close, volume-weighted price and return per symbol and minute."""
-    return candles.with_log_return(inputs.minutes(spark, data_dir))
+    return candles.with_log_return(inputs.minutes(spark, data_dir, clean_table))
 
 
 def bar_rollups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the bars at five minutes, one hour and one day, partitioned by width."""
     rollups = bars.bar_rollups(read_table(spark, data_dir, "trades"))
-    return replace_partitions(rollups, output or scratch_path(spark, "rollups"), "width")
+    return replace_table(rollups, output or scratch_path(spark, "rollups"), "width")
 
 
-def gap_filled_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def gap_filled_prices(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """A regular minute grid of prices, carrying the last close forward for under an hour."""
-    return candles.gap_filled(inputs.minutes(spark, data_dir))
+    return candles.gap_filled(inputs.minutes(spark, data_dir, clean_table))
 
 
-def rolling_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_price_bands(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """The twenty-candle moving average with bands at two standard deviations."""
-    return indicators.price_bands(inputs.minutes(spark, data_dir))
+    return indicators.price_bands(inputs.minutes(spark, data_dir, clean_table))
 
 
-def momentum_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
+def momentum_indicators(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Exponential moving averages and relative strength over each symbol's whole history."""
-    return indicators.momentum(inputs.minutes(spark, data_dir))
+    return indicators.momentum(inputs.minutes(spark, data_dir, clean_table))
 
 
-def max_drawdowns(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_drawdowns(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Each symbol's deepest fall from a peak, and when it recovered."""
-    return indicators.max_drawdowns(inputs.minutes(spark, data_dir))
+    return indicators.max_drawdowns(inputs.minutes(spark, data_dir, clean_table))
 
 
-def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_movers(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """The five biggest gainers and losers of every hour."""
-    return candles.top_movers(inputs.clean(spark, data_dir))
+    return candles.top_movers(inputs.clean(spark, data_dir, clean_table))
 
 
-def volume_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def volume_spikes(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """The minutes in which a symbol turned over five times the mean of its past hour."""
-    return indicators.volume_spikes(inputs.minutes(spark, data_dir))
+    return indicators.volume_spikes(inputs.minutes(spark, data_dir, clean_table))
 
 
-def sector_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+def sector_turnover(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Daily turnover and market share by symbol, by sector and in all."""
-    return candles.sector_turnover(inputs.clean(spark, data_dir), read_table(spark, data_dir, "instruments"))
+    clean = inputs.clean(spark, data_dir, clean_table)
+    return candles.sector_turnover(clean, read_table(spark, data_dir, "instruments"))
 
 
-def large_trade_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+def large_trade_thresholds(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Each symbol's typical and very large trade sizes, and the turnover that the large ones carry."""
-    return sketches.large_trade_thresholds(inputs.clean(spark, data_dir))
+    return sketches.large_trade_thresholds(inputs.clean(spark, data_dir, clean_table))
 
 
-def clipped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_bars(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Five-minute bars without their stray prices."""
-    return clipping.clipped_bars(inputs.clean(spark, data_dir))
+    return clipping.clipped_bars(inputs.clean(spark, data_dir, clean_table))
 
 
-def trades_with_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def trades_with_quotes(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Every trade with the quote then in force, as a buy or a sell."""
     trades, book = read_table(spark, data_dir, "trades"), read_table(spark, data_dir, "book_quotes")
-    return quotes.trades_with_quotes(inputs.clean(spark, data_dir), book, archive=trades)
+    return quotes.trades_with_quotes(inputs.clean(spark, data_dir, clean_table), book, archive=trades)
 
 
 def bars_with_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,11 +79,11 @@ def bars_with_spreads(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.bars_with_spreads(inputs.bars(spark, data_dir), read_table(spark, data_dir, "book_quotes"))
 
 
-def return_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+def return_correlations(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Correlation and beta of the minute returns of every two symbols."""
-    return correlations.return_correlations(candles.minute_returns(inputs.minutes(spark, data_dir)))
+    return correlations.return_correlations(candles.minute_returns(inputs.minutes(spark, data_dir, clean_table)))
 
 
-def correlation_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def correlation_clusters(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Groups of symbols that move together, directly or through others."""
-    return correlations.correlation_clusters(inputs.minutes(spark, data_dir))
+    return correlations.correlation_clusters(inputs.minutes(spark, data_dir, clean_table))

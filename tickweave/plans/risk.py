@@ -19,19 +19,19 @@ def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.threshold_sweep(inputs.signals(spark, data_dir))
 
 
-def alert_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_outcomes(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """What prices did after alerts, and after quiet minutes."""
-    return alerts.outcomes(inputs.minutes(spark, data_dir), inputs.alerted(spark, data_dir))
+    return alerts.outcomes(inputs.minutes(spark, data_dir, clean_table), inputs.alerted(spark, data_dir))
 
 
-def portfolio_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_valuation(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """Every portfolio marked to market at the end of each day."""
-    return portfolios.valuation(read_table(spark, data_dir, "holdings"), inputs.clean(spark, data_dir))
+    return portfolios.valuation(read_table(spark, data_dir, "holdings"), inputs.clean(spark, data_dir, clean_table))
 
 
-def portfolio_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_value_at_risk(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """One-hour historical value at risk and expected shortfall of every portfolio's open positions."""
-    return portfolios.value_at_risk(read_table(spark, data_dir, "holdings"), inputs.clean(spark, data_dir))
+    return portfolios.value_at_risk(read_table(spark, data_dir, "holdings"), inputs.clean(spark, data_dir, clean_table))
 
 
 def portfolio_alert_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,9 +75,9 @@ def topic_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.schema_drift(read_table(spark, data_dir, "topic_records"))
 
 
-def trade_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def trade_id_gaps(spark: SparkSession, data_dir: str, clean_table: str | None = None) -> DataFrame:
     """The ranges of trade ids that are missing and can be fetched again."""
-    return cleaning.id_gaps(inputs.clean(spark, data_dir), archive=read_table(spark, data_dir, "trades"))
+    return cleaning.id_gaps(inputs.clean(spark, data_dir, clean_table), archive=read_table(spark, data_dir, "trades"))
 
 
 def news_poll_yield(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,22 +2,73 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import uuid
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickweave import files
+from tickweave.operators.joins import join_null_safe
+from tickweave.scratch import temporary
 from tickweave.sources.tables import read_existing, stream_parquet
 
+_KEPT_SNAPSHOTS = 5
+
+
+def _overwrite(rows: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    rows.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", list(partitions))
 
-def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
-    """Write rows in place of the partitions that they fall into, and return the whole table.
 
-    Rebalancing spreads a large partition over several tasks and keeps a small one in one file.
+def _empty(folders: DataFrame, path: str, partitions: Sequence[str]) -> None:
+    """Leave some partitions without rows.
+
+    Spark overwrites only partitions that it is given a row for. So each gets one marked row, and the files that carry
+    this call's mark, and no others, are then removed again.
+    """
+    spark, mark = folders.sparkSession, uuid.uuid4().hex
+    if names := [files.literal(unquote(row.folder)) for row in folders.select("folder").collect()]:
+        _overwrite(folders.select(*partitions, F.lit(mark).alias("placeholder")), path, partitions)
+        written = spark.read.schema("placeholder string").parquet(*names).where(F.col("placeholder") == mark)
+        for (file,) in written.select(F.input_file_name()).collect():
+            files.discard(spark, unquote(file))
+
+
+def overwrite_partitions(
+    rows: DataFrame,
+    path: str,
+    partitions: Sequence[str],
+    superseded: DataFrame | None = None,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+) -> None:
+    """Write rows in place of the partitions that they fall into, and of those that hold ``superseded`` rows.
+
+    Those must come straight from a scan of the table. ``arrange`` deals the rows to the writing tasks. By default
+    they are rebalanced, which spreads a large partition over several tasks and keeps a small one in one file.
     """
-    writer = rows.hint("rebalance", *partitions).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=list(partitions))
+    arranged = arrange(rows) if arrange else rows.hint("rebalance", *partitions)
+    if superseded is None or not files.exists(rows.sparkSession, path):
+        _overwrite(arranged, path, partitions)
+        return
+    old_files = superseded.select(*partitions, F.input_file_name().alias("folder")).distinct()
+    folders = old_files.withColumn("folder", F.regexp_replace("folder", "/[^/]*$", "")).distinct()
+    with temporary(join_null_safe(folders, rows.select(*partitions).distinct(), partitions, "anti"), "gone") as emptied:
+        _overwrite(arranged, path, partitions)
+        _empty(emptied, path, partitions)
+
+
+def replace_partitions(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Write rows in place of the partitions that they fall into, and return the whole table."""
+    overwrite_partitions(rows, path, partitions)
+    return read_existing(rows.sparkSession, rows.schema, path)
+
+
+def replace_table(rows: DataFrame, path: str, *partitions: str) -> DataFrame:
+    """Make these the only rows of a partitioned table, and return them as read back."""
+    overwrite_partitions(rows, path, partitions, superseded=read_existing(rows.sparkSession, rows.schema, path))
     return read_existing(rows.sparkSession, rows.schema, path)
 
 
@@ -51,11 +102,12 @@ class SnapshotTable:
     """A table of modest size that is rewritten whole, each time into the next numbered folder.
 
     An upsert can read the table while it writes the next state, and a failed one changes nothing. There
-    must be one writer at a time. Earlier snapshots stay until the storage's retention rule expires them.
+    must be one writer at a time. A writer keeps only the last few of the snapshots that it wrote itself.
     """
 
     path: str
     schema: StructType
+    _written: list[str] = field(default_factory=list, init=False, compare=False)
 
     def _newest(self, spark: SparkSession) -> int:
         return max((int(name) for name in files.children(spark, self.path) if name.isdigit()), default=0)
@@ -68,3 +120,6 @@ class SnapshotTable:
         """Make these rows the table's content."""
         name = f"{self._newest(rows.sparkSession) + 1:010d}"
         append_once(rows.select(*self.schema.names), self.path, name)
+        self._written.append(f"{self.path}/{name}")
+        if len(self._written) > _KEPT_SNAPSHOTS:
+            files.discard(rows.sparkSession, self._written.pop(0))
