@@ -11,8 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import examples
-from tests.examples import article, trade
-from tests.helpers import assert_rows, at, data_files, frame, values
+from tests.examples import article, observation, records_of, trade
+from tests.helpers import assert_rows, at, data_files, frame, values, write_tables
+from tickweave.jobs.compaction import Compactor
+from tickweave.plans import market, streams
 from tickweave.plans.streams import FolderOutputs
 from tickweave.sinks.database import embedded_database
 from tickweave.sources.schemas import BAR, ENRICHED
@@ -130,3 +132,50 @@ def test_no_bar_is_delivered_once_the_context_has_failed(spark, tape, tmp_path,
         MarketJob(tape.source, [witness]).start(spark, Run(str(tmp_path / "saved")))
     assert not witness.batches
     assert not spark.streams.active
+
+
+def test_a_backlog_keeps_its_rows_from_before_1970(spark, tmp_path):
+    times = [at("00:00", "0001-01-01"), at("23:59:30", "1969-12-31"), at("12:00")]
+    feeds = {
+        "trades": [trade("A", time, price) for time in times for price in (90.0, 110.0)],
+        "articles": [article("rally", time) for time in times],
+        "observations": [observation("JOBS", "2026-01-01", 1.0, time) for time in times],
+    }
+    topics = zip(("trades_topic", "news_topic", "fred_topic"), feeds.values())
+    recorded = [record for topic, rows in topics for record in records_of(topic, rows)]
+    data_dir = write_tables(tmp_path, **feeds, topic_records=recorded, series_catalog=examples.CATALOG)
+    for streamed, batch in [
+        (streams.market_stream, market.market_intelligence),
+        (streams.stream_news_windows, market.news_windows),
+        (streams.stream_macro_snapshots, market.macro_snapshots),
+    ]:
+        expected = batch(spark, data_dir)
+        assert expected.count() == len(times)
+        assert_rows(values(streamed(spark, data_dir), *expected.columns), values(expected))
+    assert values(streams.stream_feed_sessions(spark, data_dir), "first_trade") == [(time,) for time in times]
+    assert streams.stream_sliding_volatility(spark, data_dir).count() == 5 * len(times)
+
+
+def test_many_batches_leave_few_files_in_the_lake_and_the_cache(spark, tmp_path):
+    outputs = FolderOutputs(str(tmp_path))
+    deliver = FanOut(lambda bars, days: bars, [outputs.lake, outputs.cache, Compactor(outputs.lake, every=4)])
+    for number in range(14):
+        deliver(frame(spark, ENRICHED, [examples.bar("A", at(f"12:{number:02}"))]), number)
+        assert len(data_files(tmp_path / "lake")) <= 4
+        assert len(list((tmp_path / "cache").iterdir())) <= 5
+    assert values(outputs.lake.read(spark), "batch_id") == [(number,) for number in range(14)]
+
+
+def test_many_batches_leave_few_files_in_a_context_table(spark, tmp_path):
+    def windows(*rows):
+        return spark.createDataFrame(rows, "window_start timestamp, count bigint")
+
+    table = ContextTable(windows(), ["window_start"], timedelta(minutes=5), Run(str(tmp_path)), fold_every=2)
+    quiet_day = at("12:00", "2026-05-18")
+    table._append(windows((quiet_day, 7), (at("00:00"), 8)), 0)
+    for number in range(1, 21):
+        table._append(windows((at("12:00"), number)), number)
+    present = table.read(spark, [quiet_day.date(), at("12:00").date()])
+    assert values(present) == [(quiet_day, 7), (at("00:00"), 8), (at("12:00"), 20)]
+    assert len(present.inputFiles()) <= 14
+    assert len(list(tmp_path.glob("table/day=2026-05-19/generation=*"))) <= 6

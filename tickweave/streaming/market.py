@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tickweave.functions.times import interval_text
 from tickweave.operators.bars import trade_bars
 from tickweave.operators.enrichment import enrich_bars
 from tickweave.operators.macro import macro_daily, snapshot_aggregates, value_column
@@ -27,7 +27,7 @@ from tickweave.sinks.batch import Sink
 from tickweave.sources.topics import TopicSource
 from tickweave.streaming.context import ContextTable
 from tickweave.streaming.delivery import FanOut
-from tickweave.streaming.runs import Mode, Run, await_all, start_windowed
+from tickweave.streaming.runs import EventTime, Mode, Run, await_all, start_windowed
 
 
 def _await_context(queries: Sequence[StreamingQuery], mode: Mode) -> None:
@@ -53,6 +53,7 @@ class MarketJob:
     lateness: Lateness = Lateness()
     lexicon: Lexicon = Lexicon()
     macro_pick: str = "earliest"
+    fold_every: int = ContextTable.fold_every
 
     def __post_init__(self) -> None:
         require("the market job", source=self.source)
@@ -62,15 +63,15 @@ class MarketJob:
 
     def _news_context(self, spark: SparkSession, run: Run) -> ContextTable:
         articles = decode_news(self.source.subscribe(spark, self.topics.news))
-        timely = articles.withWatermark("event_ts", interval_text(self.lateness.news))
-        windows = news_windows(timely, self.widths.news, "event_ts", self.lexicon)
-        return ContextTable(windows, ["window_start"], self.widths.news, run)
+        timing = EventTime("event_ts", self.lateness.news, self.widths.news)
+        windows = news_windows(timing.watermarked(articles), self.widths.news, "event_ts", self.lexicon)
+        return ContextTable(timing.restored(windows), ["window_start"], self.widths.news, run, self.fold_every)
 
     def _macro_context(self, spark: SparkSession, run: Run) -> ContextTable:
         observations = decode_macro(self.source.subscribe(spark, self.topics.macro))
-        timely = observations.withWatermark("event_ts", interval_text(self.lateness.macro))
-        daily = macro_daily(timely, self.widths.macro, "event_ts")
-        return ContextTable(daily, ["window_start", "series_id"], self.widths.macro, run)
+        timing = EventTime("event_ts", self.lateness.macro, self.widths.macro)
+        daily = timing.restored(macro_daily(timing.watermarked(observations), self.widths.macro, "event_ts"))
+        return ContextTable(daily, ["window_start", "series_id"], self.widths.macro, run, self.fold_every)
 
     def start(self, spark: SparkSession, run: Run) -> list[StreamingQuery]:
         """Start the news, macro and trade queries. Unless the run is live, they have finished on return."""
@@ -85,17 +86,16 @@ class MarketJob:
             snapshots = daily.groupBy("window_start").agg(*snapshot_aggregates(value_column(self.macro_pick)))
             return enrich_bars(bars, news.read(bars.sparkSession, days), snapshots, self.widths)
 
-        def writer_of(timely: DataFrame) -> DataStreamWriter:
-            bars = trade_bars(timely, self.widths.bar, "event_ts")
+        def writer_of(bars: DataFrame) -> DataStreamWriter:
             return bars.writeStream.outputMode("append").foreachBatch(FanOut(enrich, self.sinks))
 
         with ExitStack() as on_failure:
             for table in (news, macro):
                 context_queries.append(table.start())
                 on_failure.callback(context_queries[-1].stop)
-            bar_query = start_windowed(
-                trades, "event_ts", self.lateness.trades, self.widths.bar, writer_of, run.part("trades")
-            )
+            timing = EventTime("event_ts", self.lateness.trades, self.widths.bar)
+            to_bars = partial(trade_bars, width=self.widths.bar, time="event_ts")
+            bar_query = start_windowed(trades, timing, self.widths.bar, to_bars, writer_of, run.part("trades"))
             on_failure.pop_all()
         queries = [*context_queries, bar_query]
         if run.mode is not Mode.LIVE:

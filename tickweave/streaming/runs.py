@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickweave import files
-from tickweave.functions.times import MINUTE, SECOND, interval_text, micros
-from tickweave.settings import require
+from tickweave.functions.times import DAY, MINUTE, SECOND, interval_text, micros, shift
+from tickweave.settings import SettingsError, require
+
+# Some three thousand years, which is enough for any date that a message can spell.
+_HEAD_START = 1_100_000 * DAY
 
 
 class Mode(enum.Enum):
@@ -84,6 +87,34 @@ def delivery_name(spark: SparkSession, batch_id: int) -> str:
     return f"{query_id or 'batch'}-{batch_id:010d}"
 
 
+@dataclass(frozen=True)
+class EventTime:
+    """A stream's time column, how late an event may be, and the distance between the starts of its windows.
+
+    Spark's watermark starts at 1970 and would drop earlier events even from the first batch. So events are moved ahead
+    by a whole number of steps before they meet it, and the windows made of them are moved back.
+    """
+
+    column: str
+    lateness: timedelta
+    step: timedelta
+
+    @property
+    def lead(self) -> timedelta:
+        """How far the events are moved."""
+        return (_HEAD_START // self.step + 1) * self.step
+
+    def watermarked(self, events: DataFrame) -> DataFrame:
+        """The events moved ahead, with their watermark."""
+        moved = events.withColumn(self.column, shift(self.column, self.lead))
+        return moved.withWatermark(self.column, interval_text(self.lateness))
+
+    def restored(self, windows: DataFrame) -> DataFrame:
+        """An aggregate of `watermarked` events, all of whose instants derive from theirs, moved back."""
+        instants = [name for name, kind in windows.dtypes if kind == "timestamp"]
+        return windows.withColumns({name: shift(name, -self.lead) for name in instants})
+
+
 @dataclass(frozen=True)
 class _EventClock:
     """Moves a stream's watermark when no event does.
@@ -96,19 +127,16 @@ class _EventClock:
     spark: SparkSession
     path: str
 
-    def watermarked(self, events: DataFrame, time: str, lateness: timedelta) -> DataFrame:
+    def watermarked(self, events: DataFrame, timing: EventTime) -> DataFrame:
+        time = timing.column
         files.make_folder(self.spark, self.path)
         ticks = self.spark.readStream.csv(self.path, schema="since string, ahead bigint")
         instant = F.timestamp_micros(F.unix_micros(F.col("since").cast("timestamp")) + F.col("ahead"))
         ticks = ticks.select(instant.alias(time), F.lit(True).alias("is_tick"))
         event = F.array(F.struct(*(name for name in events.columns if name != time)))
-        return (
-            events.unionByName(ticks, allowMissingColumns=True)
-            .where(F.isnotnull(time))
-            .withWatermark(time, interval_text(lateness))
-            # A generator drops the ticks. Unlike a filter, it keeps later filters from removing them too early.
-            .select(time, F.inline(F.when(F.isnull("is_tick"), event)))
-        )
+        timed = timing.watermarked(events.unionByName(ticks, allowMissingColumns=True).where(F.isnotnull(time)))
+        # A generator drops the ticks. Unlike a filter, it keeps later filters from removing them too early.
+        return timed.select(time, F.inline(F.when(F.isnull("is_tick"), event)))
 
     def tick(self, since: str | None, ahead: timedelta) -> None:
         files.write_text(self.spark, f"{self.path}/{uuid.uuid4().hex}.csv", f"{since or ''},{micros(ahead)}\n")
@@ -116,18 +144,21 @@ class _EventClock:
 
 def start_windowed(
     events: DataFrame,
-    time: str,
-    lateness: timedelta,
+    timing: EventTime,
     width: timedelta,
+    aggregate: Callable[[DataFrame], DataFrame],
     writer_of: Callable[[DataFrame], DataStreamWriter],
     run: Run,
 ) -> StreamingQuery:
-    """Start a query that appends windows of at most ``width`` as the watermark on ``time`` closes them.
+    """Start a query that appends windows of at most ``width`` as the watermark closes them.
 
-    ``writer_of`` turns the watermarked events into the query. A draining run returns when it has finished.
+    ``aggregate`` turns events into windows, and ``writer_of`` those into the query. A draining run returns when it has
+    finished.
     """
-    clock = _EventClock(events.sparkSession, f"{run.checkpoint}/clock")
-    writer = writer_of(clock.watermarked(events, time, lateness))
+    clock = _EventClock(events.sparkSession, f"{run.checkpoint}/ticks")
+    if files.exists(clock.spark, f"{run.checkpoint}/clock"):
+        raise SettingsError(f"version 0.1 saved its windows at {run.checkpoint} in another form; use a new checkpoint")
+    writer, lateness = writer_of(timing.restored(aggregate(clock.watermarked(events, timing)))), timing.lateness
     if run.mode is not Mode.DRAIN:
         return start(writer, run)
 
@@ -141,5 +172,5 @@ def start_windowed(
         if not any(state.numRowsTotal for state in progress.stateOperators):
             return query
         if not is_last_try:
-            clock.tick(progress.eventTime["watermark"], lateness + until_closed)
+            clock.tick(progress.eventTime["watermark"], lateness + until_closed - timing.lead)
     raise RuntimeError(f"windows stayed open after draining; are they longer than {width}?")

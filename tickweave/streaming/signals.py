@@ -9,7 +9,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tickweave.functions.numbers import finite, is_positive
 from tickweave.functions.times import MINUTE, interval_text
@@ -19,7 +19,7 @@ from tickweave.operators.news import news_windows
 from tickweave.operators.windows import window_bounds
 from tickweave.settings import AlertRule, Lateness, Widths
 from tickweave.sources.schemas import BAR
-from tickweave.streaming.runs import Run, start_windowed, to_parquet
+from tickweave.streaming.runs import EventTime, Run, start_windowed, to_parquet
 
 
 @dataclass(frozen=True)
@@ -31,15 +31,13 @@ class WindowedSignal:
     time: str
     width: timedelta
     lateness: timedelta
+    slide: timedelta | None = None
 
     def start(self, events: DataFrame, path: str, run: Run) -> StreamingQuery:
         """Append the closed windows to a Parquet table. Events for a window that has closed are dropped."""
-
-        def writer_of(timely: DataFrame) -> DataStreamWriter:
-            return to_parquet(self.aggregate(timely), path)
-
+        timing = EventTime(self.time, self.lateness, self.slide or self.width)
         events = events.select(self.time, *self.columns)
-        return start_windowed(events, self.time, self.lateness, self.width, writer_of, run)
+        return start_windowed(events, timing, self.width, self.aggregate, partial(to_parquet, path=path), run)
 
 
 def bar_signal(width: timedelta = Widths().bar, lateness: timedelta = Lateness().trades) -> WindowedSignal:
@@ -85,7 +83,7 @@ def sliding_volatility_signal(
             .select("symbol", *window_bounds(), "trade_count", "avg_price", "volatility")
         )
 
-    return WindowedSignal(aggregate, ["symbol", "price"], time, width, lateness)
+    return WindowedSignal(aggregate, ["symbol", "price"], time, width, lateness, slide)
 
 
 def session_signal(
