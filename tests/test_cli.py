@@ -100,12 +100,27 @@ def test_from_payloads_to_notifications_and_a_replay(spark, tickweave, tmp_path,
     assert values(spark.read.parquet(str(tmp_path / "sent"))) == [("ETHUSDT", at("12:05"), "sentiment", 1, 0)]
     tickweave("look-up snapshot --lake @lake")
     assert '{"JOBS":"1.5"}' in capsys.readouterr().out
+    for view, shown in {"latest": "05-20 00:00", "history": "12:05", "alerts": "12:05", "snapshot": "JOBS"}.items():
+        tickweave(f"answer {view} --symbol ETHUSDT --topic-dir @topics --lake @lake --cache-dir @cache")
+        assert shown in capsys.readouterr().out
 
     tickweave("archive-raw --topic-dir @topics --checkpoint @c --mode drain --output @raw")
     other_sinks = "--topic-dir @other --lake @again --cache-dir @cache"
     tickweave(f"stream --recording @raw --checkpoint @d --mode drain {other_sinks}")
     first, replayed = (Lake(str(tmp_path / name)).read(spark) for name in ("lake", "again"))
     assert_rows(values(replayed, *ENRICHED.names), values(first, *ENRICHED.names))
+    tickweave("replay --recording @raw --lake @again")
+    tickweave("sync --lake @again --database-dir @table --cache-dir @cache")
+    assert_rows(values(spark.read.parquet(str(tmp_path / "table")), *ENRICHED.names), values(first, *ENRICHED.names))
+
+
+@pytest.mark.usefixtures("landed")
+def test_the_chain_passes_its_choices_to_the_publishers(spark, tickweave, tmp_path):
+    choices = "--symbols ethusdt --terms crash --outlets Post --series JOBS --periods-from 2026-01-01"
+    sinks = "--topic-dir @topics --lake @lake --cache-dir @cache --merge-every 1"
+    tickweave(f"chain --data-dir @in --quarantine @rejects --checkpoint @saved {sinks} {choices}")
+    rows = values(Lake(str(tmp_path / "lake")).read(spark), "symbol", "news_count", "macro_snapshot")
+    assert rows == [("ETHUSDT", 1, '{"JOBS":"2.5"}'), ("ETHUSDT", None, None)]
 
 
 def test_from_topics_through_the_archive_to_a_compact_lake_and_its_cache(spark, tickweave, tape, tmp_path, capsys):
@@ -113,6 +128,7 @@ def test_from_topics_through_the_archive_to_a_compact_lake_and_its_cache(spark,
     land(tmp_path / "archive/series_catalog.parquet", "series_catalog", CATALOG)
     tickweave(f"archive-feeds --recording {tape.folder} --data-dir @archive --checkpoint @saved --mode drain")
     tickweave("backfill --data-dir @archive --lake @lake")
+    tickweave("compact --lake @lake --last-day 2026-05-19")
     tickweave("compact --lake @lake --target @compact --lake-period month")
     assert_rows(values(Lake(str(tmp_path / "compact")).read(spark), *ENRICHED.names), examples.ENRICHED_ROWS)
     tickweave("refill-cache --lake @compact --first-day 2026-05-20 --cache-dir @cache --cache-prefix desk")

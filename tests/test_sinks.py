@@ -77,6 +77,12 @@ def redis_in(folder: Path):
         def set(self, key, value, ex):
             (folder / key).write_text(json.dumps({"value": value, "ttl": ex}))
 
+        def scan_iter(self, match):
+            return [file.name.encode() for file in folder.glob(match)]
+
+        def delete(self, key):
+            (folder / key).unlink()
+
     return Client
 
 

@@ -11,13 +11,15 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+from tickweave.jobs.compaction import MERGE_EVERY, Compactor
 from tickweave.operators.macro import value_column
+from tickweave.operators.selection import FeedChoice
 from tickweave.session import build_session
 from tickweave.settings import AlertRule, Lateness, Lexicon, SettingsError, Topics, Widths, split_list
 from tickweave.sinks.alerts import AlertTopic
 from tickweave.sinks.batch import Sink
-from tickweave.sinks.cache import CacheKeys, FolderCache, RedisCache, RedisServer
-from tickweave.sinks.database import DEFAULT_TABLE, optional_database
+from tickweave.sinks.cache import Cache, CacheKeys, FolderCache, RedisCache, RedisServer
+from tickweave.sinks.database import DEFAULT_TABLE, Database, FolderDatabase, optional_database
 from tickweave.sinks.lake import PERIODS, Lake
 from tickweave.sources.topics import Broker, FolderBroker, KafkaBroker, Recording, TopicSource
 from tickweave.streaming.runs import Mode, Run
@@ -64,6 +66,27 @@ def add_quarantine(parser: ArgumentParser) -> None:
     add_option(parser, "quarantine", "folder for the input that is refused, with the reasons")
 
 
+def add_trade_choice(parser: ArgumentParser) -> None:
+    add_option(parser, "symbols", "comma-separated symbols to publish; all if unset")
+
+
+def add_news_choice(parser: ArgumentParser) -> None:
+    add_option(parser, "terms", "word groups that must all match, like bitcoin,ethereum;price,market")
+    add_option(parser, "outlets", "comma-separated outlets to publish; all if unset", type=split_list)
+
+
+def add_macro_choice(parser: ArgumentParser) -> None:
+    add_option(parser, "series", "comma-separated series to publish; all if unset", type=split_list)
+    add_option(parser, "periods-from", "leave out earlier periods, YYYY-MM-DD", type=date.fromisoformat)
+
+
+def choice_from(options: Namespace) -> FeedChoice:
+    """The choices of those feeds that the command has options for."""
+    given = vars(options).get
+    groups = [split_list(group) for group in given("terms").split(";")] if given("terms") else []
+    return FeedChoice(given("symbols"), groups, given("outlets"), given("series"), given("periods_from"))
+
+
 def add_lake(parser: ArgumentParser) -> None:
     add_option(parser, "lake", "folder of the enriched Parquet lake")
     add_option(parser, "lake-period", f"how new rows are filed below their symbol: {' or '.join(PERIODS)}", Lake.period)
@@ -173,7 +196,7 @@ def add_cache(parser: ArgumentParser) -> None:
     add_option(parser, "cache-ttl", "seconds until a cache entry expires", CacheKeys.ttl_seconds, type=int)
 
 
-def cache_from(options: Namespace) -> FolderCache | RedisCache:
+def cache_from(options: Namespace) -> Cache:
     if bool(options.redis_host) == bool(options.cache_dir):
         raise SettingsError("set either --redis-host or --cache-dir")
     keys = CacheKeys(options.cache_prefix, options.cache_ttl)
@@ -182,19 +205,34 @@ def cache_from(options: Namespace) -> FolderCache | RedisCache:
     return RedisCache(RedisServer(options.redis_host, options.redis_port, from_environment("redis-password")), keys)
 
 
-def add_sinks(parser: ArgumentParser) -> None:
-    add_lake(parser)
-    add_option(parser, "database-url", "JDBC address; without one, no database is written")
+def add_database(parser: ArgumentParser) -> None:
+    add_option(parser, "database-url", "JDBC address of the relational table, if there is one")
     add_option(parser, "database-user", "its user; the password is read from TICKWEAVE_DATABASE_PASSWORD")
     add_option(parser, "database-table", "its table", DEFAULT_TABLE)
     add_option(parser, "database-class", "its JDBC class, unless it is PostgreSQL")
+    add_option(parser, "database-dir", "folder that stands in for the database")
+
+
+def database_from(options: Namespace) -> Database | FolderDatabase | None:
+    if options.database_url and options.database_dir:
+        raise SettingsError("set at most one of --database-url and --database-dir")
+    if options.database_dir:
+        return FolderDatabase(options.database_dir)
+    login = options.database_user, from_environment("database-password")
+    return optional_database(options.database_url, *login, options.database_table, options.database_class)
+
+
+def add_sinks(parser: ArgumentParser) -> None:
+    add_lake(parser)
+    add_option(parser, "merge-every", "batches after which the lake's new files are merged", MERGE_EVERY, type=int)
+    add_database(parser)
     add_rule(parser)
     add_cache(parser)
 
 
 def sinks_from(options: Namespace) -> list[Sink]:
-    """The lake, the database if there is one, the alerts topic and the cache, in the order they are written."""
-    login = options.database_user, from_environment("database-password")
-    database = optional_database(options.database_url, *login, options.database_table, options.database_class)
+    """The lake, the database if there is one, the alerts topic, the cache and the lake's compactor, in that order."""
+    database = database_from(options)
     alerts = AlertTopic(broker_from(options), topics_from(options).alerts, rule_from(options))
-    return [lake_from(options), *filter(None, [database]), alerts, cache_from(options)]
+    lake = lake_from(options)
+    return [lake, *filter(None, [database]), alerts, cache_from(options), Compactor(lake, options.merge_every)]

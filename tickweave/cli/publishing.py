@@ -4,31 +4,23 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, Namespace
 from datetime import date
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from tickweave.cli import options as opt
-from tickweave.functions.times import parse_date
-from tickweave.operators import selection
-from tickweave.settings import require, split_list
+from tickweave.settings import require
 from tickweave.sources.tables import read_table, stream_table
 from tickweave.streaming import publishers
 
 
-def _destination(options: Namespace, topic: str, keep: publishers.Transform | None) -> publishers.Destination:
+def _destination(options: Namespace, topic: str, keep: publishers.Transform) -> publishers.Destination:
     require("the publisher", data_dir=options.data_dir)
     return publishers.Destination(opt.broker_from(options), topic, options.quarantine, keep)
 
 
-def _add_trade_choice(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "symbols", "comma-separated symbols to publish; all if unset")
-
-
 def publish_trades(options: Namespace) -> opt.Job:
     """Stream landed exchange frames onto the trades topic."""
-    keep = partial(selection.select_symbols, symbols=options.symbols) if options.symbols else None
+    keep = opt.choice_from(options).trades
     to, run = _destination(options, opt.topics_from(options).trades, keep), opt.run_from(options)
 
     def job(spark: SparkSession) -> None:
@@ -38,16 +30,9 @@ def publish_trades(options: Namespace) -> opt.Job:
     return job
 
 
-def _add_news_choice(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "terms", "word groups that must all match, like bitcoin,ethereum;price,market")
-    opt.add_option(parser, "outlets", "comma-separated outlets to publish; all if unset", type=split_list)
-
-
 def publish_news(options: Namespace) -> opt.Job:
     """Stream landed news responses onto the news topic."""
-    groups = [split_list(group) for group in options.terms.split(";")] if options.terms else []
-    selection.check_term_groups(groups)
-    keep = partial(selection.search_news, term_groups=groups, outlets=options.outlets)
+    keep = opt.choice_from(options).news
     to, run = _destination(options, opt.topics_from(options).news, keep), opt.run_from(options)
 
     def job(spark: SparkSession) -> None:
@@ -57,23 +42,13 @@ def publish_news(options: Namespace) -> opt.Job:
     return job
 
 
-def _add_macro_choice(parser: ArgumentParser) -> None:
+def _add_day(parser: ArgumentParser) -> None:
     opt.add_option(parser, "day", "publish the fetches of this UTC date; all if unset", type=date.fromisoformat)
-    opt.add_option(parser, "series", "comma-separated series to publish; all if unset", type=split_list)
-    opt.add_option(parser, "periods-from", "leave out earlier periods, YYYY-MM-DD", type=date.fromisoformat)
 
 
 def publish_macro(options: Namespace) -> opt.Job:
     """Publish landed macro histories on the macro topic; for a daily scheduler."""
-
-    def keep(observations: DataFrame) -> DataFrame:
-        if options.series:
-            observations = observations.where(F.col("series_id").isin(options.series))
-        if options.periods_from:
-            observations = observations.where(parse_date(F.col("date")) >= options.periods_from)
-        return observations
-
-    to = _destination(options, opt.topics_from(options).macro, keep)
+    to = _destination(options, opt.topics_from(options).macro, opt.choice_from(options).macro)
 
     def job(spark: SparkSession) -> None:
         fetches = read_table(spark, options.data_dir, "macro_fetches")
@@ -89,7 +64,7 @@ def _add_rate_limit(parser: ArgumentParser) -> None:
 _PUBLISHING = (opt.add_data_dir, opt.add_quarantine, opt.add_broker)
 
 COMMANDS = {
-    "publish-trades": (publish_trades, [*_PUBLISHING, opt.add_run, _add_rate_limit, _add_trade_choice]),
-    "publish-news": (publish_news, [*_PUBLISHING, opt.add_run, _add_rate_limit, _add_news_choice]),
-    "publish-macro": (publish_macro, [*_PUBLISHING, _add_macro_choice]),
+    "publish-trades": (publish_trades, [*_PUBLISHING, opt.add_run, _add_rate_limit, opt.add_trade_choice]),
+    "publish-news": (publish_news, [*_PUBLISHING, opt.add_run, _add_rate_limit, opt.add_news_choice]),
+    "publish-macro": (publish_macro, [*_PUBLISHING, _add_day, opt.add_macro_choice]),
 }

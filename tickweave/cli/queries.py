@@ -5,10 +5,12 @@ from __future__ import annotations
 import inspect
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave.cli import options as opt
+from tickweave.jobs import endpoints
 from tickweave.operators import serving
 from tickweave.operators.alerts import alerts
 from tickweave.plans import feeds, learning, market, marts, newsroom, prices, risk, streams, upkeep
@@ -43,6 +45,22 @@ def look_up(options: Namespace) -> opt.Job:
     return job
 
 
+def answer(options: Namespace) -> opt.Job:
+    """Show an endpoint's answer from the sink made for it: the cache, the table or lake, or the alerts topic."""
+    if options.view in ("latest", "history") and options.symbol is None:
+        raise SettingsError(f"{options.view} needs --symbol")
+    if options.view == "latest":
+        rows = partial(endpoints.latest, cache=opt.cache_from(options), symbol=options.symbol)
+    elif options.view == "alerts":
+        broker, topic = opt.broker_from(options), opt.topics_from(options).alerts
+        rows = partial(endpoints.alerts, broker=broker, count=options.count, topic=topic)
+    else:
+        store = opt.database_from(options) or opt.lake_from(options)
+        history = partial(endpoints.history, symbol=options.symbol, count=options.count)
+        rows = partial(history if options.view == "history" else endpoints.macro, store=store)
+    return lambda spark: rows(spark).show(options.count, truncate=False)
+
+
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of the plan modules, by name."""
     return {
@@ -59,17 +77,19 @@ def _add_query(parser: ArgumentParser) -> None:
     parser.epilog = "queries:\n" + "\n".join(f"  {name:30}{summary}" for name, summary in summaries.items())
     parser.add_argument("name", choices=list(summaries), metavar="NAME", help="one of the queries below")
     opt.add_option(parser, "output", "folder for what the query stores, or else for its result as Parquet")
+    opt.add_option(parser, "clean-table", "table of load-trades to read in place of cleaning the trade archive")
 
 
 def query(options: Namespace) -> opt.Job:
     """Run a report, mart, export or model by name, and show its first rows."""
     require("the query", data_dir=options.data_dir)
     function = named_queries()[options.name]
-    stores_itself = "output" in inspect.signature(function).parameters
+    parameters = inspect.signature(function).parameters
+    arguments = {name: getattr(options, name) for name in ("output", "clean_table") if name in parameters}
 
     def job(spark: SparkSession) -> None:
-        result = function(spark, options.data_dir, **({"output": options.output} if stores_itself else {}))
-        if options.output and not stores_itself:
+        result = function(spark, options.data_dir, **arguments)
+        if options.output and "output" not in arguments:
             result.write.parquet(options.output)
             result = spark.read.parquet(options.output)
         result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)
@@ -79,5 +99,6 @@ def query(options: Namespace) -> opt.Job:
 
 COMMANDS = {
     "look-up": (look_up, [_add_view, opt.add_lake, opt.add_days, opt.add_rule]),
+    "answer": (answer, [_add_view, opt.add_lake, opt.add_database, opt.add_broker, opt.add_cache]),
     "query": (query, [_add_query, opt.add_data_dir]),
 }

@@ -14,6 +14,7 @@ from tickweave.sources.topics import TopicSource
 from tickweave.streaming import archive, distinct, notifications, signals
 from tickweave.streaming.chain import Chain
 from tickweave.streaming.market import MarketJob
+from tickweave.streaming.replay import replay
 from tickweave.streaming.runs import Mode, await_all
 
 
@@ -31,7 +32,14 @@ def stream(options: Namespace) -> opt.Job:
 def chain(options: Namespace) -> opt.Job:
     """Run the three publishers and then the main job over what has landed."""
     job = _market_job(options, opt.broker_from(options))
-    return Chain(options.data_dir, options.quarantine, job, opt.run_from(options)).execute
+    return Chain(options.data_dir, options.quarantine, job, opt.run_from(options), opt.choice_from(options)).execute
+
+
+def replay_raw(options: Namespace) -> opt.Job:
+    """Rebuild the lake's days from the raw zone, given as --recording, without raising alerts again."""
+    require("the replay", recording=options.recording)
+    lake, topics, settings = opt.lake_from(options), opt.topics_from(options), opt.signals_from(options)
+    return lambda spark: replay(spark, options.recording, lake, topics=topics, **settings)
 
 
 def _add_output(parser: ArgumentParser) -> None:
@@ -112,13 +120,14 @@ def notify(options: Namespace) -> opt.Job:
 
 
 _ENRICHING = (opt.add_sinks, opt.add_signals, opt.add_lateness)
-_LANDED = (opt.add_data_dir, opt.add_quarantine)
+_LANDED = (opt.add_data_dir, opt.add_quarantine, opt.add_trade_choice, opt.add_news_choice, opt.add_macro_choice)
 _TO_TABLE = (opt.add_source, opt.add_run, _add_output)
 
 COMMANDS = {
     "stream": (stream, [opt.add_source, opt.add_run, *_ENRICHING]),
     "chain": (chain, [*_LANDED, opt.add_broker, partial(opt.add_run, mode=Mode.DRAIN), *_ENRICHING]),
     "archive-raw": (archive_raw, [opt.add_broker, opt.add_run, _add_output]),
+    "replay": (replay_raw, [opt.add_source, opt.add_lake, opt.add_signals]),
     "archive-feeds": (archive_feeds, [opt.add_source, opt.add_run, opt.add_data_dir]),
     "signal": (signal, [_add_signal, *_TO_TABLE, opt.add_lateness, opt.add_rule]),
     "distinct-news": (distinct_news, [*_TO_TABLE, _add_memory]),

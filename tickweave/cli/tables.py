@@ -12,12 +12,14 @@ from tickweave.jobs import compaction
 from tickweave.jobs.backfill import backfill
 from tickweave.jobs.bar_repair import BarTable
 from tickweave.jobs.macro_history import MacroHistory
+from tickweave.jobs.store_sync import sync_stores
+from tickweave.jobs.trade_table import TradeTable
 from tickweave.operators.cleaning import clean_trades
 from tickweave.operators.payloads import fetched_observations
 from tickweave.plans import inputs
 from tickweave.settings import check_days, require
 from tickweave.sinks.lake import Lake
-from tickweave.sources.tables import read_table
+from tickweave.sources.tables import read_table, table_path
 
 
 def _check_input(options: Namespace, owner: str, **further: object) -> None:
@@ -41,17 +43,33 @@ def backfill_lake(options: Namespace) -> opt.Job:
 
 
 def _add_target(parser: ArgumentParser) -> None:
-    opt.add_option(parser, "target", "new folder for the compacted lake, which is filed by --lake-period")
+    opt.add_option(parser, "target", "new folder for a compacted copy, filed by --lake-period; in place if unset")
 
 
 def compact(options: Namespace) -> opt.Job:
-    """Copy the lake into a new one without repeated rows and small files."""
-    require("the compaction", lake=options.lake, target=options.target)
-    source, target = Lake(options.lake), Lake(options.target, options.lake_period)
+    """Rid a range of days of the lake of repeated rows and small files, in place or in a new copy."""
+    days = options.first_day, options.last_day
+    check_days(*days)
+    source = Lake(options.lake)
+    if not options.target:
+        return lambda spark: source.merge_files(spark, *days)
+    target = Lake(options.target, options.lake_period)
 
     def job(spark: SparkSession) -> None:
-        compaction.compact(spark, source, target)
-        compaction.compaction_report(spark, source, target).show()
+        compaction.compact(spark, source, target, *days)
+        compaction.compaction_report(spark, source, target, *days).show()
+
+    return job
+
+
+def sync(options: Namespace) -> opt.Job:
+    """Bring a range of days of the relational table, and the cache, in line with the lake."""
+    check_days(options.first_day, options.last_day)
+    stores = opt.lake_from(options), opt.database_from(options), opt.cache_from(options)
+    require("the sync", database_url=stores[1])
+
+    def job(spark: SparkSession) -> None:
+        sync_stores(spark, *stores, options.first_day, options.last_day).groupBy("action").count().show()
 
     return job
 
@@ -63,17 +81,20 @@ def refill_cache(options: Namespace) -> opt.Job:
     return lambda spark: cache.deliver(lake.read(spark, first_day=options.first_day, last_day=options.last_day))
 
 
+def _trade_table(options: Namespace) -> TradeTable:
+    return TradeTable(options.table or table_path(options.data_dir, "clean_trades"))
+
+
 def load_trades(options: Namespace) -> opt.Job:
-    """Clean the trade archive into the data folder's clean_trades table, which queries then start from."""
+    """Clean the trade archive into a table, by default the data folder's clean_trades."""
     require("the trade table", data_dir=options.data_dir)
-    table = inputs.trade_table(options.data_dir)
-    return lambda spark: table.load(read_table(spark, options.data_dir, "trades"), options.quarantine)
+    return lambda spark: _trade_table(options).load(read_table(spark, options.data_dir, "trades"), options.quarantine)
 
 
 def merge_trades(options: Namespace) -> opt.Job:
-    """Add the archived trades ingested in a range of days to the clean_trades table."""
+    """Add the archived trades ingested in a range of days to the table of clean trades."""
     _check_input(options, "the merge")
-    table, load = inputs.trade_table(options.data_dir), f"{options.first_day or ''}..{options.last_day or ''}"
+    table, load = _trade_table(options), f"{options.first_day or ''}..{options.last_day or ''}"
 
     def job(spark: SparkSession) -> None:
         table.merge(clean_trades(_chosen_days(spark, options, "trades", "ingestion_time")), load)
@@ -112,10 +133,11 @@ _DAYS_OF_INPUT = (opt.add_data_dir, opt.add_days)
 
 COMMANDS = {
     "backfill": (backfill_lake, [*_DAYS_OF_INPUT, opt.add_lake, opt.add_signals]),
-    "compact": (compact, [opt.add_lake, _add_target]),
+    "compact": (compact, [opt.add_lake, opt.add_days, _add_target]),
+    "sync": (sync, [opt.add_lake, opt.add_days, opt.add_database, opt.add_cache]),
     "refill-cache": (refill_cache, [opt.add_lake, opt.add_days, opt.add_cache]),
-    "load-trades": (load_trades, [opt.add_data_dir, opt.add_quarantine]),
-    "merge-trades": (merge_trades, [*_DAYS_OF_INPUT]),
+    "load-trades": (load_trades, [opt.add_data_dir, opt.add_quarantine, _add_table]),
+    "merge-trades": (merge_trades, [*_DAYS_OF_INPUT, _add_table]),
     "load-bars": (load_bars, [*_DAYS_OF_INPUT, _add_table]),
     "repair-bars": (repair_bars, [*_DAYS_OF_INPUT, _add_table]),
     "upsert-macro": (upsert_macro, [*_DAYS_OF_INPUT, _add_table]),

@@ -3,6 +3,7 @@
 The statements favour being obviously right over being fast, and expect a session in UTC. A header line
 ``-- uses: a, b as c`` makes other statements available as tables, in order. Such a table hides an input
 table of the same name from those that follow, which applies one statement's rules to another's rows.
+Statements named by ``-- uses apart: a, b`` keep what they use to themselves.
 """
 
 from __future__ import annotations
@@ -27,7 +28,9 @@ def _add_used(text: str, tables: dict[str, str]) -> None:
 
 def statement(name: str, folder: Path = _FOLDER) -> str:
     """The statement in ``<name>.sql`` with everything that it uses."""
-    text, tables = _read(name, folder), {}
+    text = _read(name, folder)
+    apart = re.findall(r"^-- uses apart: (.*)$", text, re.MULTILINE)
+    tables = {used: statement(used) for line in apart for used in line.split(", ")}
     _add_used(text, tables)
     for table, body in reversed(tables.items()):
         text = f"WITH {table} AS (\n{body})\nSELECT * FROM (\n{text})"

@@ -2,42 +2,61 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
 
-from tickweave.operators import messages
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickweave.jobs import endpoints
+from tickweave.jobs.backfill import backfill
+from tickweave.jobs.compaction import Compactor
+from tickweave.jobs.reconciliation import reconcile
+from tickweave.jobs.store_sync import sync_stores
+from tickweave.operators import messages, selection
 from tickweave.operators.alerts import is_alert
-from tickweave.plans import inputs
+from tickweave.operators.joins import join_same_bar
+from tickweave.plans import feeds, inputs
 from tickweave.scratch import scratch_path
 from tickweave.settings import Topics
 from tickweave.sinks.alerts import AlertTopic
 from tickweave.sinks.batch import Sink
 from tickweave.sinks.cache import FolderCache
-from tickweave.sinks.database import Database, embedded_database
+from tickweave.sinks.database import Database, FolderDatabase, embedded_database
 from tickweave.sinks.lake import Lake
 from tickweave.sinks.tables import read_deliveries
 from tickweave.sources.schemas import DELIVERED, ENRICHED
 from tickweave.sources.tables import stream_table
 from tickweave.sources.topics import FolderBroker
 from tickweave.streaming import distinct, signals
+from tickweave.streaming.archive import archive_records
 from tickweave.streaming.chain import Chain
 from tickweave.streaming.market import MarketJob
+from tickweave.streaming.replay import replay
 from tickweave.streaming.runs import Run
 
+FOLLOWED = selection.FeedChoice(
+    symbols=selection.DEFAULT_SYMBOLS,
+    term_groups=selection.DEFAULT_TERM_GROUPS,
+    outlets=feeds.FOLLOWED_OUTLETS,
+    periods_from=selection.DEFAULT_SERIES_START,
+)
+
 _HEADLINE_FIGURES = ["symbol", "window_start", "avg_price", "trade_count", "volatility", "sentiment_score"]
 
 
 class FolderOutputs:
     """The main job's lake, topics and cache below one folder, with the sinks that write them."""
 
-    def __init__(self, folder: str, database: Database | None = None):
+    def __init__(self, folder: str, database: Database | FolderDatabase | None = None):
         self.lake = Lake(f"{folder}/lake", period="month")
         self.broker = FolderBroker(f"{folder}/topics")
         self.cache = FolderCache(f"{folder}/cache")
-        self.sinks: list[Sink] = [self.lake, *filter(None, [database]), AlertTopic(self.broker), self.cache]
+        stores = [self.lake, database] if database else [self.lake]
+        self.sinks: list[Sink] = [*stores, AlertTopic(self.broker), self.cache, Compactor(self.lake)]
 
 
 def _run_market_job(
-    spark: SparkSession, data_dir: str, output: str | None, database: Database | None = None
+    spark: SparkSession, data_dir: str, output: str | None, database: Database | FolderDatabase | None = None
 ) -> FolderOutputs:
     output = output or scratch_path(spark, "market")
     outputs = FolderOutputs(output, database)
@@ -78,13 +97,69 @@ def market_stream_database(
     return database.read(spark)
 
 
-def vendor_feeds_to_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Run the publishers and the main job in one go; returns the lake's rows, flagged if they alerted."""
+def sink_endpoints(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    symbol: str = "BTCUSDT",
+    count: int = 100,
+    database: Database | None = None,
+) -> DataFrame:
+    """Run the main job, then answer the latest, history, alerts and macro endpoints from its sinks alone."""
+    outputs = _run_market_job(spark, data_dir, output, database)
+    answers = {
+        "latest": endpoints.latest(spark, outputs.cache, symbol, include_expired=True),
+        "history": endpoints.history(spark, database or outputs.lake, symbol, count),
+        "alerts": endpoints.alerts(spark, outputs.broker, count),
+        "macro": endpoints.macro(spark, outputs.lake),
+    }
+    return reduce(DataFrame.union, (rows.select(F.lit(name).alias("endpoint"), "*") for name, rows in answers.items()))
+
+
+def serving_store_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the main job, backfill its lake, and sync table and cache; returns the table with each row's fate."""
+    output = output or scratch_path(spark, "store-sync")
+    table = FolderDatabase(f"{output}/table")
+    outputs = _run_market_job(spark, data_dir, output, table)
+    backfill(*inputs.feeds(spark, data_dir), outputs.lake)
+    changes = sync_stores(spark, outputs.lake, table, outputs.cache)
+    entries = messages.with_fields(outputs.cache.read(spark, include_expired=True), ENRICHED, "cache_value")
+    cached = entries.select("symbol", "window_start", F.lit(True).alias("is_cached"))
+    rows = join_same_bar(table.read(spark).select(*ENRICHED.names), changes, "left")
+    return join_same_bar(rows, cached, "left").fillna({"action": "kept", "is_cached": False})
+
+
+def raw_archive_replay(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Keep the recorded topics in a raw zone and rebuild the lake from that zone alone; returns the lake's rows."""
+    output = output or scratch_path(spark, "replay")
+    records, lake = stream_table(spark, data_dir, "topic_records"), FolderOutputs(output).lake
+    archive_records(records, f"{output}/raw", Run(f"{output}/checkpoint")).awaitTermination()
+    replay(spark, f"{output}/raw", lake)
+    return lake.read(spark)
+
+
+def _run_chain(
+    spark: SparkSession, data_dir: str, output: str | None, choice: selection.FeedChoice
+) -> tuple[Chain, Lake]:
     output = output or scratch_path(spark, "chain")
     outputs = FolderOutputs(output)
     run = inputs.backlog_run(spark, data_dir, "trade_frames", "received_at", output)
-    Chain(data_dir, f"{output}/quarantine", MarketJob(outputs.broker, outputs.sinks), run).execute(spark)
-    return outputs.lake.read(spark).select(*ENRICHED.names, is_alert().alias("is_alert"))
+    chain = Chain(data_dir, f"{output}/quarantine", MarketJob(outputs.broker, outputs.sinks), run, choice)
+    chain.execute(spark)
+    return chain, outputs.lake
+
+
+def vendor_feeds_to_lake(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Run the publishers and the main job in one go; returns the lake's rows, flagged if they alerted."""
+    _, lake = _run_chain(spark, data_dir, output, selection.FeedChoice())
+    return lake.read(spark).select(*ENRICHED.names, is_alert().alias("is_alert"))
+
+
+def feed_chain_reconciliation(
+    spark: SparkSession, data_dir: str, output: str | None = None, choice: selection.FeedChoice = FOLLOWED
+) -> DataFrame:
+    """Run the chain for the followed symbols, news and periods; returns the fate of each feed's items per day."""
+    return reconcile(spark, *_run_chain(spark, data_dir, output, choice))
 
 
 def _drain(

@@ -41,6 +41,9 @@ class Broker(TopicSource, Protocol):
     def publish(self, messages: DataFrame, topic: str, delivery: str) -> None:
         """Append rows of ``msg_key`` and ``msg_value``. A retry passes the same delivery name."""
 
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """The present content of a topic."""
+
 
 def _quoted(text: str) -> str:
     return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
@@ -125,6 +128,11 @@ class KafkaBroker:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.save(format="kafka", mode="append", topic=topic, **self.client_options())
 
+    def read(self, spark: SparkSession, topic: str) -> DataFrame:
+        """All records of a topic that the brokers still keep."""
+        options = {**self.source_options(topic), "startingOffsets": "earliest"}
+        return from_kafka(prepare(spark).read.load(format="kafka", **options))
+
 
 @dataclass(frozen=True)
 class FolderBroker:

@@ -5,15 +5,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickweave.operators.selection import configured_series
+from tickweave.operators.selection import FeedChoice, configured_series
 from tickweave.settings import SettingsError, require
 from tickweave.sources.tables import read_table, stream_table
 from tickweave.sources.topics import KafkaBroker
 from tickweave.streaming.market import MarketJob
-from tickweave.streaming.publishers import Destination, publish_macro_stream, publish_news, publish_trades
+from tickweave.streaming.publishers import Destination, Transform, publish_macro_stream, publish_news, publish_trades
 from tickweave.streaming.runs import Mode, Run, await_all
 
 
@@ -21,14 +21,16 @@ from tickweave.streaming.runs import Mode, Run, await_all
 class Chain:
     """Publishes what has landed in a data folder to the job's broker, and then runs the job over it.
 
-    Only the catalog's macro series are published. Rejected payloads go to one table per topic below
-    ``quarantine``. A later run with the same checkpoint takes only the files that have landed since.
+    Only chosen messages are published, and of the macro series only the catalog's. Rejected payloads, chosen or not,
+    go to one table per topic below ``quarantine``. A later run with the same checkpoint takes only the files that have
+    landed since.
     """
 
     data_dir: str
     quarantine: str
     job: MarketJob
     run: Run
+    choice: FeedChoice = FeedChoice()
 
     def __post_init__(self) -> None:
         require("the chain", data_dir=self.data_dir, quarantine=self.quarantine)
@@ -37,17 +39,21 @@ class Chain:
         if isinstance(self.job.source, KafkaBroker) and self.job.source.starting_position == "latest":
             raise SettingsError("starting at the latest offsets would skip what the chain has just published")
 
+    def macro_choice(self, catalog: DataFrame) -> Transform:
+        """Narrows macro messages to the chosen ones among the catalog's series."""
+        return lambda messages: self.choice.macro(configured_series(messages, catalog))
+
     def _start_publishers(self, spark: SparkSession) -> Iterator[StreamingQuery]:
-        def to(topic: str) -> Destination:
-            return Destination(self.job.source, topic, f"{self.quarantine}/{topic}")
+        def to(topic: str, keep: Transform) -> Destination:
+            return Destination(self.job.source, topic, f"{self.quarantine}/{topic}", keep)
 
         topics, catalog = self.job.topics, read_table(spark, self.data_dir, "series_catalog")
         frames = stream_table(spark, self.data_dir, "trade_frames")
-        yield publish_trades(frames, to(topics.trades), self.run.part("publish-trades"))
+        yield publish_trades(frames, to(topics.trades, self.choice.trades), self.run.part("publish-trades"))
         polls = stream_table(spark, self.data_dir, "news_polls")
-        yield publish_news(polls, to(topics.news), self.run.part("publish-news"))
-        fetches = configured_series(stream_table(spark, self.data_dir, "macro_fetches"), catalog)
-        yield publish_macro_stream(fetches, catalog, to(topics.macro), self.run.part("publish-macro"))
+        yield publish_news(polls, to(topics.news, self.choice.news), self.run.part("publish-news"))
+        fetches, keep = stream_table(spark, self.data_dir, "macro_fetches"), self.macro_choice(catalog)
+        yield publish_macro_stream(fetches, catalog, to(topics.macro, keep), self.run.part("publish-macro"))
 
     def execute(self, spark: SparkSession) -> None:
         """Run the publishers side by side, and the market job once they have finished."""
