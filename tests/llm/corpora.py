@@ -26,7 +26,8 @@ def words_of(text: str | None, lower: bool = False) -> list[str]:
 
 def prose(rng: random.Random, length: int, vocabulary: int = 2000) -> list[str]:
     """Invented words with a few real articles among them."""
-    return [rng.choice(["the", "a", "is"]) if rng.random() < 0.3 else f"w{rng.randrange(vocabulary)}" for _ in range(length)]
+    articles = ["the", "a", "is"]
+    return [rng.choice(articles) if rng.random() < 0.3 else f"w{rng.randrange(vocabulary)}" for _ in range(length)]
 
 
 def edited(rng: random.Random, words: Sequence[str], edits: int) -> list[str]:

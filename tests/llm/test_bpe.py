@@ -49,8 +49,8 @@ def test_every_assigned_character_is_split_as_by_the_library(both):
 
 
 def test_long_pieces_that_need_backtracking(both):
-    rng = random.Random(3)
-    assert_same(*both, ["a" * 20_001, "=" * 5003, "-" * 777 + "=" * 99, " " * 999, "".join(rng.choices("ethaon", k=20_000))])
+    letters = "".join(random.Random(3).choices("ethaon", k=20_000))
+    assert_same(*both, ["a" * 20_001, "=" * 5003, "-" * 777 + "=" * 99, " " * 999, letters])
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -85,7 +85,8 @@ def test_query_has_the_digests_of_the_library_and_encodes_once(spark, sample_dir
     encoding, expected = library(bpe.read_vocabulary()), []
     for row in sample_rows(sample_dir):
         ids = encoding.encode_ordinary(row["text"])
-        digests = [hashlib.sha256(data).hexdigest() for data in (struct.pack(f"<{len(ids)}I", *ids), row["text"].encode())]
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        digests = [hashlib.sha256(data).hexdigest() for data in (packed, row["text"].encode())]
         expected.append((row["doc_id"], len(ids), *digests))
     result = queries.token_digests(spark, sample_dir)
     assert plan_of(result).count("[token_ids(") == 1

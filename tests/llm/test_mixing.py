@@ -82,8 +82,8 @@ def test_odd_rows(spark):
 
 
 def test_query_evens_out_the_sources(spark, sample_dir):
-    before, after = Counter(), Counter()
-    for tally, rows in [(before, sample_rows(sample_dir)), (after, records(queries.temperature_mix(spark, sample_dir)))]:
+    before, after, mixed = Counter(), Counter(), queries.temperature_mix(spark, sample_dir)
+    for tally, rows in [(before, sample_rows(sample_dir)), (after, records(mixed))]:
         for row in rows:
             tally[row["source"]] += len(words_of(row["text"]))
     assert after.total() == pytest.approx(before.total(), rel=0.02)

@@ -43,7 +43,9 @@ def test_random_pairs_whether_or_not_they_fit_a_page(spark, page_turns):
 
     starts = [turns(8) for _ in range(150)]
     sides = {side: [start + turns(5) for start in starts] for side in ("chosen", "rejected")}
-    tables = [[(pair, at, *turn) for pair, talk in enumerate(side) for at, turn in enumerate(talk)] for side in sides.values()]
+    tables = [
+        [(pair, at, *turn) for pair, talk in enumerate(side) for at, turn in enumerate(talk)] for side in sides.values()
+    ]
     rows = sorted(records(formatted(spark, *tables, page_turns)), key=lambda row: row["page"])
     for pair, (one, other) in enumerate(zip(*sides.values())):
         pages = [row for row in rows if row["pair_id"] == pair]

@@ -63,8 +63,8 @@ def test_components_of_near_copies_and_odd_texts(spark):
 
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
-    rows = [(5, "a b c"), (3, "A  B C"), (3, "A  B C"), (3, "z"), (4, "z"), (8, None), (9, ""), (None, "a b c"), (7, "own")]
-    docs = documents(spark, rows)
+    rows = [(5, "a b c"), (3, "A  B C"), (3, "A  B C"), (3, "z"), (4, "z"), (8, None), (9, "")]
+    docs = documents(spark, [*rows, (None, "a b c"), (7, "own")])
     kept = simhash.deduplicate(docs)
     assert kept.columns == docs.columns
     assert values(kept, "doc_id", "text") == [(3, "A  B C"), (7, "own"), (8, None), (None, "a b c")]
@@ -76,5 +76,6 @@ def test_an_empty_table_stays_empty(spark):
 
 def test_query_equals_all_pairs(spark, sample_dir):
     fingerprints = {row["doc_id"]: plain_fingerprint(row["text"]) for row in sample_rows(sample_dir)}
-    expected = [(doc_id, f"{fingerprints[doc_id]:016x}", root) for doc_id, root in plain_components(fingerprints).items()]
+    roots = plain_components(fingerprints)
+    expected = [(doc_id, f"{fingerprint:016x}", roots[doc_id]) for doc_id, fingerprint in fingerprints.items()]
     assert values(queries.simhash_components(spark, sample_dir)) == sorted(expected)

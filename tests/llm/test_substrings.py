@@ -23,7 +23,8 @@ def by_brute_force(rows: list[tuple], window: int) -> list[tuple]:
         for phrase in windows(doc_id, text):
             first[phrase] = min(first.get(phrase, doc_id), doc_id)
     for doc_id, text in rows:
-        words, starts = words_of(text), [at for at, phrase in enumerate(windows(doc_id, text)) if first[phrase] < doc_id]
+        words = words_of(text)
+        starts = [at for at, phrase in enumerate(windows(doc_id, text)) if first[phrase] < doc_id]
         gone = {start + step for start in starts for step in range(window)}
         runs = [list(run) for removed, run in groupby(range(len(words)), gone.__contains__) if removed]
         kept = " ".join(word for at, word in enumerate(words) if at not in gone)
@@ -41,7 +42,8 @@ def tangled() -> list[tuple]:
     texts += ["ho " * 50, "ho " * 14, "he ho " * 40, "ho he " * 9, " ".join(prose(rng, 30) * 3)]
     texts += [" ".join(rng.choices("ab", k=150)) for _ in range(15)] + ODD_TEXTS
     rows = list(zip(rng.sample(range(-500, 500), len(texts)), texts))
-    return [*rows, rows[3], (rows[7][0], texts[1]), (None, texts[0]), (None, None), (2**62, texts[2]), (-(2**62), texts[8])]
+    rows += [rows[3], (rows[7][0], texts[1])]
+    return [*rows, (None, texts[0]), (None, None), (2**62, texts[2]), (-(2**62), texts[8])]
 
 
 @pytest.mark.parametrize(
