@@ -22,9 +22,9 @@ HASH_BUCKETS = 2**16
 _LABEL_WORDS, _PASSES = 6, 12
 # A word says nothing about themes if more than this many articles, and more than this share of them, use it.
 _FEW_ARTICLES, _GREATEST_SHARE = 3, 0.18
-# Many buckets stay empty. Any weight that the prior or the random start left in them would favour large topics and
-# merge themes, so the prior is small and the first pass replaces the start entirely.
-_LEARNING = {"topicConcentration": 0.001, "learningOffset": 1e-6}
+# Whatever favours large topics merges themes: learned topic shares, or weight that the prior or the random start
+# leave in the many empty buckets. So shares are fixed, the prior is small, and the first pass replaces the start.
+_LEARNING = {"optimizeDocConcentration": False, "topicConcentration": 0.001, "learningOffset": 1e-6}
 
 
 def with_terms(articles: DataFrame) -> DataFrame:
