@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -87,10 +88,8 @@ SEPARATORS = "[ ().-]"
 
 def first_case(cases: Iterable[tuple[Column, Column | str]], otherwise: Column | str) -> Column:
     """The value of the first condition that holds."""
-    chosen = F
-    for condition, value in cases:
-        chosen = chosen.when(condition, value)
-    return chosen.otherwise(otherwise)
+    first, *others = cases
+    return reduce(lambda chosen, case: chosen.when(*case), others, F.when(*first)).otherwise(otherwise)
 
 
 def possible_mentions(text: Column) -> Column:
