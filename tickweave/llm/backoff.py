@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickweave.llm.blocks import BLOCK_BYTES, FAN_OUT, Blocks, read_answers
-from tickweave.llm.words import Words, bounds_of, extend_hashes, hash_texts, owners_of
+from tickweave.llm.words import Words, bounds_of, extend_hashes, hash_order, hash_texts, owners_of
 from tickweave.scratch import materialize
 
 ORDER, DISCOUNT, PSEUDO_COUNT = 3, 0.9, 0.1
@@ -83,21 +83,25 @@ class _Tokens:
 
     def grams(self, order: int) -> list[_Grams]:
         """The n-grams of each length up to ``order``, with how often the block's training texts have them."""
-        lengths, size = np.diff(self.bounds), len(self.keys)
-        offsets = np.arange(len(self.flat)) - np.repeat(self.bounds[:-1], lengths)
-        counted = np.repeat(self._trained, lengths) & (offsets > 0)
+        openings, size = self.bounds[:-1], len(self.keys)
+        whole = np.ones(len(self.flat), bool)
+        whole[openings] = False
+        counted = np.repeat(self._trained, np.diff(self.bounds)) & whole
         ending, empty = self.flat, np.zeros(size, np.int32)
         levels = [_Grams(self.keys, empty, empty, np.arange(size), np.bincount(ending[counted], minlength=size))]
+        hashes = token_keys = self.keys.take(self.flat)
         for length in range(2, order + 1):
-            ends = np.flatnonzero(offsets >= length - 1)
-            hashes = extend_hashes(levels[-1].keys[ending[ends - 1]], self.keys[self.flat[ends]])
-            keys, slots = np.unique(hashes, return_inverse=True)
-            sample = np.empty(len(keys), np.int64)
-            sample[slots] = ends
-            counts = np.bincount(slots[counted[ends]], minlength=len(keys))
-            levels.append(_Grams(keys, ending[sample - 1], ending[sample], self.flat[sample], counts))
-            ending = np.zeros_like(ending)
-            ending[ends] = slots
+            hashes, ends = extend_hashes(np.roll(hashes, 1), token_keys), np.flatnonzero(whole)
+            ends = ends.take(hash_order(hashes[whole]))
+            keys = hashes.take(ends)
+            is_first = np.concatenate([np.ones_like(keys[:1], bool), keys[1:] != keys[:-1]])
+            firsts = np.flatnonzero(is_first)
+            sample, counts = ends.take(firsts), np.add.reduceat(counted.take(ends), firsts, dtype=np.int64)
+            parts = ending.take(sample - 1), ending.take(sample), self.flat.take(sample)
+            levels.append(_Grams(keys.take(firsts), *parts, counts))
+            if length < order:
+                ending, whole = np.zeros_like(ending), whole & np.roll(whole, 1)
+                ending[ends] = np.cumsum(is_first, dtype=np.int32) - 1
         return levels
 
 
@@ -140,21 +144,20 @@ class _Automaton:
         states, probability, count, backoff = np.array([_ROOT]), unigrams, None, None
         for length, grams in enumerate(levels, 1):
             context_count, (count, followers, _) = count, _corpus_counts(mail, length)
-            seen = count > 0
             if length > 1:
-                discounted = np.maximum(count - discount, 0) / np.maximum(context_count[grams.context], 1)
-                probability = discounted + backoff[grams.context] * probability[grams.suffix]
-            sources, states = states[grams.context], states[grams.suffix]
+                discounted = np.maximum(count - discount, 0) / np.maximum(context_count, 1).take(grams.context)
+                probability = discounted + backoff.take(grams.context) * probability.take(grams.suffix)
+            sources, states = states.take(grams.context), states.take(grams.suffix)
             if length < len(levels):
                 backoff = discount * followers / np.maximum(count, 1)
-                continued, taken = followers > 0, sum(map(len, fallbacks))
-                fallbacks.append(states[continued])
-                penalties.append(np.log10(backoff[continued]))
-                states[continued] = taken + np.arange(len(fallbacks[-1]))
-            has_arc = seen | (length == 1)
-            labels.append(sources[has_arc] * self._alphabet + grams.token[has_arc])
-            weights.append(np.log10(probability[has_arc]))
-            targets.append(states[has_arc])
+                continued, taken = np.flatnonzero(followers > 0), sum(map(len, fallbacks))
+                fallbacks.append(states.take(continued))
+                penalties.append(np.log10(backoff.take(continued)))
+                states[continued] = taken + np.arange(len(continued))
+            arcs = np.flatnonzero((count > 0) | (length == 1))
+            labels.append((sources * self._alphabet + grams.token).take(arcs))
+            weights.append(np.log10(probability.take(arcs)))
+            targets.append(states.take(arcs))
         self._arcs = pd.Index(np.concatenate(labels))
         self._weights, self._targets = np.concatenate(weights), np.concatenate(targets)
         self._fallbacks, self._penalties = np.concatenate(fallbacks), np.concatenate(penalties)

@@ -40,6 +40,17 @@ def extend_hashes(sequences: np.ndarray, following: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The places of hashes in ascending order, like ``argsort``.
+
+    Sorting values is several times faster, so the places ride along in the low bits. The rare hashes that differ only
+    there may come out of order, which a stable sort of nearly sorted values then mends cheaply.
+    """
+    low_bits = np.uint64((1 << len(hashes).bit_length()) - 1)
+    order = (np.sort(hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order.take(np.argsort(hashes.take(order), kind="stable"))
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of several texts in one array; those of text ``i`` are ``flat[bounds[i]:bounds[i + 1]]``."""
