@@ -19,16 +19,17 @@ from typing import Protocol
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickweave.llm.words import bounds_of
+from tickweave.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
 FAN_OUT = 4096
 
 _ROW_BYTES = 64
-_PARCELS = "sender long, receiver long, length long, parcel binary"
+_PARCELS = "sender int, receiver int, length long, parcel binary"
 
 
 class Reduction(Protocol):
@@ -58,7 +59,8 @@ def _unpack(parcel: bytes, length: int) -> np.ndarray:
 def _parcels(senders: np.ndarray, receivers: np.ndarray, matrices: Sequence[np.ndarray]) -> pa.Table:
     lengths = pa.array([matrix.shape[1] for matrix in matrices], pa.int64())
     packed = pa.array([_pack(matrix) for matrix in matrices], pa.binary())
-    return pa.table({"sender": senders, "receiver": receivers, "length": lengths, "parcel": packed})
+    addresses = {"sender": np.asarray(senders, np.int32), "receiver": np.asarray(receivers, np.int32)}
+    return pa.table({**addresses, "length": lengths, "parcel": packed})
 
 
 def _contents(parcels: pa.Table) -> list[np.ndarray]:
@@ -83,6 +85,11 @@ def read_answers(parcels: pa.Table, width: int) -> np.ndarray:
     return np.hstack([np.empty((width, 0), np.int64), *_contents(parcels.sort_by("sender"))])
 
 
+def _dealt(rows: DataFrame, number: str) -> GroupedData:
+    """Group by a number, dealing the groups to tasks in turn. They are so few per task that hashing would be uneven."""
+    return rows.repartitionById(shuffle_width(rows.sparkSession), number).groupBy(number)
+
+
 @dataclass(frozen=True)
 class _Route:
     """Groups are numbered with ``hops`` digits, and each hop replaces one of them by a digit of the key's shard."""
@@ -116,11 +123,11 @@ class _Route:
             _, slots, values = _read_questions(parcels)
             return _replies(parcels, reduction.spread(values, slots, np.hstack(_contents(answered.sort_by("sender")))))
 
-        received = questions.groupBy("receiver")
+        received = _dealt(questions, "receiver")
         if hop == self.hops:
             return received.applyInArrow(settle, _PARCELS)
         further = self.answer(received.applyInArrow(pass_on, _PARCELS), reduction, hop + 1)
-        return received.cogroup(further.groupBy("receiver")).applyInArrow(pass_back, _PARCELS)
+        return received.cogroup(_dealt(further, "receiver")).applyInArrow(pass_back, _PARCELS)
 
 
 def _in_order(block: pa.Table) -> pa.RecordBatch:
@@ -138,22 +145,24 @@ class Blocks:
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(_ROW_BYTES))).first()[0]
         self.count = max(1, math.ceil((size or 0) / block_bytes))
         self.hops = max(1, math.ceil(math.log(self.count, fan_out)))
-        identity = F.coalesce("doc_id", F.xxhash64("text"))
-        self._docs = docs.withColumn("block", F.pmod(F.xxhash64(identity), F.lit(self.count)))
+        self._docs = docs.withColumn("block", self._block_of(F.coalesce("doc_id", F.xxhash64("text"))))
+
+    def _block_of(self, identity: Column) -> Column:
+        return F.pmod(F.xxhash64(identity), F.lit(self.count)).cast("int")
 
     def apply(
         self, function: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str, mail: DataFrame | None = None
     ) -> DataFrame:
         """Run a function over each block and the rows of ``mail`` whose ``receiver`` it is."""
-        blocks = self._docs.groupBy("block")
+        blocks = _dealt(self._docs, "block")
         if mail is None:
             return blocks.applyInArrow(lambda block: function(_in_order(block), None), schema)
-        together = blocks.cogroup(mail.groupBy("receiver"))
+        together = blocks.cogroup(_dealt(mail, "receiver"))
         return together.applyInArrow(lambda block, received: function(_in_order(block), received), schema)
 
     def addressed(self, rows: DataFrame) -> DataFrame:
         """Rows about documents as mail for the blocks that hold those documents."""
-        return rows.withColumn("receiver", F.pmod(F.xxhash64("doc_id"), F.lit(self.count)))
+        return rows.withColumn("receiver", self._block_of(F.col("doc_id")))
 
     def ask(
         self,
