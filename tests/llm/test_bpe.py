@@ -74,6 +74,7 @@ def test_decoding_undoes_encoding_and_other_columns_stay(spark, texts):
     coded = bpe.decode(bpe.encode(docs.withColumn("token_ids", docs["row"]), vocabulary), vocabulary)
     assert coded.columns == [*docs.columns, "token_ids", "decoded"]
     assert [row["decoded"].decode() for row in records(coded)] == [text or "" for text in texts]
+    assert records(bpe.round_trip(docs, vocabulary)) == records(coded)
 
 
 def test_unknown_ids_decode_to_null(spark):
@@ -89,6 +90,6 @@ def test_query_has_the_digests_of_the_library_and_encodes_once(spark, sample_dir
         digests = [hashlib.sha256(data).hexdigest() for data in (packed, row["text"].encode())]
         expected.append((row["doc_id"], len(ids), *digests))
     result = queries.token_digests(spark, sample_dir)
-    assert plan_of(result).count("[token_ids(") == 1
+    assert plan_of(result).count(") ArrowEvalPython") == 1
     assert "Exchange" not in plan_of(result)
     assert values(result) == sorted(expected)

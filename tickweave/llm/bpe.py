@@ -19,9 +19,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickweave.llm.batches import struct_array
 from tickweave.llm.rows import with_fields
 from tickweave.llm.words import bounds_of
 
@@ -122,19 +124,38 @@ class Encoder:
         return pa.ListArray.from_arrays(bounds_of([len(part) // ids.itemsize for part in packed]), ids)
 
 
+class Decoder:
+    """Decodes lists of token ids, a batch at a time."""
+
+    def __init__(self, vocabulary: Sequence[bytes | None]) -> None:
+        self._tokens = pa.array([*vocabulary, None], pa.binary())
+
+    def decode(self, lists: pa.Array) -> pa.Array:
+        """The bytes of each list; null if it is null or holds a null or unknown id."""
+        ids, unknown = pc.fill_null(lists.flatten(), _NO_TOKEN).to_numpy(), len(self._tokens) - 1
+        pieces = self._tokens.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
+        bounds = bounds_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+
+
+def token_ids(text: Column | str, vocabulary: Broadcast, pattern: str = SPLIT_PATTERN) -> Column:
+    """`encode` as a column. Spark runs a function over its batches in the same process, so ids need not leave it."""
+
+    @F.arrow_udf("array<int>")
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(Encoder(vocabulary.value, pattern).encode, batches)
+
+    return encoded(text)
+
+
 def encode(docs: DataFrame, vocabulary: Sequence[bytes | None], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add ``token_ids``: each match of the pattern in the whole ``text``, encoded without special tokens.
 
     A null or empty text has no tokens. Every row is kept, and so is every other column that has another name.
     Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(list(vocabulary))
-
-    @F.arrow_udf("array<int>")
-    def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        yield from map(Encoder(shared.value, pattern).encode, batches)
-
-    return with_fields(docs, F.struct(token_ids("text").alias("token_ids")))
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    return with_fields(docs, F.struct(token_ids("text", shared, pattern).alias("token_ids")))
 
 
 def decode(rows: DataFrame, vocabulary: Sequence[bytes | None]) -> DataFrame:
@@ -142,13 +163,22 @@ def decode(rows: DataFrame, vocabulary: Sequence[bytes | None]) -> DataFrame:
 
     Every row is kept, and so is every other column that has another name.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(pa.array([*vocabulary, None], pa.binary()))
+    shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     @F.arrow_udf("binary")
-    def decoded(lists: pa.Array) -> pa.Array:
-        tokens, ids = shared.value, pc.fill_null(lists.flatten(), _NO_TOKEN).to_numpy()
-        pieces = tokens.take(np.where((ids >= 0) & (ids < len(tokens)), ids, len(tokens) - 1))
-        bounds = bounds_of(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
-        return pc.binary_join(pa.ListArray.from_arrays(bounds, pieces, mask=lists.is_null()), b"")
+    def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(Decoder(shared.value).decode, batches)
 
     return with_fields(rows, F.struct(decoded("token_ids").alias("decoded")))
+
+
+def round_trip(docs: DataFrame, vocabulary: Sequence[bytes | None], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` followed by `decode`, in one pass through Python."""
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+
+    @F.arrow_udf("token_ids array<int>, decoded binary")
+    def with_decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = Decoder(shared.value)
+        yield from (struct_array(token_ids=lists, decoded=decoder.decode(lists)) for lists in batches)
+
+    return with_fields(docs, with_decoded(token_ids("text", shared, pattern)))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickweave.llm import backoff, bpe, language, mixing, search, simhash, spotsigs, substrings, surrogates
+from tickweave.llm.batches import struct_array
+from tickweave.llm.rows import with_fields
 from tickweave.session import prepare
 from tickweave.sources.tables import table_path
 
@@ -58,21 +61,25 @@ def temperature_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.mix(_documents(spark, data_dir, "source"))
 
 
-def _ids_digest(token_ids: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in token_ids]
-    return pa.array(digests, pa.string())
+def _sha256(buffers: Iterable) -> pa.Array:
+    return pa.array([hashlib.sha256(buffer).hexdigest() for buffer in buffers], pa.string())
 
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_path: str | None = None) -> DataFrame:
     """Every document's number of BPE tokens, and digests of their ids and of the bytes that they decode to."""
-    vocabulary = bpe.read_vocabulary(ranks_path)
-    encoded = bpe.encode(_documents(spark, data_dir), vocabulary).drop("text")
-    return bpe.decode(encoded, vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_digest, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    vocabulary = spark.sparkContext.broadcast(bpe.read_vocabulary(ranks_path))
+
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = bpe.Decoder(vocabulary.value)
+        for lists in batches:
+            yield struct_array(
+                n_tokens=lists.value_lengths().cast(pa.int64()),
+                ids_sha256=_sha256(ids.values.to_numpy().astype("<u4") for ids in lists),
+                decoded_sha256=_sha256(decoder.decode(lists).to_pylist()),
+            )
+
+    return with_fields(_documents(spark, data_dir), digests(bpe.token_ids("text", vocabulary))).drop("text")
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
