@@ -30,6 +30,13 @@ PREFERRED = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
+PREFERRED_ON_CLUSTERS = {
+    # A Python worker that neither reads nor writes for so long is ended and its task retried, or a stalled connection
+    # would hold the job for ever. A batch takes seconds; raise this for single texts of a hundred megabytes.
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "60",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole application runs in one process."""
@@ -53,8 +60,8 @@ def prepare(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a session, and the preferred ones that it leaves unset."""
     for key, value in REQUIRED.items():
         spark.conf.set(key, value)
-    local = _local_preferences(spark.sparkContext.defaultParallelism) if is_local(spark) else {}
-    for key, value in (PREFERRED | local).items():
+    further = _local_preferences(spark.sparkContext.defaultParallelism) if is_local(spark) else PREFERRED_ON_CLUSTERS
+    for key, value in (PREFERRED | further).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
