@@ -50,8 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, and whether they decode to its text. A null text is empty."""
     prepare(spark)
-    vocabulary = bpe.read_vocabulary()
-    coded = bpe.decode(bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary), vocabulary)
+    coded = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), bpe.read_vocabulary())
     round_trip = (F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")).alias("round_trip")
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return coded.select("doc_id", "lang", "source", n_tokens, "token_ids", round_trip)
