@@ -58,7 +58,7 @@ class Kind:
     caseless: bool = False
 
 
-# Every repetition is bounded, so matching takes linear time. Where two kinds fit, the earlier one wins.
+# Repetitions are bounded by the formats, so matching takes linear time. Where two kinds fit, the earlier one wins.
 _FORMATTED = (
     Kind(
         "email",
@@ -80,7 +80,7 @@ _FORMATTED = (
 # A key with a well-known prefix, or a long value with a digit that is assigned to a telling name.
 _SECRET = (
     r"(?=[\w/+-]{16})(?=[\w/+-]{0,255}?\d)"
-    r"""(?:(?=AKIA|gh[pousr]_|sk[-_]|xox[abp]-)|(?<=(?i:token|secret|password|key)["']? ?[:=] ?["']?))[\w/+-]{16,256}"""
+    r"""(?:(?=AKIA|gh[pousr]_|sk[-_]|xox[abp]-)|(?<=(?i:token|secret|password|key)["']? ?[:=] ?["']?))[\w/+-]{16,}+"""
 )
 KINDS = (*_FORMATTED, Kind(GIVEN_NAME, _GIVEN, caseless=True), Kind(SURNAME, r"\p{L}+", caseless=True))
 SEPARATORS = "[ ().-]"

@@ -49,6 +49,7 @@ _ALPHABETS = {
     "[αεηιουωάέήίόύώ]": "αεηιου",
     r"\p{IsGreek}": "βγδζθκλμνπρστφχ",
 }
+_HEXADECIMAL = {r"\d": "0123456789", "[a-f]": "abcdef"}
 # The first and last code point of a run of letters, for scripts that are not split into vowels and consonants.
 _LETTER_RUNS = {
     "Hebrew": (0x05D0, 0x05EA),
@@ -77,17 +78,19 @@ def _hmac(key: bytes, message: Column) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, message.cast("binary")), 256))), 256)
 
 
-def _redraw(template: Column, seed: Column, hexadecimal: Column) -> Column:
-    """Replace each letter and digit by a random one of its class and case."""
+def _all_alphabets() -> dict[str, str]:
     alphabets = dict(_ALPHABETS)
     for script, (first, last) in _LETTER_RUNS.items():
         alphabets[rf"\p{{Is{script}}}"] = "".join(map(chr, range(first, last + 1)))
-    alphabets[r"[\p{L}\p{N}]"] = alphabets[r"\p{IsLatin}"]
+    return {**alphabets, r"[\p{L}\p{N}]": alphabets[r"\p{IsLatin}"]}
+
+
+def _redraw(template: Column, seed: Column, alphabets: dict[str, str]) -> Column:
+    """Replace each letter and digit by a random one of its class and case."""
 
     def draw(character: Column, place: Column) -> Column:
         small = F.lower(character)
-        classes = [(small.rlike(members), letters) for members, letters in alphabets.items()]
-        alphabet = first_case([(hexadecimal & small.rlike("[a-f]"), "abcdef"), *classes], character)
+        alphabet = first_case(((small.rlike(members), letters) for members, letters in alphabets.items()), character)
         drawn = F.substr(alphabet, F.pmod(F.xxhash64(seed, place), F.length(alphabet)) + 1, F.lit(1))
         return F.when(small == character, drawn).otherwise(F.upper(drawn))
 
@@ -141,6 +144,7 @@ def _draws(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
     lengthened = F.rpad(body, width, F.right(body, F.lit(1)))
     template = F.when(kind == SURNAME, F.rpad(F.lit(""), width, syllable)).otherwise(lengthened)
     hexadecimal = kind.isin("ipv6", SECRET) & body.rlike("^[0-9A-Fa-f:-]*$")
+    redrawn = F.when(hexadecimal, _redraw(template, seed, _HEXADECIMAL))
     finished = [
         (kind == "ipv4", _redraw_address(identity, seed, extra > 0)),
         (kind == "card", _with_luhn_digit(drawn, identity)),
@@ -149,7 +153,7 @@ def _draws(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
     return (
         pending.withColumns({"head": kept(_KEPT_HEADS), "tail": kept(_KEPT_TAILS)})
         .withColumns({"body": middle, "seed": _hmac(key, F.concat_ws(" ", F.lit(attempt), kind, identity))})
-        .withColumn("drawn", F.concat("head", _redraw(template, seed, hexadecimal), "tail"))
+        .withColumn("drawn", F.concat("head", redrawn.otherwise(_redraw(template, seed, _all_alphabets())), "tail"))
         .select(*_ENTITY, first_case(finished, drawn).alias("surrogate"))
     )
 
@@ -185,17 +189,18 @@ def assign(found: DataFrame, key: bytes) -> DataFrame:
 
 def _laid_out(surrogate: Column, mention: Column, kind: Column) -> Column:
     """A surrogate with the separators and case of one mention. What a widened one has in excess goes at the end."""
-    spaced = entities.is_spaced(kind)
+    spaced, caseless = entities.is_spaced(kind), entities.is_caseless(kind)
 
     def used(text: Column) -> Column:
         return F.length(F.when(spaced, F.regexp_replace(text, entities.SEPARATORS, "")).otherwise(text))
 
     def lay(character: Column, place: Column) -> Column:
         new = F.substr(surrogate, used(F.left(mention, place + 1)), F.lit(1))
-        capital = entities.is_caseless(kind) & (character != F.lower(character))
+        capital = caseless & (character != F.lower(character))
         return first_case([(spaced & character.rlike(entities.SEPARATORS), character), (capital, F.upper(new))], new)
 
-    return F.concat(_respell(mention, lay), F.substr(surrogate, used(mention) + 1))
+    laid_out = F.concat(_respell(mention, lay), F.substr(surrogate, used(mention) + 1))
+    return F.when(spaced | caseless, laid_out).otherwise(surrogate)
 
 
 def _mentions(rows: DataFrame) -> DataFrame:
