@@ -134,8 +134,8 @@ def test_no_bar_is_delivered_once_the_context_has_failed(spark, tape, tmp_path,
     assert not spark.streams.active
 
 
-def test_a_backlog_keeps_its_rows_from_before_1970(spark, tmp_path):
-    times = [at("00:00", "0001-01-01"), at("23:59:30", "1969-12-31"), at("12:00")]
+def test_a_backlog_keeps_its_rows_whatever_their_year(spark, tmp_path):
+    times = [at("00:00", "0001-01-01"), at("23:59:30", "1969-12-31"), at("12:00"), at("12:00", "9999-12-30")]
     feeds = {
         "trades": [trade("A", time, price) for time in times for price in (90.0, 110.0)],
         "articles": [article("rally", time) for time in times],
