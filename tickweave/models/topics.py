@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 from tickweave.functions.text import article_text, words
 from tickweave.functions.times import utc_day
 from tickweave.operators.news import published
-from tickweave.scratch import materialize
+from tickweave.scratch import materialize, temporary
 
 HASH_BUCKETS = 2**16
 
-_LABEL_WORDS, _PASSES = 6, 12
+_LABEL_WORDS, _PASSES, _STARTS = 6, 10, 2
 # A word says nothing about themes if more than this many articles, and more than this share of them, use it.
 _FEW_ARTICLES, _GREATEST_SHARE = 3, 0.18
 # Whatever favours large topics merges themes: learned topic shares, or weight that the prior or the random start
@@ -41,13 +41,19 @@ def _stop_words(documents: DataFrame) -> list[str]:
 
 
 def fit_topics(documents: DataFrame, path: str, topics: int) -> None:
-    """Fit and save a model of one or more articles with ``terms``."""
+    """Fit and save a model of one or more articles with ``terms``.
+
+    A random start now and then ends with two themes in one topic, so the likeliest of several fits is kept.
+    """
     features = [
         StopWordsRemover(inputCol="terms", outputCol="content", stopWords=_stop_words(documents), caseSensitive=True),
         HashingTF(inputCol="content", outputCol="features", numFeatures=HASH_BUCKETS),
     ]
-    learner = LDA(k=topics, seed=0, maxIter=_PASSES, subsamplingRate=1.0, **_LEARNING)
-    model = learner.fit(PipelineModel(features).transform(documents))
+    hashed = PipelineModel(features).transform(documents).select("features")
+    with temporary(hashed, "hashed-articles") as examples:
+        learner = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, **_LEARNING)
+        fits = (learner.setSeed(seed).fit(examples) for seed in range(_STARTS))
+        model = max(fits, key=lambda fit: fit.logLikelihood(examples))
     PipelineModel([*features, model]).save(f"{path}/model")
 
 
