@@ -77,12 +77,14 @@ _FORMATTED = (
         spaced=True,
     ),
 )
-# A key with a well-known prefix, or a long value with a digit that is assigned to a telling name.
+# How the access keys of some common services begin.
+KEY_PREFIXES = "AKIA|gh[pousr]_|sk_(?:live|test)_|xox[abp]-"
+# A key with such a prefix, or a long value that is assigned to a telling name and is not just one plain word.
 _SECRET = (
-    r"(?=[\w/+-]{16})(?=[\w/+-]{0,255}?\d)"
-    r"""(?:(?=AKIA|gh[pousr]_|sk[-_]|xox[abp]-)|(?<=(?i:token|secret|password|key)["']? ?[:=] ?["']?))[\w/+-]{16,}+"""
+    rf"(?=[\w/+-]{{16}})(?:(?={KEY_PREFIXES})|(?![A-Z]?[a-z]++{_END})"
+    r"""(?<=(?i:token|secret|password|key)["']? ?[:=] ?["']?))[\w/+-]++"""
 )
-KINDS = (*_FORMATTED, Kind(GIVEN_NAME, _GIVEN, caseless=True), Kind(SURNAME, r"\p{L}+", caseless=True))
+KINDS = (*_FORMATTED, Kind(GIVEN_NAME, _GIVEN, caseless=True), Kind(SURNAME, _FAMILY, caseless=True))
 SEPARATORS = "[ ().-]"
 
 
@@ -96,12 +98,12 @@ def possible_mentions(text: Column) -> Column:
     """The patterns that are worth searching one text for; for most texts there are none.
 
     A name counts once it stands with a given name or a title. From then on each of its words is a mention wherever
-    that text has it, so a surname alone is found too. All other kinds need a digit or an "@".
+    that text has it, so a surname alone is found too. All other kinds need a digit, a sign or a key's prefix.
     """
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 2), " ")
     name_words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(r"\p{L}{2,}"), 0))
     formatted = F.array(F.lit("|".join([*(kind.pattern for kind in _FORMATTED), _SECRET])))
-    return F.concat(F.when(text.rlike("[0-9@]"), formatted).otherwise(F.array()), name_words)
+    return F.concat(F.when(text.rlike("[0-9@:=_-]") | text.contains("AKIA"), formatted).otherwise(F.array()), name_words)
 
 
 def mention_pattern(possible: Column) -> Column:

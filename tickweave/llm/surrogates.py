@@ -32,7 +32,7 @@ _KEPT_HEADS = {
     "phone": r"^\+(?:[17]|\d\d)",
     "card": r"^\d",
     "iban": r"^....",
-    SECRET: r"^(?:AKIA|gh[pousr]_|sk[-_]|xox[abp]-)",
+    SECRET: f"^(?:{entities.KEY_PREFIXES})",
 }
 _KEPT_TAILS = {
     "email": r"\.\p{L}+$",
