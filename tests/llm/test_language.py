@@ -55,6 +55,14 @@ def test_odd_rows(spark):
     assert all(score == 0 if lang == "und" else 0.5 < score <= 1 for _, lang, score in rows)
 
 
+def test_a_long_text_in_two_languages_scores_lower_than_one_in_either(spark):
+    model = language.fit(documents(spark, [(1, "aaa " * 50, "a"), (2, "bbb " * 50, "b")], SCHEMA))
+    docs = documents(spark, [(1, "aaa " * 1000), (2, "bbb " * 495 + "aaa " * 505)])
+    (_, *pure), (_, *mixed) = values(model.identify(docs), "doc_id", "lang_pred", "score")
+    assert pure == ["a", pytest.approx(1)]
+    assert mixed == ["a", pytest.approx(0.65, abs=0.1)]
+
+
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same", "b"), (2, "same", "a")], SCHEMA)
     assert values(language.fit(docs).identify(docs), "lang_pred", "score") == [("a", 0.5)] * 2

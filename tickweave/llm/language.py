@@ -24,6 +24,9 @@ UNDETERMINED = "und"
 # 512 languages at the default number of buckets, or 128 MB to broadcast.
 MOST_WEIGHTS = 1 << 25
 
+# Naive Bayes is certain about any long text, even one that is half in another language. So the evidence of a whole
+# text is weighed as if it had at most this many characters, which never changes the language that wins.
+_CONVINCING_LENGTH = 12
 _MULTIPLIER = np.uint32(0x9E3779B1)
 
 
@@ -59,7 +62,7 @@ class LanguageModel:
     bits: int
 
     def identify(self, docs: DataFrame) -> DataFrame:
-        """Add ``lang_pred``, the likeliest language of each whole ``text``, and ``score``, its posterior.
+        """Add ``lang_pred``, the likeliest language of each whole ``text``, and ``score``, its tempered posterior.
 
         A text that is null or has no letter is "und" with score 0, as is every text if nothing was learned. A tie
         goes to the first language in ascending order. Every row is kept, and so are its other columns unless they
@@ -77,6 +80,7 @@ class LanguageModel:
                     total += np.add.reduceat(weights.take(buckets), starts)
             # Each length of n-gram tells the same text again, which would make the posterior overconfident.
             joint = evidence / longest + log_priors[:, None]
+            joint /= np.maximum(pc.utf8_length(texts).to_numpy() / _CONVINCING_LENGTH, 1)
             posterior = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
             lettered = pc.binary_length(texts).to_numpy() > 0
             chosen = pa.array(names).take(np.where(lettered, joint.argmax(axis=0), len(names) - 1))
