@@ -21,7 +21,7 @@ MIN_LANGUAGE_SCORE = 0.65
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents whose language a model of the labelled ones cannot tell, and fill in missing labels.
 
-    Null texts and texts without a letter go, and so does everything if no document has a label.
+    That takes null texts, texts without a letter, even mixes of languages, and everything if no document has a label.
     """
     prepare(spark)
     identified = language.fit(docs).identify(boxed(docs, text=F.col("text")))
