@@ -219,6 +219,13 @@ def test_a_theme_is_found_in_words_beyond_the_twenty_thousand_commonest(spark, t
     assert daily[daily.top_terms.str.startswith("seldom")].article_count.sum() >= 0.8 * len(rare)
 
 
+@pytest.mark.parametrize(("titles", "sizes"), [(["the", None], {None: 2}), (["rally", "Rally", "of"], {0: 2, None: 1})])
+def test_only_an_article_without_content_words_has_no_topic(spark, tmp_path, titles, sizes):
+    articles = frame(spark, "articles", [article(title, at("12:00"), url=str(n)) for n, title in enumerate(titles)])
+    daily = topics.news_topics(distinct_articles(articles), str(tmp_path))
+    assert dict(values(daily, "topic", "article_count")) == sizes
+
+
 def test_topics_account_for_every_published_article(spark, data_dir):
     published = stated("distinct_articles", data_dir).published_at.count()
     assert sum(count for (count,) in values(learning.news_topics(spark, data_dir), "article_count")) == published

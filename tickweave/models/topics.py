@@ -1,4 +1,4 @@
-"""Themes in the news, found without labels by latent Dirichlet allocation (Hoffman et al., 2010).
+"""Themes in the news, found without labels by bisecting k-means on the cosine of articles (Steinbach et al., 2000).
 
 Words are hashed, so the model has a fixed size however many there are, and every pass reads every article.
 """
@@ -6,25 +6,21 @@ Words are hashed, so the model has a fixed size however many there are, and ever
 from __future__ import annotations
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import HashingTF, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickweave.functions.text import article_text, words
 from tickweave.functions.times import utc_day
 from tickweave.operators.news import published
-from tickweave.scratch import materialize, temporary
+from tickweave.scratch import materialize
 
 HASH_BUCKETS = 2**16
 
-_LABEL_WORDS, _PASSES, _STARTS = 6, 10, 2
+_LABEL_WORDS, _PASSES_PER_SPLIT = 6, 10
 # A word says nothing about themes if more than this many articles, and more than this share of them, use it.
 _FEW_ARTICLES, _GREATEST_SHARE = 3, 0.18
-# Whatever favours large topics merges themes: learned topic shares, or weight that the prior or the random start
-# leave in the many empty buckets. So shares are fixed, the prior is small, and the first pass replaces the start.
-_LEARNING = {"optimizeDocConcentration": False, "topicConcentration": 0.001, "learningOffset": 1e-6}
 
 
 def with_terms(articles: DataFrame) -> DataFrame:
@@ -40,33 +36,26 @@ def _stop_words(documents: DataFrame) -> list[str]:
     return [*StopWordsRemover.loadDefaultStopWords("english"), *(row.term for row in everywhere.collect())]
 
 
-def fit_topics(documents: DataFrame, path: str, topics: int) -> None:
-    """Fit and save a model of one or more articles with ``terms``.
-
-    A random start now and then ends with two themes in one topic, so the likeliest of several fits is kept.
-    """
+def fit_topics(documents: DataFrame, path: str, topics: int) -> bool:
+    """Fit and save a model of articles with ``terms``. False if none of them has a content word."""
     features = [
         StopWordsRemover(inputCol="terms", outputCol="content", stopWords=_stop_words(documents), caseSensitive=True),
         HashingTF(inputCol="content", outputCol="features", numFeatures=HASH_BUCKETS),
     ]
-    hashed = PipelineModel(features).transform(documents).select("features")
-    with temporary(hashed, "hashed-articles") as examples:
-        learner = LDA(k=topics, maxIter=_PASSES, subsamplingRate=1.0, **_LEARNING)
-        fits = (learner.setSeed(seed).fit(examples) for seed in range(_STARTS))
-        model = max(fits, key=lambda fit: fit.logLikelihood(examples))
-    PipelineModel([*features, model]).save(f"{path}/model")
+    examples = PipelineModel(features).transform(documents).where(F.size("content") > 0)
+    if examples.isEmpty():
+        return False
+    learner = BisectingKMeans(k=topics, seed=0, maxIter=_PASSES_PER_SPLIT, distanceMeasure="cosine")
+    PipelineModel([*features, learner.setPredictionCol("topic").fit(examples)]).save(f"{path}/model")
+    return True
 
 
 def assign_topics(documents: DataFrame, path: str) -> DataFrame:
-    """Add each article's ``content`` words and its main ``topic`` under a saved model; null without such words."""
-    strongest = F.array_max("mixture")
-    return (
-        PipelineModel.load(f"{path}/model")
-        .transform(documents)
-        .withColumn("mixture", vector_to_array(F.col("topicDistribution")))
-        .withColumn("topic", F.when(strongest > 0, F.array_position("mixture", strongest) - 1).cast("int"))
-        .select(*documents.columns, "content", "topic")
-    )
+    """Add each article's ``content`` words and its ``topic`` under a saved model; null without such words."""
+    *features, model = PipelineModel.load(f"{path}/model").stages
+    hashed, has_content = PipelineModel(features).transform(documents), F.size("content") > 0
+    themed = model.transform(hashed.where(has_content)).unionByName(hashed.where(~has_content), True)
+    return themed.drop("features")
 
 
 def topic_labels(themed: DataFrame) -> DataFrame:
@@ -87,11 +76,10 @@ def news_topics(distinct: DataFrame, path: str, topics: int = 8) -> DataFrame:
     """Per day and theme: its articles, their share of that day's news, and their mean sentiment."""
     dated = with_terms(published(distinct)).withColumn("day", utc_day("published_at"))
     documents = materialize(dated.select("day", "sentiment_score", "terms"), "documents")
-    if documents.isEmpty():
-        themed = documents.withColumns({"content": F.col("terms"), "topic": F.lit(None).cast("int")})
-    else:
-        fit_topics(documents, path, topics)
+    if fit_topics(documents, path, topics):
         themed = materialize(assign_topics(documents, path).drop("terms"), "themes")
+    else:
+        themed = documents.withColumns({"content": F.col("terms"), "topic": F.lit(None).cast("int")})
     return (
         themed.groupBy("day", "topic")
         .agg(F.count("*").alias("article_count"), F.avg("sentiment_score").alias("avg_sentiment"))
