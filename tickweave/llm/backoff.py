@@ -84,6 +84,7 @@ class _Tokens:
     def grams(self, order: int) -> list[_Grams]:
         """The n-grams of each length up to ``order``, with how often the block's training texts have them."""
         openings, size = self.bounds[:-1], len(self.keys)
+        # For each place: whether a whole n-gram of the next length ends there, and which of the last length does.
         whole = np.ones(len(self.flat), bool)
         whole[openings] = False
         counted = np.repeat(self._trained, np.diff(self.bounds)) & whole
@@ -147,6 +148,8 @@ class _Automaton:
             if length > 1:
                 discounted = np.maximum(count - discount, 0) / np.maximum(context_count, 1).take(grams.context)
                 probability = discounted + backoff.take(grams.context) * probability.take(grams.suffix)
+            # An arc leaves the state of its n-gram's context. It leads where that of the suffix does, unless the
+            # n-gram has followers and so is a state of its own, which then fails to that one.
             sources, states = states.take(grams.context), states.take(grams.suffix)
             if length < len(levels):
                 backoff = discount * followers / np.maximum(count, 1)

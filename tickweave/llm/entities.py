@@ -98,12 +98,13 @@ def possible_mentions(text: Column) -> Column:
     """The patterns that are worth searching one text for; for most texts there are none.
 
     A name counts once it stands with a given name or a title. From then on each of its words is a mention wherever
-    that text has it, so a surname alone is found too. All other kinds need a digit, a sign or a key's prefix.
+    that text has it, so a surname alone is found too. Other kinds need a digit, a sign or a key's prefix.
     """
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 2), " ")
     name_words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(r"\p{L}{2,}"), 0))
     formatted = F.array(F.lit("|".join([*(kind.pattern for kind in _FORMATTED), _SECRET])))
-    return F.concat(F.when(text.rlike("[0-9@:=_-]") | text.contains("AKIA"), formatted).otherwise(F.array()), name_words)
+    has_clue = text.rlike("[0-9@:=_-]") | text.contains("AKIA")
+    return F.concat(F.when(has_clue, formatted).otherwise(F.array()), name_words)
 
 
 def mention_pattern(possible: Column) -> Column:
