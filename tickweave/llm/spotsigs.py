@@ -126,8 +126,12 @@ def _postings(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _with_leaders(postings: DataFrame) -> DataFrame:
-    """Each set paired with the shortest of every list that it is in. This already joins most of a group of copies."""
-    leaders = postings.groupBy(*_LIST).agg(F.min(F.struct("length", "id"))["id"].alias("other"))
+    """Each set paired with the leader of every list that it is in, which already joins most of a group of copies.
+
+    The leader has the fewest rarer signatures. Among edited copies that is the original, which most of them match.
+    """
+    rarer = (F.col("length") - F.col("reach")).alias("rarer")
+    leaders = postings.groupBy(*_LIST).agg(F.min(F.struct(rarer, "length", "id"))["id"].alias("other"))
     return salted_lookup(postings, leaders, _LIST, ["id"]).select("id", "other")
 
 
@@ -136,16 +140,18 @@ def _across_classes(postings: DataFrame, roots: DataFrame, threshold: float) ->
     members = postings.join(roots.toDF("id", "root"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     groups = members.groupBy(*_LIST, "root").agg(F.min("length").alias("length"), F.max("reach").alias("reach"))
     overlap = threshold / (1 + threshold) - _LENIENCE
-    shorter = groups.where(F.col("reach") >= 2 * overlap * F.col("length"))
+    can_match = F.least("reach", "rival_reach") >= overlap * (F.col("length") + F.col("rival_length"))
+    rival = [*_LIST, "rival", "rival_length", "rival_reach"]
+    shorter = groups.where(F.col("reach") >= 2 * overlap * F.col("length")).toDF(*rival)
     rivals = (
-        salted_lookup(groups, shorter.toDF(*_LIST, "rival", "rival_length", "rival_reach"), _LIST, ["root"])
-        .where(F.struct("rival_length", "rival") < F.struct("length", "root"))
-        .where(F.least("reach", "rival_reach") >= overlap * (F.col("length") + F.col("rival_length")))
-        .select(*_LIST, "root", "rival")
+        salted_lookup(groups, shorter, _LIST, ["root"])
+        .where((F.struct("rival_length", "rival") < F.struct("length", "root")) & can_match)
+        .select("root", *rival)
     )
     challenged = salted_lookup(members, materialize(rivals, "rival-classes"), [*_LIST, "root"], ["id"])
-    others = members.select(*_LIST, "root", "id").toDF(*_LIST, "rival", "other")
-    return salted_lookup(challenged, others, [*_LIST, "rival"], ["id"]).select("id", "other")
+    challenged = challenged.where(can_match).drop("rival_length", "rival_reach")
+    others = members.select(*_LIST, "root", "length", "reach", "id").toDF(*rival, "other")
+    return salted_lookup(challenged, others, [*_LIST, "rival"], ["id"]).where(can_match).select("id", "other")
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
