@@ -151,7 +151,7 @@ def _across_classes(postings: DataFrame, roots: DataFrame, threshold: float) ->
     challenged = salted_lookup(members, materialize(rivals, "rival-classes"), [*_LIST, "root"], ["id"])
     challenged = challenged.where(can_match).drop("rival_length", "rival_reach")
     others = members.select(*_LIST, "root", "length", "reach", "id").toDF(*rival, "other")
-    return salted_lookup(challenged, others, [*_LIST, "rival"], ["id"]).where(can_match).select("id", "other")
+    return salted_lookup(others, challenged, [*_LIST, "rival"], ["other"]).where(can_match).select("id", "other")
 
 
 def _matching(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
