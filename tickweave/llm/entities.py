@@ -32,16 +32,31 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Γεωργία Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
 }
-# Forms of address in English, German, French and Spanish.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Forms of address in English, German, French and Spanish. The abbreviated ones may end in a full stop.
+_TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sr|Sra)\.?|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora)"
 
 _BEGIN, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
 _FAMILY = r"(?:O')?(?:\p{Lu}\p{Ll}{1,30}){1,2}"
-# Two capitalised words that differ, of which the first is a title or a given name. The second group is the name.
+_NAME_WORD = rf"(?!{_TITLE}{_END}){_FAMILY}(?:-{_FAMILY})?{_END}"
+# What may stand between two words of a name: initials, and particles such as "van der".
+_LINK = r" (?:\p{Lu}\. ?){0,2}(?:(?:v[ao]n|del?|d[aiu]) (?:(?:de[nr]|la|los) )?)?"
+# Up to four capitalised words that follow titles or begin with a given name. The second group is the name.
 _PERSON = (
-    rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+\.? \p{{Lu}}[\p{{Ll}}']){_BEGIN}(?!(\p{{L}}+) \1{_END})"
-    rf"(?:(?:{'|'.join(TITLES)})\.? |(?={_GIVEN} ))((?:{_GIVEN} ){{0,2}}{_FAMILY}(?:-{_FAMILY})?){_END}"
+    rf"(?=\p{{Lu}}\p{{Ll}}{{1,30}}+(?:-|\.?{_LINK})\p{{Lu}}[\p{{Ll}}']){_BEGIN}(?!(\p{{L}}+) \1{_END})"
+    rf"(?:{_TITLE}(?: {_TITLE}){{0,2}}{_LINK}|(?={_GIVEN}(?:-{_FAMILY})?{_LINK}{_NAME_WORD}))"
+    rf"({_NAME_WORD}(?:{_LINK}{_NAME_WORD}){{0,3}})"
+)
+# The words for a street that follow its name in English and German, and that precede it in French and Spanish.
+_STREET = " (?:Street|Road|Avenue|Lane|Drive|Boulevard)"
+_STRASSE = "(?:straße|strasse|gasse|allee)"
+_RUE = " (?:rue|avenue|boulevard) (?:de la |des? |du )?"
+_CALLE = "(?:[Cc]alle|[Aa]venida) (?:de la |del? )?"
+STREET_WORDS = f"{_STREET}$|{_STRASSE} |{_RUE}|^{_CALLE}"
+_STREET_NAME = rf"{_FAMILY}(?:[ -]{_FAMILY}){{0,2}}"
+_STREET_ADDRESS = (
+    rf"\d{{1,5}}(?: {_STREET_NAME}{_STREET}|,?{_RUE}{_STREET_NAME})"
+    rf"|(?:\p{{Lu}}\p{{Ll}}{{2,30}}{_STRASSE}|{_CALLE}{_STREET_NAME},?) \d{{1,5}}"
 )
 _OCTET, _HEXTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)", "[0-9A-Fa-f]{1,4}"
 _SHORTENED_IPV6 = f"[0-9A-Fa-f]{{4}}:(?:{_HEXTET}:){{0,5}}(?::{_HEXTET}){{1,6}}"
@@ -70,12 +85,14 @@ _FORMATTED = (
     Kind("national_id", r"\d{3}-\d{2}-\d{4}", spaced=True),
     Kind("ipv4", rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
     Kind("ipv6", rf"(?=[A-Fa-f:]{{0,9}}\d)(?:(?:{_HEXTET}:){{7}}{_HEXTET}|{_SHORTENED_IPV6})", caseless=True),
+    Kind("mac", "[0-9A-Fa-f]{2}(?::[0-9A-Fa-f]{2}){5}", caseless=True),
     # A leading "+1 " is left outside the mention, so a number is one entity with and without it.
     Kind(
         "phone",
         rf"{_NORTH_AMERICAN}|\+(?!1[ .-]{_NORTH_AMERICAN})[1-9](?:\)?[ .-]?\(?\d){{7,14}}",
         spaced=True,
     ),
+    Kind("street", _STREET_ADDRESS),
 )
 # How the access keys of some common services begin.
 KEY_PREFIXES = "AKIA|gh[pousr]_|sk_(?:live|test)_|xox[abp]-"
@@ -98,10 +115,11 @@ def possible_mentions(text: Column) -> Column:
     """The patterns that are worth searching one text for; for most texts there are none.
 
     A name counts once it stands with a given name or a title. From then on each of its words is a mention wherever
-    that text has it, so a surname alone is found too. Other kinds need a digit, a sign or a key's prefix.
+    that text has it, so a surname alone is found too. Initials and particles are no mentions, and a given name that is
+    not listed passes for a surname. Other kinds need a digit, a sign or a key's prefix.
     """
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 2), " ")
-    name_words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(r"\p{L}{2,}"), 0))
+    name_words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(r"\p{Lu}\p{L}+"), 0))
     formatted = F.array(F.lit("|".join([*(kind.pattern for kind in _FORMATTED), _SECRET])))
     has_clue = text.rlike("[0-9@:=_-]") | text.contains("AKIA")
     return F.concat(F.when(has_clue, formatted).otherwise(F.array()), name_words)

@@ -130,6 +130,13 @@ def _with_iban_digits(drawn: Column) -> Column:
     return F.concat(country, F.lpad((98 - remainder).cast("string"), 2, "0"), account)
 
 
+def _with_street_word(drawn: Column, original: Column) -> Column:
+    """Put an address's word for a street back, and let its house number begin with no zero."""
+    word = F.lit(entities.STREET_WORDS)
+    restored = F.overlay(drawn, F.regexp_substr(original, word), F.regexp_instr(original, word))
+    return F.regexp_replace(restored, r"(?<!\d)0", "1")
+
+
 def _draws(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
     """Add to each entity the ``surrogate`` that it draws at one attempt."""
     kind, identity, body, seed, drawn = map(F.col, ("kind", "identity", "body", "seed", "drawn"))
@@ -140,15 +147,16 @@ def _draws(pending: DataFrame, key: bytes, attempt: int) -> DataFrame:
 
     middle = F.substr(identity, F.length("head") + 1, F.length(identity) - F.length("head") - F.length("tail"))
     syllable = first_case(((body.rlike(rf"^\p{{Is{script}}}"), pair) for script, pair in _SYLLABLES.items()), body)
-    width = F.length(body) + F.when(kind == "ipv6", 0).otherwise(extra)
+    width = F.length(body) + F.when(kind.isin("ipv6", "mac", "street"), 0).otherwise(extra)
     lengthened = F.rpad(body, width, F.right(body, F.lit(1)))
     template = F.when(kind == SURNAME, F.rpad(F.lit(""), width, syllable)).otherwise(lengthened)
-    hexadecimal = kind.isin("ipv6", SECRET) & body.rlike("^[0-9A-Fa-f:-]*$")
+    hexadecimal = kind.isin("ipv6", "mac", SECRET) & body.rlike("^[0-9A-Fa-f:-]*$")
     redrawn = F.when(hexadecimal, _redraw(template, seed, _HEXADECIMAL))
     finished = [
         (kind == "ipv4", _redraw_address(identity, seed, extra > 0)),
         (kind == "card", _with_luhn_digit(drawn, identity)),
         (kind == "iban", _with_iban_digits(drawn)),
+        (kind == "street", _with_street_word(drawn, identity)),
     ]
     return (
         pending.withColumns({"head": kept(_KEPT_HEADS), "tail": kept(_KEPT_TAILS)})
@@ -215,11 +223,11 @@ def _mentions(rows: DataFrame) -> DataFrame:
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
-    """Replace e-mail and IP addresses, phone, card, account and identity numbers, secrets and names in ``text``.
+    """Replace names, secrets, e-mail, street and network addresses, and phone, card, account and identity numbers.
 
-    Adds ``replacements``: the ``kind`` and new ``text`` of each mention, in order. The result depends only on the key
-    and the set of entities in the corpus. Values derived from the key are part of the query plan, so protect plans
-    and event logs like the key.
+    Rewrites ``text`` and adds ``replacements``: the ``kind`` and new ``text`` of each mention, in order. The result
+    depends only on the key and the set of entities in the corpus. Values derived from the key are part of the query
+    plan, so protect plans and event logs like the key.
 
     A null text stays null and a text without mentions unchanged; both have no replacements. Every row is kept, also
     with a null or repeated ``doc_id``, and so is every other column that has another name.
