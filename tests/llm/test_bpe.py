@@ -7,11 +7,13 @@ import hashlib
 import os
 import random
 import struct
+import sys
 import unicodedata
 from itertools import product
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,7 +40,7 @@ def assert_same(encoder: bpe.Encoder, expected: tiktoken.Encoding, texts: list[s
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.text(st.characters(exclude_categories=["Cs", "Cn"]) | st.sampled_from(" \n\t'stelrv0.=\x1c\x85\xa0")))
+@given(st.text(st.characters(exclude_categories=["Cs"]) | st.sampled_from(" \n\t'stelrv0.=\x1c\x85\xa0")))
 def test_any_text_is_encoded_as_by_the_library(both, text):
     assert_same(*both, [text])
 
@@ -48,6 +50,12 @@ def test_every_assigned_character_is_split_as_by_the_library(both):
     assert_same(*both, [f"a{character}'s 1{character}{character}  .\n\n{character}" for character in characters])
 
 
+def test_letters_and_numbers_of_recent_unicode_versions_are_split_as_by_the_library(both):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(sys.maxunicode + 1))))
+    recent = [character for character in known if unicodedata.category(character) == "Cn"]
+    assert_same(*both, [f"a{character}'s 1{character}" for character in recent])
+
+
 def test_long_pieces_that_need_backtracking(both):
     letters = "".join(random.Random(3).choices("ethaon", k=20_000))
     assert_same(*both, ["a" * 20_001, "=" * 5003, "-" * 777 + "=" * 99, " " * 999, letters])

@@ -29,11 +29,22 @@ from tickweave.llm.words import bounds_of
 
 # The pieces that the public rank files are applied to: contractions, letters, numbers, other marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The code points of the letters and numbers added after Unicode 16, which the tiktoken library splits as other marks.
+_NEWER_CODE_POINTS = (
+    "558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959 "
+    "10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 "
+    "16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 "
+    "1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED "
+    "1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F"
+).split()
 DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 MOST_TOKENS = 1 << 21
 
 _MEMO_ENTRIES, _LONGEST_REMEMBERED = 600_000, 64
 _NO_TOKEN, _NO_BYTE = -1, chr(256)
+_NEWER_CHARACTER = "[{}]".format(
+    "".join("-".join(chr(int(point, 16)) for point in run.split("-")) for run in _NEWER_CODE_POINTS)
+)
 
 
 def read_vocabulary(path: str | None = None) -> list[bytes | None]:
@@ -74,7 +85,7 @@ class Encoder:
         for spelling, token in self._ids.items():
             self._automaton.add_word(spelling, token)
         self._automaton.make_automaton()
-        self._split = regex.compile(pattern).findall
+        self._pattern = regex.compile(pattern)
         self._compatible = _Memo(self._are_compatible)
         self._pieces = _Memo(self._encode_piece)
 
@@ -117,9 +128,17 @@ class Encoder:
         spelling = piece.encode().decode("latin-1")
         return array("i", [self._ids[spelling]] if spelling in self._ids else self._search(spelling)).tobytes()
 
+    def _split(self, text: str, has_newer: bool) -> list[str]:
+        if not has_newer:
+            return self._pattern.findall(text)
+        masked = regex.sub(_NEWER_CHARACTER, "\N{REPLACEMENT CHARACTER}", text)
+        return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text; none for a null one."""
-        packed = [b"".join(map(self._pieces.__getitem__, self._split(text or ""))) for text in texts.to_pylist()]
+        texts = pc.fill_null(texts, "")
+        split = map(self._split, texts.to_pylist(), pc.match_substring_regex(texts, _NEWER_CHARACTER).to_pylist())
+        packed = [b"".join(map(self._pieces.__getitem__, pieces)) for pieces in split]
         ids = np.frombuffer(b"".join(packed), np.int32)
         return pa.ListArray.from_arrays(bounds_of([len(part) // ids.itemsize for part in packed]), ids)
 
