@@ -85,20 +85,18 @@ def value_at_risk(holdings: DataFrame, clean: DataFrame, percent: int = 95) -> D
             F.sum(F.when(F.col("window_start") == F.col("last_hour"), exposure)).alias("exposure"),
         )
     )
-    # A portfolio has at most one loss per hour of history; it loses nothing where none of its symbols traded.
-    quiet_hours = F.least(scenario_count - F.count("*"), F.lit(tail_length)).cast("int")
-    losses = F.concat(F.collect_list("loss"), F.array_repeat(F.lit(0.0), quiet_hours))
-    tails = scenarios.groupBy("portfolio_id").agg(
+    # A portfolio loses nothing in the hours in which none of its symbols traded. Those have no row, but rank above
+    # its gains and fill what the other hours leave of the tail.
+    portfolio, loss = Window.partitionBy("portfolio_id"), F.col("loss")
+    quiet_hours_above = F.when(loss < 0, scenario_count - F.count("*").over(portfolio)).otherwise(0)
+    rank = F.row_number().over(portfolio.orderBy(loss.desc())) + quiet_hours_above
+    ranked = scenarios.withColumn("tail_loss", F.when(rank <= tail_length, loss))
+    quiet_loss = F.when(F.count("tail_loss") < tail_length, 0.0)
+    return ranked.groupBy("portfolio_id").agg(
         F.sum(exposure).alias("net_exposure"),
-        F.slice(F.sort_array(losses, asc=False), 1, tail_length).alias("tail"),
-    )
-    tail_total = F.aggregate("tail", F.lit(0.0), lambda total, loss: total + loss)
-    return tails.select(
-        "portfolio_id",
-        "net_exposure",
-        F.array_min("tail").alias("value_at_risk"),
-        (tail_total / tail_length).alias("expected_shortfall"),
-        F.array_max("tail").alias("worst_loss"),
+        F.least(F.min("tail_loss"), quiet_loss).alias("value_at_risk"),
+        (F.coalesce(F.sum("tail_loss"), quiet_loss) / tail_length).alias("expected_shortfall"),
+        F.greatest(F.max("tail_loss"), quiet_loss).alias("worst_loss"),
         F.lit(scenario_count).cast("bigint").alias("scenario_count"),
     )
 
