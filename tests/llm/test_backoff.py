@@ -58,6 +58,21 @@ def test_equals_the_recursive_definition(spark, options):
     assert_rows(values(result), [(doc_id, used, *model.scores(text)) for (doc_id, text), used in zip(rows, trained)])
 
 
+@pytest.mark.parametrize("order", [1, 3])
+def test_the_table_has_each_arc_once_with_the_weights_of_the_definition(spark, order):
+    rng = random.Random(4)
+    texts = [*(" ".join(prose(rng, 40, 20)) for _ in range(40)), *ODD_TEXTS, *ODD_TEXTS]
+    model, expected = PlainModel(texts, order), []
+    for gram, count in model.counts.items():
+        *context, token = (backoff.BOUNDARY if part in (START, END) else part for part in gram)
+        state = (START,) if gram == (END,) else gram
+        share = backoff.DISCOUNT * model.followers[state] / max(model.totals[state], 1)
+        weights = math.log10(model.probability(gram)), math.log10(share) if share else None
+        expected.append((" ".join(context), token, count, *weights))
+    assert_rows(values(backoff.arc_table(documents(spark, enumerate(texts)), order, block_bytes=2000)), expected)
+    assert values(backoff.arc_table(documents(spark, []), order)) == []
+
+
 def test_the_definition_is_a_distribution_after_every_context():
     model = PlainModel(["a b c a b d", "b c", ""], 3)
     for context in [(START,), (START, "a"), ("a", "b"), ("d", "b"), ("c", "unseen")]:

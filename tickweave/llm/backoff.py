@@ -8,12 +8,12 @@ The model counts every n-gram of the training documents and smooths by interpola
 Each seen context is a state, each seen n-gram an arc, and each state has a failure arc to its shorter context that
 carries the backoff weight. The whole automaton grows with the corpus and is in no one place. Each block of documents
 gathers the corpus-wide counts of just the states and arcs that its texts can reach, and traverses that part.
-N-grams are told apart by 64-bit hashes.
+`arc_table` gives the whole as a table. N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,10 +29,13 @@ from tickweave.llm.words import Words, bounds_of, extend_hashes, hash_order, has
 from tickweave.scratch import materialize
 
 ORDER, DISCOUNT, PSEUDO_COUNT = 3, 0.9, 0.1
+# How the token before and after each text is spelled. No word can equal it.
+BOUNDARY = "\n"
 
 _ROOT = 0
 _LANE_TOKENS = 128
 _SCORES = "doc_id long, trained boolean, n_tokens long, n_known long, base_score double, score double"
+_ARCS = "state string, token string, count long, weight double, failure_weight double"
 
 
 class _Totals:
@@ -73,14 +76,19 @@ class _Tokens:
     """
 
     def __init__(self, block: pa.RecordBatch) -> None:
-        words = Words.of(pc.ascii_lower(block["text"]))
+        self._words = words = Words.of(pc.ascii_lower(block["text"]))
         numbers, hashes = words.numbered()
-        self.keys, ranks = np.unique(np.append(hashes, hash_texts(pa.array([" "]))), return_inverse=True)
+        self.keys, ranks = np.unique(np.append(hashes, hash_texts(pa.array([BOUNDARY]))), return_inverse=True)
         self.bounds = bounds_of(np.diff(words.bounds) + 2)
         self.flat = np.full(self.bounds[-1], ranks[-1], np.int32)
         self.flat[np.arange(len(numbers)) + 2 * owners_of(words.bounds) + 1] = ranks[numbers]
         self._trained = block["trained"].to_numpy(zero_copy_only=False)
 
+    def spellings(self) -> pa.Array:
+        """The text of each token number."""
+        distinct = pa.concat_arrays([self._words.flat.unique(), pa.array([BOUNDARY], self._words.flat.type)])
+        return distinct.take(np.unique(hash_texts(distinct), return_index=True)[1]).cast(pa.string())
+
     def grams(self, order: int) -> list[_Grams]:
         """The n-grams of each length up to ``order``, with how often the block's training texts have them."""
         openings, size = self.bounds[:-1], len(self.keys)
@@ -133,34 +141,53 @@ def _vocabulary_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
         yield pa.record_batch({"tokens": [int(count[spoken_for].sum())], "distinct": [int(spoken_for.sum())]})
 
 
+@dataclass(frozen=True)
+class _Estimates:
+    """What the model holds for some `_Grams`. ``backoff`` is the share left to unseen followers; 0 without any seen."""
+
+    grams: _Grams
+    count: np.ndarray
+    spoken_for: np.ndarray
+    probability: np.ndarray
+    backoff: np.ndarray
+
+
+def _smooth(levels: list[_Grams], mail: pa.Table, discount: float, mass: float) -> list[_Estimates]:
+    smoothed = []
+    for length, grams in enumerate(levels, 1):
+        count, followers, spoken_for = _corpus_counts(mail, length)
+        if smoothed:
+            shorter = smoothed[-1]
+            discounted = np.maximum(count - discount, 0) / np.maximum(shorter.count, 1).take(grams.context)
+            probability = discounted + shorter.backoff.take(grams.context) * shorter.probability.take(grams.suffix)
+        else:
+            probability = (count + PSEUDO_COUNT) / mass
+        backoff = discount * followers / np.maximum(count, 1) if length < len(levels) else np.zeros(len(count))
+        smoothed.append(_Estimates(grams, count, spoken_for, probability, backoff))
+    return smoothed
+
+
 class _Automaton:
     """The states, arcs and failure arcs that a block can reach, with log10 weights.
 
     The root is the empty context. It has an arc for every token, seen or not, so failing always ends there.
     """
 
-    def __init__(self, levels: list[_Grams], mail: pa.Table, unigrams: np.ndarray, discount: float) -> None:
-        self._alphabet = len(unigrams)
+    def __init__(self, levels: list[_Estimates]) -> None:
+        self._alphabet, states = len(levels[0].count), np.array([_ROOT])
         labels, weights, targets, fallbacks, penalties = [], [], [], [[_ROOT]], [[0.0]]
-        states, probability, count, backoff = np.array([_ROOT]), unigrams, None, None
-        for length, grams in enumerate(levels, 1):
-            context_count, (count, followers, _) = count, _corpus_counts(mail, length)
-            if length > 1:
-                discounted = np.maximum(count - discount, 0) / np.maximum(context_count, 1).take(grams.context)
-                probability = discounted + backoff.take(grams.context) * probability.take(grams.suffix)
+        for level in levels:
             # An arc leaves the state of its n-gram's context. It leads where that of the suffix does, unless the
             # n-gram has followers and so is a state of its own, which then fails to that one.
-            sources, states = states.take(grams.context), states.take(grams.suffix)
-            if length < len(levels):
-                backoff = discount * followers / np.maximum(count, 1)
-                continued, taken = np.flatnonzero(followers > 0), sum(map(len, fallbacks))
-                fallbacks.append(states.take(continued))
-                penalties.append(np.log10(backoff.take(continued)))
-                states[continued] = taken + np.arange(len(continued))
-            arcs = np.flatnonzero((count > 0) | (length == 1))
-            labels.append((sources * self._alphabet + grams.token).take(arcs))
-            weights.append(np.log10(probability.take(arcs)))
-            targets.append(states.take(arcs))
+            sources, states = states.take(level.grams.context), states.take(level.grams.suffix)
+            continued, taken = np.flatnonzero(level.backoff), sum(map(len, fallbacks))
+            fallbacks.append(states.take(continued))
+            penalties.append(np.log10(level.backoff.take(continued)))
+            states[continued] = taken + np.arange(len(continued))
+            seen = np.flatnonzero((level.count > 0) | (level is levels[0]))
+            labels.append((sources * self._alphabet + level.grams.token).take(seen))
+            weights.append(np.log10(level.probability.take(seen)))
+            targets.append(states.take(seen))
         self._arcs = pd.Index(np.concatenate(labels))
         self._weights, self._targets = np.concatenate(weights), np.concatenate(targets)
         self._fallbacks, self._penalties = np.concatenate(fallbacks), np.concatenate(penalties)
@@ -200,22 +227,57 @@ def _traverse(automaton: _Automaton, tokens: _Tokens, order: int) -> np.ndarray:
 
 
 def _score_block(block: pa.RecordBatch, mail: pa.Table, order: int, discount: float, mass: float) -> pa.Table:
-    tokens, (count, _, _) = _Tokens(block), _corpus_counts(mail, 1)
-    unigrams = (count + PSEUDO_COUNT) / mass
-    automaton = _Automaton(tokens.grams(order), mail, unigrams, discount)
+    tokens = _Tokens(block)
+    levels = _smooth(tokens.grams(order), mail, discount, mass)
     scored, starts = np.delete(tokens.flat, tokens.bounds[:-1]), tokens.bounds[:-1] - np.arange(len(block))
     return pa.table(
         {
             "doc_id": block["doc_id"],
             "trained": block["trained"],
             "n_tokens": np.diff(tokens.bounds) - 1,
-            "n_known": np.add.reduceat((count > 0)[scored], starts, dtype=np.int64),
-            "base_score": np.add.reduceat(np.log10(unigrams)[scored], starts),
-            "score": _traverse(automaton, tokens, order),
+            "n_known": np.add.reduceat((levels[0].count > 0)[scored], starts, dtype=np.int64),
+            "base_score": np.add.reduceat(np.log10(levels[0].probability)[scored], starts),
+            "score": _traverse(_Automaton(levels), tokens, order),
         }
     )
 
 
+def _block_arcs(block: pa.RecordBatch, mail: pa.Table, order: int, discount: float, mass: float) -> pa.Table:
+    """The arcs of the n-grams that a block speaks for."""
+    tokens, parts = _Tokens(block), []
+    words, phrases = tokens.spellings(), pa.array([""])
+    for level in _smooth(tokens.grams(order), mail, discount, mass):
+        state, token = phrases.take(level.grams.context), words.take(level.grams.token)
+        phrases = pc.binary_join_element_wise(state, token, " " if parts else "")
+        weights = {"weight": np.log10(level.probability), "failure_weight": np.ma.log10(level.backoff)}
+        part = pa.table({"state": state, "token": token, "count": level.count, **weights})
+        parts.append(part.filter(level.spoken_for))
+    return pa.concat_tables(parts)
+
+
+class _Model:
+    """The blocks of a corpus, and the stored training counts of the n-grams of each."""
+
+    def __init__(
+        self, docs: DataFrame, training: Column, order: int, discount: float, block_bytes: int, fan_out: int
+    ) -> None:
+        if order < 1 or not 0 < discount <= 1:
+            raise ValueError("the order must be positive, and the discount above 0 and at most 1")
+        trained = F.coalesce(training, F.lit(False)).alias("trained")
+        self._blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text", trained), block_bytes, fan_out)
+        counts = self._mail = None
+        for length in range(order, 0, -1):
+            asked = self._blocks.ask(partial(_questions, length=length), _Totals(), counts)
+            counts = materialize(asked, "ngram-counts").withColumn("order", F.lit(length))
+            self._mail = counts if self._mail is None else self._mail.union(counts)
+        sizes = counts.mapInArrow(_vocabulary_sizes, "tokens long, distinct long").groupBy().sum().first()
+        self.tokens, distinct = (size or 0 for size in sizes)
+        self._smoothing = {"order": order, "discount": discount, "mass": self.tokens + PSEUDO_COUNT * (distinct + 1)}
+
+    def apply(self, function: Callable[..., pa.Table], schema: str) -> DataFrame:
+        return self._blocks.apply(partial(function, **self._smoothing), schema, self._mail)
+
+
 def score(
     docs: DataFrame,
     training: Column,
@@ -234,16 +296,23 @@ def score(
     A null text is empty and a null ``training`` false. Repeated rows count again; ids may be null or repeated.
     Without training rows every token has probability 1. The last two parameters affect only the cost.
     """
-    if order < 1 or not 0 < discount <= 1:
-        raise ValueError("the order must be positive, and the discount above 0 and at most 1")
-    trained = F.coalesce(training, F.lit(False)).alias("trained")
-    blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text", trained), block_bytes, fan_out)
-    counts = mail = None
-    for length in range(order, 0, -1):
-        asked = blocks.ask(partial(_questions, length=length), _Totals(), counts)
-        counts = materialize(asked, "ngram-counts").withColumn("order", F.lit(length))
-        mail = counts if mail is None else mail.union(counts)
-    sizes = counts.mapInArrow(_vocabulary_sizes, "tokens long, distinct long").groupBy().sum().first()
-    tokens, distinct = (size or 0 for size in sizes)
-    scorer = partial(_score_block, order=order, discount=discount, mass=tokens + PSEUDO_COUNT * (distinct + 1))
-    return blocks.apply(scorer, _SCORES, mail).withColumn("train_tokens", F.lit(tokens).cast("long"))
+    model = _Model(docs, training, order, discount, block_bytes, fan_out)
+    return model.apply(_score_block, _SCORES).withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def arc_table(
+    docs: DataFrame,
+    order: int = ORDER,
+    discount: float = DISCOUNT,
+    block_bytes: int = BLOCK_BYTES,
+    fan_out: int = FAN_OUT,
+) -> DataFrame:
+    """The automaton that `score` learns from all these rows, to be stored or inspected: one row per seen n-gram.
+
+    An arc leaves ``state``, a context's tokens joined by spaces, on ``token``; it was taken ``count`` times and has
+    the log10 probability ``weight``. Where context and token together are a state, ``failure_weight`` is that of
+    its failure arc, which drops the first token. The root is the empty state, and texts begin and end in `BOUNDARY`.
+
+    Odd rows are treated as by `score`, and an empty table has no arcs.
+    """
+    return _Model(docs, F.lit(True), order, discount, block_bytes, fan_out).apply(_block_arcs, _ARCS)
