@@ -46,14 +46,26 @@ def test_equals_brute_force_across_blocks(spark, metric, magnitude):
 
 
 def test_most_pairs_of_clustered_vectors_are_never_scored(monkeypatch):
-    rng, scored, exact = np.random.default_rng(6), [], search._Tile.exact
+    rng, scored, exact = np.random.default_rng(6), [], search._Search.exact
     matrix = rng.integers(-999, 999, (50, 64))[np.arange(20_000) % 50] + rng.integers(-50, 50, (20_000, 64))
     rows = pa.table({"id": np.arange(len(matrix)), "vector": matrix.tolist()})
-    monkeypatch.setattr(search._Tile, "exact", lambda tile, a, b: scored.append(len(a)) or exact(tile, a, b))
+    monkeypatch.setattr(search._Search, "exact", lambda tile, a, b: scored.append(len(a)) or exact(tile, a, b))
     search._search_tile(rows[:20], rows, 10, search.INNER_PRODUCT, True)
     assert sum(scored) < 0.1 * 20 * len(rows)
 
 
+@pytest.mark.parametrize("gather_cost", [0, 16, 10**9], ids=["by pairs", "mixed", "by matrices"])
+def test_batches_of_queries_find_the_same_however_the_bounds_are_computed(monkeypatch, gather_cost):
+    rng = np.random.default_rng(7)
+    matrix = rng.integers(-999, 999, (40, 32))[np.arange(3000) % 40] + rng.integers(-9, 9, (3000, 32))
+    rows = pa.table({"id": np.arange(len(matrix)), "vector": matrix.tolist()})
+    monkeypatch.setattr(search, "_GATHER_COST", gather_cost)
+    monkeypatch.setattr(search, "_BATCH_COMPONENTS", 32 * 30)
+    found = search._search_tile(rows[:100], rows, 5, search.INNER_PRODUCT, False)
+    expected = np.argsort(-matrix[:100] @ matrix.T, axis=1, kind="stable")[:, :5]
+    assert found["id"].to_pylist() == expected.ravel().tolist()
+
+
 def test_odd_rows(spark):
     rows = table(spark, [(0, [2]), (1, [5]), (1, [3]), (1, [3]), (2, None), (3, [None]), (None, [9]), (4, [2**62 + 1])])
     assert values(search.top_k(rows.where("id IN (0, 2)"), rows)) == [(0, 1, 4, 2**63 - 1), (0, 2, 1, 6)]

@@ -7,7 +7,7 @@ Ahn, "A fast nearest neighbor search algorithm by nonlinear embedding", 2012). S
 resolution at which it cannot reach a query's k-th best, and only the survivors are scored exactly.
 
 Queries and candidates are hashed into blocks of bounded size. Every pair of blocks is one group, which emits k rows
-per query.
+per query. Each side is shuffled once per block of the other, so blocks are as large as a task's memory allows.
 """
 
 from __future__ import annotations
@@ -26,11 +26,14 @@ from tickweave.session import shuffle_width
 INNER_PRODUCT, EUCLIDEAN = "inner_product", "euclidean"
 SEGMENT_LENGTHS = (16, 4, 2)
 
-_BLOCK_COMPONENTS = 1 << 20
-_STRIP_PAIRS, _EXACT_COMPONENTS = 1 << 19, 1 << 17
+_BLOCK_COMPONENTS, _BATCH_COMPONENTS = 1 << 21, 1 << 17
+_STRIP_PAIRS = 1 << 19
+# Per pair, a matrix product is about so many times cheaper than gathering the two vectors.
+_GATHER_COST = 16
 # Bounds are computed in floating point, and loosened by far more than its relative error.
 _SLACK = 1e-9
 _LARGEST = np.iinfo(np.int64).max
+_FOUND = pa.schema(dict.fromkeys(["query_id", "id", "score"], pa.int64()))
 
 
 def quantized(vector: Column | str, scale: int = 1024) -> Column:
@@ -54,22 +57,35 @@ class _Vectors:
             self.statistics.append(np.hstack([segments.mean(axis=2), segments.std(axis=2)]) * math.sqrt(length))
 
 
-class _Tile:
-    """The search of one block of queries in one block of candidates. A higher score is better under either metric."""
-
-    def __init__(self, queries: pa.Table, candidates: pa.Table, metric: str) -> None:
-        longest = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates))
-        width = math.ceil(max(longest, 1) / SEGMENT_LENGTHS[0]) * SEGMENT_LENGTHS[0]
-        self.queries, self.candidates = _Vectors(queries, width), _Vectors(candidates, width)
-        self._euclidean = metric == EUCLIDEAN
-        self._may_overflow = self.queries.norms.max() + self.candidates.norms.max() >= 2.0**61
-
-    def best_possible(self, columns: np.ndarray, level: int) -> np.ndarray:
-        """An upper bound on the score of every query with some candidates, from the lower bound on their distance."""
-        norms = self.queries.norms[:, None] + self.candidates.norms[columns]
-        alike = self.queries.statistics[level] @ self.candidates.statistics[level][columns].T
-        least_distance = norms * (1 - _SLACK) - 2 * alike
-        return -least_distance if self._euclidean else (norms - least_distance) / 2
+class _Search:
+    """The search of a batch of queries in one block of candidates. A higher score is better under either metric."""
+
+    def __init__(self, queries: _Vectors, candidates: _Vectors, metric: str) -> None:
+        self.queries, self.candidates, self._euclidean = queries, candidates, metric == EUCLIDEAN
+        self._may_overflow = queries.norms.max() + candidates.norms.max() >= 2.0**61
+
+    def _parts(self, pairs: int) -> list[slice]:
+        step = max(1, _BATCH_COMPONENTS // self.queries.matrix.shape[1])
+        return [slice(at, at + step) for at in range(0, pairs, step)]
+
+    def _prune(self, alive: np.ndarray, strip: np.ndarray, needed: np.ndarray) -> None:
+        """Unmark, coarse to fine, the pairs of queries and a strip of candidates that cannot reach the needed score.
+
+        The bound is solved for the product of the two vectors' statistics: that, with an offset for the candidate,
+        has to reach the query's bar.
+        """
+        scale, norm_weight = (2, (_SLACK - 1) / 2) if self._euclidean else (1, _SLACK / 2)
+        bars, offsets = needed / scale - norm_weight * self.queries.norms, norm_weight * self.candidates.norms[strip]
+        for own, theirs in zip(self.queries.statistics, self.candidates.statistics):
+            if np.count_nonzero(alive) * _GATHER_COST > alive.size:
+                alike = own @ theirs[strip].T
+                alive &= np.add(alike, offsets, out=alike) >= bars[:, None]
+                continue
+            survivors = np.flatnonzero(alive)
+            for part in self._parts(len(survivors)):
+                rows, places = np.divmod(survivors[part], len(strip))
+                alike = np.einsum("ij,ij->i", own[rows], theirs[strip[places]])
+                alive[rows, places] = alike + offsets[places] >= bars[rows]
 
     def _pair_scores(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         if self._euclidean:
@@ -78,8 +94,8 @@ class _Tile:
 
     def exact(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """The scores of some pairs in whole numbers. Those beyond a long become its limits."""
-        scores, step = np.empty(len(rows), np.int64), max(1, _EXACT_COMPONENTS // self.queries.matrix.shape[1])
-        for part in (slice(at, at + step) for at in range(0, len(rows), step)):
+        scores = np.empty(len(rows), np.int64)
+        for part in self._parts(len(rows)):
             left, right = self.queries.matrix[rows[part]], self.candidates.matrix[columns[part]]
             scores[part] = self._pair_scores(left, right)
             if self._may_overflow:
@@ -88,34 +104,38 @@ class _Tile:
                 scores[part][wrapped] = np.where(rough[wrapped] > 0, _LARGEST, -_LARGEST)
         return scores
 
+    def best(self, k: int, skip_own: bool) -> pa.RecordBatch:
+        """Each query's k best candidates."""
+        query_ids, ids = self.queries.ids, self.candidates.ids
+        rows = columns = scores = np.empty(0, np.int64)
+        to_beat, start = np.full(len(query_ids), -math.inf), 0
+        while start < len(ids):
+            # The first strips are narrow, because nothing can be pruned until there are scores to beat.
+            strip = np.arange(start, min(len(ids), start + max(k, min(start, _STRIP_PAIRS // len(query_ids)))))
+            start, alive = start + len(strip), (query_ids[:, None] != ids[strip]) | (not skip_own)
+            # Ids ascend, so a later candidate needs a greater score, not an equal one. Masses of copies end here.
+            self._prune(alive, strip, to_beat + 1)
+            new_rows, places = np.divmod(np.flatnonzero(alive), len(strip))
+            found = self.exact(new_rows, strip[places])
+            good = found >= to_beat[new_rows]
+            rows, columns = np.append(rows, new_rows[good]), np.append(columns, strip[places[good]])
+            scores = np.append(scores, found[good])
+            order = np.lexsort((columns, ~scores, rows))
+            rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
+            to_beat[rows[order[rank == k - 1]]] = scores[order[rank == k - 1]]
+            rows, columns, scores = (values[order[rank < k]] for values in (rows, columns, scores))
+        return pa.record_batch([query_ids[rows], ids[columns], scores], schema=_FOUND)
+
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, metric: str, skip_own: bool) -> pa.Table:
-    names = ["query_id", "id", "score"]
-    rows = columns = scores = np.empty(0, np.int64)
+    """Search one block of queries in one of candidates, whose statistics serve all batches of the queries."""
     if not len(queries) or not len(candidates):
-        return pa.table([rows, columns, scores], names)
-    tile = _Tile(queries, candidates.sort_by("id"), metric)
-    query_ids, ids = tile.queries.ids, tile.candidates.ids
-    to_beat, start = np.full(len(queries), -math.inf), 0
-    while start < len(ids):
-        # The first strips are narrow, because nothing can be pruned until there are scores to beat.
-        strip = np.arange(start, min(len(ids), start + max(k, min(start, _STRIP_PAIRS // len(queries)))))
-        start, alive = start + len(strip), (query_ids[:, None] != ids[strip]) | (not skip_own)
-        for level in range(len(SEGMENT_LENGTHS)):
-            # Ids ascend, so a later candidate needs a greater score, not an equal one. Masses of copies end here.
-            alive &= tile.best_possible(strip, level) >= to_beat[:, None] + 1
-            wanted = alive.any(axis=0)
-            strip, alive = strip[wanted], alive[:, wanted]
-        new_rows, places = np.nonzero(alive)
-        found = tile.exact(new_rows, strip[places])
-        good = found >= to_beat[new_rows]
-        rows, columns = np.append(rows, new_rows[good]), np.append(columns, strip[places[good]])
-        scores = np.append(scores, found[good])
-        order = np.lexsort((columns, ~scores, rows))
-        rank = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        to_beat[rows[order[rank == k - 1]]] = scores[order[rank == k - 1]]
-        rows, columns, scores = (values[order[rank < k]] for values in (rows, columns, scores))
-    return pa.table([query_ids[rows], ids[columns], scores], names)
+        return _FOUND.empty_table()
+    longest = max(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (queries, candidates))
+    width = math.ceil(max(longest, 1) / SEGMENT_LENGTHS[0]) * SEGMENT_LENGTHS[0]
+    searched, step = _Vectors(candidates.sort_by("id"), width), max(1, _BATCH_COMPONENTS // width)
+    batches = (_Vectors(queries[at : at + step], width) for at in range(0, len(queries), step))
+    return pa.Table.from_batches(_Search(batch, searched, metric).best(k, skip_own) for batch in batches)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -124,9 +144,10 @@ def _usable(vectors: DataFrame) -> DataFrame:
     return typed.where(F.forall("vector", F.isnotnull)).groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _block_count(vectors: DataFrame, components: int) -> int:
-    total = vectors.agg(F.sum(F.greatest(F.size("vector"), F.lit(SEGMENT_LENGTHS[0])))).first()[0]
-    return max(1, math.ceil((total or 0) / components))
+def _block_count(vectors: DataFrame, components: int, wanted: int = 1) -> int:
+    """Enough blocks to keep them within ``components``, and as many as ``wanted`` if each still fills a batch."""
+    total = vectors.agg(F.sum(F.greatest(F.size("vector"), F.lit(SEGMENT_LENGTHS[0])))).first()[0] or 1
+    return max(math.ceil(total / components), min(wanted, total // _BATCH_COMPONENTS))
 
 
 def top_k(
@@ -148,7 +169,10 @@ def top_k(
     """
     if k < 1 or metric not in (INNER_PRODUCT, EUCLIDEAN):
         raise ValueError(f"k must be positive, and the metric {INNER_PRODUCT} or {EUCLIDEAN}")
-    counts = {"row": _block_count(queries, block_components // 4), "column": _block_count(candidates, block_components)}
+    counts = {
+        "row": _block_count(queries, 2 * block_components),
+        "column": _block_count(candidates, block_components, queries.sparkSession.sparkContext.defaultParallelism),
+    }
     # A tile costs far more time than its bytes suggest, so the number of tasks is not left to go by size.
     tasks = min(shuffle_width(queries.sparkSession), 4 * counts["row"] * counts["column"])
 
