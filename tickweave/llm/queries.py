@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import logging
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -26,8 +27,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str, *columns: s
 
 
 def surrogate_key(spark: SparkSession) -> bytes:
-    """The key that the session's `SURROGATE_KEY_SETTING` holds, or else a public trial key."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, _TRIAL_KEY).encode()
+    """The key that the session's `SURROGATE_KEY_SETTING` holds, or else, with a warning, a public trial key."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, None)
+    if not key:
+        logging.getLogger(__name__).warning("%s is not set, so surrogates use a public key", SURROGATE_KEY_SETTING)
+    return (key or _TRIAL_KEY).encode()
 
 
 def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
