@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import assert_rows, records, values
+from tests.helpers import assert_rows, plan_of, records, values
 from tests.llm.corpora import ODD_TEXTS, documents, prose, sql_rows, words_of
 from tickweave.llm import backoff, queries, sql
 
@@ -73,6 +74,24 @@ def test_the_table_has_each_arc_once_with_the_weights_of_the_definition(spark, o
     assert values(backoff.arc_table(documents(spark, []), order)) == []
 
 
+@pytest.mark.parametrize("adaptive", [None, "true", "false"])
+def test_scoring_shuffles_only_the_counts_and_leaves_the_settings_alone(spark, adaptive):
+    own = spark.newSession()
+    if adaptive:
+        own.conf.set("spark.sql.adaptive.enabled", adaptive)
+    rows = [*enumerate(ODD_TEXTS), (3, "x"), (3, "x y z"), (None, "x y z"), (None, None)]
+    result = backoff.score(documents(own, rows), F.lit(True), block_bytes=200)
+    (shuffled,) = re.findall(r"^\(\d+\) Exchange\nInput (.*)", plan_of(result), re.MULTILINE)
+    assert "parcel" in shuffled and "text" not in shuffled
+    assert own.conf.get("spark.sql.adaptive.enabled", None) == adaptive
+    model = PlainModel([text for _, text in rows], backoff.ORDER)
+    assert_rows(values(result), [(doc_id, True, *model.scores(text)) for doc_id, text in rows])
+
+
+def test_a_table_that_is_known_to_be_empty_has_no_scores(spark):
+    assert values(backoff.score(documents(spark, [(1, "a b")]).limit(0), F.lit(True))) == []
+
+
 def test_the_definition_is_a_distribution_after_every_context():
     model = PlainModel(["a b c a b d", "b c", ""], 3)
     for context in [(START,), (START, "a"), ("a", "b"), ("d", "b"), ("c", "unseen")]:

language_model_scores: shuffle the texts once, not in every pass

Symptom: Scoring 0.51 GB of documents wrote and read 4482 MB of shuffle, 8.8 times the input.
Evidence: Four stages wrote 564 MB each: the three counting passes and the scoring pass all dealt the same texts into the same blocks.
Fix: Deal and sort the texts once and checkpoint them with their partitioning, so each pass reads them in place and shuffles only n-gram keys and counts.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1046 -> 1040 s, shuffle 5.24 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.81 -> 2.00 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 8433 -> 7578 s, shuffle 59.25 -> 38.70 GB, spill 0.00 -> 0.00 GB, read 43.50 -> 25.37 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 139 -> 71 MB; with hot keys, at 0.6 GB of input CPU 531 -> 550 s, shuffle 1.44 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 0.53 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -256,7 +256,7 @@ def _block_arcs(block: pa.RecordBatch, mail: pa.Table, order: int, discount: flo
 
 
 class _Model:
-    """The blocks of a corpus, and the stored training counts of the n-grams of each."""
+    """The stored blocks of a corpus, and the stored training counts of the n-grams of each."""
 
     def __init__(
         self, docs: DataFrame, training: Column, order: int, discount: float, block_bytes: int, fan_out: int
@@ -265,6 +265,7 @@ class _Model:
             raise ValueError("the order must be positive, and the discount above 0 and at most 1")
         trained = F.coalesce(training, F.lit(False)).alias("trained")
         self._blocks = Blocks(docs.select(F.col("doc_id").cast("long"), "text", trained), block_bytes, fan_out)
+        self._blocks.store()
         counts = self._mail = None
         for length in range(order, 0, -1):
             asked = self._blocks.ask(partial(_questions, length=length), _Totals(), counts)

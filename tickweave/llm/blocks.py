@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickweave.llm.words import bounds_of
+from tickweave.scratch import checkpointed
 from tickweave.session import shuffle_width
 
 BLOCK_BYTES = 4 << 20
@@ -85,9 +86,13 @@ def read_answers(parcels: pa.Table, width: int) -> np.ndarray:
     return np.hstack([np.empty((width, 0), np.int64), *_contents(parcels.sort_by("sender"))])
 
 
+def _partitioned(rows: DataFrame, number: str) -> DataFrame:
+    return rows.repartitionById(shuffle_width(rows.sparkSession), number)
+
+
 def _dealt(rows: DataFrame, number: str) -> GroupedData:
     """Group by a number, dealing the groups to tasks in turn. They are so few per task that hashing would be uneven."""
-    return rows.repartitionById(shuffle_width(rows.sparkSession), number).groupBy(number)
+    return _partitioned(rows, number).groupBy(number)
 
 
 @dataclass(frozen=True)
@@ -145,16 +150,21 @@ class Blocks:
         size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + F.lit(_ROW_BYTES))).first()[0]
         self.count = max(1, math.ceil((size or 0) / block_bytes))
         self.hops = max(1, math.ceil(math.log(self.count, fan_out)))
-        self._docs = docs.withColumn("block", self._block_of(F.coalesce("doc_id", F.xxhash64("text"))))
+        numbered = docs.withColumn("block", self._block_of(F.coalesce("doc_id", F.xxhash64("text"))))
+        self._docs = _partitioned(numbered, "block")
 
     def _block_of(self, identity: Column) -> Column:
         return F.pmod(F.xxhash64(identity), F.lit(self.count)).cast("int")
 
+    def store(self) -> None:
+        """Deal the texts into their blocks now and keep them so. Each later pass then shuffles only its mail."""
+        self._docs = checkpointed(self._docs.sortWithinPartitions("block"))
+
     def apply(
         self, function: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str, mail: DataFrame | None = None
     ) -> DataFrame:
         """Run a function over each block and the rows of ``mail`` whose ``receiver`` it is."""
-        blocks = _dealt(self._docs, "block")
+        blocks = self._docs.groupBy("block")
         if mail is None:
             return blocks.applyInArrow(lambda block: function(_in_order(block), None), schema)
         together = blocks.cogroup(_dealt(mail, "receiver"))

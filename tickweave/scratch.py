@@ -10,9 +10,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tickweave import files
-from tickweave.session import is_local, preferring
+from tickweave.session import is_local, overriding, preferring
 from tickweave.settings import SettingsError
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -33,7 +35,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def _stored_at(rows: DataFrame, path: str) -> DataFrame:
     spark = rows.sparkSession
     # Once the rows are written, nothing needs the shuffle files behind them.
-    with preferring(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+    with preferring(spark, _SHUFFLE_CLEANUP, "true"):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -46,6 +48,20 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return _stored_at(rows, scratch_path(rows.sparkSession, label))
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute rows once and keep them in shared storage as they are, whatever their columns.
+
+    Unlike after `materialize`, Spark still knows how they are partitioned and sorted, and need not do that again.
+    """
+    spark = rows.sparkSession
+    folder = _shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    # An adaptive plan does not tell its partitioning to the checkpoint. Only a new frame takes on these settings.
+    with overriding(spark, "spark.sql.adaptive.enabled", "false"), preferring(spark, _SHUFFLE_CLEANUP, "true"):
+        return rows.select("*").checkpoint()
+
+
 @contextmanager
 def temporary(rows: DataFrame, label: str) -> Iterator[DataFrame]:
     """Like `materialize`, for a large table that is of no use after the block. Its new folder is then removed."""

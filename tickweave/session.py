@@ -80,6 +80,20 @@ def preferring(spark: SparkSession, key: str, value: str) -> Iterator[None]:
         spark.conf.unset(key)
 
 
+@contextmanager
+def overriding(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for a while, even if the session has its own value for it."""
+    own = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if own is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, own)
+
+
 def build_session(name: str = "tickweave", config: dict[str, str] | None = None) -> SparkSession:
     """Get or create a prepared session. The master and resources are left to ``spark-submit``."""
     # Noting the Python line behind every column expression would slow down the planning of each micro-batch.
