@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.examples import trade
-from tests.helpers import assert_matches_sql, assert_rows, at, frame, plan_of, values
+from tests.examples import observation, trade
+from tests.helpers import assert_matches_sql, assert_rows, at, frame, plan_of, values, write_tables
 from tickweave.operators.candles import minute_returns
 from tickweave.operators.cleaning import id_gaps
 from tickweave.operators.clipping import clipped_bars
@@ -21,8 +21,10 @@ from tickweave.operators.correlations import return_correlations
 from tickweave.operators.graph import connected_components
 from tickweave.operators.indicators import momentum
 from tickweave.operators.joins import balanced_join, salted_lookup
+from tickweave.operators.macro import revisions
 from tickweave.operators.slices import with_earlier
 from tickweave.plans import inputs, sql
+from tickweave.sources.tables import read_table
 
 
 def test_clipping_goes_on_until_nothing_is_removed(spark):
@@ -86,6 +88,31 @@ def test_id_gaps_are_found_among_ids_of_any_magnitude(spark):
     assert values(id_gaps(clean), "symbol", "first_missing", "last_missing", "missing_count") == expected
 
 
+@pytest.fixture
+def refetched_dir(tmp_path) -> str:
+    """Made-up fetches, most of one period, with ties, copies, restored values, quiet hours and unusable rows."""
+    dice, rows = random.Random(6), []
+    for series_id, count in {"HOT": 9000, "hot": 300, "": 300, "ONCE": 1, None: 50}.items():
+        for minute in dice.choices(range(3000), k=count):
+            value = 1.0 if minute // 150 % 2 else dice.choice([1.0, 1.0, 2.0, -3.0, None, np.nan, np.inf])
+            rows.append(observation(series_id, "2026-01-01", value, at("00:00") + timedelta(minutes=minute)))
+    rows += [observation("HOT", period, 5.0, at("01:00")) for period in ("2026-02-01", None)]
+    rows += [observation(series_id, "2026-01-01", 5.0, None) for series_id in ("HOT", "hot")]
+    return write_tables(tmp_path, observations=rows + rows[::5])
+
+
+def test_revisions_of_crowded_and_ordinary_periods_equal_the_plain_window(spark, refetched_dir):
+    history = revisions(read_table(spark, refetched_dir, "observations"))
+    assert_matches_sql(history, sql.statement("macro_revisions"), refetched_dir)
+
+
+def test_a_crowded_period_is_spread_over_the_tasks(spark, configure, refetched_dir):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    history = revisions(read_table(spark, refetched_dir, "observations"))
+    rows = history.withColumn("task", F.spark_partition_id()).toPandas().query("series_id == 'HOT'")
+    assert rows.task.value_counts().max() < len(rows) / 2
+
+
 @pytest.fixture
 def crowded(spark):
     """Most rows have one key. A third of them share one position, and another third lie close together."""

@@ -10,7 +10,7 @@ from tests.examples import bar
 from tests.helpers import at, frame, plan_of
 from tickweave.functions.times import in_days
 from tickweave.jobs.trade_table import near_keys
-from tickweave.operators import payloads
+from tickweave.operators import macro, payloads
 from tickweave.operators.bars import trade_bars
 from tickweave.operators.cleaning import clean_trades
 from tickweave.plans import feeds, market, newsroom, prices, risk, upkeep
@@ -52,6 +52,11 @@ def test_bars_read_four_columns_and_shuffle_only_partial_aggregates(spark, sampl
     assert order[order.index("Exchange") - 1] == "HashAggregate"
 
 
+def test_revisions_of_ordinary_periods_take_one_shuffle_and_one_sort(spark, sample_dir):
+    order = steps(macro.revisions(read_table(spark, sample_dir, "observations")))
+    assert (order.count("Scan"), order.count("Exchange"), order.count("Sort")) == (1, 1, 1)
+
+
 def test_copies_of_a_trade_are_reduced_before_the_one_shuffle(spark, sample_dir):
     order = steps(clean_trades(read_table(spark, sample_dir, "trades")))
     assert order.count("Exchange") == 1

macro_revisions: shuffle the readings of ordinary periods once

Symptom: Building the version history from 10 MB of observations wrote and read 129 MB of shuffle.
Evidence: Six stages each shuffled all 824,379 readings: by instant, by hour and by period, and all three again for a self-join. Splitting by hour reduces nothing when fetches are daily.
Fix: Find the versions with windows that share one shuffle and one sort. A small count by hash bucket picks out crowded periods, and only those are still split by hour.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 450 -> 192 s, shuffle 1.42 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 201 -> 84 MB; at 6 GB of input CPU 1514 -> 460 s, shuffle 8.70 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.22 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 570 -> 235 MB; with hot keys, at 1 GB of input CPU 407 -> 331 s, shuffle 1.31 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.44 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 403 -> 134 MB.

@@ -12,8 +12,13 @@ from tickweave.functions.numbers import is_finite, shortest_text
 from tickweave.functions.times import DAY, HOUR, interval_text, shift, window_index, window_start
 from tickweave.operators.blocks import with_running
 from tickweave.operators.windows import per_window, window_bounds
+from tickweave.session import shuffle_width
 from tickweave.settings import SettingsError
 
+# Readings are counted in hash buckets of periods. A bucket is crowded with twice its even share of them, which is an
+# eighth of a shuffle partition's, unless they are so few that any task sorts them easily.
+_BUCKETS_PER_PARTITION, _FEW_READINGS = 16, 4096
+
 
 def value_column(pick: str) -> str:
     """The column of `macro_daily` that holds the value of the ``earliest`` or the ``latest`` period."""
@@ -127,11 +132,8 @@ def _changes_within_hours(observations: DataFrame) -> DataFrame:
     )
 
 
-def revisions(observations: DataFrame) -> DataFrame:
-    """One row per version of a period's value: an unbroken run of fetches that agree on it.
-
-    Changes are found hour by hour, and only one row per hour meets the rest of its period's history.
-    """
+def _revisions_by_hour(observations: DataFrame) -> DataFrame:
+    """Changes are found hour by hour, and only one row per hour meets the rest of its period's history."""
     changes, hour = _changes_within_hours(observations), ["series_id", "date", "hour"]
     hours = Window.partitionBy("series_id", "date").orderBy("hour")
     later_hours = hours.orderBy(F.desc("hour")).rowsBetween(Window.unboundedPreceding, -1)
@@ -157,6 +159,50 @@ def revisions(observations: DataFrame) -> DataFrame:
     )
 
 
+def _revisions_by_period(observations: DataFrame) -> DataFrame:
+    """Each period's history is read whole. All steps share one window, and so one shuffle and one sort."""
+    history = Window.partitionBy("series_id", "date").orderBy("ingestion_time", F.desc("value"))
+
+    def differs_from_previous(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.lag(name).over(history))
+
+    return (
+        readings(observations)
+        .withColumn("is_greatest_of_instant", differs_from_previous("ingestion_time"))
+        .where("is_greatest_of_instant")
+        .withColumn("is_new", differs_from_previous("value"))
+        .where("is_new")
+        .select(
+            "series_id",
+            "date",
+            F.row_number().over(history).alias("version"),
+            "value",
+            F.col("ingestion_time").alias("valid_from"),
+            F.lead("ingestion_time").over(history).alias("valid_to"),
+            (F.col("value") - F.lag("value").over(history)).alias("change"),
+        )
+    )
+
+
+def _is_crowded(observations: DataFrame) -> Column:
+    """A test for the periods with so many readings that they would hold up a task, and the few that hash alike."""
+    buckets = _BUCKETS_PER_PARTITION * shuffle_width(observations.sparkSession)
+    bucket = F.pmod(F.xxhash64("series_id", "date"), buckets)
+    sizes = dict(readings(observations).groupBy(bucket).count().collect())
+    limit = max(2 * sum(sizes.values()) / buckets, _FEW_READINGS)
+    return bucket.isin([number for number, size in sizes.items() if size > limit])
+
+
+def revisions(observations: DataFrame) -> DataFrame:
+    """One row per version of a period's value: an unbroken run of fetches that agree on it.
+
+    The readings are counted first. Only crowded periods are split by hour, since that takes several shuffles.
+    """
+    crowded = _is_crowded(observations)
+    ordinary = _revisions_by_period(observations.where(~crowded))
+    return ordinary.unionByName(_revisions_by_hour(observations.where(crowded)))
+
+
 def known_values(
     cutoffs: DataFrame, observations: DataFrame, catalog: DataFrame, step: timedelta
 ) -> DataFrame:
