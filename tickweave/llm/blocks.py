@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from tickweave.llm.words import bounds_of
 from tickweave.scratch import checkpointed
-from tickweave.session import shuffle_width
+from tickweave.session import overriding, shuffle_width
 
 BLOCK_BYTES = 4 << 20
 FAN_OUT = 4096
@@ -158,7 +158,9 @@ class Blocks:
 
     def store(self) -> None:
         """Deal the texts into their blocks now and keep them so. Each later pass then shuffles only its mail."""
-        self._docs = checkpointed(self._docs.sortWithinPartitions("block"))
+        # An adaptive plan does not tell its partitioning to the checkpoint.
+        with overriding(self._docs.sparkSession, "spark.sql.adaptive.enabled", "false"):
+            self._docs = checkpointed(self._docs.sortWithinPartitions("block"))
 
     def apply(
         self, function: Callable[[pa.RecordBatch, pa.Table], pa.Table], schema: str, mail: DataFrame | None = None

@@ -103,6 +103,8 @@ _SECRET = (
 )
 KINDS = (*_FORMATTED, Kind(GIVEN_NAME, _GIVEN, caseless=True), Kind(SURNAME, _FAMILY, caseless=True))
 SEPARATORS = "[ ().-]"
+# Every mention but a name needs one of these characters, or the one prefix of a key that has none of them.
+_CLUE_CHARACTERS, _CLUE_PREFIX = "0123456789@:=_-", "AKIA"
 
 
 def first_case(cases: Iterable[tuple[Column, Column | str]], otherwise: Column | str) -> Column:
@@ -121,10 +123,16 @@ def possible_mentions(text: Column) -> Column:
     full_names = F.array_join(F.regexp_extract_all(text, F.lit(_PERSON), 2), " ")
     name_words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(r"\p{Lu}\p{L}+"), 0))
     formatted = F.array(F.lit("|".join([*(kind.pattern for kind in _FORMATTED), _SECRET])))
-    has_clue = text.rlike("[0-9@:=_-]") | text.contains("AKIA")
+    has_clue = text.rlike(f"[{_CLUE_CHARACTERS}]") | text.contains(_CLUE_PREFIX)
     return F.concat(F.when(has_clue, formatted).otherwise(F.array()), name_words)
 
 
+def is_plain(text: Column) -> Column:
+    """Whether a text is null or has no `possible_mentions`. This is cheaper, as it looks closely only at capitals."""
+    harmless = rf"[^\p{{Lu}}{_CLUE_CHARACTERS}]+|(?!{_CLUE_PREFIX}|{_PERSON})\p{{Lu}}"
+    return text.isNull() | text.rlike(rf"\A(?:{harmless})*+\z")
+
+
 def mention_pattern(possible: Column) -> Column:
     """One regular expression for all of a text's `possible_mentions`, as whole words."""
     return F.concat(F.lit(_BEGIN + "(?:"), F.array_join(possible, "|"), F.lit(")" + _END))

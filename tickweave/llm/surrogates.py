@@ -21,7 +21,7 @@ from tickweave.llm import entities
 from tickweave.llm.entities import GIVEN_NAME, SECRET, SURNAME, first_case
 from tickweave.llm.rows import boxed, unboxed
 from tickweave.operators.joins import salted_lookup
-from tickweave.scratch import materialize
+from tickweave.scratch import checkpointed, materialize
 
 # Where a format has too few values left for a draw to succeed, it is widened after so many attempts.
 _ATTEMPTS_PER_WIDTH, _MOST_ATTEMPTS = 6, 60
@@ -211,14 +211,16 @@ def _laid_out(surrogate: Column, mention: Column, kind: Column) -> Column:
     return F.when(spaced | caseless, laid_out).otherwise(surrogate)
 
 
-def _mentions(rows: DataFrame) -> DataFrame:
-    text, possible = F.col("row.text"), F.col("possible")
-    matches = F.when(F.size(possible) > 0, F.regexp_extract_all(text, entities.mention_pattern(possible), 0))
-    classified = (
-        rows.withColumn("possible", entities.possible_mentions(text))
-        .select("text_key", F.posexplode(matches).alias("place", "mention"))
-        .withColumn("kind", entities.kind_of(F.col("mention")))
-    )
+def _with_matches(rows: DataFrame) -> DataFrame:
+    """Add the mentions, in order, of texts that are not plain."""
+    text = F.col("row.text")
+    pattern = entities.mention_pattern(entities.possible_mentions(text))
+    return rows.withColumn("matches", F.regexp_extract_all(text, pattern, 0))
+
+
+def _mentions(searched: DataFrame) -> DataFrame:
+    found = searched.select("text_key", F.posexplode("matches").alias("place", "mention"))
+    classified = found.withColumn("kind", entities.kind_of(F.col("mention")))
     return classified.withColumn("identity", entities.identity_of(F.col("mention"), F.col("kind")))
 
 
@@ -227,13 +229,16 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
 
     Rewrites ``text`` and adds ``replacements``: the ``kind`` and new ``text`` of each mention, in order. The result
     depends only on the key and the set of entities in the corpus. Values derived from the key are part of the query
-    plan, so protect plans and event logs like the key.
+    plan, so protect plans and event logs like the key. Rows that may have mentions are kept in the shared working
+    space as they came, so protect that like the corpus. Only those that have some are shuffled.
 
     A null text stays null and a text without mentions unchanged; both have no replacements. Every row is kept, also
     with a null or repeated ``doc_id``, and so is every other column that has another name.
     """
-    rows = boxed(docs, text_key=F.struct("doc_id", F.xxhash64("text").alias("digest")))
-    mentions = materialize(_mentions(rows), "mentions")
+    plain, has_mentions = entities.is_plain(F.col("text")), F.size("matches") > 0
+    rows = boxed(docs.where(~plain), text_key=F.struct("doc_id", F.xxhash64("text").alias("digest")))
+    searched = checkpointed(_with_matches(rows))
+    mentions = materialize(_mentions(searched), "mentions")
     assigned = assign(materialize(mentions.select(*_ENTITY).distinct(), "entities"), key)
     new = F.struct("kind", _laid_out(F.col("surrogate"), F.col("mention"), F.col("kind")).alias("text")).alias("new")
     per_text = (
@@ -244,8 +249,10 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     text, replacements = F.col("row.text"), F.col("replacements")
     gaps = F.split(text, entities.mention_pattern(entities.possible_mentions(text)))
     rewritten = F.array_join(F.zip_with(gaps, replacements["text"], lambda gap, word: F.concat_ws("", gap, word)), "")
+    changed = searched.where(has_mentions).join(per_text, "text_key", "left").select("row", "replacements")
+    unchanged = boxed(docs.where(plain)).union(searched.where(~has_mentions).select("row"))
     return unboxed(
-        rows.join(per_text, "text_key", "left"),
+        changed.unionByName(unchanged, allowMissingColumns=True),
         text=F.when(replacements.isNull(), text).otherwise(rewritten),
         replacements=F.coalesce(replacements, F.array()),
     )
